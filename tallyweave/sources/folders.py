@@ -1,0 +1,60 @@
+"""Paths on whichever file system Spark is configured for: local, HDFS or an object store."""
+
+import posixpath
+import re
+from itertools import permutations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# What Spark's writers leave in a folder: part files, markers, checksums and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\..*\.crc|\.spark-staging-.*|\w+=.*")
+
+
+def join(folder: str, *names: str) -> str:
+    """A path below a folder."""
+    return posixpath.join(folder, *names)
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the fully qualified Hadoop path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = resolve(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that holds anything but the output of an earlier Spark job."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"will not replace {folder}: {name} is not a job's output")
+
+
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse paths of which one is, or lies inside, another."""
+    qualified = [resolve(spark, path)[1].toString().rstrip("/") + "/" for path in paths]
+    for outer, inner in permutations(qualified, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must lie outside {outer}")
