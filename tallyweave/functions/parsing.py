@@ -4,7 +4,6 @@ Every parser gives null for text that it does not accept, whether or not ANSI mo
 stricter than ``cast``, which takes padded integers, ``NaN``, ``1d`` and hexadecimal numbers.
 """
 
-import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -21,22 +20,23 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 def to_long(text: Column) -> Column:
     """A 64-bit integer: ASCII digits with an optional sign and no spaces."""
-    return _cast_matching(text, _INTEGER, "long")
+    return F.when(_matches(text, _INTEGER), text.try_cast("long"))
 
 
 def to_double(text: Column) -> Column:
     """A finite decimal with optional sign, point and exponent, and no spaces."""
-    return _finite(_cast_matching(text, _DECIMAL, "double"))
+    return _finite_matching(text, _DECIMAL)
 
 
 def to_padded_double(text: Column) -> Column:
     """As :func:`to_double`, but spaces may surround the number."""
-    return _finite(_cast_matching(text, f" *+{_DECIMAL} *+", "double"))
+    return _finite_matching(text, f" *+{_DECIMAL} *+")
 
 
 def to_leading_date(text: Column) -> Column:
     """The real ``yyyy-MM-dd`` date that the text starts with."""
-    return _cast_matching(F.substring(text, 1, 10), _DATE, "date")
+    start = F.substring(text, 1, 10)
+    return F.when(_matches(start, _DATE), start.try_cast("date"))
 
 
 def is_blank(text: Column) -> Column:
@@ -47,11 +47,16 @@ def is_blank(text: Column) -> Column:
 def split_fields(line: Column, parsers: Mapping[str, Parser], sep: str = ",") -> Column:
     """Split a line and parse its leading fields by position into a struct.
 
-    Missing fields are null, further fields are ignored, and quotes have no special meaning.
+    Missing fields are empty, further fields are ignored, and quotes have no special meaning.
     """
-    fields = F.split(line, re.escape(sep), len(parsers) + 1)
+    padded = F.concat(line, F.lit(sep * len(parsers)))
+
+    def field(number: int) -> Column:
+        # Unlike split, this works on the bytes and stops at the field.
+        return F.substring_index(F.substring_index(padded, sep, number), sep, -1)
+
     return F.struct(
-        *(parse(F.get(fields, at)).alias(name) for at, (name, parse) in enumerate(parsers.items()))
+        *(parse(field(n)).alias(name) for n, (name, parse) in enumerate(parsers.items(), 1))
     )
 
 
@@ -67,9 +72,10 @@ def head_tail(values: Column) -> Column:
     )
 
 
-def _cast_matching(text: Column, pattern: str, data_type: str) -> Column:
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def _finite(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+def _finite_matching(text: Column, pattern: str) -> Column:
+    number = text.try_cast("double")
+    return F.when(_matches(text, pattern) & is_finite(number), number)

@@ -1,6 +1,7 @@
 """Expressions on dense tiles, which are flat row-major arrays of doubles."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -65,14 +66,11 @@ def add_arrays(left: Column, right: Column) -> Column:
 
 def transpose_array(values: Column, shape: TileShape = STANDARD_TILE) -> Column:
     """The transpose of a tile of the given shape, again in row-major order."""
-    return F.flatten(
-        F.transform(
-            _indices(shape.cols),
-            lambda col: F.transform(
-                _indices(shape.rows), lambda row: values[row * shape.cols + col]
-            ),
-        )
-    )
+
+    def column(tile: Column, col: Column) -> Column:
+        return F.transform(_indices(shape.rows), lambda row: tile[row * shape.cols + col])
+
+    return F.flatten(_for_each_index(values, shape.cols, column))
 
 
 def format_block(values: Column, shape: TileShape = STANDARD_TILE) -> Column:
@@ -85,11 +83,24 @@ def format_block(values: Column, shape: TileShape = STANDARD_TILE) -> Column:
         # Most values of most tiles are zero. Skipping the formatter also keeps -0.0 unsigned.
         return F.when(value == 0, "\t0.000").otherwise(F.format_string("\t%.3f", value))
 
-    def line(row: Column) -> Column:
-        cells = F.transform(F.slice(values, row * shape.cols + 1, shape.cols), cell)
+    def line(tile: Column, row: Column) -> Column:
+        cells = F.transform(F.slice(tile, row * shape.cols + 1, shape.cols), cell)
         return F.concat_ws("", cells, F.lit("\n"))
 
-    return F.concat_ws("", F.lit("\n"), F.transform(_indices(shape.rows), line))
+    return F.concat_ws("", F.lit("\n"), _for_each_index(values, shape.rows, line))
+
+
+def _for_each_index(
+    values: Column, count: int, element: Callable[[Column, Column], Column]
+) -> Column:
+    """The array of ``element(values, index)`` for each index below ``count``.
+
+    The outer lambda binds ``values`` to a variable. Without it, the optimizer would move the
+    expression that builds the tile into the loop and evaluate it for every index.
+    """
+    return F.transform(
+        F.array(values), lambda tile: F.transform(_indices(count), lambda at: element(tile, at))
+    )[0]
 
 
 def _indices(count: int) -> Column:

@@ -17,7 +17,7 @@ from tallyweave.sources import folders
 from tallyweave.sources.adjacency import parse_adjacency
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
-from tallyweave.sources.rejects import screen
+from tallyweave.sources.rejects import only_for_rejects, screen
 from tallyweave.sources.tables import stage_table
 
 
@@ -39,9 +39,8 @@ class RatingLogTable:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as ``(file_name, line_id, line_text)``. Other files stay."""
-        bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
         classified = classify_lines(lines.select("file_name", "line_id", "line_text"))
-        typed = attach_movies(classified.withColumn("line_text", bad_text))
+        typed = attach_movies(only_for_rejects(classified, "line_text"))
         writer = typed.drop("is_header", "header_id").write.partitionBy("file_name")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 

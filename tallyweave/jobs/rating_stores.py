@@ -72,21 +72,17 @@ class HistogramHistory:
         """Add a batch of deliveries, which must include any redeliveries of its ratings."""
         totals = rating_totals(valid_ratings(feed), "user_id")
         self.totals.merge(batch, totals, lambda rows: add_totals(rows, "user_id"))
-        self._publish(batch)
+        self.publish(batch)
 
-    def replace_totals(self, batch: str, totals: DataFrame) -> None:
-        """Set some users' totals, for callers that do the adding up themselves."""
-        self.totals.upsert(batch, totals)
-        self._publish(batch)
+    def publish(self, batch: str) -> None:
+        """Store the histogram of the present totals as the snapshot of a batch."""
+        histogram = bucket_histogram(with_bucket(self.totals.read()))
+        self.snapshots.upsert(batch, histogram.withColumn("snapshot", F.lit(batch)))
 
-    def history(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The histogram after every batch, with the batch's name as ``snapshot``."""
         return self.snapshots.read()
 
     def current(self) -> DataFrame:
         """The histogram after the last batch."""
         return self.snapshots.read_batch(self.snapshots.last_batch()).drop("snapshot")
-
-    def _publish(self, batch: str) -> None:
-        histogram = bucket_histogram(with_bucket(self.totals.read()))
-        self.snapshots.upsert(batch, histogram.withColumn("snapshot", F.lit(batch)))

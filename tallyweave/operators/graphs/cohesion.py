@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graphs.degrees import undirected
 from tallyweave.operators.graphs.graph import Graph, both_ways
 from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS, with_sizes
-from tallyweave.operators.graphs.propagation import edge_triplets, pinned_with_loops
+from tallyweave.operators.graphs.propagation import edge_triplets
+from tallyweave.operators.graphs.relaxation import pinned_with_loops
 from tallyweave.plans.iteration import iterate
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup

@@ -15,7 +15,8 @@ from tallyweave.operators.graphs.graph import (
     mutual_links,
     without_loops,
 )
-from tallyweave.operators.graphs.propagation import edge_triplets, relax
+from tallyweave.operators.graphs.propagation import edge_triplets
+from tallyweave.operators.graphs.relaxation import relax
 from tallyweave.plans.frames import union_all
 from tallyweave.plans.iteration import RollingSave
 from tallyweave.plans.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graphs.components import connected_components
 from tallyweave.operators.graphs.graph import Graph
 from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS, seed_labels, spread_labels
-from tallyweave.operators.graphs.propagation import pinned_with_loops, relaxation_step
+from tallyweave.operators.graphs.relaxation import pinned_with_loops, relaxation_step
 from tallyweave.plans.frames import small_table, union_all
 from tallyweave.plans.iteration import ROUNDS_PER_SAVE
 from tallyweave.plans.scratch import materialize, save

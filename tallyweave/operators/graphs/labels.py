@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.labels import merge_label
 from tallyweave.operators.graphs.graph import edge_ends, to_edges
-from tallyweave.operators.graphs.propagation import propagate, relax
+from tallyweave.operators.graphs.propagation import propagate
+from tallyweave.operators.graphs.relaxation import relax
 from tallyweave.plans.skew import SpreadRows, lookup, spread
 
 DEFAULT_ROUNDS = 5

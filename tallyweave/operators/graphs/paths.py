@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graphs.degrees import directed_degrees
 from tallyweave.operators.graphs.graph import Graph
 from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS
-from tallyweave.operators.graphs.propagation import pinned_with_loops, propagate, relax
+from tallyweave.operators.graphs.propagation import propagate
+from tallyweave.operators.graphs.relaxation import pinned_with_loops, relax
 from tallyweave.plans.iteration import iterate
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup
@@ -18,7 +19,7 @@ def hop_distances(graph: Graph, sources: DataFrame) -> DataFrame:
     Both are null where there is no path. Of several possible parents the smallest is taken.
     """
     edges = materialize(graph.edges)
-    start = materialize(sources.select("vertex_id", F.lit(0).alias("hops")))
+    start = sources.select("vertex_id", F.lit(0).alias("hops"))
     reached = relax(start, edges, {"hops": F.col("hops") + 1})
     parents = (
         lookup(edges, reached.withColumnRenamed("vertex_id", "src"), "src")
@@ -37,7 +38,7 @@ def shortest_distances(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Edges have a ``length``, which must not be negative.
     """
-    start = materialize(sources.select("vertex_id", F.lit(0.0).alias("distance")))
+    start = sources.select("vertex_id", F.lit(0.0).alias("distance"))
     length = F.when(F.col("length") >= 0, F.col("length")).otherwise(
         F.raise_error("every edge needs a length of at least 0")
     )

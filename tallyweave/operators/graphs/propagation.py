@@ -1,18 +1,14 @@
-"""Passing values along edges, round after round."""
+"""Message passing along edges by the caller's own rules."""
 
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
-from functools import reduce
+from collections.abc import Callable
 from itertools import count
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.labels import merge_label
-from tallyweave.operators.graphs.graph import self_loops, without_loops
-from tallyweave.plans.iteration import RollingSave, iterate
-from tallyweave.plans.skew import HotKeys, SpreadRows, lookup_each, pinned
+from tallyweave.plans.iteration import RollingSave
+from tallyweave.plans.skew import HotKeys, lookup_each, pinned
 
 
 def at_end(vertices: DataFrame, end: Literal["src", "dst"]) -> DataFrame:
@@ -84,53 +80,3 @@ def propagate(
             if not saved.metrics["n_active"]:
                 break
     return states.drop("active")
-
-
-def relax(
-    values: DataFrame, edges: DataFrame, offers: Mapping[str, Column], rounds: int | None = None
-) -> DataFrame:
-    """Lower vertex values to the least that incoming edges offer, until none can fall.
-
-    This is :func:`propagate` for the common case of minimum labels and distances. It need not
-    look at the target of an edge, so a round takes one shuffle instead of three.
-
-    Args:
-        values: ``vertex_id`` and a column for each offer. Other vertices start without a value
-            and appear once something reaches them.
-        edges: ``(src, dst)`` rows with any further columns.
-        offers: For each value column, what an edge offers its target, in terms of the edge's
-            columns and the values of its source. Null offers nothing.
-        rounds: The round limit, if any.
-    """
-    with pinned_with_loops(values, edges) as by_source:
-        step = relaxation_step(by_source, offers)
-        start = values.withColumn("changed", F.lit(True))
-        return iterate(start, step, rounds, while_any=F.col("changed")).drop("changed")
-
-
-def pinned_with_loops(vertices: DataFrame, edges: DataFrame) -> AbstractContextManager[SpreadRows]:
-    """Pin the edges with one self-loop per vertex, which hands it its own value each round."""
-    everyone = vertices.select("vertex_id").union(edges.select("dst")).distinct()
-    looped = without_loops(edges).unionByName(self_loops(everyone), allowMissingColumns=True)
-    return pinned(looped, "src")
-
-
-def relaxation_step(
-    by_source: SpreadRows, offers: Mapping[str, Column]
-) -> Callable[[DataFrame], DataFrame]:
-    """One round of :func:`relax`, in which only the vertices marked ``changed`` make offers."""
-    is_own = F.col("src") == F.col("dst")
-    columns, changes = [], []
-    for name, offer in offers.items():
-        old = F.min(F.when(is_own, F.col(name)))
-        new = merge_label(old, F.min(F.when(~is_own, offer)))
-        columns.append(new.alias(name))
-        changes.append(~new.eqNullSafe(old))
-    columns.append(reduce(lambda a, b: a | b, changes).alias("changed"))
-    is_news, target = is_own | F.col("changed"), F.col("dst").alias("vertex_id")
-
-    def step(values: DataFrame) -> DataFrame:
-        arriving = by_source.join(values.withColumnRenamed("vertex_id", "src"))
-        return arriving.where(is_news).groupBy(target).agg(*columns)
-
-    return step

@@ -1,44 +1,47 @@
 """Learning about vertices by averaging over their neighbourhoods."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs.degrees import undirected
 from tallyweave.operators.graphs.graph import Graph, both_ways
 from tallyweave.operators.graphs.propagation import edge_triplets
 from tallyweave.plans.iteration import iterate
+from tallyweave.plans.ordering import number_rows
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.skew import pinned
+from tallyweave.plans.skew import lookup, pinned
+
+# The scores of this many categories travel along an edge together, as the columns of one row.
+_CATEGORIES_PER_ROW = 8
 
 
 def predict_categories(graph: Graph, known: DataFrame, rounds: int = 4) -> DataFrame:
     """Give every vertex a ``predicted`` category, from distinct ``(vertex_id, category)`` rows.
 
-    The known categories diffuse over the links and are fed in anew each round (label spreading;
-    Zhou et al., 2004). A vertex that none reaches gets the commonest category. The work grows
-    with the number of links times the number of categories.
+    The known categories diffuse over the links, and a vertex takes the one of which most arrives.
+    A vertex that none reaches takes the commonest. The work grows with the number of links times
+    the number of categories.
     """
-    seeds = materialize(known.select("vertex_id", "category", F.lit(1.0).alias("score")))
-    commonest = seeds.groupBy("category").count().orderBy(F.desc("count"), "category").first()
-    vertices, weights = _averaging_weights(graph)
-
-    with pinned(weights, "src") as by_source:
-
-        def diffuse(scores: DataFrame) -> DataFrame:
-            arriving = by_source.join(scores.withColumnRenamed("vertex_id", "src")).select(
-                "dst", "category", F.col("score") * F.col("weight")
-            )
-            totals = seeds.union(arriving).groupBy("vertex_id", "category")
-            return totals.agg(F.sum("score").alias("score"))
-
-        scores = iterate(seeds, diffuse, rounds)
+    known = materialize(known)
+    by_frequency = [F.desc("count"), "category"]
+    categories = number_rows(known.groupBy("category").count(), by_frequency, "code").drop("count")
+    names = [f"score_{k}" for k in range(_CATEGORIES_PER_ROW)]
+    seeds = lookup(known, categories, "category").select(
+        "vertex_id",
+        (F.col("code") - F.col("code") % len(names)).alias("first_code"),
+        *((F.col("code") % len(names) == k).cast("double").alias(n) for k, n in enumerate(names)),
+    )
 
-    best = F.min(F.struct(-F.col("score"), "category"))["category"]
-    winners = scores.groupBy("vertex_id").agg(best.alias("best"))
-    fallback = F.lit(commonest.category if commonest else None)
-    return vertices.join(winners, "vertex_id", "left").select(
-        "vertex_id", F.coalesce("best", fallback).alias("predicted")
+    vertices, weights = _averaging_weights(graph)
+    top_score = F.greatest(*names)
+    top_code = F.col("first_code") + F.array_position(F.array(*names), top_score) - 1
+    winners = (
+        _diffuse(seeds, weights, names, rounds)
+        .groupBy("vertex_id")
+        .agg(F.min(F.struct(-top_score, top_code.alias("code")))["code"].alias("code"))
     )
+    coded = materialize(vertices.join(winners, "vertex_id", "left").fillna(0, "code"))
+    return lookup(coded, categories.toDF("predicted", "code"), "code", how="left").drop("code")
 
 
 def embed_vertices(graph: Graph, dimensions: int = 16, rounds: int = 4, seed: int = 0) -> DataFrame:
@@ -48,23 +51,25 @@ def embed_vertices(graph: Graph, dimensions: int = 16, rounds: int = 4, seed: in
     few dimensions while roughly keeping the angles (FastRP; Chen et al., 2019).
     """
     names = [f"x{k}" for k in range(dimensions)]
+    noise = {name: F.xxhash64(F.lit(seed), F.lit(name), "vertex_id") / 2.0**63 for name in names}
     vertices, weights = _averaging_weights(graph)
+    vectors = _diffuse(vertices.withColumns(noise), weights, names, rounds)
+    length = F.sqrt(sum(F.col(name) * F.col(name) for name in names))
+    unit = F.array(*(F.try_divide(name, "length") for name in names))
+    return vectors.withColumn("length", length).select("vertex_id", unit.alias("embedding"))
 
-    def noise(k: int) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(k), "vertex_id") / 2.0**63
 
-    start = vertices.select("vertex_id", *map(noise, range(dimensions))).toDF("src", *names)
-    sums = [F.sum(F.col(name) * F.col("weight")) for name in names]
+def _diffuse(values: DataFrame, weights: DataFrame, names: list[str], rounds: int) -> DataFrame:
+    """Replace the named columns by their weighted sums over each neighbourhood, repeatedly."""
+    others = [name for name in values.columns if name not in ("vertex_id", *names)]
+    sums = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in names]
     with pinned(weights, "src") as by_source:
 
-        def average(vectors: DataFrame) -> DataFrame:
-            return by_source.join(vectors).groupBy("dst").agg(*sums).toDF("src", *names)
+        def step(current: DataFrame) -> DataFrame:
+            arriving = by_source.join(current.withColumnRenamed("vertex_id", "src"))
+            return arriving.groupBy(F.col("dst").alias("vertex_id"), *others).agg(*sums)
 
-        vectors = iterate(start, average, rounds)
-
-    length = F.sqrt(sum(F.col(name) * F.col(name) for name in names))
-    unit = F.array(*(F.try_divide(name, "length") for name in names))
-    return vectors.withColumn("length", length).select("src", unit).toDF("vertex_id", "embedding")
+        return iterate(values, step, rounds)
 
 
 def _averaging_weights(graph: Graph) -> tuple[DataFrame, DataFrame]:

@@ -42,13 +42,16 @@ def fit_factors(
         return Factors(*(small_table(spark, [], schema) for schema in schemas))
 
     users, movies = _slot_ranges(saved.rows, "user_id"), _slot_ranges(saved.rows, "movie_id")
+    # Both slots depend on the whole pair. Otherwise the slots would fall into unconnected groups,
+    # whose factors could not be merged.
+    user_salt, item_salt = F.xxhash64("user_id", "movie_id"), F.hash("movie_id", "user_id")
     slotted = lookup_each(
         saved.rows,
         user_id=users.toDF("user_id", "user_slots", "last_user"),
         movie_id=movies.toDF("movie_id", "item_slots", "last_item"),
     ).select(
-        (F.col("last_user") - F.pmod(F.xxhash64("movie_id"), "user_slots")).alias("user"),
-        (F.col("last_item") - F.pmod(F.xxhash64("user_id"), "item_slots")).alias("item"),
+        (F.col("last_user") - F.pmod(user_salt, "user_slots")).alias("user"),
+        (F.col("last_item") - F.pmod(item_salt, "item_slots")).alias("item"),
         F.col("value").alias("rating"),
     )
     blocks = task_count(spark, saved.metrics["n_rows"] * rank)

@@ -46,7 +46,8 @@ def compare_rules(lines: DataFrame) -> DataFrame:
         rating = F.when(is_data_line(line, RULES[name].header_rule), fields["rating"])
         return F.struct(F.lit(name).alias("rule"), user.alias("user_id"), rating.alias("rating"))
 
-    readings = drop_incomplete(lines.select(F.inline(F.array(*map(reading, RULES)))))
+    parsed = lines.select(*(reading(name).alias(name) for name in RULES))
+    readings = drop_incomplete(parsed.select(F.inline(F.array(*RULES))))
     bucket = F.coalesce(
         *(
             F.when(rule_name == name, to_tenths(mean_of_totals(), rule.rounding))

@@ -32,7 +32,8 @@ def rating_styles(
     points = users.rows.withColumn("features", array_to_vector("features"))
     models = []
     for seed in range(max_starts):
-        k_means = KMeans(k=n_styles, seed=seed, tol=0.005, predictionCol="cluster")
+        # Unlike the block solver, this one copes with fewer distinct profiles than clusters.
+        k_means = KMeans(k=n_styles, solver="row", seed=seed, tol=0.005, predictionCol="cluster")
         models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= good_fit * users.metrics["spread"]:
             break

@@ -19,9 +19,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append a costly struct's fields as columns, evaluating it once per row.
 
     After a plain projection the optimizer would copy the whole expression into every filter on
-    one of the fields. It does not move filters through a generator.
+    one of the fields. It does not move filters through a generator. The struct is still computed
+    by a projection, because only those share common subexpressions.
     """
-    return rows.select("*", F.inline(F.array(struct)))
+    return rows.withColumn("_fields", struct).select(*rows.columns, F.inline(F.array("_fields")))
 
 
 def small_table(

@@ -1,13 +1,15 @@
 """Loops over a DataFrame that keep their plan short and survive lost executors."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import Saved, save
 
+Step = Callable[[DataFrame], DataFrame]
+
 ROUNDS_PER_SAVE = 5
 
 
@@ -25,27 +27,35 @@ class RollingSave:
         return saved
 
 
-def iterate(
-    state: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    rounds: int | None = None,
-    while_any: Column | None = None,
-) -> DataFrame:
-    """Apply ``step`` at most ``rounds`` times, and only while some row satisfies ``while_any``.
+def saved_rounds(
+    state: DataFrame, step: Step, rounds: int | None = None, **metrics: Column
+) -> Iterator[Saved]:
+    """Apply ``step`` that many times, or without end, and yield the state at every save.
 
     Several rounds run as one query between saves. ``step`` must therefore read its input only
     once, or the plan would double every round, and it must leave a settled state as it is.
     """
-    if rounds is None and while_any is None:
-        raise ValueError("a loop needs a number of rounds or a condition")
     remaining = math.inf if rounds is None else rounds
-    pending = F.count_if(F.lit(True) if while_any is None else while_any)
     rolling_save = RollingSave()
     while True:
         span = min(remaining, ROUNDS_PER_SAVE)
         for _ in range(span):
             state = step(state)
-        saved = rolling_save(state, pending=pending)
+        saved = rolling_save(state, **metrics)
+        yield saved
         state, remaining = saved.rows, remaining - span
-        if remaining <= 0 or not saved.metrics["pending"]:
-            return state
+        if remaining <= 0:
+            return
+
+
+def iterate(
+    state: DataFrame, step: Step, rounds: int | None = None, while_any: Column | None = None
+) -> DataFrame:
+    """Apply ``step`` at most ``rounds`` times, and only while some row satisfies ``while_any``."""
+    if rounds is None and while_any is None:
+        raise ValueError("a loop needs a number of rounds or a condition")
+    pending = F.count_if(F.lit(True) if while_any is None else while_any)
+    for saved in saved_rounds(state, step, rounds, pending=pending):
+        if not saved.metrics["pending"]:
+            break
+    return saved.rows

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.plans.frames import small_table
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import materialize, save
 
 Order = Sequence[Column | str]
 
@@ -94,7 +94,8 @@ def _running(
     slice runs its own window and takes over the total of the group's earlier slices.
     """
     ranged = rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged)
+    saved = save(ranged, last_slice=F.zeroifnull(F.max("_slice")))
+    sliced, n_slices = saved.rows, saved.metrics["last_slice"] + 1
     piece = [*group, "_slice"]
     carried = {name: f"_before_{name}" for name in values}
 
@@ -109,7 +110,8 @@ def _running(
         .dropna(how="all", subset=list(carried.values()))
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(F.broadcast(carries), piece, "left").select(
+    slice_per_task = sliced.repartitionById(n_slices, "_slice")
+    return slice_per_task.join(F.broadcast(carries), piece, "left").select(
         *rows.columns,
         *(
             combine(F.col(carried[name]), aggregate(value).over(so_far)).alias(name)

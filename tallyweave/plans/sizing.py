@@ -2,11 +2,14 @@
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.tallyweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+# A low guess at the stored size of a row.
+_BYTES_PER_ROW = 4
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows beyond which a key or a table is spread over several tasks."""
@@ -22,3 +25,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, n_rows: float) -> int:
     """The number of tasks for that many rows, at most the width of a shuffle."""
     return max(1, min(math.ceil(n_rows / rows_per_task(spark)), shuffle_partitions(spark)))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of the rows. This runs no job.
+
+    It is good for choosing between two plans, and must never decide what a result is.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether, by that estimate, all the rows together are no more than one task's work."""
+    return estimated_bytes(rows) <= rows_per_task(rows.sparkSession) * _BYTES_PER_ROW

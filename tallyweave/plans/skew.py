@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.scratch import observe, save
-from tallyweave.plans.sizing import rows_per_task, shuffle_partitions, task_count
+from tallyweave.plans.sizing import is_small, rows_per_task, shuffle_partitions, task_count
 
 # Any key beyond the heaviest thousand holds under a thousandth of the work and joins unsalted.
 MAX_HOT_KEYS = 1000
@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 1000
 # A key that just fills a task leaves about this many rows in the sample that detects it.
 _SAMPLED_ROWS_PER_TASK = 200
 
+# Salts are hashed to tasks, so several small ones even out better than one large one.
+_SALTS_PER_TASK = 8
+
 _SALT = "_salt"
 
 
@@ -37,6 +40,8 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
         """Find the hot keys of ``rows``. This scans them, so they should be cheap to compute."""
+        if is_small(rows):
+            return cls(key)
         spark = rows.sparkSession
         limit = rows_per_task(spark)
         fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
@@ -51,7 +56,8 @@ class HotKeys:
         )
         if not heaviest:
             return cls(key)
-        return cls(key, [row.hash for row in heaviest], task_count(spark, heaviest[0].n_rows))
+        ways = task_count(spark, heaviest[0].n_rows) * _SALTS_PER_TASK
+        return cls(key, [row.hash for row in heaviest], ways)
 
     @property
     def salted_key(self) -> list[str]:
@@ -118,6 +124,9 @@ def pinned(rows: DataFrame, *key: str) -> Iterator[SpreadRows]:
         placed = layout.rows.repartition(shuffle_partitions(spark), *by).sortWithinPartitions(*by)
         layout = replace(layout, rows=placed.persist())
     try:
+        if layout.rows.is_cached:
+            # Otherwise the rounds of one query would all fill the cache at the same time.
+            layout.rows.count()
         yield layout
     finally:
         layout.rows.unpersist()
@@ -142,8 +151,8 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, pair_cost: float = 1)
     )
     hot = sizes.where(F.col("work") > rows_per_task(spark)).orderBy(F.desc("work"))
     grids = [
-        (row["_hash"], *_grid_shape(row.n_left, row.n_right, task_count(spark, row.work)))
-        for row in hot.take(MAX_HOT_KEYS)
+        (key_id, *_grid_shape(n_left, n_right, task_count(spark, work) * _SALTS_PER_TASK))
+        for key_id, n_left, n_right, work in hot.take(MAX_HOT_KEYS)
     ]
     on = [key]
     if grids:

@@ -141,7 +141,7 @@ def rating_histogram_incremental(spark: SparkSession, data_dir: str) -> DataFram
     for quarter, deliveries in quarterly_batches(load_table(spark, data_dir, "ratings")):
         store.apply(quarter, deliveries)
     quarter_start = F.col("snapshot").cast("date").alias("quarter_start")
-    return store.history().select(quarter_start, "avg_rating", "n_users")
+    return store.read().select(quarter_start, "avg_rating", "n_users")
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.ordering import latest
+from tallyweave.plans.sizing import estimated_bytes
 from tallyweave.sources import folders
 
 INITIAL_BATCH = "initial"
@@ -17,6 +18,7 @@ INITIAL_BATCH = "initial"
 _COMMITTED = "_COMMITTED"
 _COMPACTED = "compacted"
 _BATCH_NAME = r"[\w.-]+"
+_FEW_CHANGES = 0.2
 
 
 class _Version(NamedTuple):
@@ -49,14 +51,15 @@ class KeyedTable:
         return next((v.batch for v in reversed(self._versions()) if v.batch != _COMPACTED), None)
 
     def read(self) -> DataFrame:
-        """The current rows. Only the batches after the oldest live folder are regrouped."""
+        """The current rows. A large base with few changes on top is read without regrouping."""
         versions = self._live_versions()
-        base = self._scan(versions[:1]).drop("version")
         if len(versions) < 2:
-            return base
-        changes = self._newest(self._scan(versions[1:]))
-        unchanged = base.join(changes, list(self.key), "left_anti")
-        return changes.unionByName(unchanged)
+            return self._scan(versions).drop("version")
+        base, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        if estimated_bytes(changes) > _FEW_CHANGES * estimated_bytes(base):
+            return self._newest(base.union(changes))
+        unchanged = base.join(changes, list(self.key), "left_anti").drop("version")
+        return self._newest(changes).unionByName(unchanged)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``, which should hold each key once."""
@@ -83,10 +86,10 @@ class KeyedTable:
     ) -> None:
         """Upsert what ``combine`` makes of new rows and the stored rows with the same keys.
 
-        ``combine`` reduces rows to one per key, and is first applied to the batch by itself.
+        ``combine`` reduces rows to one per key. ``rows`` is scanned twice.
         """
-        new = combine(rows.select(*self._columns()))
-        self.upsert(batch, combine(self.read_keys(new).unionByName(new)))
+        stored = self.read_keys(rows.select(*self.key).distinct())
+        self.upsert(batch, combine(stored.unionByName(rows.select(*self._columns()))))
 
     def compact(self) -> None:
         """Write the current rows to one folder, so that readers can skip all earlier ones."""

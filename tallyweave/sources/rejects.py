@@ -38,21 +38,30 @@ def screen(
     parsed: DataFrame,
     rejects_folder: str | None,
     strict: bool = False,
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Return the good lines and set the bad ones aside, parsing the text only once.
 
-    ``store`` saves the typed rows, of which only the bad ones keep their text. With ``strict``,
-    the first bad line fails the job instead.
+    The typed rows are saved, by ``store`` if that is given, and only the bad ones keep their
+    text. With ``strict``, the first bad line fails the job instead.
     """
     if strict:
         parsed = _failing_on_reject(parsed)
-    typed = store(parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text"))))
+    if store:
+        typed = store(only_for_rejects(parsed, "line_text"))
+    else:
+        typed = materialize(only_for_rejects(parsed, "line_text", "file_name"))
     if rejects_folder:
         quarantine(typed, rejects_folder)
     return accepted(typed)
 
 
+def only_for_rejects(parsed: DataFrame, *columns: str) -> DataFrame:
+    """Set columns to null on the good lines, which makes those much cheaper to store."""
+    present = [name for name in columns if name in parsed.columns]
+    return parsed.withColumns({c: F.when(F.isnotnull("reason"), F.col(c)) for c in present})
+
+
 def _failing_on_reject(parsed: DataFrame) -> DataFrame:
     origin = [name for name in _ORIGIN if name in parsed.columns]
     message = F.format_string(

@@ -16,15 +16,15 @@ _PARSERS = {
     LongType(): to_long,
     DoubleType(): to_padded_double,
     DateType(): to_leading_date,
-    StringType(): lambda text: text,
+    StringType(): lambda text: F.nullif(text, F.lit("")),
 }
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or folder tree: ``file_name``, ``split_start`` and ``line_text``."""
     return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        F.input_file_name().alias("file_name"),
+        F.input_file_block_start().alias("split_start"),
         F.col("value").alias("line_text"),
     )
 

@@ -40,7 +40,7 @@ class StreamJob(ABC):
             self.changes(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.path("progress"))
-            .foreachBatch(self._process)
+            .foreachBatch(lambda changes, number: self.store(f"stream-{number}", changes))
             .trigger(**trigger)
             .start()
         )
@@ -54,16 +54,6 @@ class StreamJob(ABC):
         """A path inside the job's folder."""
         return folders.join(self.folder, name)
 
-    def _process(self, changes: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only when the batch is computed, which the tables would skip for
-        # a repeat. The cache also keeps a batch from being computed twice.
-        changes.persist()
-        try:
-            changes.write.format("noop").mode("append").save()
-            self.store(f"stream-{batch_id}", changes)
-        finally:
-            changes.unpersist()
-
 
 class AggregateJob(StreamJob):
     """A streaming aggregate whose changed groups are upserted into one table after each batch."""
@@ -76,7 +66,11 @@ class AggregateJob(StreamJob):
         return KeyedTable(self.spark, self.path("table"), self.schema, self.key)
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.table.upsert(batch, changes)
+        if self.table.has_batch(batch):
+            # Spark commits the state of a repeated batch only if its rows are computed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, changes)
 
     def result(self) -> DataFrame:
         return self.table.read()

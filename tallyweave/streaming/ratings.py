@@ -7,28 +7,34 @@ from tallyweave.jobs.rating_stores import HistogramHistory
 from tallyweave.operators.ratings.feed import valid_ratings
 from tallyweave.operators.ratings.histogram import rating_totals, user_buckets
 from tallyweave.operators.ratings.sessions import activity_slots, join_slots
+from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.rating_log import parse_ratings
 from tallyweave.sources.rejects import accepted
-from tallyweave.streaming.job import AggregateJob, StreamJob
+from tallyweave.streaming.job import AggregateJob
 
 LATE_AFTER_HOURS = 24
 
 
-class LiveHistogram(StreamJob):
+class LiveHistogram(AggregateJob):
     """Publishes the histogram of users by mean rating after every batch of the rating feed."""
 
     @property
-    def tables(self) -> HistogramHistory:
+    def history(self) -> HistogramHistory:
         return HistogramHistory(self.spark, self.folder)
 
+    @property
+    def table(self) -> KeyedTable:
+        return self.history.totals
+
     def changes(self, feed: DataFrame) -> DataFrame:
         return rating_totals(valid_ratings(feed), "user_id")
 
     def store(self, batch: str, changes: DataFrame) -> None:
-        self.tables.replace_totals(batch, changes)
+        super().store(batch, changes)
+        self.history.publish(batch)
 
     def result(self) -> DataFrame:
-        return self.tables.current()
+        return self.history.current()
 
 
 class LogUserTotals(AggregateJob):
