@@ -6,7 +6,21 @@ import pytest
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyweave.session import build_session
-from tests.helpers import settings
+from tests.awkward_tables import awkward_tables, write_tables
+from tests.helpers import overriding
+
+
+def pytest_addoption(parser):
+    parser.addoption("--tables", default="sf0.01", help="the sample tables, below $TEST_DATA_DIR")
+    parser.addoption(
+        "--thorough", action="store_true", help="also run every query on awkward and empty tables"
+    )
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if "thorough" in item.keywords])
+        items[:] = [item for item in items if "thorough" not in item.keywords]
 
 
 @pytest.fixture(scope="session")
@@ -35,10 +49,20 @@ def spark(session):
 def crowded(spark):
     """A session that treats a handful of rows as a full task, as a cluster treats millions."""
     tiny = {ROWS_PER_TASK_SETTING: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, tiny):
+    with overriding(spark, tiny):
         yield spark
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir(request):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(session, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)

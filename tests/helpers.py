@@ -6,8 +6,11 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from tallyweave.operators.graphs.graph import Graph
 from tallyweave.plans.frames import small_table
+from tallyweave.sources import folders
 from tallyweave.sources.tables import SCHEMAS
 
 
@@ -15,6 +18,11 @@ def table(spark, schema, records):
     return small_table(spark, records, SCHEMAS.get(schema, schema))
 
 
+def graph_of(spark, edges, declared=()):
+    vertices = table(spark, "vertex_id long", [(vertex,) for vertex in declared])
+    return Graph(table(spark, "graph_edges", edges), vertices)
+
+
 def rows(frame, *columns):
     """The frame's rows as sorted tuples, nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
@@ -48,9 +56,10 @@ def plan(frame):
 
 
 @contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
+def overriding(spark, settings):
+    """Change settings of a running session for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -62,6 +71,21 @@ def settings(spark, changes):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_before_commit(path_part):
+    """Expect a block that dies after writing the data, but not the marker, of a matching folder."""
+    touch = folders.touch
+
+    def touch_or_stop(spark, path):
+        if path_part in path:
+            raise RuntimeError("stopped by the test")
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(folders, "touch", touch_or_stop)
+        yield
+
+
 def duck(data_dir):
     """A DuckDB connection with a view for each standard table."""
     connection = duckdb.connect()
@@ -70,6 +94,10 @@ def duck(data_dir):
     return connection
 
 
+def sql_rows(data_dir, sql):
+    return duck(data_dir).sql(sql).fetchall()
+
+
 def assert_matches_sql(frame, sql, data_dir):
     """The same columns, types and rows in any order, with doubles equal up to rounding."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
