@@ -44,8 +44,8 @@ def run_staged(
     """Group sizes by way of saved rounds. A neighbour without a line adopts a label.
 
     ``stage_folder`` gets the parsed ``graph``, the ``rejected`` lines and each round's labels in
-    ``round-1``, ``round-2`` and so on. A later run on the same input goes on from the last finished
-    round. The output has lines of label, tab, size in ascending order.
+    ``labels-1``, ``labels-2`` and so on. A later run on the same input goes on from the last
+    finished one. The output has lines of label, tab, size in ascending order.
     """
     folders.require_apart(spark, input_path, stage_folder, output_folder)
     inputs = fingerprint(spark, input_path, strict)
@@ -60,15 +60,15 @@ def run_staged(
     def labels_after(n: int) -> DataFrame:
         if n == 0:
             return seed_labels(adjacency)
-        return spark.read.schema("vertex_id long, label long").parquet(stage(f"round-{n}"))
+        return spark.read.schema("vertex_id long, label long").parquet(stage(f"labels-{n}"))
 
-    finished = (n for n in range(rounds, 0, -1) if is_finished(spark, stage(f"round-{n}"), inputs))
-    pending = range(next(finished, 0) + 1, rounds + 1)
+    done = (n for n in range(rounds, 0, -1) if is_finished(spark, stage(f"labels-{n}"), inputs))
+    pending = range(next(done, 0) + 1, rounds + 1)
     if pending:
         with pinned(to_edges(adjacency), "src") as edges:
             for n in pending:
                 labels = min_labels(label_candidates(labels_after(n - 1), edges))
-                run_stage(spark, stage(f"round-{n}"), inputs, partial(stage_table, labels))
+                run_stage(spark, stage(f"labels-{n}"), inputs, partial(stage_table, labels))
 
     sizes = component_sizes(labels_after(rounds))
     write_delimited(sort_by_key(sizes, "label"), output_folder, sep="\t")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
 from tallyweave.operators.matrices.tiles import add_blocks, to_blocks
+from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.scratch import new_folder
 from tallyweave.plans.sizing import shuffle_partitions
 from tallyweave.plans.stages import fingerprint, run_stage
@@ -43,8 +44,8 @@ def run_outer(
         run_stage(spark, tiles_folder, fingerprint(spark, path, strict, shape), write_tiles)
         return spark.read.schema(TILE_SCHEMA).parquet(tiles_folder)
 
-    total = add_blocks(staged_tiles(left_path, left_stage), staged_tiles(right_path, right_stage))
-    ranged = total.repartitionByRange(shuffle_partitions(spark), *TILE_KEY)
+    sides = side_by_side(spark, staged_tiles, [left_path, right_path], [left_stage, right_stage])
+    ranged = add_blocks(*sides).repartitionByRange(shuffle_partitions(spark), *TILE_KEY)
     write_blocks(ranged.sortWithinPartitions(*TILE_KEY), output_folder, "tabbed", shape)
     return read_block_records(spark, output_folder, "tabbed")
 
@@ -70,8 +71,8 @@ def run_inner(
     def tiles(path: str, side: str) -> DataFrame:
         return to_blocks(read_cells(spark, path, strict, folders.join(rejects_folder, side)), shape)
 
-    total = add_blocks(tiles(left_path, "left"), tiles(right_path, "right"), "inner")
-    write_blocks(total, output_folder, "tuple", shape)
+    sides = side_by_side(spark, tiles, [left_path, right_path], ["left", "right"])
+    write_blocks(add_blocks(*sides, "inner"), output_folder, "tuple", shape)
     return read_block_records(spark, output_folder, "tuple")
 
 

@@ -8,16 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators import kernels
 from tallyweave.operators.graphs.degrees import undirected
-from tallyweave.operators.graphs.graph import (
-    Graph,
-    both_ways,
-    edge_ends,
-    mutual_links,
-    without_loops,
-)
+from tallyweave.operators.graphs.graph import Graph, without_loops
 from tallyweave.operators.graphs.propagation import edge_triplets
-from tallyweave.operators.graphs.relaxation import relax
-from tallyweave.plans.frames import union_all
 from tallyweave.plans.iteration import RollingSave
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizing import task_count
@@ -49,7 +41,7 @@ def connected_components(graph: Graph) -> DataFrame:
     groups = levels.pop()
     for finer in reversed(levels):
         groups = materialize(relabel(finer, groups))
-    return _named_by_smallest(groups, "label")
+    return named_by_smallest(groups, "label")
 
 
 def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -66,43 +58,6 @@ def relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     )
 
 
-def strongly_connected_components(graph: Graph) -> DataFrame:
-    """Each vertex with the smallest id and the size of its group of mutually reachable vertices.
-
-    Vertices joined by two-way edges are merged first. On the rest, each vertex learns the lowest
-    random priority among its ancestors and among its descendants. Where the two agree, they name
-    its group. No group spans vertices that differ in either, so the edges between such vertices
-    are cut, and all remaining parts are searched again at once.
-    """
-    edges = materialize(without_loops(graph.edges))
-    merged = materialize(connected_components(Graph(mutual_links(edges), graph.vertices)))
-    offers = {
-        "up": F.when(~F.col("is_reverse"), F.col("up")),
-        "down": F.when(F.col("is_reverse"), F.col("down")),
-    }
-    undecided = (
-        (F.col("src_up") == F.col("dst_up"))
-        & (F.col("src_down") == F.col("dst_down"))
-        & (F.col("src_up") != F.col("src_down"))
-    )
-
-    found, rolling_save = [], RollingSave()
-    remaining = rolling_save(contract(edges, merged).distinct(), n_edges=F.count("*"))
-    while remaining.metrics["n_edges"]:
-        search = F.lit(len(found)).alias("search")
-        priority = F.xxhash64(search, "vertex_id")
-        start = edge_ends(remaining.rows).distinct().withColumns({"up": priority, "down": priority})
-        lowest = relax(start, both_ways(remaining.rows, flag="is_reverse"), offers)
-        found.append(lowest.where(F.col("up") == F.col("down")).select("vertex_id", search, "up"))
-        uncut = edge_triplets(lowest, remaining.rows).where(undecided).select("src", "dst")
-        remaining = rolling_save(uncut, n_edges=F.count("*"))
-
-    if not found:
-        return merged
-    cycles = _named_by_smallest(union_all(found), "search", "up")
-    return _named_by_smallest(materialize(relabel(merged, cycles)), "label")
-
-
 def component_profiles(graph: Graph) -> DataFrame:
     """Each component's size, number of links, best-connected vertex, and whether it is a tree."""
     links, degrees = undirected(graph)
@@ -129,7 +84,8 @@ def largest_component(graph: Graph) -> Graph:
     return Graph(edges, members)
 
 
-def _named_by_smallest(members: DataFrame, *group: str) -> DataFrame:
+def named_by_smallest(members: DataFrame, *group: str) -> DataFrame:
+    """Each vertex with the smallest id in its group as ``label``, and the group's ``size``."""
     names = members.groupBy(*group).agg(
         F.min("vertex_id").alias("smallest"), F.count("*").alias("size")
     )

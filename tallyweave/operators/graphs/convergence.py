@@ -73,6 +73,7 @@ def _label_history(seeds: DataFrame, edges: DataFrame) -> tuple[DataFrame, list[
     held = [f"held_{k}" for k in range(ROUNDS_PER_SAVE)]
     falls = {old: F.count_if(F.col(new) < F.col(old)) for old, new in pairwise([*held, "label"])}
     with pinned_with_loops(seeds, edges) as by_source:
+        # A column that is offered nothing keeps its value, which carries the earlier labels along.
         kept = [dict.fromkeys(["was_new", *held[: k + 1]], F.lit(None)) for k in range(len(held))]
         steps = [relaxation_step(by_source, {"label": F.col("label"), **keep}) for keep in kept]
         while 0 not in changes:

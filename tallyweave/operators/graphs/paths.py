@@ -53,12 +53,14 @@ def best_connected_ancestors(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> Data
     """
 
     def claim(rank: Column, leader: Column, hops: Column) -> Column:
+        """The smallest claim wins, so ``rank`` is the leader's out-degree negated."""
         return F.struct(rank.alias("rank"), leader.alias("leader"), hops.alias("hops"))
 
     def send(src: Column, dst: Column) -> Column:
         passed_on = claim(src["rank"], src["leader"], src["hops"] + 1)
         return F.when(passed_on < dst, passed_on)
 
+    nobody = claim(F.lit(1).cast("long"), F.lit(None).cast("long"), F.lit(0))
     own = claim(-F.col("out_degree"), F.col("vertex_id"), F.lit(0))
     return propagate(
         directed_degrees(graph).select("vertex_id", own.alias("state")),
@@ -66,6 +68,7 @@ def best_connected_ancestors(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> Data
         send=send,
         merge=F.min,
         update=F.least,
+        first_message=nobody,
         max_rounds=rounds,
         wake_on="src",
     ).select(

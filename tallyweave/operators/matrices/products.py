@@ -9,6 +9,7 @@ from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
 from tallyweave.operators import kernels
 from tallyweave.operators.matrices.cells import nonzero
 from tallyweave.operators.matrices.tiles import by_tile, values_as
+from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import task_count
 from tallyweave.plans.skew import SpreadRows, grid_join, lookup, spread
@@ -23,11 +24,11 @@ _PRODUCT_COST = 0.02
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     """The product of two sparse matrices. A sum that cancels stays as an explicit zero."""
-    terms = grid_join(
-        materialize(nonzero(left).select("i", F.col("j").alias("k"), F.col("v").alias("a"))),
-        materialize(nonzero(right).select(F.col("i").alias("k"), "j", F.col("v").alias("b"))),
-        "k",
-    )
+    sides = [
+        nonzero(left).select("i", F.col("j").alias("k"), F.col("v").alias("a")),
+        nonzero(right).select(F.col("i").alias("k"), "j", F.col("v").alias("b")),
+    ]
+    terms = grid_join(*side_by_side(left.sparkSession, materialize, sides), "k")
     return terms.groupBy("i", "j").agg(F.sum(F.col("a") * F.col("b")).alias("v"))
 
 

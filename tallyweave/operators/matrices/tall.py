@@ -110,6 +110,8 @@ def _triangle(rows: DataFrame, width: int) -> np.ndarray:
     reduced = dense.coalesce(tasks).mapInArrow(kernel, schema)
     while tasks > _TRIANGLES_PER_MERGE:
         tasks //= _TRIANGLES_PER_MERGE
-        reduced = reduced.repartition(tasks).mapInArrow(kernel, schema)
+        # A retried task may give another, equivalent triangle, so each one has to travel whole.
+        whole = reduced.withColumn("origin", F.spark_partition_id()).repartition(tasks, "origin")
+        reduced = whole.mapInArrow(kernel, schema)
     stacked = reduced.toArrow()["row_values"].combine_chunks().flatten().to_numpy()
     return np.linalg.qr(stacked.reshape(-1, width), mode="r")

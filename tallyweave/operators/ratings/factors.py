@@ -1,17 +1,20 @@
 """Alternating least squares on 64-bit ids and skewed ratings."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import rows_per_task, task_count
 from tallyweave.plans.skew import lookup_each
 
+_SIDES = ("user_id", "movie_id")
 _MAX_SLOTS = 2**31 - 1
 
 
@@ -38,10 +41,10 @@ def fit_factors(
     spark = observations.sparkSession
     saved = save(observations, n_rows=F.count("*"))
     if not saved.metrics["n_rows"]:
-        schemas = (f"{key} long, factors array<double>" for key in ("user_id", "movie_id"))
+        schemas = (f"{key} long, factors array<double>" for key in _SIDES)
         return Factors(*(small_table(spark, [], schema) for schema in schemas))
 
-    users, movies = _slot_ranges(saved.rows, "user_id"), _slot_ranges(saved.rows, "movie_id")
+    users, movies = side_by_side(spark, partial(_slot_ranges, saved.rows), _SIDES)
     # Both slots depend on the whole pair. Otherwise the slots would fall into unconnected groups,
     # whose factors could not be merged.
     user_salt, item_salt = F.xxhash64("user_id", "movie_id"), F.hash("movie_id", "user_id")
@@ -74,9 +77,8 @@ def fit_factors(
         owners = ranges.select(key, slots.alias("id"))
         return materialize(fitted.join(owners, "id").groupBy(key).agg(merged))
 
-    return Factors(
-        by_id(users, "user_id", model.userFactors), by_id(movies, "movie_id", model.itemFactors)
-    )
+    by_slot = [model.userFactors, model.itemFactors]
+    return Factors(*side_by_side(spark, by_id, [users, movies], _SIDES, by_slot))
 
 
 def _slot_ranges(observations: DataFrame, key: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import task_count
 from tallyweave.plans.skew import grid_join, lookup, lookup_each
 
+# A bucket with more sets than this is divided further before its sets are paired.
+CROWDED_BUCKET = 64
+
 
 def similar_users(
     audiences: DataFrame, threshold: float = 0.7, min_movies: int = 10, miss_rate: float = 0.02
@@ -25,25 +28,26 @@ def similar_users(
     users = materialize(
         audiences.groupBy("user_id")
         .agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
-        .where(F.array_size("movies") >= min_movies)
-        .withColumn("digest", F.unhex(digest))
+        .withColumns({"size": F.array_size("movies").cast("long"), "digest": F.unhex(digest)})
+        .where(F.col("size") >= min_movies)
     )
     saved = save(
-        users.groupBy("digest").agg(
+        users.groupBy("digest", "size").agg(
             F.min("user_id").alias("set_id"), F.first("movies").alias("movies")
         ),
         n_sets=F.count("*"),
-        n_entries=F.zeroifnull(F.sum(F.array_size("movies"))),
+        n_entries=F.zeroifnull(F.sum("size")),
     )
     sets = saved.rows
 
     n_bands, band_width = _banding(saved.metrics["n_sets"], threshold, miss_rate)
     tasks = task_count(sets.sparkSession, saved.metrics["n_entries"] * n_bands * band_width)
     buckets = materialize(_buckets(sets.repartition(tasks, "set_id"), n_bands, band_width))
-    similar = _verified(materialize(_candidates(buckets, threshold)), sets, threshold)
-    equal = sets.select("set_id", "set_id", F.array_size("movies").cast("long"), F.lit(1.0))
+    candidates = _candidates(_divide_crowded(buckets, sets, threshold), threshold)
+    similar = _verified(materialize(candidates), sets, threshold)
+    equal = sets.select("set_id", "set_id", "size", F.lit(1.0))
 
-    members = lookup(users.drop("movies"), sets.drop("movies"), "digest")
+    members = lookup(users.select("digest", "user_id"), sets.select("digest", "set_id"), "digest")
     return _user_pairs(similar.union(equal), materialize(members.select("set_id", "user_id")))
 
 
@@ -54,6 +58,8 @@ def _banding(n_sets: int, threshold: float, miss_rate: float) -> tuple[int, int]
 
 
 def _buckets(sets: DataFrame, n_bands: int, band_width: int) -> DataFrame:
+    """``(bucket, set_id, size)`` for each band. Sets share a bucket if they agree on a band."""
+
     def min_hash(row: int) -> Column:
         return F.array_min(F.transform("movies", lambda movie: F.xxhash64(f"seed_{row}", movie)))
 
@@ -61,16 +67,40 @@ def _buckets(sets: DataFrame, n_bands: int, band_width: int) -> DataFrame:
     return (
         sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
         .withColumns({f"seed_{row}": F.col("band") * band_width + row for row in rows})
-        .select(
-            F.xxhash64("band", *map(min_hash, rows)).alias("bucket"),
-            "set_id",
-            F.array_size("movies").alias("size"),
-        )
+        .select(F.xxhash64("band", *map(min_hash, rows)).alias("bucket"), "set_id", "size")
+    )
+
+
+def _divide_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Divide crowded buckets by the rarest movies of their sets, which loses no similar pair.
+
+    Buckets get crowded by blockbusters that everyone has rated. But a set shares at least
+    ``threshold`` of its movies with a similar one, so the rarest that they share is among the
+    rarest ``1 - threshold`` of each, plus one (prefix filtering; Chaudhuri et al., 2006).
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n_sets"))
+    crowded = save(sizes.where(F.col("n_sets") > CROWDED_BUCKET), n_buckets=F.count("*"))
+    if not crowded.metrics["n_buckets"]:
+        return buckets
+
+    entries = sets.select("set_id", "size", F.explode("movies").alias("movie_id"))
+    rarest_first = Window.partitionBy("set_id").orderBy("count", "movie_id")
+    rarest = (
+        lookup(entries, entries.groupBy("movie_id").count(), "movie_id")
+        .withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
+        .where((F.col("size") - F.col("n_rarer")) / F.col("size") >= threshold)
+        .select("set_id", "movie_id", F.lit(True).alias("is_crowded"))
+    )
+    marked = lookup(buckets, crowded.rows, "bucket", how="left")
+    return materialize(
+        marked.withColumn("is_crowded", F.isnotnull("n_sets"))
+        .join(rarest, ["set_id", "is_crowded"], "left")
+        .select(F.xxhash64("bucket", "movie_id").alias("bucket"), "set_id", "size")
     )
 
 
 def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Sets that agree on a whole band and are close enough in size to reach the threshold."""
+    """Sets that share a bucket and are close enough in size to reach the threshold."""
     met = grid_join(
         buckets.toDF("bucket", "set_a", "size_a"),
         buckets.toDF("bucket", "set_b", "size_b"),
@@ -85,6 +115,7 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold, with their exact overlap and similarity."""
     contents = sets.select("set_id", "movies")
     n_shared = F.array_size(F.array_intersect("a", "b")).cast("long")
     similarity = n_shared / (F.array_size("a") + F.array_size("b") - n_shared)

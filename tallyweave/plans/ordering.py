@@ -88,7 +88,7 @@ def _running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """A cumulative window in two levels, for an order without ties.
+    """A cumulative window in two levels, for groups without nulls and an order without ties.
 
     Range partitioning cuts the sorted rows into even slices, right through any hot group. Each
     slice runs its own window and takes over the total of the group's earlier slices.

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input bytes, not by the rows a key produces. These joins find the hot keys first and
+goes by input bytes, not by the rows a key produces. These joins find the hot keys first and
 salt just those. Salts are hashes of the row, so a retried task sends every row the same way.
 """
 

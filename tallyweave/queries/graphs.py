@@ -15,6 +15,7 @@ from tallyweave.operators.graphs import (
     paths,
     ranking,
     smoothing,
+    strong_components,
 )
 from tallyweave.operators.graphs.audit import audit_adjacency
 from tallyweave.operators.graphs.link_prediction import suggest_links
@@ -99,7 +100,7 @@ def largest_component_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of vertices that can all reach each other along directed edges."""
-    return components.strongly_connected_components(inputs.graph(spark, data_dir))
+    return strong_components.strongly_connected_components(inputs.graph(spark, data_dir))
 
 
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Queries on matrices: as text, as a log of cell writes, and as stored tiles."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tallyweave.operators.matrices import (
     tall,
     tiles,
 )
+from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.scratch import materialize, new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.coordinates import write_cells
@@ -30,14 +33,14 @@ from tallyweave.streaming.matrices import MatrixSum
 
 def matrix_add_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """M + N from text to tabbed tiles, by way of saved tiles, keeping one-sided ones."""
-    m, n = (inputs.matrix_files(spark, data_dir, name) for name in "MN")
+    m, n = side_by_side(spark, partial(inputs.matrix_files, spark, data_dir), "MN")
     stages = new_folder(spark, "stage"), new_folder(spark, "stage")
     return matrix_addition.run_outer(spark, m, n, *stages, new_folder(spark, "sum"))
 
 
 def matrix_add_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """M + N from text to bracketed tiles, for the tiles that both have."""
-    m, n = (inputs.matrix_files(spark, data_dir, name) for name in "MN")
+    m, n = side_by_side(spark, partial(inputs.matrix_files, spark, data_dir), "MN")
     return matrix_addition.run_inner(spark, m, n, new_folder(spark, "sum"))
 
 

@@ -71,7 +71,8 @@ def _rating_lines(rng):
         user = _spelled(rng, rng.choice([LONG_MAX, LONG_MAX - 1, 0, *range(-5, 40)]))
         rating = rng.choice(["1", "2", "+3", "04", "5", "-2", "-7", " 4.5 ", "5.", ".5", "25e-1"])
         date = _sometimes(rng, "2020-02-29", "2021-02-29", "2020-2-9", "2020-02-29 10:30", "")
-        fields = [_sometimes(rng, user, "-0", "-0.0"), _sometimes(rng, rating, *_BAD_DECIMALS), date]
+        rating = _sometimes(rng, rating, *_BAD_DECIMALS)
+        fields = [_sometimes(rng, user, "-0", "-0.0"), rating, date]
         return _sometimes(rng, ",".join(fields), "", "  ", "\t", "7", "7,3", "7,3,1500-01-01,a:b")
 
     names = ["b.txt", "007", "_odd name/=%.txt"]

@@ -116,6 +116,14 @@ def test_a_crowd_of_copied_accounts_is_found_in_full(crowded):
     assert rows(found, "user_a", "user_b") == list(combinations([-1, *range(20), 50], 2))
 
 
+def test_a_crowd_that_shares_blockbusters_hides_no_similar_pair(spark):
+    sets = {user: [*range(14), *range(100 + user, 104 + user)] for user in range(400)}
+    audiences = [(user, movie) for user, movies in sets.items() for movie in movies]
+    found = similar_users(table(spark, "user_id long, movie_id long", audiences), miss_rate=1e-6)
+    close = [(a, b) for a in sets for b in range(a + 1, a + 4) if b in sets]
+    assert rows(found, "user_a", "user_b") == close
+
+
 def test_reach_counts(spark, any_dir):
     exact = sql_rows(
         any_dir,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs import cohesion, components, convergence, labels, paths, ranking
 from tallyweave.operators.graphs.propagation import propagate
+from tallyweave.operators.graphs.strong_components import strongly_connected_components
 from tallyweave.plans import iteration
 from tests.helpers import graph_of, mapping, rows, table
 
@@ -76,7 +77,7 @@ def test_strong_components(crowded):
         vertex: min(reachable(edges, vertex).keys() & reachable(reverse(edges), vertex).keys())
         for vertex in ends(edges) | {-1}
     }
-    found = components.strongly_connected_components(graph_of(crowded, edges, [-1]))
+    found = strongly_connected_components(graph_of(crowded, edges, [-1]))
     assert rows(found) == with_sizes(expected)
 
 

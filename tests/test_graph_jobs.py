@@ -62,11 +62,11 @@ def test_variants_differ_only_in_undeclared_neighbors(run, job, disputed_sizes):
 def test_staged_job_goes_on_from_the_last_finished_round(run, tmp_path):
     stage = tmp_path / "stage"
     assert run(jobs.run_staged, PATH_OF_EIGHT, rounds=3) == {10: 4, 11: 1, 12: 1, 13: 1, 14: 1}
-    before = {name: part_files(stage / name) for name in ("graph", "round-2", "round-3")}
-    next((stage / "round-3").glob("_FINISHED*")).unlink()
+    before = {name: part_files(stage / name) for name in ("graph", "labels-2", "labels-3")}
+    next((stage / "labels-3").glob("_FINISHED*")).unlink()
     assert run(jobs.run_staged) == {10: 6, 11: 1, 12: 1}
     kept = [name for name in before if part_files(stage / name) == before[name]]
-    assert kept == ["graph", "round-2"]
+    assert kept == ["graph", "labels-2"]
     assert run(jobs.run_staged, ONE_WAY_EDGE) == {21: 1, 22: 1}
 
 

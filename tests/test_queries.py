@@ -1,10 +1,12 @@
 """Every ready-made query runs, and equals its SQL if it has any."""
 
+import re
+
 import pytest
 
 from tallyweave.queries.catalog import QUERIES, sql_for
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_matches_sql, overriding
+from tests.helpers import assert_matches_sql, overriding, plan
 
 
 @pytest.fixture(scope="module")
@@ -14,6 +16,7 @@ def empty_dir(session, tmp_path_factory):
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
     if sql := sql_for(name):
         assert_matches_sql(result, sql, data_dir)
     else:
