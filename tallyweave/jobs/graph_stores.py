@@ -3,8 +3,6 @@
 A batch has a name, and applying it again changes nothing.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +16,12 @@ from tallyweave.operators.graphs.updates import (
     labels_after_links,
     valid_edits,
 )
-from tallyweave.plans.scratch import materialize, scratch_scope, split
+from tallyweave.plans.batches import cut_batches
+from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
 
 
-def update_batches(updates: DataFrame, n_batches: int) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a fixed set of updates into named batches of even size, the same way in every run."""
-    number = F.pmod(F.xxhash64("update_id"), n_batches) + 1
-    return split(updates, F.format_string(f"%d-of-{n_batches}", number))
-
-
 class EdgeStore:
     """The edges of a graph, each decided by its latest update, in whatever order those arrive.
 
@@ -64,6 +57,13 @@ class EdgeStore:
         )
         self.table.upsert(batch, newer.fillna(False, "was_present"))
 
+    def catch_up(self, updates: DataFrame, n_batches: int = 4) -> DataFrame:
+        """Apply a backlog in even batches, of which a stop loses at most one. Returns the edges."""
+        number = F.pmod(F.xxhash64("update_id"), n_batches)
+        for batch in cut_batches(updates, number, "update_id"):
+            self.apply(batch.name, batch.rows)
+        return self.read()
+
     def read(self) -> DataFrame:
         """The edges that exist, each with the id of its deciding update if it has one."""
         existing = self.table.read().where("present")

@@ -4,7 +4,6 @@ A batch has a name. Applying it again changes nothing, so after a stop the whole
 be run again: it goes on after the last batch that finished.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +16,19 @@ from tallyweave.operators.ratings.histogram import (
     rating_totals,
     with_bucket,
 )
+from tallyweave.plans.batches import Batch, cut_batches
 from tallyweave.plans.ordering import latest
-from tallyweave.plans.scratch import split
 from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import KeyedTable
 
 
-def quarterly_batches(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The well-formed deliveries of each quarter of arrival, named by its first day, oldest first.
+def quarterly_batches(feed: DataFrame) -> list[Batch]:
+    """The well-formed deliveries of each quarter of arrival, labelled with its first day.
 
     A redelivery has the arrival time of its original, so both fall into the same batch.
     """
-    quarter = F.trunc(F.col("received_at").cast("date"), "quarter").cast("string")
-    return split(well_formed(feed), quarter)
+    quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
+    return cut_batches(well_formed(feed), quarter, "rating_id")
 
 
 class CurrentRatings:
@@ -46,6 +45,12 @@ class CurrentRatings:
         newest = partial(latest, key=self.table.key, order=["rated_at", "rating_id"])
         self.table.merge(batch, well_formed(feed), newest)
 
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        """Apply every quarter of the feed that is new or has grown, and return the table."""
+        for quarter in quarterly_batches(feed):
+            self.apply(quarter.name, quarter.rows)
+        return self.read()
+
     def read(self) -> DataFrame:
         """The current ratings."""
         return self.table.read()
@@ -74,6 +79,19 @@ class HistogramHistory:
         self.totals.merge(batch, totals, lambda rows: add_totals(rows, "user_id"))
         self.publish(batch)
 
+    def catch_up(self, feed: DataFrame) -> DataFrame:
+        """Apply every new quarter of the feed, and return the snapshots by ``quarter_start``.
+
+        A quarter can be added only once, so the feed must end with a complete one.
+        """
+        for quarter in quarterly_batches(feed):
+            applied = {name for name in self.totals.batches() if name.startswith(quarter.label)}
+            if applied - {quarter.name}:
+                raise ValueError(f"the quarter from {quarter.label} changed after it was added")
+            self.apply(quarter.name, quarter.rows)
+        quarter_start = F.substring_index("snapshot", ".", 1).cast("date").alias("quarter_start")
+        return self.read().select(quarter_start, "avg_rating", "n_users")
+
     def publish(self, batch: str) -> None:
         """Store the histogram of the present totals as the snapshot of a batch."""
         histogram = bucket_histogram(with_bucket(self.totals.read()))
@@ -85,4 +103,4 @@ class HistogramHistory:
 
     def current(self) -> DataFrame:
         """The histogram after the last batch."""
-        return self.snapshots.read_batch(self.snapshots.last_batch()).drop("snapshot")
+        return self.snapshots.read_batch(*self.snapshots.batches()[-1:]).drop("snapshot")

@@ -12,7 +12,8 @@ from tallyweave.sources.tables import TILE_SCHEMA, TILE_TABLE_OPTIONS
 class TileStore:
     """Dense tiles, of which a batch of writes rewrites only those that it touches.
 
-    Readers see a batch whole or not at all, and applying it again changes nothing.
+    Readers see a batch whole or not at all, and applying it again changes nothing. Where two
+    batches write the same cell, the one that is applied later wins.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shape: TileShape = STANDARD_TILE) -> None:

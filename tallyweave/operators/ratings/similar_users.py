@@ -14,7 +14,7 @@ CROWDED_BUCKET = 64
 
 
 def similar_users(
-    audiences: DataFrame, threshold: float = 0.7, min_movies: int = 10, miss_rate: float = 0.02
+    audiences: DataFrame, threshold: float = 0.7, min_movies: int = 10, miss_rate: float = 0.01
 ) -> DataFrame:
     """Pairs of users whose sets of movies have a Jaccard similarity of at least ``threshold``.
 

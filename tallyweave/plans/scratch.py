@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tallyweave.sources import folders
 
@@ -54,14 +53,20 @@ class Saved:
         file_system.delete(path, True)
 
 
-def save(rows: DataFrame, **metrics: Column) -> Saved:
-    """Compute ``rows`` once into a new scratch table. ``metrics`` cost no extra pass."""
+def save(rows: DataFrame, folder_per: str | None = None, **metrics: Column) -> Saved:
+    """Compute ``rows`` once into a new scratch table, partitioned by ``folder_per`` if given.
+
+    ``metrics`` are aggregates over the rows. They cost no extra pass.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     observed, observation = observe(rows, **metrics) if metrics else (rows, None)
-    observed.write.parquet(folder)
+    observed.write.parquet(folder, partitionBy=folder_per)
     reloaded = spark.read.schema(rows.schema).parquet(folder)
-    return _register(Saved(reloaded, observation.get if observation else {}, folder))
+    saved = Saved(reloaded, observation.get if observation else {}, folder)
+    if (made_in_scope := _scope.get()) is not None:
+        made_in_scope.append(saved)
+    return saved
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,17 +74,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
-def split(rows: DataFrame, name: Column) -> Iterator[tuple[str, DataFrame]]:
-    """The rows for each of the few values of a string, in ascending order, from a single scan."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    named, observation = observe(rows.withColumn("part", name), names=F.collect_set("part"))
-    named.write.partitionBy("part").parquet(folder)
-    parts = _register(Saved(spark.read.schema(named.schema).parquet(folder), {}, folder)).rows
-    for value in sorted(observation.get["names"]):
-        yield value, parts.where(F.col("part") == value).drop("part")
-
-
 def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates, which the next action on the returned frame will measure."""
     observation = Observation()
@@ -98,9 +92,3 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for saved in made:
             saved.discard()
-
-
-def _register(saved: Saved) -> Saved:
-    if (made := _scope.get()) is not None:
-        made.append(saved)
-    return saved

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.jobs import component_sizes, exports
-from tallyweave.jobs.graph_stores import EdgeStore, LabelStore, update_batches
+from tallyweave.jobs.graph_stores import EdgeStore, LabelStore
 from tallyweave.jobs.ingest import ingest_graph
 from tallyweave.operators.graphs import (
     cohesion,
@@ -181,9 +181,7 @@ def graph_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that exist after merging the updates into a stored table in four batches."""
     store = EdgeStore(spark, new_folder(spark, "edges"))
     store.initialize(inputs.graph(spark, data_dir))
-    for batch, updates in update_batches(load_table(spark, data_dir, "edge_updates"), 4):
-        store.apply(batch, updates)
-    return store.read()
+    return store.catch_up(load_table(spark, data_dir, "edge_updates"))
 
 
 def components_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,11 +196,11 @@ def stream_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees, kept current while additions and removals stream in."""
     job = VertexDegrees(spark, new_folder(spark, "degrees"))
     job.tables.initialize(inputs.graph(spark, data_dir))
-    return job.catch_up(replay_table(load_table(spark, data_dir, "edge_updates"), "update_id"))
+    return job.backfill(replay_table(load_table(spark, data_dir, "edge_updates"), "update_id"))
 
 
 def stream_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of ever-linked groups, kept current while new edges stream in."""
     job = LinkedGroups(spark, new_folder(spark, "groups"))
     job.tables.initialize(inputs.graph(spark, data_dir))
-    return job.catch_up(replay_table(load_table(spark, data_dir, "edge_updates"), "update_id"))
+    return job.backfill(replay_table(load_table(spark, data_dir, "edge_updates"), "update_id"))

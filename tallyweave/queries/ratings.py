@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions.buckets import from_tenths
 from tallyweave.jobs.exports import export_rating_matrix
 from tallyweave.jobs.rating_model import store_model
-from tallyweave.jobs.rating_stores import CurrentRatings, HistogramHistory, quarterly_batches
+from tallyweave.jobs.rating_stores import CurrentRatings, HistogramHistory
 from tallyweave.operators.ratings import histogram, movies, prediction, sketches, users
 from tallyweave.operators.ratings.recommendations import recommend_movies
 from tallyweave.operators.ratings.similar_movies import closest_movies, cluster_movies
@@ -18,7 +18,7 @@ from tallyweave.operators.ratings.styles import rating_styles
 from tallyweave.plans.scratch import new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.tables import load_table, stage_table
-from tallyweave.streaming.feeds import replay_table
+from tallyweave.streaming.feeds import Replay, replay_table
 from tallyweave.streaming.ratings import LiveHistogram, MovieWeeks, RatingSessions
 
 
@@ -130,39 +130,34 @@ def user_rating_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating per movie, merged into a stored table quarter by quarter."""
     store = CurrentRatings(spark, new_folder(spark, "current-ratings"))
-    for quarter, deliveries in quarterly_batches(load_table(spark, data_dir, "ratings")):
-        store.apply(quarter, deliveries)
-    return store.read()
+    return store.catch_up(load_table(spark, data_dir, "ratings"))
 
 
 def rating_histogram_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram after each quarter of arrivals, refreshed from stored totals."""
     store = HistogramHistory(spark, new_folder(spark, "histogram-history"))
-    for quarter, deliveries in quarterly_batches(load_table(spark, data_dir, "ratings")):
-        store.apply(quarter, deliveries)
-    quarter_start = F.col("snapshot").cast("date").alias("quarter_start")
-    return store.read().select(quarter_start, "avg_rating", "n_users")
+    return store.catch_up(load_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram, kept current while ratings stream in."""
     job = LiveHistogram(spark, new_folder(spark, "live-histogram"))
-    return job.catch_up(_rating_stream(spark, data_dir))
+    return job.backfill(_replayed_feed(spark, data_dir))
 
 
 def stream_movie_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts and means per movie by event time, kept current while ratings stream in."""
     job = MovieWeeks(spark, new_folder(spark, "movie-weeks"))
-    return job.catch_up(_rating_stream(spark, data_dir))
+    return job.backfill(_replayed_feed(spark, data_dir))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings, which a pause of over 30 minutes ends, from streamed ratings."""
     job = RatingSessions(spark, new_folder(spark, "sessions"))
-    return job.catch_up(_rating_stream(spark, data_dir))
+    return job.backfill(_replayed_feed(spark, data_dir))
 
 
-def _rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed_feed(spark: SparkSession, data_dir: str) -> Replay:
     return replay_table(load_table(spark, data_dir, "ratings"), "received_at", "rating_id")
 
 

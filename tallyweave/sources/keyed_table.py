@@ -42,13 +42,13 @@ class KeyedTable:
     compact_after: int = 16
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def batches(self) -> list[str]:
+        """The names of the committed batches, oldest first."""
+        return [version.batch for version in self._versions() if version.batch != _COMPACTED]
+
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been committed."""
-        return any(version.batch == batch for version in self._versions())
-
-    def last_batch(self) -> str | None:
-        """The name of the batch that was committed last, if any was."""
-        return next((v.batch for v in reversed(self._versions()) if v.batch != _COMPACTED), None)
+        return batch in self.batches()
 
     def read(self) -> DataFrame:
         """The current rows. A large base with few changes on top is read without regrouping."""
@@ -67,9 +67,9 @@ class KeyedTable:
         stored = self._scan(self._live_versions())
         return self._newest(stored.join(wanted, list(self.key), "left_semi"))
 
-    def read_batch(self, batch: str | None) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([v for v in self._versions() if v.batch == batch]).drop("version")
+    def read_batch(self, *batch: str) -> DataFrame:
+        """The rows that the named batches wrote."""
+        return self._scan([v for v in self._versions() if v.batch in batch]).drop("version")
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys, unless this batch is already in."""

@@ -1,6 +1,7 @@
 """Streams from watched folders, and the replay of stored tables as streams."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -26,20 +27,27 @@ def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return _reader(spark, files_per_batch).text(folder).toDF("line_text")
 
 
-def replay_table(rows: DataFrame, *arrival: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a stored table, for a backfill. Each file holds one stretch of ``arrival``."""
-    spark = rows.sparkSession
-    folder, files_per_batch = new_folder(spark, "feed"), task_count(spark, rows.count() / n_batches)
+class Replay(NamedTuple):
+    """A stream of stored rows, and how many there are."""
+
+    feed: DataFrame
+    n_rows: int
+
+
+def replay_table(rows: DataFrame, *arrival: str, n_batches: int = REPLAY_BATCHES) -> Replay:
+    """Stream a stored table in several batches. Each file holds one stretch of ``arrival``."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    folder, files_per_batch = new_folder(spark, "feed"), task_count(spark, n_rows / n_batches)
     rows.repartitionByRange(n_batches * files_per_batch, *arrival).write.parquet(folder)
-    return watch_parquet(spark, folder, rows.schema, files_per_batch)
+    return Replay(watch_parquet(spark, folder, rows.schema, files_per_batch), n_rows)
 
 
-def replay_files(lines: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream the text files of a line archive, for a backfill."""
+def replay_files(lines: DataFrame, n_batches: int = REPLAY_BATCHES) -> Replay:
+    """Stream the text files of a line archive in several batches."""
     spark = lines.sparkSession
     folder = restore_text(lines, folder_per="file_name")
     n_files = len(read_lines(spark, folder).inputFiles())
-    return watch_text(spark, folder, math.ceil(n_files / n_batches))
+    return Replay(watch_text(spark, folder, math.ceil(n_files / n_batches)), lines.count())
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -5,8 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave.plans.sizing import task_count
+from tallyweave.session import overriding
 from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import KeyedTable
+from tallyweave.streaming.feeds import Replay
+
+# A row that passes through the state store costs about as much as this many ordinary rows.
+_STATEFUL_COST = 10
 
 
 class StreamJob(ABC):
@@ -33,23 +39,35 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the tables say now."""
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process the feed at intervals such as '1 minute', or by default until it is drained."""
+    def start(
+        self, feed: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process the feed at intervals such as '1 minute', or by default until it is drained.
+
+        The first start fixes for good how many ``partitions`` hold the state. By default they are
+        as many as in any shuffle of the session.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.changes(feed)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.path("progress"))
-            .foreachBatch(lambda changes, number: self.store(f"stream-{number}", changes))
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, feed: DataFrame) -> DataFrame:
+        width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with overriding(self.spark, width):
+            return (
+                self.changes(feed)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", self.path("progress"))
+                .foreachBatch(lambda changes, number: self.store(f"stream-{number}", changes))
+                .trigger(**trigger)
+                .start()
+            )
+
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(feed).awaitTermination()
+        self.start(feed, partitions=partitions).awaitTermination()
         return self.result()
 
+    def backfill(self, replay: Replay) -> DataFrame:
+        """Catch up on stored rows, with the state sized for them, and return the result."""
+        return self.catch_up(replay.feed, task_count(self.spark, replay.n_rows * _STATEFUL_COST))
+
     def path(self, name: str) -> str:
         """A path inside the job's folder."""
         return folders.join(self.folder, name)

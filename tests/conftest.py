@@ -5,9 +5,8 @@ import pytest
 
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
-from tallyweave.session import build_session
+from tallyweave.session import build_session, overriding
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import overriding
 
 
 def pytest_addoption(parser):

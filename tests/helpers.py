@@ -55,22 +55,6 @@ def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def overriding(spark, settings):
-    """Change settings of a running session for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_before_commit(path_part):
     """Expect a block that dies after writing the data, but not the marker, of a matching folder."""

@@ -14,7 +14,8 @@ from tallyweave.operators.ratings.similar_users import similar_users
 from tallyweave.queries import graphs, matrices, ratings
 from tallyweave.queries.inputs_sql import CELLS, GRAPH, VALID_RATINGS
 from tallyweave.queries.ratings_sql import RATING_HISTOGRAM
-from tests.helpers import graph_of, mapping, overriding, rows, sql_rows, table
+from tallyweave.session import overriding
+from tests.helpers import graph_of, mapping, rows, sql_rows, table
 
 
 def test_sampled_histogram(spark, sample_dir):

@@ -9,7 +9,8 @@ from tallyweave.functions.buckets import from_tenths, to_tenths
 from tallyweave.functions.labels import merge_label
 from tallyweave.functions.numbers import div, power_of_two_floor
 from tallyweave.functions.tiles import TileShape
-from tests.helpers import mapping, overriding, table
+from tallyweave.session import overriding
+from tests.helpers import mapping, table
 
 
 def apply(spark, function, data_type, values):

@@ -9,7 +9,8 @@ from tallyweave.functions.tiles import TileShape
 from tallyweave.operators import kernels
 from tallyweave.operators.matrices import cells, products, solvers, tall, tiles
 from tallyweave.operators.matrices.correlation import column_correlations
-from tests.helpers import mapping, overriding, plan, rows, table
+from tallyweave.session import overriding
+from tests.helpers import mapping, plan, rows, table
 
 CELLS = "i long, j long, v double"
 

@@ -10,17 +10,9 @@ from tallyweave.jobs import matrix_addition as jobs
 from tallyweave.jobs.ingest import ingest_matrices
 from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyweave.queries.matrices import random_matrix
+from tallyweave.session import overriding
 from tallyweave.sources.coordinates import random_cells, read_cells
-from tests.helpers import (
-    mapping,
-    overriding,
-    part_files,
-    read_text,
-    rows,
-    sql_rows,
-    table,
-    write_text,
-)
+from tests.helpers import mapping, part_files, read_text, rows, sql_rows, table, write_text
 
 M = [
     [87.892, 95.891, 62.272],

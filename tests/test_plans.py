@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.plans import ordering, scratch, skew, stages
 from tallyweave.plans.iteration import iterate
-from tests.helpers import mapping, overriding, plan, rows, table, write_text
+from tallyweave.session import overriding
+from tests.helpers import mapping, plan, rows, table, write_text
 
 
 @pytest.fixture

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tallyweave.queries.catalog import QUERIES, sql_for
+from tallyweave.session import overriding
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_matches_sql, overriding, plan
+from tests.helpers import assert_matches_sql, plan
 
 
 @pytest.fixture(scope="module")

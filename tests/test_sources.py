@@ -5,11 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyweave.session import overriding
 from tallyweave.sources import adjacency, coordinates, folders, text
 from tallyweave.sources.archive import restore_text
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.tables import stage_table
-from tests.helpers import mapping, overriding, read_text, rows, table, write_text
+from tests.helpers import mapping, read_text, rows, table, write_text
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
 
@@ -110,7 +111,7 @@ class TestKeyedTable:
             store.upsert(f"batch-{n}", table(spark, self.SCHEMA, changes.items()))
             expected |= changes
             assert mapping(store.read()) == expected
-        assert store.last_batch() == "batch-6"
+        assert store.batches() == [f"batch-{n}" for n in range(7)]
         assert mapping(store.read_batch("batch-1")) == {0: None, 1: "new"}
         assert mapping(store.read_keys(table(spark, "key long", [(0,), (99,)]))) == {0: "6"}
 

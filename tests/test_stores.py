@@ -6,7 +6,7 @@ import pytest
 
 from tallyweave.functions.tiles import TileShape
 from tallyweave.jobs.graph_stores import DegreeStore, EdgeStore, LabelStore
-from tallyweave.jobs.rating_stores import CurrentRatings, HistogramHistory, quarterly_batches
+from tallyweave.jobs.rating_stores import CurrentRatings, HistogramHistory
 from tallyweave.jobs.tile_store import TileStore
 from tallyweave.sources.tables import TILE_SCHEMA
 from tests.helpers import graph_of, mapping, rows, stopping_before_commit, table
@@ -25,13 +25,22 @@ def test_a_late_or_invalid_rating_replaces_nothing(spark, tmp_path):
         (5, 7, 2, 9.0, month(4), month(4)),
     ]
     store = CurrentRatings(spark, str(tmp_path))
-    batches = list(quarterly_batches(table(spark, "ratings", feed)))
-    assert [name for name, _ in batches] == ["2023-01-01", "2023-04-01"]
-    for name, deliveries in [*batches, batches[0], ("renamed", batches[0][1])]:
-        store.apply(name, deliveries)
+    store.catch_up(table(spark, "ratings", feed[:3]))
+    for _ in range(2):
+        store.catch_up(table(spark, "ratings", feed))
+    assert [name[:7] for name in store.table.batches()] == ["2023-01", "2023-04", "2023-04"]
+    store.apply("replayed", table(spark, "ratings", feed[:2]))
     assert rows(store.read()) == [(7, 1, 1, 2, month(2)), (7, 2, 4, 3, month(2))]
 
 
+def test_a_quarter_that_grew_after_it_was_added_is_refused(spark, tmp_path):
+    feed = [(1, 7, 1, 2.0, month(2), month(2)), (2, 7, 2, 4.0, month(2), month(3))]
+    store = HistogramHistory(spark, str(tmp_path))
+    assert rows(store.catch_up(table(spark, "ratings", feed[:1]))) == [(month(1).date(), 2, 1)]
+    with pytest.raises(ValueError, match="2023-01-01 changed"):
+        store.catch_up(table(spark, "ratings", feed))
+
+
 @pytest.mark.parametrize("stop_in", ["totals", "snapshots"])
 def test_histogram_history_counts_each_batch_once_across_a_stop(spark, tmp_path, stop_in):
     first = [(1, 7, 1, 1.0, month(1), month(1)), (2, 8, 1, 5.0, month(1), month(1))]
