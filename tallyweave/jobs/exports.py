@@ -11,9 +11,8 @@ from tallyweave.operators.ratings.users import centered_matrix
 from tallyweave.plans.ordering import number_rows, sort_by_key
 from tallyweave.plans.scratch import materialize
 from tallyweave.sources import folders
-from tallyweave.sources.adjacency import parse_adjacency, write_adjacency
+from tallyweave.sources.adjacency import load_adjacency, write_adjacency
 from tallyweave.sources.coordinates import write_cells
-from tallyweave.sources.rejects import screen
 from tallyweave.sources.tables import stage_table
 
 
@@ -68,7 +67,7 @@ def repair_adjacency(lines: DataFrame, folder: str) -> DataFrame:
     Every edge gets its reverse and every vertex a line; repeats and self-loops go. Returns the
     edges, with ``added`` marking the new ones.
     """
-    adjacency = screen(parse_adjacency(lines), folders.join(folder, "rejected"))
+    adjacency = load_adjacency(lines, rejects_folder=folders.join(folder, "rejected"))
     edges = materialize(symmetrize(to_edges(adjacency)))
     write_adjacency(Graph.from_adjacency(adjacency).vertices, edges, folders.join(folder, "graph"))
     return edges

@@ -14,7 +14,7 @@ from tallyweave.operators.graphs.labels import seed_labels
 from tallyweave.operators.matrices.cells import block_coordinates
 from tallyweave.plans.skew import HotKeys
 from tallyweave.sources import folders
-from tallyweave.sources.adjacency import parse_adjacency
+from tallyweave.sources.adjacency import load_adjacency
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
 from tallyweave.sources.rejects import only_for_rejects, screen
@@ -78,7 +78,7 @@ def ingest_graph(lines: DataFrame, folder: str) -> DataFrame:
     Returns the stored edges, each once, with how often it is listed and whether its target has
     a line of its own.
     """
-    adjacency = screen(parse_adjacency(lines), folders.join(folder, "quarantine"))
+    adjacency = load_adjacency(lines, rejects_folder=folders.join(folder, "quarantine"))
     vertices = stage_table(seed_labels(adjacency), folders.join(folder, "vertices"))
     listed = to_edges(adjacency)
     counted = listed.groupBy("src", "dst").agg(F.count("*").alias("n_listed"))

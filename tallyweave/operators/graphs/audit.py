@@ -4,22 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs.graph import to_edges
-from tallyweave.plans.scratch import save
-from tallyweave.sources.adjacency import parse_adjacency
+from tallyweave.sources.adjacency import parse_adjacency, save_in_pieces
 from tallyweave.sources.rejects import accepted
 
 
 def audit_adjacency(lines: DataFrame) -> DataFrame:
     """One row that counts everything that makes the component jobs disagree or fail."""
-    parsed = save(
-        parse_adjacency(lines).select("vertex_id", "neighbors", "reason"),
-        n_lines=F.count("*"),
-        n_rejected=F.count("reason"),
-    )
-    adjacency = accepted(parsed.rows)
+    parsed = save_in_pieces(parse_adjacency(lines).select("vertex_id", "neighbors", "reason"))
+    adjacency, starts_line = accepted(parsed), ~F.col("continued")
     edges = to_edges(adjacency)
 
-    declarations = adjacency.select(
+    declarations = adjacency.where(starts_line).select(
         "vertex_id", F.lit(1).alias("lines"), (F.array_size("neighbors") > 0).alias("linked")
     )
     vertices = (
@@ -38,9 +33,15 @@ def audit_adjacency(lines: DataFrame) -> DataFrame:
     def edges_listed_over(times: int) -> Column:
         return sum(F.count_if(F.col(way) > times) for way in ("up", "down", "loop"))
 
-    return vertices.unionByName(pairs.select("up", "down", "loop"), allowMissingColumns=True).agg(
-        F.lit(parsed.metrics["n_lines"]).cast("long").alias("n_lines"),
-        F.lit(parsed.metrics["n_rejected"]).cast("long").alias("n_rejected"),
+    facts = (
+        parsed.where(starts_line)
+        .select(F.isnotnull("reason").alias("rejected"))
+        .unionByName(vertices, allowMissingColumns=True)
+        .unionByName(pairs.select("up", "down", "loop"), allowMissingColumns=True)
+    )
+    return facts.agg(
+        F.count("rejected").alias("n_lines"),
+        F.count_if("rejected").alias("n_rejected"),
         F.count_if(F.col("lines") > 0).alias("n_declared"),
         F.count_if(F.col("lines") > 1).alias("n_repeated_ids"),
         F.count_if(F.col("lines") == 0).alias("n_undeclared"),

@@ -7,7 +7,9 @@ from tallyweave.functions.numbers import div
 from tallyweave.functions.parsing import head_tail, is_blank, split_ids
 from tallyweave.plans.frames import with_fields
 from tallyweave.plans.ordering import running_sums
-from tallyweave.sources.rejects import screen
+from tallyweave.plans.scratch import materialize, save
+from tallyweave.plans.sizing import shuffle_partitions
+from tallyweave.sources.rejects import only_for_rejects, screen
 from tallyweave.sources.text import read_lines, write_lines
 
 NEIGHBORS_PER_LINE = 100_000
@@ -31,13 +33,41 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 def read_adjacency(
     spark: SparkSession, path: str, strict: bool = False, rejects_folder: str | None = None
 ) -> DataFrame:
-    """Read a graph as one saved ``(vertex_id, neighbors)`` row per line.
+    """Read graph files as :func:`load_adjacency` reads lines."""
+    return load_adjacency(read_lines(spark, path).drop("split_start"), strict, rejects_folder)
+
+
+def load_adjacency(
+    lines: DataFrame, strict: bool = False, rejects_folder: str | None = None
+) -> DataFrame:
+    """Parse lines into saved ``(vertex_id, neighbors)`` rows, a very long line into several.
 
     Malformed lines are left out, and kept in ``rejects_folder`` if one is given. With ``strict``
     they fail the job.
     """
-    parsed = parse_adjacency(read_lines(spark, path).drop("split_start"))
-    return screen(parsed, rejects_folder, strict).select("vertex_id", "neighbors")
+    good = screen(parse_adjacency(lines), rejects_folder, strict, store=save_in_pieces)
+    return good.select("vertex_id", "neighbors")
+
+
+def save_in_pieces(parsed: DataFrame) -> DataFrame:
+    """Save parsed lines, and deal a hub's neighbours out to further rows marked ``continued``.
+
+    One task has to read a line, but it need not do all the later work on that line's edges.
+    """
+    last = F.greatest(F.array_size("neighbors"), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(NEIGHBORS_PER_LINE))
+    slices = F.transform(starts, lambda start: F.slice("neighbors", start, NEIGHBORS_PER_LINE))
+    pieces = parsed.select(
+        *parsed.drop("neighbors").columns,
+        F.posexplode_outer(F.when(F.isnull("reason"), slices)).alias("piece", "neighbors"),
+    ).withColumn("continued", F.zeroifnull("piece") > 0)
+
+    saved = save(only_for_rejects(pieces, "file_name"), n_continued=F.count_if("continued"))
+    if not saved.metrics["n_continued"]:
+        return saved.rows
+    tasks = min(saved.metrics["n_continued"], shuffle_partitions(parsed.sparkSession))
+    dealt = materialize(saved.rows.where("continued").repartition(tasks, "vertex_id", "piece"))
+    return saved.rows.where(~F.col("continued")).unionByName(dealt)
 
 
 def write_adjacency(

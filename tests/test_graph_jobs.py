@@ -79,7 +79,9 @@ def test_ingest(spark, tmp_path):
     assert reasons == {3: "blank", 4: "bad_id", 5: "bad_neighbor"}
 
 
-def test_audit(spark):
+@pytest.mark.parametrize("neighbors_per_row", [1, 100])
+def test_audit(spark, monkeypatch, neighbors_per_row):
+    monkeypatch.setattr("tallyweave.sources.adjacency.NEIGHBORS_PER_LINE", neighbors_per_row)
     lines = table(spark, "graph_lines", enumerate(["1,2,2,1", "1,9", "2,1,3", "3", "4", "5,x"]))
     assert audit_adjacency(lines).first().asDict() == {
         "n_lines": 6,

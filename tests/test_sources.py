@@ -69,8 +69,11 @@ def test_a_hub_continues_on_further_lines(spark, tmp_path):
 def test_a_very_long_line_is_read_whole_or_rejected_whole(spark, tmp_path):
     neighbors = ",".join(map(str, range(250_000)))
     path = write_text(tmp_path / "in.txt", [f"1,{neighbors}", f"2,{neighbors},x"])
-    read = adjacency.read_adjacency(spark, path)
-    assert rows(read.groupBy("vertex_id").agg(F.sum(F.array_size("neighbors")))) == [(1, 250_000)]
+    read = adjacency.read_adjacency(spark, path, rejects_folder=str(tmp_path / "rejected"))
+    sizes = rows(read, "vertex_id", F.array_size("neighbors"))
+    assert sizes == [(1, 50_000), (1, 100_000), (1, 100_000)]
+    assert read.select(F.explode("neighbors")).distinct().count() == 250_000
+    assert rows(spark.read.parquet(str(tmp_path / "rejected")), "reason") == [("bad_neighbor",)]
 
 
 def test_restored_text_keeps_line_order(spark):
