@@ -5,14 +5,15 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
+from tallyweave import folders
 from tallyweave.functions.tiles import TileShape
 from tallyweave.jobs import component_sizes, matrix_addition, rating_histogram
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.queries.catalog import QUERIES
 from tallyweave.session import build_session
-from tallyweave.sources import folders
 from tallyweave.sources.tables import stage_table
 
 
@@ -88,5 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyweave").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tallyweave {command}")
-    with scratch_scope():
-        COMMANDS[command](spark, **arguments)
+    try:
+        with scratch_scope():
+            COMMANDS[command](spark, **arguments)
+    except (AnalysisException, SparkRuntimeException, FileExistsError, ValueError) as error:
+        parser.exit(1, f"tallyweave {command}: {error}\n")

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.operators.graphs.graph import to_edges
 from tallyweave.operators.graphs.labels import (
     DEFAULT_LABEL,
@@ -25,7 +26,6 @@ from tallyweave.plans.ordering import sort_by_key
 from tallyweave.plans.scratch import new_folder
 from tallyweave.plans.skew import pinned
 from tallyweave.plans.stages import fingerprint, is_finished, run_stage
-from tallyweave.sources import folders
 from tallyweave.sources.adjacency import read_adjacency
 from tallyweave.sources.tables import stage_table
 from tallyweave.sources.text import write_delimited, write_lines

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.operators.graphs.components import largest_component
 from tallyweave.operators.graphs.degrees import laplacian
 from tallyweave.operators.graphs.graph import Graph, symmetrize, to_edges
@@ -10,7 +11,6 @@ from tallyweave.operators.matrices.cells import nonzero, row_major_entries
 from tallyweave.operators.ratings.users import centered_matrix
 from tallyweave.plans.ordering import number_rows, sort_by_key
 from tallyweave.plans.scratch import materialize
-from tallyweave.sources import folders
 from tallyweave.sources.adjacency import load_adjacency, write_adjacency
 from tallyweave.sources.coordinates import write_cells
 from tallyweave.sources.tables import stage_table

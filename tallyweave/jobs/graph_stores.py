@@ -6,6 +6,7 @@ A batch has a name, and applying it again changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.operators.graphs.components import connected_components
 from tallyweave.operators.graphs.degrees import degree_terms, sum_degrees
 from tallyweave.operators.graphs.graph import Graph
@@ -18,7 +19,6 @@ from tallyweave.operators.graphs.updates import (
 )
 from tallyweave.plans.batches import cut_batches
 from tallyweave.plans.scratch import materialize, scratch_scope
-from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
 
 

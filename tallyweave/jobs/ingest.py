@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.functions.tiles import STANDARD_TILE, TileShape
 from tallyweave.operators.graphs.graph import to_edges
 from tallyweave.operators.graphs.labels import seed_labels
 from tallyweave.operators.matrices.cells import block_coordinates
-from tallyweave.plans.skew import HotKeys
-from tallyweave.sources import folders
+from tallyweave.plans.skew import lookup
 from tallyweave.sources.adjacency import load_adjacency
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
@@ -82,10 +82,8 @@ def ingest_graph(lines: DataFrame, folder: str) -> DataFrame:
     vertices = stage_table(seed_labels(adjacency), folders.join(folder, "vertices"))
     listed = to_edges(adjacency)
     counted = listed.groupBy("src", "dst").agg(F.count("*").alias("n_listed"))
-    edges = (
-        HotKeys.of(listed, "dst")
-        .scatter(counted)
-        .join(vertices.withColumnRenamed("vertex_id", "dst"), "left")
-        .select("src", "dst", "n_listed", F.isnotnull("label").alias("dst_declared"))
+    targets = vertices.withColumnRenamed("vertex_id", "dst")
+    edges = lookup(counted, targets, "dst", how="left", like=listed).select(
+        "src", "dst", "n_listed", F.isnotnull("label").alias("dst_declared")
     )
     return stage_table(edges, folders.join(folder, "edges"))

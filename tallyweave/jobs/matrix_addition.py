@@ -5,13 +5,13 @@ The additions return ``(block_row, block_col, record)``, read back from what the
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweave import folders
 from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
 from tallyweave.operators.matrices.tiles import add_blocks, to_blocks
 from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.scratch import new_folder
 from tallyweave.plans.sizing import shuffle_partitions
 from tallyweave.plans.stages import fingerprint, run_stage
-from tallyweave.sources import folders
 from tallyweave.sources.block_text import read_block_records, write_blocks
 from tallyweave.sources.coordinates import random_cells, read_cells, write_cells
 from tallyweave.sources.tables import TILE_SCHEMA, stage_tiles

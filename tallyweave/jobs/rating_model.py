@@ -2,9 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+from tallyweave import folders
 from tallyweave.operators.ratings.prediction import RatingModel
 from tallyweave.plans.frames import small_table
-from tallyweave.sources import folders
 from tallyweave.sources.tables import stage_table
 
 

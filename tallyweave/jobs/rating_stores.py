@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.operators.ratings.feed import valid_ratings, well_formed
 from tallyweave.operators.ratings.histogram import (
     add_totals,
@@ -18,7 +19,6 @@ from tallyweave.operators.ratings.histogram import (
 )
 from tallyweave.plans.batches import Batch, cut_batches
 from tallyweave.plans.ordering import latest
-from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import KeyedTable
 
 

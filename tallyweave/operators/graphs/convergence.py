@@ -12,7 +12,7 @@ from tallyweave.operators.graphs.relaxation import pinned_with_loops, relaxation
 from tallyweave.plans.frames import small_table, union_all
 from tallyweave.plans.iteration import ROUNDS_PER_SAVE
 from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.skew import HotKeys, lookup
+from tallyweave.plans.skew import lookup_each
 
 
 def round_limit_errors(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
@@ -48,9 +48,7 @@ def propagation_trace(graph: Graph) -> DataFrame:
     receivers = history.drop("has_news").toDF("dst", "held_after", "held")
     improves = F.slice(F.zip_with("offered", "held", lambda a, b: a < b), 1, ROUNDS_PER_SAVE)
     messages = (
-        HotKeys.of(edges, "dst")
-        .scatter(lookup(edges, senders, "src"))
-        .join(receivers)
+        lookup_each(edges, src=senders, dst=receivers)
         .where(F.col("held_after") == F.col("rounds_before"))
         .select("rounds_before", F.posexplode(improves))
         .groupBy(round_no)

@@ -14,7 +14,7 @@ from tallyweave.functions.labels import merge_label
 from tallyweave.operators.graphs.graph import edge_ends, to_edges
 from tallyweave.operators.graphs.propagation import propagate
 from tallyweave.operators.graphs.relaxation import relax
-from tallyweave.plans.skew import SpreadRows, lookup, spread
+from tallyweave.plans.skew import SpreadRows, lookup
 
 DEFAULT_ROUNDS = 5
 DEFAULT_LABEL = 0
@@ -36,7 +36,7 @@ def complete_vertices(
 
 def label_candidates(labels: DataFrame, edges: DataFrame | SpreadRows) -> DataFrame:
     """The labels proposed to each vertex: its own, and one along each incoming edge."""
-    sent = spread(edges, "src").join(labels.withColumnRenamed("vertex_id", "src"))
+    sent = lookup(edges, labels.withColumnRenamed("vertex_id", "src"), "src")
     return sent.select(F.col("dst").alias("vertex_id"), "label").unionByName(labels)
 
 

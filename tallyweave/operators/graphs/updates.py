@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tallyweave.operators.graphs.components import connected_components, contract, relabel
 from tallyweave.operators.graphs.graph import Graph, edge_ends
 from tallyweave.operators.graphs.labels import min_labels, seed_labels
+from tallyweave.plans.frames import drop_incomplete
 from tallyweave.plans.ordering import latest
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup
-from tallyweave.sources.text import drop_incomplete
 
 EDGE_KEY = ["src", "dst"]
 

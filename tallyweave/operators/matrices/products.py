@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
@@ -12,7 +12,7 @@ from tallyweave.operators.matrices.tiles import by_tile, values_as
 from tallyweave.plans.branches import side_by_side
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import task_count
-from tallyweave.plans.skew import SpreadRows, grid_join, lookup, spread
+from tallyweave.plans.skew import SpreadRows, grid_join, lookup
 from tallyweave.sources.tables import TILE_SCHEMA
 
 # Rows with more cells than this are cut into strips, so that several tasks share their products.
@@ -34,7 +34,7 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def multiply_vector(matrix: DataFrame | SpreadRows, vector: DataFrame) -> DataFrame:
     """The product with an ``(i, v)`` vector: an entry for each row in which there is a cell."""
-    terms = spread(matrix, "j").join(vector.select("i", "v").toDF("j", "x"), "left")
+    terms = lookup(matrix, vector.select("i", "v").toDF("j", "x"), "j", how="left")
     return terms.groupBy("i").agg(F.zeroifnull(F.sum(F.col("v") * F.col("x"))).alias("v"))
 
 
@@ -76,22 +76,31 @@ def column_products(cells: DataFrame, cells_per_strip: int = CELLS_PER_STRIP) ->
         longest=F.zeroifnull(F.max(length)),
         n_terms=F.zeroifnull(F.sum(length.cast("double") * length)),
     )
-    entries = F.collect_list(F.struct("j", "v"))
+    tasks = task_count(cells.sparkSession, lengths.metrics["n_terms"] * _PRODUCT_COST)
     if lengths.metrics["longest"] <= cells_per_strip:
-        tasks = task_count(cells.sparkSession, lengths.metrics["n_terms"] * _PRODUCT_COST)
-        rows = cells.repartition(tasks, "i").groupBy("i").agg(entries.alias("left"))
-        pairs = rows.withColumn("right", F.col("left"))
+        pairs = _whole_rows(cells, tasks)
     else:
-        strip = F.pmod(F.xxhash64("j"), F.ceil(length / cells_per_strip))
-        strips = materialize(
-            lookup(cells, lengths.rows, "i")
-            .groupBy("i", strip)
-            .agg(entries.alias("left"))
-            .select("i", "left")
+        long_rows = lengths.rows.where(length > cells_per_strip)
+        pairs = _whole_rows(lookup(cells, long_rows, "i", how="left_anti"), tasks).unionByName(
+            _strip_pairs(lookup(cells, long_rows, "i"), cells_per_strip)
         )
-        strip_cost = cells_per_strip**2 * _PRODUCT_COST
-        pairs = grid_join(strips, strips.toDF("i", "right"), "i", pair_cost=strip_cost)
-    sums = pairs.select("left", "right").mapInArrow(
-        kernels.sum_outer_products, "j1 long, j2 long, v double"
-    )
+    sums = pairs.mapInArrow(kernels.sum_outer_products, "j1 long, j2 long, v double")
     return sums.groupBy("j1", "j2").agg(F.sum("v").alias("v"))
+
+
+def _whole_rows(cells: DataFrame, tasks: int) -> DataFrame:
+    """Each row's cells as both ``left`` and ``right``."""
+    rows = cells.repartition(tasks, "i").groupBy("i").agg(_cell_list().alias("left"))
+    return rows.withColumn("right", F.col("left"))
+
+
+def _strip_pairs(cells: DataFrame, cells_per_strip: int) -> DataFrame:
+    """The blocks of the outer products of long rows, whose cells carry the row's ``count``."""
+    strip = F.pmod(F.xxhash64("j"), F.ceil(F.col("count") / cells_per_strip)).alias("strip")
+    strips = materialize(cells.groupBy("i", strip).agg(_cell_list().alias("left")).drop("strip"))
+    block_cost = cells_per_strip**2 * _PRODUCT_COST
+    return grid_join(strips, strips.toDF("i", "right"), "i", pair_cost=block_cost)
+
+
+def _cell_list() -> Column:
+    return F.collect_list(F.struct("j", "v"))

@@ -1,8 +1,8 @@
-"""Least squares and singular vectors of tall matrices, which have many rows and few columns.
+"""Least squares and singular vectors of matrices with many rows and few columns.
 
 Both start from a distributed QR decomposition (TSQR; Demmel, Grigori, Hoemmen and Langou, 2012).
-It reduces any number of rows to a small triangle without squaring the condition number, as the
-normal equations would.
+It reduces any number of rows to a small triangle in one pass, without squaring the condition
+number as the normal equations would.
 """
 
 from functools import partial
@@ -14,89 +14,62 @@ from pyspark.sql import functions as F
 from tallyweave.functions.tiles import densify
 from tallyweave.operators import kernels
 from tallyweave.plans.frames import small_table
-from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizing import shuffle_partitions
-from tallyweave.plans.skew import lookup
 
-# At this width a triangle takes 32 MB.
-MAX_FEATURES = 2048
-INTERCEPT = -1
+# At this width a triangle takes 8 MB.
+MAX_COLUMNS = 1024
 
 _TRIANGLES_PER_MERGE = 16
 _RANK_TOLERANCE = 1e-11
-_TIE_TOLERANCE = 1e-9
 
 
-def ridge_regression(features: DataFrame, labels: DataFrame, penalty: float = 1.0) -> DataFrame:
-    """The ``(j, weight)`` rows of a ridge fit to ``(i, v)`` labels, the intercept as ``j = -1``.
+def few_columns(cells: DataFrame) -> list[int] | None:
+    """The indices of a matrix's columns in ascending order, unless there are too many."""
+    found = cells.select("j").distinct().take(MAX_COLUMNS + 1)
+    return sorted(row.j for row in found) if len(found) <= MAX_COLUMNS else None
 
-    Rows without a label are left out. Features are not scaled and the intercept is not penalised.
-    """
-    spark, schema = features.sparkSession, "j long, weight double"
-    features = materialize(features)
-    names = [INTERCEPT, *_feature_ids(features)]
-    width = len(names)
+
+def ridge_weights(
+    cells: DataFrame, columns: list[int], labels: DataFrame, penalty: float
+) -> list[float]:
+    """The intercept and then each column's weight, or nothing if there are no labels."""
 
     def entry(pos: int, value: Column) -> Column:
         return F.array(F.struct(F.lit(pos).alias("pos"), value.alias("v")))
 
+    width = len(columns) + 1
     entries = F.concat(
         entry(0, F.lit(1.0)), F.coalesce("entries", F.array()), entry(width, F.col("v"))
     )
-    rows = labels.join(_sparse_rows(features, names), "i", "left").select(entries.alias("entries"))
-    triangle = _triangle(rows, width + 1)
+    rows = labels.join(_sparse_rows(cells, columns, first_pos=1), "i", "left")
+    triangle = _triangle(rows.select(entries.alias("entries")), width + 1)
     if not len(triangle):
-        return small_table(spark, [], schema)
+        return []
 
-    # The penalty is one more equation per feature, which asks its weight to be 0.
+    # The penalty is one more equation per column, which asks its weight to be 0.
     penalties = np.sqrt(penalty) * np.eye(width + 1)[1:width]
     system = np.linalg.qr(np.vstack([triangle, penalties]), mode="r")[:width]
-    weights = np.linalg.solve(system[:, :width], system[:, width])
-    return small_table(spark, zip(names, weights.tolist()), schema)
-
+    return np.linalg.solve(system[:, :width], system[:, width]).tolist()
 
-def strongest_directions(features: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` largest singular values, fewer if the rank is lower, with their right vectors.
 
-    Each vector is signed so that its entry of greatest magnitude, the first of any tie, is
-    positive. ``features`` is scanned twice.
-    """
-    names = _feature_ids(features)
+def singular_vectors(cells: DataFrame, columns: list[int], k: int) -> DataFrame:
+    """The ``k`` strongest right singular vectors, of either sign."""
     loadings = []
-    if names:
-        triangle = _triangle(_sparse_rows(features, names), len(names))
+    if columns:
+        triangle = _triangle(_sparse_rows(cells, columns), len(columns))
         _, values, vectors = np.linalg.svd(triangle, full_matrices=False)
         rank = np.count_nonzero(values > values[0] * _RANK_TOLERANCE)
-        for component, vector in enumerate(vectors[: min(k, rank)]):
-            leader = np.argmax(np.abs(vector) >= np.abs(vector).max() - _TIE_TOLERANCE)
-            signed = (vector * np.sign(vector[leader])).tolist()
-            loadings += [(component + 1, j, values[component], x) for j, x in zip(names, signed)]
+        for n in range(min(k, rank)):
+            loadings += [(n + 1, j, values[n], x) for j, x in zip(columns, vectors[n])]
     schema = "component int, j long, singular_value double, loading double"
-    return small_table(features.sparkSession, loadings, schema)
-
-
-def project(features: DataFrame, directions: DataFrame) -> DataFrame:
-    """Each row's coordinates along the directions, as cells whose ``j`` is the component less 1."""
-    terms = lookup(features, directions, "j").select(
-        "i",
-        (F.col("component") - 1).cast("long").alias("j"),
-        (F.col("v") * F.col("loading")).alias("v"),
-    )
-    return terms.groupBy("i", "j").agg(F.sum("v").alias("v"))
-
-
-def _feature_ids(features: DataFrame) -> list[int]:
-    found = features.select("j").distinct().take(MAX_FEATURES + 1)
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"a tall matrix has at most {MAX_FEATURES} columns")
-    return sorted(row.j for row in found)
+    return small_table(cells.sparkSession, loadings, schema)
 
 
-def _sparse_rows(features: DataFrame, names: list[int]) -> DataFrame:
-    """Each row's ``entries``: its values by the position of their column in ``names``."""
-    positions = small_table(features.sparkSession, enumerate(names), "pos int, j long")
+def _sparse_rows(cells: DataFrame, columns: list[int], first_pos: int = 0) -> DataFrame:
+    """Each row's ``entries``: its values by the position of their column in ``columns``."""
+    positions = small_table(cells.sparkSession, enumerate(columns, first_pos), "pos int, j long")
     return (
-        features.join(F.broadcast(positions), "j")
+        cells.join(F.broadcast(positions), "j")
         .groupBy("i")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("entries"))
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.plans.frames import drop_incomplete
 from tallyweave.plans.ordering import latest
-from tallyweave.sources.text import drop_incomplete
 
 LOWEST_RATING = 1
 HIGHEST_RATING = 5

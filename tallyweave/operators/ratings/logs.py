@@ -12,8 +12,8 @@ from tallyweave.operators.ratings.histogram import (
     rating_totals,
     with_bucket,
 )
+from tallyweave.plans.frames import drop_incomplete
 from tallyweave.sources.rating_log import RULES, attach_movies, classify_lines, is_data_line
-from tallyweave.sources.text import drop_incomplete
 
 
 def audit_log(lines: DataFrame) -> DataFrame:

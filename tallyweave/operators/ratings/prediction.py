@@ -10,7 +10,7 @@ from tallyweave.operators.ratings.factors import fit_factors
 from tallyweave.operators.ratings.feed import HIGHEST_RATING, LOWEST_RATING
 from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.skew import HotKeys, lookup, lookup_each
+from tallyweave.plans.skew import lookup, lookup_each
 
 
 def hold_out_latest(ratings: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -20,10 +20,9 @@ def hold_out_latest(ratings: DataFrame, one_in: int = 5) -> tuple[DataFrame, Dat
     ranked = running_sums(ratings, ["user_id"], newest_first, nth=F.lit(1))
     quotas = ratings.groupBy("user_id").agg(div(F.count("*"), one_in).alias("quota"))
     marked = materialize(
-        HotKeys.of(ratings, "user_id")
-        .scatter(ranked)
-        .join(quotas)
-        .select("user_id", "movie_id", "rating", (F.col("nth") <= F.col("quota")).alias("held"))
+        lookup(ranked, quotas, "user_id", like=ratings).select(
+            "user_id", "movie_id", "rating", (F.col("nth") <= F.col("quota")).alias("held")
+        )
     )
     return marked.where(~F.col("held")).drop("held"), marked.where("held").drop("held")
 

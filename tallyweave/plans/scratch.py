@@ -8,18 +8,18 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyweave.sources import folders
+from tallyweave import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_scope: ContextVar[list["Saved"] | None] = ContextVar("scratch_scope", default=None)
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,8 +64,8 @@ def save(rows: DataFrame, folder_per: str | None = None, **metrics: Column) -> S
     observed.write.parquet(folder, partitionBy=folder_per)
     reloaded = spark.read.schema(rows.schema).parquet(folder)
     saved = Saved(reloaded, observation.get if observation else {}, folder)
-    if (made_in_scope := _scope.get()) is not None:
-        made_in_scope.append(saved)
+    if cleanup := _owner.get():
+        cleanup.callback(saved.discard)
     return saved
 
 
@@ -84,11 +84,15 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch tables that were saved inside it."""
-    made: list[Saved] = []
-    token = _scope.set(made)
+    with ExitStack() as cleanup, owned_by(cleanup):
+        yield
+
+
+@contextmanager
+def owned_by(cleanup: ExitStack) -> Iterator[None]:
+    """Have the scratch tables that are saved inside the block removed when ``cleanup`` closes."""
+    token = _owner.set(cleanup)
     try:
         yield
     finally:
-        _scope.reset(token)
-        for saved in made:
-            saved.discard()
+        _owner.reset(token)

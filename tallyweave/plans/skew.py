@@ -1,81 +1,79 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-goes by input bytes, not by the rows a key produces. These joins find the hot keys first and
-salt just those. Salts are hashes of the row, so a retried task sends every row the same way.
+goes by input bytes, not by the rows a key produces. These joins find the hot keys first and salt
+just those, each in proportion to its share of the work. Salts are hashes of the row, so a retried
+task sends every row the same way.
 """
 
-import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.plans.frames import small_table
-from tallyweave.plans.scratch import observe, save
+from tallyweave.plans.scratch import observe, owned_by, save
 from tallyweave.plans.sizing import is_small, rows_per_task, shuffle_partitions, task_count
 
-# Any key beyond the heaviest thousand holds under a thousandth of the work and joins unsalted.
-MAX_HOT_KEYS = 1000
+# A key is hot if it has more than this part of one task's share of the work. So there are fewer
+# than four hot keys per task, however large the data, and their list can be broadcast.
+_HOT_SHARE = 0.25
+
+# Salts are hashed to tasks, so several small ones even out better than one large one.
+_SALTS_PER_TASK = 8
 
 # A key that just fills a task leaves about this many rows in the sample that detects it.
 _SAMPLED_ROWS_PER_TASK = 200
 
-# Salts are hashed to tasks, so several small ones even out better than one large one.
-_SALTS_PER_TASK = 8
 
-_SALT = "_salt"
+@dataclass(frozen=True)
+class _SaltCounts:
+    """For the ``_hash`` of each hot key, the number of salts of one or more kinds."""
+
+    key_hash: Column
+    counts: DataFrame
+
+    def draw(self, rows: DataFrame, **salts: Column) -> DataFrame:
+        """Add salts, each drawn from the count of the same name. For a cold key that is 1."""
+        counted = rows.select("*", self.key_hash).join(F.broadcast(self.counts), "_hash", "left")
+        drawn = (salt.alias(name) for name, salt in salts.items())
+        return counted.fillna(1, list(salts)).select(*rows.columns, *drawn)
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the join keys too frequent for one task, and how many ways to split them."""
+    """The values of a join key that are too frequent for one task, if there are any."""
 
     key: Sequence[str]
-    hashes: Sequence[int] = ()
-    ways: int = 1
+    salts: _SaltCounts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
         """Find the hot keys of ``rows``. This scans them, so they should be cheap to compute."""
         if is_small(rows):
             return cls(key)
-        spark = rows.sparkSession
-        limit = rows_per_task(spark)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / limit)
-        heaviest = (
-            rows.select(F.xxhash64(*key).alias("hash"))
-            .sample(fraction, seed=0)
-            .groupBy("hash")
-            .agg((F.count("*") / fraction).alias("n_rows"))
-            .where(F.col("n_rows") > limit)
-            .orderBy(F.desc("n_rows"))
-            .take(MAX_HOT_KEYS)
-        )
-        if not heaviest:
+        key_hash = _key_hash(rows, key)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
+        sample = rows.select(key_hash).sample(fraction, seed=0)
+        hot, _ = _hot(sample.groupBy("_hash").agg((F.count("*") / fraction).alias("work")))
+        if hot is None:
             return cls(key)
-        ways = task_count(spark, heaviest[0].n_rows) * _SALTS_PER_TASK
-        return cls(key, [row.hash for row in heaviest], ways)
+        return cls(key, _SaltCounts(key_hash, hot.select("_hash", F.col("n_salts").alias("_salt"))))
 
     @property
     def salted_key(self) -> list[str]:
-        return [*self.key, _SALT] if self.hashes else [*self.key]
+        return [*self.key, "_salt"] if self.salts else [*self.key]
 
     def scatter(self, rows: DataFrame) -> "SpreadRows":
         """Deal the rows of each hot key out over its salts."""
-        if self.hashes:
-            rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), self._ways()))
+        if self.salts:
+            rows = self.salts.draw(rows, _salt=_one_below("_salt", rows))
         return SpreadRows(rows, self)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its salts."""
-        return rows.withColumn(_SALT, _each_below(self._ways())) if self.hashes else rows
-
-    def _ways(self) -> Column:
-        is_hot = F.xxhash64(*self.key).isin(list(self.hashes))
-        return F.when(is_hot, self.ways).otherwise(1).cast("long")
+        return self.salts.draw(rows, _salt=_each_below("_salt")) if self.salts else rows
 
 
 @dataclass(frozen=True)
@@ -87,24 +85,33 @@ class SpreadRows:
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that are few per key. ``how`` is an inner or any of the left joins."""
-        return self.rows.join(self.hot.replicate(one), self.hot.salted_key, how).drop(_SALT)
-
+        return self.rows.join(self.hot.replicate(one), self.hot.salted_key, how).drop("_salt")
 
-def spread(rows: DataFrame | SpreadRows, *key: str) -> SpreadRows:
-    """Prepare rows for joins on ``key``, unless that has been done already."""
-    return rows if isinstance(rows, SpreadRows) else HotKeys.of(rows, *key).scatter(rows)
 
+def lookup(
+    many: DataFrame | SpreadRows,
+    one: DataFrame,
+    *key: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """A many-to-one join in which no key of ``many`` overloads a task.
 
-def lookup(many: DataFrame, one: DataFrame, *key: str, how: str = "inner") -> DataFrame:
-    """A many-to-one join in which no key of ``many`` overloads a task."""
-    return spread(many, *key).join(one, how)
+    A small ``one`` is broadcast. Otherwise the hot keys are salted. They are looked for in
+    ``like``, if given: a frame that has the same keys as ``many`` and is cheaper to scan.
+    """
+    if isinstance(many, SpreadRows):
+        return many.join(one, how)
+    if is_small(one):
+        return many.join(F.broadcast(one), list(key), how)
+    return HotKeys.of(like or many, *key).scatter(many).join(one, how)
 
 
 def lookup_each(many: DataFrame, how: str = "inner", **one_by_key: DataFrame) -> DataFrame:
-    """Several lookups, each on the column it is named after. No join runs to find hot keys."""
+    """Several lookups, each on the column that it is named after."""
     joined = many
     for key, one in one_by_key.items():
-        joined = HotKeys.of(many, key).scatter(joined).join(one, how)
+        joined = lookup(joined, one, key, how=how, like=many)
     return joined
 
 
@@ -116,21 +123,19 @@ def pinned(rows: DataFrame, *key: str) -> Iterator[SpreadRows]:
     held. Results must be saved inside the block, because leaving it removes both.
     """
     spark = rows.sparkSession
-    saved = save(rows, n_rows=F.count("*"))
-    layout = HotKeys(key).scatter(saved.rows)
-    if saved.metrics["n_rows"] > rows_per_task(spark):
-        layout = spread(saved.rows, *key)
-        by = layout.hot.salted_key
-        placed = layout.rows.repartition(shuffle_partitions(spark), *by).sortWithinPartitions(*by)
-        layout = replace(layout, rows=placed.persist())
-    try:
-        if layout.rows.is_cached:
+    with ExitStack() as cleanup:
+        with owned_by(cleanup):
+            saved = save(rows, n_rows=F.count("*"))
+            is_large = saved.metrics["n_rows"] > rows_per_task(spark)
+            hot = HotKeys.of(saved.rows, *key) if is_large else HotKeys(key)
+        layout = hot.scatter(saved.rows).rows
+        if is_large:
+            placed = layout.repartition(shuffle_partitions(spark), *hot.salted_key)
+            layout = placed.sortWithinPartitions(*hot.salted_key).persist()
+            cleanup.callback(layout.unpersist)
             # Otherwise the rounds of one query would all fill the cache at the same time.
-            layout.rows.count()
-        yield layout
-    finally:
-        layout.rows.unpersist()
-        saved.discard()
+            layout.count()
+        yield SpreadRows(layout, hot)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, pair_cost: float = 1) -> DataFrame:
@@ -140,46 +145,51 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, pair_cost: float = 1)
     a grid. ``pair_cost`` is the work that one joined row causes, counted in ordinary rows. Both
     inputs are scanned twice.
     """
-    spark = left.sparkSession
-    key_hash = F.xxhash64(key).alias("_hash")
-    sizes, observation = observe(
+    n_left, n_right, n_cells = F.col("n_left").cast("double"), F.col("n_right"), F.col("n_salts")
+    key_hash = _key_hash(left, [key])
+    hot, tasks = _hot(
         left.groupBy(key_hash)
         .agg(F.count("*").alias("n_left"))
         .join(right.groupBy(key_hash).agg(F.count("*").alias("n_right")), "_hash")
-        .withColumn("work", F.col("n_left").cast("double") * F.col("n_right") * pair_cost),
-        work=F.sum("work"),
+        .withColumn("work", n_left * n_right * pair_cost)
     )
-    hot = sizes.where(F.col("work") > rows_per_task(spark)).orderBy(F.desc("work"))
-    grids = [
-        (key_id, *_grid_shape(n_left, n_right, task_count(spark, work) * _SALTS_PER_TASK))
-        for key_id, n_left, n_right, work in hot.take(MAX_HOT_KEYS)
-    ]
     on = [key]
-    if grids:
-        shapes = F.broadcast(small_table(spark, grids, "_hash long, _row long, _col long"))
-
-        def place(side: DataFrame, own: str, other: str) -> DataFrame:
-            ways = side.select("*", key_hash).join(shapes, "_hash", "left").fillna(1, [own, other])
-            return ways.select(
-                *side.columns,
-                F.pmod(F.xxhash64(*side.columns), own).alias(own),
-                _each_below(F.col(other)).alias(other),
-            )
-
-        left, right = place(left, "_row", "_col"), place(right, "_col", "_row")
+    if hot is not None:
+        # Square cells need the fewest copies of the rows.
+        height = F.least(F.ceil(F.sqrt(n_cells * n_left / n_right)), n_cells)
+        shapes = hot.select("_hash", height.alias("_row"), F.ceil(n_cells / height).alias("_col"))
+        grids = _SaltCounts(key_hash, shapes)
+        left = grids.draw(left, _row=_one_below("_row", left), _col=_each_below("_col"))
+        right = grids.draw(right, _row=_each_below("_row"), _col=_one_below("_col", right))
         on += ["_row", "_col"]
     # A stated number of tasks keeps adaptive execution from merging small but prolific inputs.
-    tasks = task_count(spark, observation.get.get("work") or 0)
     if tasks > 1:
         left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.join(right, on).drop("_row", "_col")
 
 
-def _grid_shape(n_left: int, n_right: int, cells: int) -> tuple[int, int]:
-    """The strips per side that give about ``cells`` cells with the fewest copied rows."""
-    rows = max(1, min(cells, round(math.sqrt(cells * n_left / n_right))))
-    return rows, math.ceil(cells / rows)
+def _hot(loads: DataFrame) -> tuple[DataFrame | None, int]:
+    """From the ``work`` per key: the hot keys, if any, with ``n_salts``, and the tasks for all."""
+    spark, work = loads.sparkSession, F.col("work")
+    loads, observation = observe(loads, total=F.sum(work))
+    large = save(loads.where(work > rows_per_task(spark)), greatest=F.zeroifnull(F.max(work)))
+    total = observation.get.get("total") or 0
+    tasks = task_count(spark, total)
+    per_task = total / tasks
+    if large.metrics["greatest"] <= _HOT_SHARE * per_task:
+        return None, tasks
+    hot = large.rows.where(work > _HOT_SHARE * per_task)
+    return hot.withColumn("n_salts", F.ceil(work / per_task * _SALTS_PER_TASK)), tasks
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    """A hash of the key as ``rows`` types it, which the other side of the join may not."""
+    return F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in key)).alias("_hash")
+
+
+def _one_below(count: str, rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), count)
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))

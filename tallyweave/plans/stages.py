@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.sources import folders
+from tallyweave import folders
 
 logger = logging.getLogger(__name__)
 

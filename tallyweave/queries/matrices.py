@@ -16,10 +16,10 @@ from tallyweave.operators.graphs.paths import shortest_distances
 from tallyweave.operators.matrices import (
     cells,
     correlation,
+    linear_models,
     products,
     reports,
     solvers,
-    tall,
     tiles,
 )
 from tallyweave.plans.branches import side_by_side
@@ -130,14 +130,14 @@ def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and intercept of a ridge fit from the features F to the labels Y."""
     labels = cells.column_vector(inputs.matrix(spark, data_dir, "Y"))
-    return tall.ridge_regression(inputs.matrix(spark, data_dir, "F"), labels)
+    return linear_models.ridge_regression(inputs.matrix(spark, data_dir, "F"), labels)
 
 
 def matrix_low_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """F's three strongest directions. Every row's coordinates along them are written as text."""
     features = materialize(inputs.matrix(spark, data_dir, "F"))
-    directions = tall.strongest_directions(features)
-    write_cells(tall.project(features, directions), new_folder(spark, "coordinates"))
+    directions = linear_models.strongest_directions(features)
+    write_cells(linear_models.project(features, directions), new_folder(spark, "coordinates"))
     return directions
 
 

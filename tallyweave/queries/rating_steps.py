@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions import buckets, parsing
 from tallyweave.operators.ratings import histogram
 from tallyweave.operators.ratings.users import user_means
-from tallyweave.plans import ordering
-from tallyweave.plans.frames import with_fields
+from tallyweave.plans import frames, ordering
 from tallyweave.plans.scratch import new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources import rating_log, text
@@ -40,12 +39,12 @@ def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     lines = load_table(spark, data_dir, "rating_lines")
     fields = parsing.split_fields(F.col("line_text"), parsers)
-    return with_fields(lines, fields).select("line_id", *parsers)
+    return frames.with_fields(lines, fields).select("line_id", *parsers)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries of the feed that have both a user and a rating."""
-    return text.drop_incomplete(load_table(spark, data_dir, "ratings"), ["user_id", "rating"])
+    return frames.drop_incomplete(load_table(spark, data_dir, "ratings"), ["user_id", "rating"])
 
 
 def to_tenths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyweave import folders
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.ordering import latest
 from tallyweave.plans.sizing import estimated_bytes
-from tallyweave.sources import folders
 
 INITIAL_BATCH = "initial"
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tallyweave.sources import folders
+from tallyweave import folders
 
 TILE_SCHEMA = "block_row long, block_col long, tile_values array<double>"
 

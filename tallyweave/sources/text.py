@@ -1,7 +1,5 @@
 """Plain and delimited text files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
@@ -57,13 +55,6 @@ def read_delimited(
     return rows.select(*parsers)
 
 
-def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep the rows that have no null in the given columns, by default in any."""
-    for name in columns or rows.columns:
-        rows = rows.where(F.isnotnull(name))
-    return rows
-
-
 def write_lines(lines: DataFrame, folder: str, folder_per: str | None = None) -> None:
     """Write one string column as text, in a subfolder per value of ``folder_per`` if given."""
     writer = replacing(lines, folder)

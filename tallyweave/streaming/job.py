@@ -5,9 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyweave import folders
 from tallyweave.plans.sizing import task_count
 from tallyweave.session import overriding
-from tallyweave.sources import folders
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.streaming.feeds import Replay
 

@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyweave import folders
 from tallyweave.operators.graphs.graph import Graph
 from tallyweave.plans.frames import small_table
-from tallyweave.sources import folders
 from tallyweave.sources.tables import SCHEMAS
 
 

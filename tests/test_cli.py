@@ -25,6 +25,13 @@ def test_a_command_leaves_no_scratch_tables(spark, tmp_path):
     assert set(shared.glob("scratch-*")) == before
 
 
+def test_a_bad_line_ends_a_strict_run_with_a_message(spark, tmp_path, capsys):
+    log = write_text(tmp_path / "log.txt", ["1,x"])
+    with pytest.raises(SystemExit, match="1"):
+        main(["histogram-sql", log, "--strict"])
+    assert "rejected line (bad_rating)" in capsys.readouterr().err
+
+
 def test_a_query_is_stored(spark, sample_dir, tmp_path):
     main(["query", "rating_histogram", sample_dir, "--output-folder", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).columns == ["avg_rating", "n_users"]

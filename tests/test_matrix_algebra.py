@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tallyweave.functions.tiles import TileShape
 from tallyweave.operators import kernels
-from tallyweave.operators.matrices import cells, products, solvers, tall, tiles
+from tallyweave.operators.matrices import cells, linear_models, products, solvers, tall, tiles
 from tallyweave.operators.matrices.correlation import column_correlations
 from tallyweave.session import overriding
 from tests.helpers import mapping, plan, rows, table
@@ -136,7 +136,13 @@ def test_one_observation_has_no_covariance(spark):
     assert rows(found) == [(2, 2, 9, None, None)]
 
 
-def test_ridge_regression_equals_the_normal_equations(spark):
+@pytest.fixture(params=["direct", "iterative"])
+def either_method(request, monkeypatch):
+    if request.param == "iterative":
+        monkeypatch.setattr(tall, "MAX_COLUMNS", 0)
+
+
+def test_ridge_regression_equals_the_normal_equations(spark, either_method):
     features, labels = sparse((60, 5), 11), sparse((60, 1), 12)
     features[:50, 4] = features[3] = labels[50:] = 0
     features[55, 4] = 1
@@ -145,24 +151,25 @@ def test_ridge_regression_equals_the_normal_equations(spark):
     many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}
     with overriding(spark, many_tasks):
         vector = cells.column_vector(frame_of(spark, labels))
-        found = tall.ridge_regression(frame_of(spark, features), vector)
+        found = linear_models.ridge_regression(frame_of(spark, features), vector)
     assert mapping(found) == pytest.approx(dict(enumerate(exact[:, 0], -1)))
 
 
-def test_strongest_directions_equal_the_singular_vectors(spark):
-    matrix = sparse((40, 6), 13)
+def test_strongest_directions_equal_the_singular_vectors(spark, either_method):
+    matrix = sparse((40, 8), 13) / np.arange(1, 9)
     features = frame_of(spark, matrix)
-    directions = tall.strongest_directions(features)
-    found = np.array(rows(directions)).reshape(3, 6, 4)
+    directions = linear_models.strongest_directions(features)
+    found = np.array(rows(directions)).reshape(3, 8, 4)
     _, values, vectors = np.linalg.svd(matrix)
     vectors = np.array([v * np.sign(v[np.abs(v).argmax()]) for v in vectors[:3]])
     assert found[:, 0, 2] == pytest.approx(values[:3])
     assert found[:, :, 3] == pytest.approx(vectors)
-    assert dense(tall.project(features, directions), (40, 3)) == pytest.approx(matrix @ vectors.T)
+    coordinates = linear_models.project(features, directions)
+    assert dense(coordinates, (40, 3)) == pytest.approx(matrix @ vectors.T)
 
 
-def test_a_matrix_of_rank_one_has_one_direction_signed_by_its_first_largest_entry(spark):
-    found = tall.strongest_directions(frame_of(spark, np.outer([1, 2, 2], [-2.0, 1, 2])))
+def test_rank_one_gives_one_direction_signed_by_its_first_largest_entry(spark, either_method):
+    found = linear_models.strongest_directions(frame_of(spark, np.outer([1, 2, 2], [-2.0, 1, 2])))
     assert rows(found, "component") == [(1,)] * 3
     assert mapping(found, "j", "loading") == pytest.approx({0: 2 / 3, 1: -1 / 3, 2: -2 / 3})
-    assert tall.strongest_directions(table(spark, CELLS, [(0, 0, 0.0)])).isEmpty()
+    assert linear_models.strongest_directions(table(spark, CELLS, [(0, 0, 0.0)])).isEmpty()

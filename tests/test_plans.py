@@ -31,7 +31,7 @@ def stored_files(frame):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(crowded, lopsided, how):
-    one = table(crowded, "key long, name string", [(0, "hot"), (2, "cold"), (3, "unused")])
+    one = table(crowded, "key int, name string", [(0, "hot"), (2, "cold"), (3, "unused")])
     assert rows(skew.lookup(lopsided, one, "key", how=how)) == rows(lopsided.join(one, "key", how))
 
 

@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.session import overriding
-from tallyweave.sources import adjacency, coordinates, folders, text
+from tallyweave.sources import adjacency, coordinates, text
 from tallyweave.sources.archive import restore_text
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.tables import stage_table
