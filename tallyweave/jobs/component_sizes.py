@@ -65,7 +65,7 @@ def run_staged(
     done = (n for n in range(rounds, 0, -1) if is_finished(spark, stage(f"labels-{n}"), inputs))
     pending = range(next(done, 0) + 1, rounds + 1)
     if pending:
-        with pinned(to_edges(adjacency), "src") as edges:
+        with pinned(to_edges(adjacency).distinct(), "src") as edges:
             for n in pending:
                 labels = min_labels(label_candidates(labels_after(n - 1), edges))
                 run_stage(spark, stage(f"labels-{n}"), inputs, partial(stage_table, labels))

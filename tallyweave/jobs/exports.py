@@ -56,7 +56,7 @@ def export_embeddings(embeddings: DataFrame, folder: str) -> DataFrame:
 def export_largest_component(graph: Graph, folder: str) -> DataFrame:
     """Write a graph's largest component as adjacency text, and return its edges."""
     component = largest_component(graph)
-    edges = materialize(component.edges)
+    edges = component.edge_rows
     write_adjacency(component.declared, edges, folder)
     return edges
 

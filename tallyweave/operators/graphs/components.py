@@ -80,7 +80,7 @@ def largest_component(graph: Graph) -> Graph:
     labels = connected_components(graph)
     winner = labels.orderBy(F.desc("size"), "label").limit(1).select("label")
     members = materialize(labels.join(F.broadcast(winner), "label").select("vertex_id"))
-    edges = lookup(graph.edge_rows, members.toDF("src"), "src", how="left_semi")
+    edges = lookup(materialize(graph.edges), members.toDF("src"), "src", how="left_semi")
     return Graph(edges, members)
 
 

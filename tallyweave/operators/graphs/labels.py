@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.labels import merge_label
-from tallyweave.operators.graphs.graph import edge_ends, to_edges
+from tallyweave.operators.graphs.graph import Graph, edge_ends, to_edges
 from tallyweave.operators.graphs.propagation import propagate
 from tallyweave.operators.graphs.relaxation import relax
 from tallyweave.plans.skew import SpreadRows, lookup
@@ -90,7 +90,7 @@ def fixed_round_labels(
     if undeclared not in ("adopt", "drop"):
         raise ValueError(f"undeclared must be 'adopt' or 'drop', not {undeclared!r}")
     seeds = seed_labels(adjacency)
-    labels = spread_labels(seeds, to_edges(adjacency), rounds)
+    labels = spread_labels(seeds, Graph.from_adjacency(adjacency).edges, rounds)
     return labels if undeclared == "adopt" else labels.join(seeds, "vertex_id", "left_semi")
 
 
@@ -107,7 +107,7 @@ def early_stop_labels(
     seeds = complete_vertices(seed_labels(adjacency), edges, default_label)
     return propagate(
         seeds.withColumnRenamed("label", "state"),
-        edges,
+        edges.distinct(),
         send=improvement,
         merge=F.min,
         update=merge_label,

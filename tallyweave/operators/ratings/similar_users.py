@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import task_count
 from tallyweave.plans.skew import grid_join, lookup, lookup_each
@@ -12,6 +13,9 @@ from tallyweave.plans.skew import grid_join, lookup, lookup_each
 # A bucket with more sets than this is divided further before its sets are paired.
 CROWDED_BUCKET = 64
 
+# A set of movies is kept as one row per shelf of 2^16 ids, so no row grows with a busy account.
+_SHELF_BITS = 16
+
 
 def similar_users(
     audiences: DataFrame, threshold: float = 0.7, min_movies: int = 10, miss_rate: float = 0.01
@@ -20,35 +24,42 @@ def similar_users(
 
     Every reported pair and figure is exact. A pair right at the threshold is missed with
     probability ``miss_rate``, closer pairs far less often, and users with equal sets never: they
-    are searched as one set, however many they are. A set is at most as large as the catalogue.
+    are searched as one set, however many they are.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    digest = F.sha2(F.array_join(F.col("movies").cast("array<string>"), ","), 256)
-    users = materialize(
-        audiences.groupBy("user_id")
-        .agg(F.sort_array(F.collect_set("movie_id")).alias("movies"))
-        .withColumns({"size": F.array_size("movies").cast("long"), "digest": F.unhex(digest)})
-        .where(F.col("size") >= min_movies)
+    shelves = materialize(
+        audiences.groupBy("user_id", F.shiftright("movie_id", _SHELF_BITS).alias("shelf")).agg(
+            F.sort_array(F.collect_set("movie_id")).alias("movies")
+        )
     )
+    members = materialize(_group_equal_sets(shelves, min_movies))
+    distinct_sets = members.where(F.col("user_id") == F.col("set_id"))
     saved = save(
-        users.groupBy("digest", "size").agg(
-            F.min("user_id").alias("set_id"), F.first("movies").alias("movies")
-        ),
-        n_sets=F.count("*"),
-        n_entries=F.zeroifnull(F.sum("size")),
+        lookup(shelves, distinct_sets, "user_id").drop("user_id"),
+        n_entries=F.zeroifnull(F.sum(F.array_size("movies"))),
     )
     sets = saved.rows
 
-    n_bands, band_width = _banding(saved.metrics["n_sets"], threshold, miss_rate)
+    n_bands, band_width = _banding(distinct_sets.count(), threshold, miss_rate)
     tasks = task_count(sets.sparkSession, saved.metrics["n_entries"] * n_bands * band_width)
-    buckets = materialize(_buckets(sets.repartition(tasks, "set_id"), n_bands, band_width))
+    buckets = materialize(_buckets(sets.repartition(tasks, "set_id", "shelf"), n_bands, band_width))
     candidates = _candidates(_divide_crowded(buckets, sets, threshold), threshold)
     similar = _verified(materialize(candidates), sets, threshold)
-    equal = sets.select("set_id", "set_id", "size", F.lit(1.0))
+    equal = distinct_sets.select("set_id", "set_id", "size", F.lit(1.0))
+    return _user_pairs(similar.union(equal), members.select("set_id", "user_id"))
 
-    members = lookup(users.select("digest", "user_id"), sets.select("digest", "set_id"), "digest")
-    return _user_pairs(similar.union(equal), materialize(members.select("set_id", "user_id")))
+
+def _group_equal_sets(shelves: DataFrame, min_movies: int) -> DataFrame:
+    """Each user's ``size`` and ``set_id``: the smallest user with the same 128-bit digest."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "movies")) for half in range(2)))
+    users = materialize(
+        shelves.groupBy("user_id")
+        .agg(F.sum(F.array_size("movies")).alias("size"), digest.alias("digest"))
+        .where(F.col("size") >= min_movies)
+    )
+    names = users.groupBy("digest").agg(F.min("user_id").alias("set_id"))
+    return lookup(users, names, "digest").drop("digest")
 
 
 def _banding(n_sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -67,7 +78,9 @@ def _buckets(sets: DataFrame, n_bands: int, band_width: int) -> DataFrame:
     return (
         sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
         .withColumns({f"seed_{row}": F.col("band") * band_width + row for row in rows})
-        .select(F.xxhash64("band", *map(min_hash, rows)).alias("bucket"), "set_id", "size")
+        .groupBy("set_id", "size", "band")
+        .agg(F.xxhash64("band", *(F.min(min_hash(row)) for row in rows)).alias("bucket"))
+        .select("bucket", "set_id", "size")
     )
 
 
@@ -84,11 +97,10 @@ def _divide_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> Da
         return buckets
 
     entries = sets.select("set_id", "size", F.explode("movies").alias("movie_id"))
-    rarest_first = Window.partitionBy("set_id").orderBy("count", "movie_id")
+    counted = lookup(entries, entries.groupBy("movie_id").count(), "movie_id")
     rarest = (
-        lookup(entries, entries.groupBy("movie_id").count(), "movie_id")
-        .withColumn("n_rarer", F.row_number().over(rarest_first) - 1)
-        .where((F.col("size") - F.col("n_rarer")) / F.col("size") >= threshold)
+        running_sums(counted, ["set_id"], ["count", "movie_id"], nth=F.lit(1))
+        .where((F.col("size") - F.col("nth") + 1) / F.col("size") >= threshold)
         .select("set_id", "movie_id", F.lit(True).alias("is_crowded"))
     )
     marked = lookup(buckets, crowded.rows, "bucket", how="left")
@@ -109,21 +121,26 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
     best_possible = F.least("size_a", "size_b") / F.greatest("size_a", "size_b")
     return (
         met.where((F.col("set_a") < F.col("set_b")) & (best_possible >= threshold))
-        .select("set_a", "set_b")
+        .select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
         .distinct()
     )
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The candidates that reach the threshold, with their exact overlap and similarity."""
-    contents = sets.select("set_id", "movies")
-    n_shared = F.array_size(F.array_intersect("a", "b")).cast("long")
-    similarity = n_shared / (F.array_size("a") + F.array_size("b") - n_shared)
-    pairs = lookup_each(
-        candidates, set_a=contents.toDF("set_a", "a"), set_b=contents.toDF("set_b", "b")
-    )
-    return pairs.where(similarity >= threshold).select(
-        "set_a", "set_b", n_shared.alias("n_shared"), similarity.alias("similarity")
+    contents = sets.select("set_id", "shelf", "movies")
+    facing = lookup_each(
+        candidates,
+        set_a=contents.toDF("set_a", "shelf_a", "a"),
+        set_b=contents.toDF("set_b", "shelf_b", "b"),
+    ).where(F.col("shelf_a") == F.col("shelf_b"))
+    n_shared = F.sum(F.array_size(F.array_intersect("a", "b")))
+    return (
+        facing.groupBy("set_a", "set_b", "sizes")
+        .agg(n_shared.alias("n_shared"))
+        .withColumn("similarity", F.col("n_shared") / (F.col("sizes") - F.col("n_shared")))
+        .where(F.col("similarity") >= threshold)
+        .drop("sizes")
     )
 
 

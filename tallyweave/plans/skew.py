@@ -47,6 +47,7 @@ class HotKeys:
 
     key: Sequence[str]
     salts: _SaltCounts | None = None
+    own_salt: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
@@ -59,17 +60,16 @@ class HotKeys:
         hot, _ = _hot(sample.groupBy("_hash").agg((F.count("*") / fraction).alias("work")))
         if hot is None:
             return cls(key)
-        return cls(key, _SaltCounts(key_hash, hot.select("_hash", F.col("n_salts").alias("_salt"))))
+        counts = hot.select("_hash", F.col("n_salts").alias("_salt"))
+        return cls(key, _SaltCounts(key_hash, counts), _one_below("_salt", rows.drop("_salt")))
 
     @property
     def salted_key(self) -> list[str]:
         return [*self.key, "_salt"] if self.salts else [*self.key]
 
     def scatter(self, rows: DataFrame) -> "SpreadRows":
-        """Deal the rows of each hot key out over its salts."""
-        if self.salts:
-            rows = self.salts.draw(rows, _salt=_one_below("_salt", rows))
-        return SpreadRows(rows, self)
+        """Deal each hot key's rows out over its salts, by the columns that it was found with."""
+        return SpreadRows(self.salts.draw(rows, _salt=self.own_salt) if self.salts else rows, self)
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy the rows of each hot key to all of its salts."""
@@ -97,14 +97,15 @@ def lookup(
 ) -> DataFrame:
     """A many-to-one join in which no key of ``many`` overloads a task.
 
-    A small ``one`` is broadcast. Otherwise the hot keys are salted. They are looked for in
-    ``like``, if given: a frame that has the same keys as ``many`` and is cheaper to scan.
+    A small ``one`` is broadcast. Otherwise the hot keys are salted, which parts different rows but
+    not copies. They are looked for in ``like``, if given: a frame that is cheaper to scan and has
+    the same keys and some of the columns of ``many``.
     """
     if isinstance(many, SpreadRows):
         return many.join(one, how)
     if is_small(one):
         return many.join(F.broadcast(one), list(key), how)
-    return HotKeys.of(like or many, *key).scatter(many).join(one, how)
+    return HotKeys.of(many if like is None else like, *key).scatter(many).join(one, how)
 
 
 def lookup_each(many: DataFrame, how: str = "inner", **one_by_key: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def min_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed edge with the starting labels of both its ends."""
+    """Each distinct edge with the starting labels of both its ends."""
     seeds, edges = _seeds_and_edges(spark, data_dir)
     triplets = propagation.edge_triplets(labels.complete_vertices(seeds, edges), edges)
     return triplets.select("src", "dst", "src_label", "dst_label")
@@ -65,7 +65,7 @@ def improving_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed edge with the label that its target would have after hearing from it alone."""
+    """Each distinct edge with the label that its target would have after hearing from it alone."""
     merged = label_functions.merge_label(F.col("dst_label"), F.col("src_label"))
     return edge_triplets(spark, data_dir).select("src", "dst", merged.alias("label"))
 
@@ -111,7 +111,7 @@ def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _seeds_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = materialize(inputs.adjacency(spark, data_dir))
-    return labels.seed_labels(rows), graph.to_edges(rows)
+    return labels.seed_labels(rows), graph.to_edges(rows).distinct()
 
 
 def _flat(rows: DataFrame) -> DataFrame:

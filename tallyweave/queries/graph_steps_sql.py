@@ -26,14 +26,14 @@ SEED_LABELS = f"WITH {TEXT_GRAPH} {DECLARED_LABELS}"
 
 COMPLETE_VERTICES = f"WITH {TEXT_GRAPH} {DEFAULTED_LABELS}"
 
-LABEL_CANDIDATES = f"{SEED_LABELS} UNION ALL SELECT dst, src FROM listed"
+LABEL_CANDIDATES = f"{SEED_LABELS} UNION ALL SELECT dst, src FROM edges"
 
 MIN_LABELS = f"WITH {TEXT_GRAPH}, {labels_after(1, DECLARED_LABELS)} SELECT * FROM labels"
 
 EDGE_TRIPLETS = f"""
 WITH {TEXT_GRAPH}, labels AS ({DEFAULTED_LABELS})
 SELECT src, dst, a.label AS src_label, b.label AS dst_label
-FROM listed JOIN labels a ON a.vertex_id = src JOIN labels b ON b.vertex_id = dst"""
+FROM edges JOIN labels a ON a.vertex_id = src JOIN labels b ON b.vertex_id = dst"""
 
 IMPROVING_MESSAGES = f"""
 SELECT dst AS vertex_id, src_label AS label FROM ({EDGE_TRIPLETS}) WHERE src_label < dst_label"""

@@ -143,7 +143,7 @@ def matrix_low_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_matrix_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A + B, kept current while writes to their cells stream in."""
-    feed = replay_table(load_table(spark, data_dir, "matrix_cells"), "write_id")
+    feed = replay_table(load_table(spark, data_dir, "matrix_cells"))
     return MatrixSum(spark, new_folder(spark, "matrix-sum"), "A", "B").backfill(feed)
 
 

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyweave.plans.scratch import new_folder
-from tallyweave.plans.sizing import task_count
 from tallyweave.sources.archive import restore_text
+from tallyweave.sources.tables import stage_table
 from tallyweave.sources.text import read_lines
 
 REPLAY_BATCHES = 3
@@ -34,11 +34,12 @@ class Replay(NamedTuple):
     n_rows: int
 
 
-def replay_table(rows: DataFrame, *arrival: str, n_batches: int = REPLAY_BATCHES) -> Replay:
-    """Stream a stored table in several batches. Each file holds one stretch of ``arrival``."""
+def replay_table(rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> Replay:
+    """Stream a stored table in several batches, by way of a copy that is cut into enough files."""
     spark, n_rows = rows.sparkSession, rows.count()
-    folder, files_per_batch = new_folder(spark, "feed"), task_count(spark, n_rows / n_batches)
-    rows.repartitionByRange(n_batches * files_per_batch, *arrival).write.parquet(folder)
+    folder = new_folder(spark, "feed")
+    copy = stage_table(rows, folder, {"maxRecordsPerFile": str(math.ceil(n_rows / n_batches))})
+    files_per_batch = math.ceil(len(copy.inputFiles()) / n_batches)
     return Replay(watch_parquet(spark, folder, rows.schema, files_per_batch), n_rows)
 
 

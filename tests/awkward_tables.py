@@ -99,7 +99,7 @@ def _ratings(rng):
             )
         )
     for user, n_movies in [(90, 10), (91, 10), (92, 12), (93, 15)]:
-        records += [(user * 100 + m, user, m, 3, starts[0], starts[0]) for m in range(n_movies)]
+        records += [(user * 100 + m, user, m**6, 3, starts[0], starts[0]) for m in range(n_movies)]
     return _with_copies(rng, records)
 
 
