@@ -39,9 +39,8 @@ class RatingLogTable:
 
     def load(self, lines: DataFrame) -> None:
         """Load whole files, given as ``(file_name, line_id, line_text)``. Other files stay."""
-        classified = classify_lines(lines.select("file_name", "line_id", "line_text"))
-        typed = attach_movies(only_for_rejects(classified, "line_text"))
-        writer = typed.drop("is_header", "header_id").write.partitionBy("file_name")
+        typed = classify_lines(attach_movies(lines.select("file_name", "line_id", "line_text")))
+        writer = only_for_rejects(typed, "line_text").write.partitionBy("file_name")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
 
     def ratings(self) -> DataFrame:

@@ -71,8 +71,7 @@ def sum_outer_products(batches: Batches) -> Iterator[pa.RecordBatch]:
         for cells, values in sums:
             j1 = left.columns[cells // len(right.columns)]
             j2 = right.columns[cells % len(right.columns)]
-            upper = j1 <= j2
-            yield pa.record_batch({"j1": j1[upper], "j2": j2[upper], "v": values[upper]})
+            yield pa.record_batch({"j1": j1, "j2": j2, "v": values})
 
 
 def triangularize(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
@@ -110,22 +109,31 @@ def best_unseen(batches: Batches, catalogue: Broadcast, k: int) -> Iterator[pa.R
 
 
 class _SparseRows:
-    """Lists of ``(j, v)`` structs in compressed-row form, the columns numbered from 0."""
+    """Lists of ``(j, v)`` structs as flat entries in row-major order, columns coded from 0."""
 
     def __init__(self, lists: pa.ListArray) -> None:
         entries = lists.flatten()
-        self.lengths = _lengths(lists)
-        self.columns, self.codes = np.unique(entries.field("j").to_numpy(), return_inverse=True)
-        self.values = entries.field("v").to_numpy()
+        self.rows = np.repeat(np.arange(len(lists)), _lengths(lists))
+        self.columns, codes = np.unique(entries.field("j").to_numpy(), return_inverse=True)
+        order = np.argsort(self.rows * len(self.columns) + codes)
+        self.codes, self.values = codes[order], entries.field("v").to_numpy()[order]
+
+    def first_from(self, rows: np.ndarray, codes: np.ndarray | int) -> np.ndarray:
+        """The position of the first entry at or after each row and column code."""
+        width = len(self.columns)
+        return np.searchsorted(self.rows * width + self.codes, rows * width + codes)
 
 
 def _outer_terms(left: _SparseRows, right: _SparseRows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The flat result cells and values of the row-wise outer products, a piece at a time."""
-    partners = np.repeat(right.lengths, left.lengths)
-    first_partner = np.repeat(np.cumsum(right.lengths) - right.lengths, left.lengths)
-    cuts = np.flatnonzero(np.diff(np.cumsum(partners) // (PIECE // 16))) + 1
-    for entries in np.split(np.arange(len(partners)), cuts):
-        counts = partners[entries]
+    """The flat cells and values of the upper triangles of the row-wise outer products."""
+    on_diagonal = np.searchsorted(right.columns, left.columns)[left.codes]
+    first_partner = right.first_from(left.rows, on_diagonal)
+    n_partners = right.first_from(left.rows + 1, 0) - first_partner
+    # Going column by column keeps the sums that a piece adds to within the processor's cache.
+    by_column = np.argsort(left.codes, kind="stable")
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_partners[by_column]) // (PIECE // 64))) + 1
+    for entries in np.split(by_column, cuts):
+        counts = n_partners[entries]
         shift = first_partner[entries] - (np.cumsum(counts) - counts)
         others = np.arange(counts.sum()) + np.repeat(shift, counts)
         cells = np.repeat(left.codes[entries] * len(right.columns), counts) + right.codes[others]

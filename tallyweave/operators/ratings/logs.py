@@ -13,7 +13,15 @@ from tallyweave.operators.ratings.histogram import (
     with_bucket,
 )
 from tallyweave.plans.frames import drop_incomplete
-from tallyweave.sources.rating_log import RULES, attach_movies, classify_lines, is_data_line
+from tallyweave.sources.rating_log import (
+    RULES,
+    attach_movies,
+    classify_lines,
+    header_movie,
+    is_data_line,
+    parse_ratings,
+)
+from tallyweave.sources.rejects import accepted
 
 
 def audit_log(lines: DataFrame) -> DataFrame:
@@ -21,7 +29,7 @@ def audit_log(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
     kind = (
         F.when(is_blank(line), "blank")
-        .when(F.isnotnull("header_id"), "header")
+        .when(header_movie(line).isNotNull(), "header")
         .when(~line.contains(","), "no_comma")
         .when(F.isnotnull("reason"), F.col("reason"))
         .when(~F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), "out_of_range")
@@ -65,12 +73,5 @@ def compare_rules(lines: DataFrame) -> DataFrame:
 
 def movie_histogram(lines: DataFrame) -> DataFrame:
     """The number of movies per mean rating. Ratings without a readable header are left out."""
-    parsed = classify_lines(lines).select(
-        "file_name",
-        "line_id",
-        "is_header",
-        "header_id",
-        F.when(F.isnotnull("user_id"), F.col("rating")).alias("rating"),
-    )
-    ratings = drop_incomplete(attach_movies(parsed), ["movie_id", "rating"])
+    ratings = accepted(parse_ratings(attach_movies(lines))).where(F.isnotnull("movie_id"))
     return bucket_histogram(with_bucket(rating_totals(ratings, "movie_id")), count_as="n_movies")

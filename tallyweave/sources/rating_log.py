@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.buckets import Rounding
@@ -22,6 +22,9 @@ from tallyweave.sources.text import read_lines
 
 HeaderRule = Literal["no_colon", "has_comma"]
 
+# Line ids are unique, so a slice of 2^14 of them holds at most that many lines.
+_SLICE_BITS = 14
+
 
 @dataclass(frozen=True)
 class LogRule:
@@ -83,34 +86,66 @@ def read_ratings(
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Parse all that a line can hold.
+    """Give every line ``user_id``, ``rating``, ``rated_on`` and ``reason``.
 
-    Adds ``user_id``, ``rating`` and ``rated_on``; ``is_header`` for a line without commas that
-    ends in a colon, with its ``header_id`` if that is an integer; and a ``reason`` for a line that
-    is neither blank, a header nor a rating.
+    Unlike :func:`parse_ratings` this keeps all lines. It gives a reason to any that is neither
+    blank, a header nor a rating.
     """
     line = F.col("line_text")
     parsers = {"user_id": to_long, "rating": to_padded_double, "rated_on": to_leading_date}
-    is_header = line.endswith(":") & ~line.contains(",")
-    reason = F.when(line.contains(","), _bad_field()).when(~is_header & ~is_blank(line), "no_comma")
-    return with_fields(lines, split_fields(line, parsers)).withColumns(
-        {
-            "is_header": is_header,
-            "header_id": F.when(is_header, to_long(F.left(line, F.length(line) - 1))),
-            "reason": reason,
-        }
-    )
+    is_stray = ~is_header(line) & ~is_blank(line)
+    reason = F.when(line.contains(","), _bad_field()).when(is_stray, "no_comma")
+    return with_fields(lines, split_fields(line, parsers)).withColumn("reason", reason)
+
+
+def is_header(line: Column) -> Column:
+    """Whether the line has no comma and ends in a colon."""
+    return line.endswith(":") & ~line.contains(",")
+
+
+def header_movie(line: Column) -> Column:
+    """The movie that a header names. Null for other lines, and if the name is not an integer."""
+    return F.when(is_header(line), to_long(F.left(line, F.length(line) - 1)))
 
 
-def attach_movies(classified: DataFrame) -> DataFrame:
+def attach_movies(lines: DataFrame) -> DataFrame:
     """Give each line the ``movie_id`` of the nearest header at or above it in the same file.
 
-    A header that is not an integer ends the movie before it. Files of any size are read in
-    parallel slices.
+    A header that is not an integer ends the movie before it. Files are cut into slices that each
+    start with a copy of the last header before them, so a file of any size is read in parallel.
     """
-    header = F.when(F.col("is_header"), F.struct("line_id", "header_id"))
-    filled = running_max(classified, ["file_name"], ["line_id"], header=header)
-    return filled.withColumn("movie_id", F.col("header.header_id")).drop("header")
+    line, piece = F.col("line_text"), ["file_name", "slice"]
+    sliced = lines.withColumns(
+        {
+            "slice": F.shiftright("line_id", _SLICE_BITS),
+            "header": F.when(is_header(line), F.array("line_id", header_movie(line))),
+        }
+    )
+    copies = _headers_in_force(sliced)
+    above = Window.partitionBy(*piece).orderBy(F.asc_nulls_first("line_id"))
+    return (
+        sliced.unionByName(copies, allowMissingColumns=True)
+        .repartitionByRange(*piece)
+        .withColumn("movie_id", F.last("header", ignorenulls=True).over(above)[1])
+        .where(F.isnotnull("line_id"))
+        .drop("slice", "header")
+    )
+
+
+def _headers_in_force(sliced: DataFrame) -> DataFrame:
+    """For each slice, the last ``header`` before it, as an array of its line and its movie."""
+    header_line, movie = F.col("header")[0], F.col("header")[1]
+    last_in_slice = F.array(F.max(header_line), F.max_by(movie, header_line))
+    # A slice's last header comes into force in the next one.
+    here_and_next = F.stack(F.lit(2), "slice", F.lit(None), F.col("slice") + 1, "last")
+    starting = (
+        sliced.groupBy("file_name", "slice")
+        .agg(last_in_slice.alias("last"))
+        .select("file_name", here_and_next.alias("slice", "new"))
+        .groupBy("file_name", "slice")
+        .agg(F.max("new").alias("new"))
+    )
+    return running_max(starting, ["file_name"], ["slice"], header=F.col("new")).drop("new")
 
 
 def _bad_field() -> Column:

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from tallyweave.jobs import rating_histogram as jobs
 from tallyweave.jobs.ingest import RatingLogTable
 from tallyweave.operators.ratings.logs import audit_log, compare_rules
+from tallyweave.sources.rating_log import attach_movies
 from tests.helpers import mapping, part_files, read_text, rows, table, write_text
 
 RATINGS_BY_MOVIE = {
@@ -153,6 +154,14 @@ def test_a_movie_ends_at_a_broken_header_and_at_the_end_of_its_file(spark, tmp_p
     assert rows(store.quarantine()) == [("a", 4, "junk", "no_comma"), ("b", 10, "x,1", "bad_user")]
 
 
+def test_a_header_holds_across_slices_and_gaps_in_the_line_ids(spark):
+    headers = {-(2**63): "1:", 2**14 - 1: "2:", 2**40: "x:", 2**50: "3:"}
+    movies = {-(2**62): 1, 0: 1, 2**14: 2, 2**30: 2, 2**45: None, 2**50 + 1: 3, 2**63 - 1: 3}
+    records = [(n, "a", headers.get(n, "7,5")) for n in [*movies, *headers]] + [(2**31, "b", "7,5")]
+    lines = attach_movies(table(spark, "rating_lines", records)).where("line_text = '7,5'")
+    assert mapping(lines, "line_id", "movie_id") == movies | {2**31: None}
+
+
 def test_loading_a_file_again_replaces_its_ratings_and_its_bad_lines(spark, tmp_path):
     store = RatingLogTable(spark, str(tmp_path / "table"))
     store.load(archive(spark, a=["1,1", "junk"], b=["2,2", "junk"], c=["3,3"]))
