@@ -22,7 +22,6 @@ from tallyweave.operators.graphs.link_prediction import suggest_links
 from tallyweave.plans.scratch import materialize, new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.tables import load_table, stage_table
-from tallyweave.streaming.feeds import replay_table
 from tallyweave.streaming.graphs import LinkedGroups, VertexDegrees
 
 
@@ -196,11 +195,11 @@ def stream_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees, kept current while additions and removals stream in."""
     job = VertexDegrees(spark, new_folder(spark, "degrees"))
     job.tables.initialize(inputs.graph(spark, data_dir))
-    return job.backfill(replay_table(load_table(spark, data_dir, "edge_updates")))
+    return job.backfill(load_table(spark, data_dir, "edge_updates"))
 
 
 def stream_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of ever-linked groups, kept current while new edges stream in."""
     job = LinkedGroups(spark, new_folder(spark, "groups"))
     job.tables.initialize(inputs.graph(spark, data_dir))
-    return job.backfill(replay_table(load_table(spark, data_dir, "edge_updates")))
+    return job.backfill(load_table(spark, data_dir, "edge_updates"))

@@ -27,7 +27,6 @@ from tallyweave.plans.scratch import materialize, new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.coordinates import write_cells
 from tallyweave.sources.tables import load_table, stage_tiles
-from tallyweave.streaming.feeds import replay_table
 from tallyweave.streaming.matrices import MatrixSum
 
 
@@ -143,8 +142,8 @@ def matrix_low_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_matrix_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A + B, kept current while writes to their cells stream in."""
-    feed = replay_table(load_table(spark, data_dir, "matrix_cells"))
-    return MatrixSum(spark, new_folder(spark, "matrix-sum"), "A", "B").backfill(feed)
+    job = MatrixSum(spark, new_folder(spark, "matrix-sum"), "A", "B")
+    return job.backfill(load_table(spark, data_dir, "matrix_cells"))
 
 
 def matrix_to_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

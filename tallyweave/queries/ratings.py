@@ -18,7 +18,6 @@ from tallyweave.operators.ratings.styles import rating_styles
 from tallyweave.plans.scratch import new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.tables import load_table, stage_table
-from tallyweave.streaming.feeds import replay_table
 from tallyweave.streaming.ratings import LiveHistogram, MovieWeeks, RatingSessions
 
 
@@ -142,19 +141,19 @@ def rating_histogram_incremental(spark: SparkSession, data_dir: str) -> DataFram
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram, kept current while ratings stream in."""
     job = LiveHistogram(spark, new_folder(spark, "live-histogram"))
-    return job.backfill(replay_table(load_table(spark, data_dir, "ratings")))
+    return job.backfill(load_table(spark, data_dir, "ratings"))
 
 
 def stream_movie_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts and means per movie by event time, kept current while ratings stream in."""
     job = MovieWeeks(spark, new_folder(spark, "movie-weeks"))
-    return job.backfill(replay_table(load_table(spark, data_dir, "ratings")))
+    return job.backfill(load_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings, which a pause of over 30 minutes ends, from streamed ratings."""
     job = RatingSessions(spark, new_folder(spark, "sessions"))
-    return job.backfill(replay_table(load_table(spark, data_dir, "ratings")))
+    return job.backfill(load_table(spark, data_dir, "ratings"))
 
 
 def _predictions(model: prediction.RatingModel, held_out: DataFrame) -> DataFrame:

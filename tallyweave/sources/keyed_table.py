@@ -81,9 +81,7 @@ class KeyedTable:
         if len(self._live_versions()) > self.compact_after:
             self.compact()
 
-    def merge(
-        self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of new rows and the stored rows with the same keys.
 
         ``combine`` reduces rows to one per key. ``rows`` is scanned twice.
@@ -96,10 +94,11 @@ class KeyedTable:
         self._commit(_COMPACTED, self.read())
 
     def _commit(self, batch: str, rows: DataFrame) -> None:
-        number = max((version.number for version in self._versions()), default=0) + 1
+        # Numbers are never reused, so what a stopped write left behind is simply passed over.
+        taken = folders.matching(self.spark, folders.join(self.folder, "version=*"))
+        number = max((int(path.rpartition("=")[2]) for path in taken), default=0) + 1
         folder = self._folder_of(_Version(number, batch))
-        writer = rows.select(*self._columns()).write.options(**self.write_options)
-        writer.mode("overwrite").parquet(folder)
+        rows.select(*self._columns()).write.options(**self.write_options).parquet(folder)
         folders.touch(self.spark, folders.join(folder, _COMMITTED))
 
     def _versions(self) -> list[_Version]:
@@ -111,6 +110,7 @@ class KeyedTable:
         return sorted(_Version(int(match[1]), match[2]) for match in found)
 
     def _live_versions(self) -> list[_Version]:
+        """The last compacted folder and all later ones."""
         versions = self._versions()
         start = max((v.number for v in versions if v.batch == _COMPACTED), default=0)
         return [version for version in versions if version.number >= start]
@@ -122,6 +122,7 @@ class KeyedTable:
         return StructType.fromDDL(self.schema).names
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
+        """The rows of some folders, each with its ``version``."""
         schema = f"{self.schema}, version long"
         if not versions:
             return small_table(self.spark, [], schema)

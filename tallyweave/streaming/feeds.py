@@ -1,19 +1,21 @@
 """Streams from watched folders, and the replay of stored tables as streams."""
 
 import math
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tallyweave.plans.scratch import new_folder
-from tallyweave.sources.archive import restore_text
+from tallyweave.plans.stages import run_stage
 from tallyweave.sources.tables import stage_table
-from tallyweave.sources.text import read_lines
+from tallyweave.sources.text import read_lines, write_lines
 
 REPLAY_BATCHES = 3
 
+# A stream knows files by their paths, so a finished copy must never be made a second time.
+_COPIED = "copied"
+
 
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -27,28 +29,27 @@ def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return _reader(spark, files_per_batch).text(folder).toDF("line_text")
 
 
-class Replay(NamedTuple):
-    """A stream of stored rows, and how many there are."""
-
-    feed: DataFrame
-    n_rows: int
+def replay_table(rows: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream a stored table in several batches, from a copy that is made once in ``folder``."""
+    spark = rows.sparkSession
 
+    def copy(target: str) -> None:
+        stage_table(rows, target, {"maxRecordsPerFile": str(math.ceil(rows.count() / n_batches))})
 
-def replay_table(rows: DataFrame, n_batches: int = REPLAY_BATCHES) -> Replay:
-    """Stream a stored table in several batches, by way of a copy that is cut into enough files."""
-    spark, n_rows = rows.sparkSession, rows.count()
-    folder = new_folder(spark, "feed")
-    copy = stage_table(rows, folder, {"maxRecordsPerFile": str(math.ceil(n_rows / n_batches))})
-    files_per_batch = math.ceil(len(copy.inputFiles()) / n_batches)
-    return Replay(watch_parquet(spark, folder, rows.schema, files_per_batch), n_rows)
+    run_stage(spark, folder, _COPIED, copy)
+    return watch_parquet(spark, folder, rows.schema, _files_per_batch(spark, folder, n_batches))
 
 
-def replay_files(lines: DataFrame, n_batches: int = REPLAY_BATCHES) -> Replay:
-    """Stream the text files of a line archive in several batches."""
+def replay_files(lines: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stream the files of a line archive in several batches, restoring them once in ``folder``."""
     spark = lines.sparkSession
-    folder = restore_text(lines, folder_per="file_name")
-    n_files = len(read_lines(spark, folder).inputFiles())
-    return Replay(watch_text(spark, folder, math.ceil(n_files / n_batches)), lines.count())
+    restore = partial(write_lines, lines.select("file_name", "line_text"), folder_per="file_name")
+    run_stage(spark, folder, _COPIED, restore)
+    return watch_text(spark, folder, _files_per_batch(spark, folder, n_batches))
+
+
+def _files_per_batch(spark: SparkSession, folder: str, n_batches: int) -> int:
+    return math.ceil(len(read_lines(spark, folder).inputFiles()) / n_batches)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -9,7 +9,7 @@ from tallyweave import folders
 from tallyweave.plans.sizing import task_count
 from tallyweave.session import overriding
 from tallyweave.sources.keyed_table import KeyedTable
-from tallyweave.streaming.feeds import Replay
+from tallyweave.streaming.feeds import replay_table
 
 # A row that passes through the state store costs about as much as this many ordinary rows.
 _STATEFUL_COST = 10
@@ -64,9 +64,17 @@ class StreamJob(ABC):
         self.start(feed, partitions=partitions).awaitTermination()
         return self.result()
 
-    def backfill(self, replay: Replay) -> DataFrame:
-        """Catch up on stored rows, with the state sized for them, and return the result."""
-        return self.catch_up(replay.feed, task_count(self.spark, replay.n_rows * _STATEFUL_COST))
+    def backfill(self, rows: DataFrame) -> DataFrame:
+        """Catch up on a stored backlog, with the state sized for it, and return the result.
+
+        A job has one backlog. Calling this again, as after a stop, goes on with the same one.
+        """
+        feed = self.replay(rows, self.path("backlog"))
+        return self.catch_up(feed, task_count(self.spark, rows.count() * _STATEFUL_COST))
+
+    def replay(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Stored rows as this job's kind of feed."""
+        return replay_table(rows, folder)
 
     def path(self, name: str) -> str:
         """A path inside the job's folder."""

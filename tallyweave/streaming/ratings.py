@@ -10,6 +10,7 @@ from tallyweave.operators.ratings.sessions import activity_slots, join_slots
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.rating_log import parse_ratings
 from tallyweave.sources.rejects import accepted
+from tallyweave.streaming.feeds import replay_files
 from tallyweave.streaming.job import AggregateJob
 
 LATE_AFTER_HOURS = 24
@@ -46,6 +47,9 @@ class LogUserTotals(AggregateJob):
     def changes(self, feed: DataFrame) -> DataFrame:
         return user_buckets(accepted(parse_ratings(feed)))
 
+    def replay(self, rows: DataFrame, folder: str) -> DataFrame:
+        return replay_files(rows, folder)
+
 
 class MovieWeeks(AggregateJob):
     """Keeps each movie's ratings per week of ``rated_at``. A late one corrects its own week."""

@@ -1,4 +1,4 @@
-"""Each job gets two deliveries, dies while it stores the second, and is started again."""
+"""Streaming jobs under redeliveries, late rows and restarts."""
 
 from datetime import date, datetime, timedelta
 
@@ -25,6 +25,7 @@ def state(tmp_path):
 
 @pytest.fixture
 def run_with_restart(spark, tmp_path):
+    """Gives a job two deliveries, stops it while it stores the second, and starts it again."""
     inbox = str(tmp_path / "inbox")
 
     def run(job, feed_name, first, second):
@@ -98,3 +99,19 @@ def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, state,
         acknowledgement.unlink()
     write_text(inbox / "b.txt", ["7,2"])
     assert rows(job.catch_up(watch_text(spark, str(inbox)))) == [(7, 3, 5, 16)]
+
+
+def test_a_stopped_backfill_counts_no_file_twice(spark, state):
+    lines = table(spark, "rating_lines", [(n, f"{n}.txt", f"7,{n}") for n in (1, 2, 3)])
+    job = LogUserTotals(spark, state)
+    with stopping_before_commit("stream-1"):
+        job.backfill(lines)
+    assert rows(job.backfill(lines)) == [(7, 3, 6, 20)]
+    assert job.table.batches() == ["stream-0", "stream-1", "stream-2"]
+
+
+def test_a_backfill_of_a_table_takes_several_batches(spark, state):
+    writes = table(spark, "matrix_cells", [(n, "A", 0, 0, float(n)) for n in range(9)])
+    job = MatrixSum(spark, state, "A", "B")
+    assert rows(job.backfill(writes.coalesce(1))) == [(0, 0, 8, 8)]
+    assert len(job.table.batches()) == 3
