@@ -19,7 +19,7 @@ from tallyweave.sources.tables import TILE_SCHEMA
 CELLS_PER_STRIP = 4096
 
 # A product inside a NumPy loop costs about this fraction of a row that Spark handles.
-_PRODUCT_COST = 0.02
+_PRODUCT_COST = 0.05
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def by_tile(rows: DataFrame) -> DataFrame:
 
 def tile_entries(tiles: DataFrame) -> DataFrame:
     """One ``(pos, v)`` row for every value of every tile, beside the tile's other columns."""
-    return tiles.select("*", F.posexplode("tile_values").alias("pos", "v")).drop("tile_values")
+    # For a plain posexplode Spark adds a check for empty arrays, which builds every tile again.
+    entries = F.posexplode_outer("tile_values").alias("pos", "v")
+    return tiles.select("*", entries).drop("tile_values")
 
 
 def to_cells(tiles: DataFrame, shape: TileShape = STANDARD_TILE) -> DataFrame:

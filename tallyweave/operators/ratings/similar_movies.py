@@ -7,9 +7,13 @@ from tallyweave.operators.graphs.components import connected_components
 from tallyweave.operators.graphs.graph import Graph, both_ways, mutual_links
 from tallyweave.operators.matrices.products import column_products
 from tallyweave.plans.ordering import top_per_group
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import materialize, save
+from tallyweave.plans.sizing import task_count
 from tallyweave.plans.skew import lookup_each
 
+# Pairs take few bytes on disk, but each is sorted twice, which costs about this many plain rows.
+_RANKING_COST = 4
+
 
 def closest_movies(audiences: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
     """Each movie's ``k`` closest by Jaccard similarity, from distinct ``(user_id, movie_id)``.
@@ -36,12 +40,15 @@ def cluster_movies(audiences: DataFrame, k: int = 3, min_shared: int = 3) -> Dat
 
 def _closest(audiences: DataFrame, k: int, min_shared: int) -> DataFrame:
     cells = audiences.select("user_id", "movie_id", F.lit(1.0)).toDF("i", "j", "v")
-    pairs = materialize(
+    comparable = save(
         column_products(cells)
         .where((F.col("j1") < F.col("j2")) & (F.col("v") >= min_shared))
         .select("j1", "j2", F.col("v").cast("long"))
-        .toDF("src", "dst", "n_shared")
+        .toDF("src", "dst", "n_shared"),
+        n_pairs=F.count("*"),
     )
+    tasks = task_count(audiences.sparkSession, comparable.metrics["n_pairs"] * _RANKING_COST)
+    pairs = comparable.rows.repartition(tasks, "src", "dst")
     sizes = materialize(audiences.groupBy("movie_id").count())
     in_either = F.col("n_src") + F.col("n_dst") - F.col("n_shared")
     scored = lookup_each(

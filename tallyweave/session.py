@@ -28,7 +28,10 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or reuse a session with ``SETTINGS``, of which ``settings`` may replace any.
+
+    Without ``master``, ``spark-submit`` decides where it runs.
+    """
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
