@@ -9,6 +9,7 @@ from tallyweave.plans.frames import with_fields
 from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize, save
 from tallyweave.plans.sizing import shuffle_partitions
+from tallyweave.plans.skew import lookup
 from tallyweave.sources.rejects import only_for_rejects, screen
 from tallyweave.sources.text import read_lines, write_lines
 
@@ -80,12 +81,20 @@ def write_adjacency(
 
     A hub's neighbours continue on further lines with the same id, so no task holds them all.
     """
-    numbered = running_sums(edges.select("src", "dst"), ["src"], ["dst"], nth=F.lit(1))
+    is_hub = F.col("count") > neighbors_per_line
+    sources = save(edges.groupBy("src").count(), n_hubs=F.count_if(is_hub))
+    placed = edges.select("src", "dst", F.lit(0).alias("line"))
+    if sources.metrics["n_hubs"]:
+        hubs = materialize(sources.rows.where(is_hub))
+        of_hubs = lookup(placed, hubs, "src", how="left_semi")
+        numbered = running_sums(of_hubs, ["src"], ["dst"], nth=F.lit(1))
+        placed = lookup(placed, hubs, "src", how="left_anti").union(
+            numbered.select("src", "dst", div(F.col("nth") - 1, neighbors_per_line))
+        )
     listed = (
-        numbered.groupBy("src", div(F.col("nth") - 1, neighbors_per_line))
+        placed.groupBy("src", "line")
         .agg(F.sort_array(F.collect_list("dst")).cast("array<string>").alias("neighbors"))
         .select(F.concat_ws(",", F.col("src").cast("string"), "neighbors"))
     )
-    sources = numbered.select(F.col("src").alias("vertex_id")).distinct()
-    bare = vertices.join(sources, "vertex_id", "left_anti")
+    bare = vertices.join(sources.rows.toDF("vertex_id", "count"), "vertex_id", "left_anti")
     write_lines(listed.union(bare.select(F.col("vertex_id").cast("string"))), folder)

@@ -63,8 +63,8 @@ def only_for_rejects(parsed: DataFrame, *columns: str) -> DataFrame:
 
 
 def _failing_on_reject(parsed: DataFrame) -> DataFrame:
-    origin = [name for name in _ORIGIN if name in parsed.columns]
+    # Spark takes input_file_name for nondeterministic, and so moves no later filter ahead of this.
     message = F.format_string(
-        "rejected line (%s) in %s: %.200s", "reason", F.concat_ws(" ", *origin), "line_text"
+        "rejected line (%s) in %s: %.200s", "reason", F.input_file_name(), "line_text"
     )
     return parsed.where(F.isnull(F.assert_true(F.isnull("reason"), message)))

@@ -28,6 +28,12 @@ def test_delimited_text_is_lenient_or_strict(spark, tmp_path):
         text.read_delimited(spark, path, schema, strict=True).count()
 
 
+def test_a_later_filter_cannot_hide_a_bad_line_from_a_strict_read(spark, tmp_path):
+    path = write_text(tmp_path / "in.txt", ["1", "x"])
+    with pytest.raises(PySparkException, match="rejected line"):
+        text.read_delimited(spark, path, "a long", strict=True).where("a > 0").collect()
+
+
 def test_delimited_text_reads_back(spark, tmp_path):
     records = [(None, 1e-7, "b"), (1, 0.1 + 0.2, None)]
     schema = "a long, b double, c string"
