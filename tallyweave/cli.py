@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 from tallyweave import folders
 from tallyweave.functions.tiles import TileShape
-from tallyweave.jobs import component_sizes, matrix_addition, rating_histogram
+from tallyweave.jobs import component_sizes, ingest, matrix_addition, rating_histogram
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.queries.catalog import QUERIES
 from tallyweave.session import build_session
 from tallyweave.sources.tables import stage_table
+from tallyweave.streaming.feeds import watch_text
+from tallyweave.streaming.ratings import LogUserTotals
 
 
 def run_query(
@@ -28,6 +30,15 @@ def run_query(
         QUERIES[name](spark, data_dir).show()
 
 
+def watch_logs(
+    spark: SparkSession, input_folder: str, state_folder: str, every: str | None = None
+) -> None:
+    """Add new log files to a table of totals per user, once or at intervals such as '1 minute'."""
+    folders.require_apart(spark, input_folder, state_folder)
+    job = LogUserTotals(spark, state_folder)
+    job.start(watch_text(spark, input_folder), every).awaitTermination()
+
+
 def tile_shape(text: str) -> TileShape:
     """A tile shape written as ``ROWSxCOLS``."""
     return TileShape(*map(int, text.split("x")))
@@ -43,6 +54,10 @@ COMMANDS: dict[str, Callable] = {
     "groups-staged": component_sizes.run_staged,
     "groups-declared": component_sizes.run_declared,
     "groups-early-stop": component_sizes.run_early_stop,
+    "ingest-ratings": ingest.run_ratings,
+    "ingest-matrix": ingest.run_matrix,
+    "ingest-graph": ingest.run_graph,
+    "watch-logs": watch_logs,
     "query": run_query,
 }
 

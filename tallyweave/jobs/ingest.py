@@ -1,6 +1,6 @@
 """Loading numbered text lines into typed tables, with a quarantine for the bad ones.
 
-The lines come from a line archive, or from files by way of ``sources.text.with_line_ids``.
+The lines come from a line archive or, in the ``run_*`` jobs, from files.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,7 @@ from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
 from tallyweave.sources.rejects import only_for_rejects, screen
 from tallyweave.sources.tables import stage_table
+from tallyweave.sources.text import read_lines, with_line_ids
 
 
 @dataclass(frozen=True)
@@ -86,3 +87,26 @@ def ingest_graph(lines: DataFrame, folder: str) -> DataFrame:
         "src", "dst", "n_listed", F.isnotnull("label").alias("dst_declared")
     )
     return stage_table(edges, folders.join(folder, "edges"))
+
+
+def run_ratings(spark: SparkSession, input_path: str, table_folder: str) -> DataFrame:
+    """Load rating log files into a typed table, replacing earlier loads of the same files."""
+    table = RatingLogTable(spark, table_folder)
+    table.load(_numbered_lines(spark, input_path, table_folder))
+    return table.ratings()
+
+
+def run_matrix(spark: SparkSession, input_path: str, name: str, output_folder: str) -> DataFrame:
+    """Load a coordinate text matrix into the tables ``cells`` and ``quarantine``."""
+    lines = _numbered_lines(spark, input_path, output_folder)
+    return ingest_matrices(lines.withColumn("matrix_name", F.lit(name)), output_folder)
+
+
+def run_graph(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Load adjacency text into the tables ``vertices``, ``edges`` and ``quarantine``."""
+    return ingest_graph(_numbered_lines(spark, input_path, output_folder), output_folder)
+
+
+def _numbered_lines(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    folders.require_apart(spark, input_path, output_folder)
+    return with_line_ids(read_lines(spark, input_path)).drop("split_start")

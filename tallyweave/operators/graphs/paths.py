@@ -19,8 +19,8 @@ def hop_distances(graph: Graph, sources: DataFrame) -> DataFrame:
     Both are null where there is no path. Of several possible parents the smallest is taken.
     """
     edges = materialize(graph.edges)
-    start = sources.select("vertex_id", F.lit(0).alias("hops"))
-    reached = relax(start, edges, {"hops": F.col("hops") + 1})
+    distances = shortest_distances(edges.withColumn("length", F.lit(1.0)), sources)
+    reached = distances.select("vertex_id", F.col("distance").cast("int").alias("hops"))
     parents = (
         lookup(edges, reached.withColumnRenamed("vertex_id", "src"), "src")
         .groupBy(F.col("dst").alias("vertex_id"))

@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions.labels import merge_label
 from tallyweave.operators.graphs.graph import self_loops, without_loops
+from tallyweave.operators.graphs.shortcuts import with_shortcuts
 from tallyweave.plans.frames import union_all
-from tallyweave.plans.iteration import Step, saved_rounds
+from tallyweave.plans.iteration import Step, iterate, saved_rounds
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.sizing import is_small
 from tallyweave.plans.skew import SpreadRows, lookup_each, pinned
 
+# A loop that has not settled after this many saves is probably following a long chain.
+SAVES_BEFORE_SHORTCUTS = 6
+
 
 def relax(
     values: DataFrame, edges: DataFrame, offers: Mapping[str, Column], rounds: int | None = None
@@ -23,40 +27,22 @@ def relax(
     """Lower vertex values to the least that incoming edges offer, until none can fall.
 
     Unlike ``propagate`` this never looks at the target of an edge, which saves two shuffles in
-    every round. Without a round limit, vertices leave the loop with their edges whenever half of
-    them are final, so a long thin tail does not keep the whole graph in motion.
+    every round.
 
     Args:
         values: ``vertex_id`` and a column for each offer. Other vertices start without a value
             and appear once something reaches them.
-        edges: ``(src, dst)`` rows with any further columns.
-        offers: For each value column, what an edge offers its target, in terms of the edge's
-            columns and the values of its source. It is null or at least the source's value.
+        edges: Distinct ``(src, dst)`` rows with any further columns.
+        offers: For each value column, what an edge offers its target: the source's value, plus
+            the edge's non-negative ``length`` if it has one, or null for nothing.
         rounds: The round limit, if any.
     """
-    changed = F.col("changed")
-    floors = {name: F.min(F.when(changed, F.col(name))) for name in offers}
-    state, finished = materialize(values.withColumn("changed", F.lit(True))), []
-    while True:
-        vertices = state.select("vertex_id").union(edges.select("dst")).distinct()
-        with pinned_with_loops(vertices, edges) as by_source:
-            step = relaxation_step(by_source, offers)
-            for saved in saved_rounds(state, step, rounds, n_changed=F.count_if(changed), **floors):
-                state = saved.rows
-                if not saved.metrics["n_changed"]:
-                    return union_all([*finished, state]).drop("changed")
-                is_final = _is_final({name: saved.metrics[name] for name in offers})
-                if rounds is None and _are_most(state.where(is_final), by_source):
-                    break
-            else:
-                return state.drop("changed")
-
-        finished.append(state.where(is_final))
-        gone = finished[-1].select("vertex_id")
-        state = state.where(~is_final)
-        edges = materialize(
-            lookup_each(edges, how="left_anti", src=gone.toDF("src"), dst=gone.toDF("dst"))
-        )
+    state = materialize(values.withColumn("changed", F.lit(True)))
+    if rounds is None:
+        return _settle(state, edges, offers).drop("changed")
+    with pinned_with_loops(_reachable(state, edges), edges) as by_source:
+        step = relaxation_step(by_source, offers)
+        return iterate(state, step, rounds, while_any=F.col("changed")).drop("changed")
 
 
 def pinned_with_loops(vertices: DataFrame, edges: DataFrame) -> AbstractContextManager[SpreadRows]:
@@ -84,6 +70,42 @@ def relaxation_step(by_source: SpreadRows, offers: Mapping[str, Column]) -> Step
     return step
 
 
+def _settle(state: DataFrame, edges: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
+    """Relax without a round limit.
+
+    Vertices leave the loop with their edges whenever half of them are final, so a long thin tail
+    does not keep the whole graph in motion. A tail that drags on also gets shortcuts.
+    """
+    changed = F.col("changed")
+    floors = {name: F.min(F.when(changed, F.col(name))) for name in offers}
+    finished, n_saves = [], 0
+    while True:
+        with pinned_with_loops(_reachable(state, edges), edges) as by_source:
+            step = relaxation_step(by_source, offers)
+            for saved in saved_rounds(state, step, n_changed=F.count_if(changed), **floors):
+                state, n_saves = saved.rows, n_saves + 1
+                if not saved.metrics["n_changed"]:
+                    return union_all([*finished, state])
+                is_final = _is_final({name: saved.metrics[name] for name in offers})
+                drags_on = n_saves == SAVES_BEFORE_SHORTCUTS
+                if drags_on or _are_most(state.where(is_final), by_source):
+                    break
+
+        finished.append(state.where(is_final))
+        gone = finished[-1].select("vertex_id")
+        state = state.where(~is_final)
+        edges = materialize(
+            lookup_each(edges, how="left_anti", src=gone.toDF("src"), dst=gone.toDF("dst"))
+        )
+        if drags_on:
+            edges = with_shortcuts(edges)
+
+
+def _reachable(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """The vertices that have a value or could be offered one."""
+    return state.select("vertex_id").union(edges.select("dst")).distinct()
+
+
 def _is_final(floors: Mapping[str, float | None]) -> Column:
     """Whether a vertex has made its offers and cannot fall again.
 

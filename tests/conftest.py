@@ -1,3 +1,5 @@
+"""The session, input tables and options that the tests share."""
+
 import os
 from pathlib import Path
 

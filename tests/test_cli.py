@@ -1,10 +1,14 @@
+"""The command line. All input, the malformed text too, is made up for the tests."""
+
 from pathlib import Path
 
 import pytest
 
 from tallyweave.cli import main
+from tallyweave.jobs.ingest import RatingLogTable
 from tallyweave.queries.catalog import QUERIES
-from tests.helpers import read_text, write_text
+from tallyweave.streaming.ratings import LogUserTotals
+from tests.helpers import read_text, rows, write_text
 
 
 def test_generated_matrices_can_be_added(spark, tmp_path):
@@ -32,6 +36,27 @@ def test_a_bad_line_ends_a_strict_run_with_a_message(spark, tmp_path, capsys):
     assert "rejected line (bad_rating)" in capsys.readouterr().err
 
 
+def test_text_files_are_ingested(spark, tmp_path):
+    log = write_text(tmp_path / "log.txt", ["7:", "1,5", "8:", "2,4"])
+    main(["ingest-ratings", log, f"{tmp_path}/ratings"])
+    loaded = RatingLogTable(spark, f"{tmp_path}/ratings").ratings()
+    assert rows(loaded, "movie_id", "user_id") == [(7, 1), (8, 2)]
+
+    matrix = write_text(tmp_path / "matrix.txt", ["0,0,5", "0,0,2"])
+    main(["ingest-matrix", matrix, "M", f"{tmp_path}/matrix"])
+    assert rows(spark.read.parquet(f"{tmp_path}/matrix/cells"), "matrix_name", "v") == [("M", 2)]
+
+    main(["ingest-graph", write_text(tmp_path / "graph.txt", ["1,2"]), f"{tmp_path}/graph"])
+    assert rows(spark.read.parquet(f"{tmp_path}/graph/edges")) == [(1, 2, 1, False)]
+
+
+def test_new_logs_are_added_to_the_totals(spark, tmp_path):
+    for name in ("a.txt", "b.txt"):
+        write_text(tmp_path / "logs" / name, ["7,4"])
+        main(["watch-logs", f"{tmp_path}/logs", f"{tmp_path}/state"])
+    assert rows(LogUserTotals(spark, f"{tmp_path}/state").result()) == [(7, 2, 8, 40)]
+
+
 def test_a_query_is_stored(spark, sample_dir, tmp_path):
     main(["query", "rating_histogram", sample_dir, "--output-folder", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).columns == ["avg_rating", "n_users"]

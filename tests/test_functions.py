@@ -1,3 +1,5 @@
+"""Column expressions. All input, the malformed text too, is made up for the tests."""
+
 import math
 from datetime import date
 

@@ -8,7 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyweave.operators.graphs import cohesion, components, convergence, labels, paths, ranking
+from tallyweave.operators.graphs import (
+    cohesion,
+    components,
+    convergence,
+    labels,
+    paths,
+    ranking,
+    relaxation,
+)
 from tallyweave.operators.graphs.propagation import propagate
 from tallyweave.operators.graphs.strong_components import strongly_connected_components
 from tallyweave.plans import iteration
@@ -89,6 +97,23 @@ def test_final_vertices_leave_the_loop_while_a_tail_settles(crowded, saves):
     assert saves[-1].rows.count() < 12
 
 
+def test_hops_along_a_very_long_two_way_chain_take_few_rounds(spark, saves):
+    chain = random.Random(7).sample(range(10_000), 3000)
+    edges = [*pairwise(chain), *pairwise(chain[::-1]), (chain[1000], chain[1500]), (chain[70], -1)]
+    source = table(spark, "vertex_id long", [(chain[0],)])
+    found = paths.hop_distances(graph_of(spark, edges), source)
+    assert mapping(found, "vertex_id", "hops") == reachable(edges, chain[0])
+    assert len(saves) < 15
+
+
+def test_a_very_long_ring_with_a_tail_is_found_in_few_rounds(spark, saves, monkeypatch):
+    monkeypatch.setattr(relaxation, "SAVES_BEFORE_SHORTCUTS", 1)
+    edges = [*pairwise(range(1003)), (1000, 0)]
+    found = strongly_connected_components(graph_of(spark, edges))
+    assert rows(found) == with_sizes({v: v if v > 1000 else 0 for v in range(1003)})
+    assert len(saves) < 15
+
+
 def test_hop_distances_and_parents(crowded):
     edges = [(0, v) for v in range(1, 30)] + [(9, 40), (4, 40), (99, 0), *pairwise(range(40, 48))]
     found = paths.hop_distances(graph_of(crowded, edges), table(crowded, "vertex_id long", [(0,)]))

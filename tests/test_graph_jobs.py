@@ -1,3 +1,5 @@
+"""Jobs on graphs. All input, the malformed text too, is made up for the tests."""
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,6 +11,7 @@ from tallyweave.sources.coordinates import read_cells
 from tallyweave.sources.text import read_lines
 from tests.helpers import graph_of, mapping, part_files, read_text, rows, table, write_text
 
+# A worked example: the adjacency lines of ten vertices in groups of three and seven.
 TWO_GROUPS = "0,8,9 1,3,4,6 2,4,3 3,2,1 4,2,1 5,6 6,5,7,1 7,6 8,0 9,0".split()
 
 PATH_OF_EIGHT = ["10,11", *(f"{v},{v - 1},{v + 1}" for v in range(11, 17)), "17,16"]

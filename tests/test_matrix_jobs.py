@@ -1,3 +1,5 @@
+"""Jobs on matrices. All input, the malformed text too, is made up for the tests."""
+
 import re
 
 import numpy as np
@@ -14,6 +16,7 @@ from tallyweave.session import overriding
 from tallyweave.sources.coordinates import random_cells, read_cells
 from tests.helpers import mapping, part_files, read_text, rows, sql_rows, table, write_text
 
+# A worked example: two 4 by 3 matrices, their sum, and its tile as text.
 M = [
     [87.892, 95.891, 62.272],
     [55.774, 12.850, 17.923],

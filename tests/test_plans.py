@@ -1,3 +1,5 @@
+"""Skewed joins, global order, scratch tables, loops and stages."""
+
 import random
 from collections import Counter
 from itertools import accumulate, groupby

@@ -1,3 +1,5 @@
+"""Jobs on rating logs. All input, the malformed text too, is made up for the tests."""
+
 from datetime import date
 
 import pytest
@@ -9,6 +11,7 @@ from tallyweave.operators.ratings.logs import audit_log, compare_rules
 from tallyweave.sources.rating_log import attach_movies
 from tests.helpers import mapping, part_files, read_text, rows, table, write_text
 
+# A worked example: each movie's ratings by user, and the histogram that they give.
 RATINGS_BY_MOVIE = {
     32: {10: 1, 12: 3, 15: 4},
     45: {10: 2, 11: 4, 12: 2, 13: 5, 15: 4},

@@ -1,3 +1,5 @@
+"""Readers and writers. All input, the malformed text too, is made up for the tests."""
+
 import gzip
 from datetime import date
 
