@@ -167,11 +167,12 @@ SELECT t.block_col AS block_row, t.block_row AS block_col, pos % 100 * 100 + pos
 FROM tile_entries t WHERE matrix_name = 'P' AND v <> 0"""
 
 STORED_TILES_MULTIPLY = f"""
-WITH sparse AS ({TILES_TO_CELLS})
-SELECT p.i // 100 AS block_row, q.j // 100 AS block_col,
-       (p.i % 100 * 100 + q.j % 100)::INT AS pos, sum(p.v * q.v) AS v
-FROM sparse p JOIN sparse q ON p.j = q.i WHERE p.matrix_name = 'P' AND q.matrix_name = 'Q'
-GROUP BY p.i, q.j HAVING sum(p.v * q.v) <> 0"""
+WITH {TILES},
+sparse AS (SELECT *, pos // 100 AS r, pos % 100 AS c FROM tile_entries WHERE v <> 0)
+SELECT p.block_row, q.block_col, p.r * 100 + q.c AS pos, sum(p.v * q.v) AS v
+FROM sparse p JOIN sparse q ON p.block_col = q.block_row AND p.c = q.r
+WHERE p.matrix_name = 'P' AND q.matrix_name = 'Q'
+GROUP BY p.block_row, q.block_col, p.r, q.c HAVING sum(p.v * q.v) <> 0"""
 
 TILE_STORE_UPSERT = f"""
 WITH {CELLS}, {TILES},
