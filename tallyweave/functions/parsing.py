@@ -62,7 +62,10 @@ def split_fields(line: Column, parsers: Mapping[str, Parser], sep: str = ",") ->
 
 def split_ids(line: Column) -> Column:
     """All comma-separated fields as integers, null where bad. Trailing commas are dropped."""
-    return F.transform(F.split(F.rtrim(line, F.lit(",")), ","), to_long)
+    fields = F.split(F.rtrim(line, F.lit(",")), ",")
+    # On digits and signs alone a cast is as strict as to_long, and much faster.
+    is_plain = _matches(line, "[0-9,+-]*+")
+    return F.when(is_plain, fields.try_cast("array<long>")).otherwise(F.transform(fields, to_long))
 
 
 def head_tail(values: Column) -> Column:

@@ -84,7 +84,8 @@ def format_block(values: Column, shape: TileShape = STANDARD_TILE) -> Column:
         return F.when(value == 0, "\t0.000").otherwise(F.format_string("\t%.3f", value))
 
     def line(tile: Column, row: Column) -> Column:
-        cells = F.transform(F.slice(tile, row * shape.cols + 1, shape.cols), cell)
+        # Inside a lambda, slice would copy the whole tile for every row.
+        cells = F.transform(_indices(shape.cols), lambda col: cell(tile[row * shape.cols + col]))
         return F.concat_ws("", cells, F.lit("\n"))
 
     return F.concat_ws("", F.lit("\n"), _for_each_index(values, shape.rows, line))

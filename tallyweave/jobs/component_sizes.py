@@ -1,7 +1,7 @@
 """From adjacency text to group sizes after minimum-label propagation, in three variants.
 
 They differ in what becomes of a neighbour that has no line of its own, and in what they leave
-behind. Each returns ``(label, size)``.
+behind. Each returns ``(label, size)``, read back from what it wrote.
 """
 
 import logging
@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave import folders
-from tallyweave.operators.graphs.graph import to_edges
+from tallyweave.functions.parsing import split_fields, to_long
+from tallyweave.operators.graphs.adjacency_labels import (
+    all_active,
+    early_stop_labels,
+    fixed_round_labels,
+    label_round,
+    pinned_lists,
+)
 from tallyweave.operators.graphs.labels import (
     DEFAULT_LABEL,
     DEFAULT_ROUNDS,
     component_sizes,
-    early_stop_labels,
-    fixed_round_labels,
-    label_candidates,
-    min_labels,
     seed_labels,
 )
+from tallyweave.plans.frames import with_fields
 from tallyweave.plans.ordering import sort_by_key
 from tallyweave.plans.scratch import new_folder
-from tallyweave.plans.skew import pinned
 from tallyweave.plans.stages import fingerprint, is_finished, run_stage
 from tallyweave.sources.adjacency import read_adjacency
 from tallyweave.sources.tables import stage_table
-from tallyweave.sources.text import write_delimited, write_lines
+from tallyweave.sources.text import read_delimited, read_lines, write_delimited, write_lines
 
 logger = logging.getLogger(__name__)
 
@@ -59,20 +62,21 @@ def run_staged(
 
     def labels_after(n: int) -> DataFrame:
         if n == 0:
-            return seed_labels(adjacency)
-        return spark.read.schema("vertex_id long, label long").parquet(stage(f"labels-{n}"))
+            return all_active(seed_labels(adjacency))
+        reader = spark.read.schema("vertex_id long, label long, active boolean")
+        return reader.parquet(stage(f"labels-{n}"))
 
     done = (n for n in range(rounds, 0, -1) if is_finished(spark, stage(f"labels-{n}"), inputs))
     pending = range(next(done, 0) + 1, rounds + 1)
     if pending:
-        with pinned(to_edges(adjacency).distinct(), "src") as edges:
+        with pinned_lists(adjacency) as lists:
             for n in pending:
-                labels = min_labels(label_candidates(labels_after(n - 1), edges))
+                labels = label_round(lists, labels_after(n - 1))
                 run_stage(spark, stage(f"labels-{n}"), inputs, partial(stage_table, labels))
 
     sizes = component_sizes(labels_after(rounds))
     write_delimited(sort_by_key(sizes, "label"), output_folder, sep="\t")
-    return sizes
+    return read_delimited(spark, output_folder, "label long, size long", sep="\t")
 
 
 def run_declared(
@@ -124,8 +128,8 @@ def _prepare(
 
 
 def _report(labels: DataFrame, folder: str) -> DataFrame:
-    sizes = component_sizes(labels)
-    lines = sort_by_key(sizes, "label").select(F.format_string("(%d,%d)", "label", "size"))
-    write_lines(lines, folder)
+    sizes = sort_by_key(component_sizes(labels), "label")
+    write_lines(sizes.select(F.format_string("(%d,%d)", "label", "size")), folder)
     logger.info("wrote the group sizes to %s", folder)
-    return sizes
+    fields = split_fields(F.btrim("line_text", F.lit("()")), {"label": to_long, "size": to_long})
+    return with_fields(read_lines(labels.sparkSession, folder), fields).select("label", "size")

@@ -5,16 +5,12 @@ that reaches it over at most k edges. That names its connected component only if
 its reverse and k is large enough; the ``components`` module needs neither.
 """
 
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.functions.labels import merge_label
-from tallyweave.operators.graphs.graph import Graph, edge_ends, to_edges
-from tallyweave.operators.graphs.propagation import propagate
+from tallyweave.operators.graphs.graph import edge_ends
 from tallyweave.operators.graphs.relaxation import relax
-from tallyweave.plans.skew import SpreadRows, lookup
+from tallyweave.plans.skew import lookup
 
 DEFAULT_ROUNDS = 5
 DEFAULT_LABEL = 0
@@ -34,7 +30,7 @@ def complete_vertices(
     return everyone.groupBy("vertex_id").agg(label.alias("label"))
 
 
-def label_candidates(labels: DataFrame, edges: DataFrame | SpreadRows) -> DataFrame:
+def label_candidates(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """The labels proposed to each vertex: its own, and one along each incoming edge."""
     sent = lookup(edges, labels.withColumnRenamed("vertex_id", "src"), "src")
     return sent.select(F.col("dst").alias("vertex_id"), "label").unionByName(labels)
@@ -45,16 +41,10 @@ def min_labels(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("vertex_id").agg(F.min("label").alias("label"))
 
 
-def improvement(src_label: Column, dst_label: Column) -> Column:
-    """The source's label where it would lower the target's, otherwise null."""
-    return F.when(src_label < dst_label, src_label)
-
-
 def improving_messages(triplets: DataFrame) -> DataFrame:
     """A ``(vertex_id, label)`` proposal for each edge that would lower its target's label."""
-    label = improvement(F.col("src_label"), F.col("dst_label"))
-    proposals = triplets.select(F.col("dst").alias("vertex_id"), label.alias("label"))
-    return proposals.where(F.isnotnull("label"))
+    improving = triplets.where(F.col("src_label") < F.col("dst_label"))
+    return improving.select("dst", "src_label").toDF("vertex_id", "label")
 
 
 def attach_labels(labels: DataFrame, adjacency: DataFrame) -> DataFrame:
@@ -75,42 +65,3 @@ def with_sizes(labels: DataFrame) -> DataFrame:
 def spread_labels(seeds: DataFrame, edges: DataFrame, rounds: int | None = None) -> DataFrame:
     """Propagate starting labels for a number of rounds, by default until none can fall."""
     return relax(seeds, edges, {"label": F.col("label")}, rounds)
-
-
-def fixed_round_labels(
-    adjacency: DataFrame,
-    rounds: int | None = DEFAULT_ROUNDS,
-    undeclared: Literal["adopt", "drop"] = "adopt",
-) -> DataFrame:
-    """Labels after a number of rounds, starting from the ids that have an adjacency row.
-
-    A neighbour without a row never proposes its own id. It may ``adopt`` the smallest label that
-    reaches it, or ``drop`` out of the result.
-    """
-    if undeclared not in ("adopt", "drop"):
-        raise ValueError(f"undeclared must be 'adopt' or 'drop', not {undeclared!r}")
-    seeds = seed_labels(adjacency)
-    labels = spread_labels(seeds, Graph.from_adjacency(adjacency).edges, rounds)
-    return labels if undeclared == "adopt" else labels.join(seeds, "vertex_id", "left_semi")
-
-
-def early_stop_labels(
-    adjacency: DataFrame,
-    max_rounds: int | None = DEFAULT_ROUNDS,
-    default_label: int = DEFAULT_LABEL,
-) -> DataFrame:
-    """Pass on only labels that improve their target, and stop as soon as there are none.
-
-    A neighbour without an adjacency row starts with ``default_label``.
-    """
-    edges = to_edges(adjacency)
-    seeds = complete_vertices(seed_labels(adjacency), edges, default_label)
-    return propagate(
-        seeds.withColumnRenamed("label", "state"),
-        edges.distinct(),
-        send=improvement,
-        merge=F.min,
-        update=merge_label,
-        max_rounds=max_rounds,
-        wake_on="src",
-    ).withColumnRenamed("state", "label")

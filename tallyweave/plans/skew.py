@@ -50,14 +50,19 @@ class HotKeys:
     own_salt: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, *key: str) -> "HotKeys":
-        """Find the hot keys of ``rows``. This scans them, so they should be cheap to compute."""
+    def of(cls, rows: DataFrame, *key: str, weight: Column | None = None) -> "HotKeys":
+        """Find the hot keys of ``rows``. This scans them, so they should be cheap to compute.
+
+        Rows of equal cost are sampled. If ``weight`` gives the work that each causes, all are
+        counted, because a sample would miss a few heavy ones.
+        """
         if is_small(rows):
             return cls(key)
-        key_hash = _key_hash(rows, key)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
-        sample = rows.select(key_hash).sample(fraction, seed=0)
-        hot, _ = _hot(sample.groupBy("_hash").agg((F.count("*") / fraction).alias("work")))
+        key_hash, counted = _key_hash(rows, key), rows
+        if weight is None:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task(rows.sparkSession))
+            counted, weight = rows.select(*key).sample(fraction, seed=0), F.lit(1 / fraction)
+        hot, _ = _hot(counted.groupBy(key_hash).agg(F.sum(weight).alias("work")))
         if hot is None:
             return cls(key)
         counts = hot.select("_hash", F.col("n_salts").alias("_salt"))
@@ -84,7 +89,11 @@ class SpreadRows:
     hot: HotKeys
 
     def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that are few per key. ``how`` is an inner or any of the left joins."""
+        """Join rows that are few per key.
+
+        ``how`` is an inner or any of the left joins. A right join may also give a hot key's row of
+        ``one`` without a partner, so it suits only callers to whom such repeats make no difference.
+        """
         return self.rows.join(self.hot.replicate(one), self.hot.salted_key, how).drop("_salt")
 
 
@@ -117,18 +126,19 @@ def lookup_each(many: DataFrame, how: str = "inner", **one_by_key: DataFrame) ->
 
 
 @contextmanager
-def pinned(rows: DataFrame, *key: str) -> Iterator[SpreadRows]:
+def pinned(rows: DataFrame, *key: str, weight: Column | None = None) -> Iterator[SpreadRows]:
     """Shuffle and sort rows once for a loop that joins them on ``key`` again and again.
 
     The layout is cached on top of a saved table, from which Spark rebuilds what a lost executor
-    held. Results must be saved inside the block, because leaving it removes both.
+    held. Results must be saved inside the block, because leaving it removes both. ``weight`` is
+    the work that a row causes, counted in ordinary rows.
     """
     spark = rows.sparkSession
     with ExitStack() as cleanup:
         with owned_by(cleanup):
-            saved = save(rows, n_rows=F.count("*"))
-            is_large = saved.metrics["n_rows"] > rows_per_task(spark)
-            hot = HotKeys.of(saved.rows, *key) if is_large else HotKeys(key)
+            saved = save(rows, work=F.count("*") if weight is None else F.zeroifnull(F.sum(weight)))
+            is_large = saved.metrics["work"] > rows_per_task(spark)
+            hot = HotKeys.of(saved.rows, *key, weight=weight) if is_large else HotKeys(key)
         layout = hot.scatter(saved.rows).rows
         if is_large:
             placed = layout.repartition(shuffle_partitions(spark), *hot.salted_key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyweave.functions import labels as label_functions
 from tallyweave.functions import parsing
-from tallyweave.operators.graphs import graph, labels, propagation
+from tallyweave.operators.graphs import adjacency_labels, graph, labels, propagation
 from tallyweave.plans.scratch import materialize, new_folder
 from tallyweave.queries import inputs
 from tallyweave.sources import adjacency, tables
@@ -72,12 +72,12 @@ def merge_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_round_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's label after five rounds. A neighbour without a line adopts one."""
-    return labels.fixed_round_labels(materialize(inputs.adjacency(spark, data_dir)))
+    return adjacency_labels.fixed_round_labels(materialize(inputs.adjacency(spark, data_dir)))
 
 
 def connected_components_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's label after at most five rounds. A neighbour without a line starts with 0."""
-    return labels.early_stop_labels(materialize(inputs.adjacency(spark, data_dir)))
+    return adjacency_labels.early_stop_labels(materialize(inputs.adjacency(spark, data_dir)))
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line with the label that its vertex has after five rounds."""
     rows = materialize(inputs.adjacency(spark, data_dir))
-    return _flat(labels.attach_labels(labels.fixed_round_labels(rows), rows))
+    return _flat(labels.attach_labels(adjacency_labels.fixed_round_labels(rows), rows))
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyweave.jobs import component_sizes, exports
 from tallyweave.jobs.graph_stores import EdgeStore, LabelStore
 from tallyweave.jobs.ingest import ingest_graph
 from tallyweave.operators.graphs import (
+    adjacency_labels,
     cohesion,
     components,
     convergence,
@@ -21,6 +22,7 @@ from tallyweave.operators.graphs.audit import audit_adjacency
 from tallyweave.operators.graphs.link_prediction import suggest_links
 from tallyweave.plans.scratch import materialize, new_folder
 from tallyweave.queries import inputs
+from tallyweave.sources.adjacency import load_adjacency
 from tallyweave.sources.tables import load_table, stage_table
 from tallyweave.streaming.graphs import LinkedGroups, VertexDegrees
 
@@ -41,6 +43,12 @@ def component_sizes_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return component_sizes.run_early_stop(spark, inputs.graph_files(spark, data_dir))
 
 
+def component_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three jobs' group sizes side by side, to show what neighbours without a line change."""
+    lines = load_table(spark, data_dir, "graph_lines")
+    return adjacency_labels.compare_rules(load_adjacency(lines))
+
+
 def graph_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of bad lines, repeated ids, undeclared neighbours, one-way edges and more."""
     return audit_adjacency(load_table(spark, data_dir, "graph_lines"))

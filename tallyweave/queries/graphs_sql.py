@@ -38,6 +38,14 @@ COMPONENT_SIZES_EARLY_STOP = f"""
 WITH {TEXT_GRAPH}, {labels_after(5, DEFAULTED_LABELS)}
 SELECT label, count(*) AS size FROM labels GROUP BY label"""
 
+COMPONENT_RULE_COMPARISON = f"""
+SELECT label, coalesce(s.size, 0) AS n_staged, coalesce(d.size, 0) AS n_declared,
+       coalesce(e.size, 0) AS n_early_stop,
+       n_staged = n_declared AND n_declared = n_early_stop AS agree
+FROM ({COMPONENT_SIZES_STAGED}) s
+FULL JOIN ({COMPONENT_SIZES_DECLARED}) d USING (label)
+FULL JOIN ({COMPONENT_SIZES_EARLY_STOP}) e USING (label)"""
+
 GRAPH_AUDIT = f"""
 WITH {TEXT_GRAPH}
 SELECT (SELECT count(*) FROM graph_lines) AS n_lines,

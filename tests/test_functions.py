@@ -66,6 +66,11 @@ def test_head_and_tail_of_an_id_list(spark):
     assert parsed == [(1, [2, 3]), (4, []), (8, []), (1, [None, 2]), (None, [])]
 
 
+def test_an_id_list_takes_the_same_integers_as_a_single_field(any_mode):
+    lines = [f"+7,-007,+,1-2,--1,{2**63}", "+7,-007, 1,2 ,1.0,x"]
+    assert apply(any_mode, parsing.split_ids, "string", lines) == [[7, -7, *[None] * 4]] * 2
+
+
 def test_tenths_are_cut_not_rounded(spark):
     means = [5 / 3, -5 / 3, -4 / 3, 4.0, -0.05]
     assert apply(spark, to_tenths, "double", means) == [16, -17, -14, 40, -1]

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs import (
+    adjacency_labels,
     cohesion,
     components,
     convergence,
@@ -167,10 +168,26 @@ def test_a_changed_target_wakes_its_edges(spark):
 
 def test_propagation_stops_once_nothing_improves(spark, saves):
     adjacency = table(spark, "vertex_id long, neighbors array<long>", [(1, [2]), (2, [1])])
-    assert mapping(labels.early_stop_labels(adjacency)) == {1: 1, 2: 1}
+    assert mapping(adjacency_labels.early_stop_labels(adjacency)) == {1: 1, 2: 1}
     assert [saved.metrics.get("n_active") for saved in saves] == [None, 1, 0]
 
 
+@pytest.mark.parametrize("rounds", [0, 3, None])
+def test_labels_from_lists_with_a_hub_on_many_rows_and_copies(crowded, rounds):
+    lists = [(9, [v, v + 1, 200 + v]) for v in range(20, 60)] + [(5, [9, 5, -3])] * 30
+    lists += [(v, [v + 1]) for v in range(58, 66)] + [(-8, [900]), (70, [])]
+    edges, declared = [(src, dst) for src, targets in lists for dst in targets], dict(lists)
+    expected = {}
+    for start in sorted(declared, reverse=True):
+        hops = reachable(edges, start)
+        expected |= {vertex: start for vertex in hops if rounds is None or hops[vertex] <= rounds}
+    defaulted = {v: min(expected.get(v, 0), 0) for v in ends(edges) - declared.keys()}
+
+    adjacency = table(crowded, "vertex_id long, neighbors array<long>", lists)
+    assert mapping(adjacency_labels.fixed_round_labels(adjacency, rounds)) == expected
+    assert mapping(adjacency_labels.early_stop_labels(adjacency, rounds)) == expected | defaulted
+
+
 def test_trace_of_a_path(spark):
     trace = convergence.propagation_trace(graph_of(spark, pairwise(range(7)), [50]))
     assert rows(trace) == [(n, 7 - n, 7 - n, max(7 - n, 1) + 1) for n in range(1, 8)]

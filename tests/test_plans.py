@@ -44,6 +44,14 @@ def test_lookup_spreads_a_hot_key_over_tasks(crowded, lopsided):
         assert fullest_task(skew.lookup(lopsided, one, "key")) < 150
 
 
+def test_a_key_with_few_but_heavy_rows_is_hot(crowded):
+    records = [(0, n, 1000) for n in range(6)] + [(n, n, 1) for n in range(1, 50)]
+    frame = table(crowded, "key long, n long, cost long", records)
+    assert skew.HotKeys.of(frame, "key").salts is None
+    salted = skew.HotKeys.of(frame, "key", weight=F.col("cost")).scatter(frame).rows
+    assert salted.where("key = 0").select("_salt").distinct().count() > 3
+
+
 def test_grid_join_is_complete_and_spreads_a_hot_key(crowded, lopsided):
     right = lopsided.toDF("key", "m")
     joined = skew.grid_join(lopsided, right, "key")
