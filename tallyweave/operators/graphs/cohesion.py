@@ -9,7 +9,8 @@ from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS, with_sizes
 from tallyweave.operators.graphs.propagation import edge_triplets
 from tallyweave.operators.graphs.relaxation import pinned_with_loops
 from tallyweave.plans.iteration import iterate
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import save
+from tallyweave.plans.sizing import spread_work
 from tallyweave.plans.skew import lookup
 
 
@@ -25,9 +26,14 @@ def triangles(links: DataFrame, degrees: DataFrame) -> DataFrame:
         F.when(src_is_lower, F.col("src")).otherwise(F.col("dst")).alias("a"),
         F.when(src_is_lower, F.col("dst")).otherwise(F.col("src")).alias("b"),
     )
-    targets = materialize(pointed.groupBy("a").agg(F.collect_list("b").alias("of_a")))
-    bases = targets.where(F.array_size("of_a") > 1).withColumn("b", F.explode("of_a"))
-    return lookup(bases, targets.toDF("b", "of_b"), "b").select(
+    n_targets, target = F.array_size("of_a"), F.explode("of_a").alias("b")
+    saved = save(
+        pointed.groupBy("a").agg(F.collect_list("b").alias("of_a")),
+        n_comparisons=F.zeroifnull(F.sum(n_targets**2)),
+    )
+    targets, forks = saved.rows.toDF("b", "of_b"), saved.rows.where(n_targets > 1)
+    bases = spread_work(forks, saved.metrics["n_comparisons"], "a").select("*", target)
+    return lookup(bases, targets, "b", like=forks.select("a", target)).select(
         "a", "b", F.explode(F.array_intersect("of_a", "of_b")).alias("c")
     )
 

@@ -1,6 +1,6 @@
 """Suggesting the links that a graph is likely to gain."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs.cohesion import triangles
@@ -8,7 +8,8 @@ from tallyweave.operators.graphs.degrees import undirected
 from tallyweave.operators.graphs.graph import Graph, ascending, both_ways, without_loops
 from tallyweave.operators.graphs.propagation import edge_triplets
 from tallyweave.plans.ordering import number_rows, running_sums, top_per_group
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import materialize, save
+from tallyweave.plans.sizing import spread_work
 from tallyweave.plans.skew import lookup
 
 
@@ -22,14 +23,18 @@ def suggest_links(graph: Graph, k: int = 5) -> DataFrame:
     """
     links, degrees = undirected(graph)
     ranked = number_rows(degrees, [F.desc("degree"), "vertex_id"], "rank")
-    ties = materialize(edge_triplets(ranked, both_ways(_shared_neighbors(links, degrees))))
+    saved = save(
+        edge_triplets(ranked, both_ways(_shared_neighbors(links, degrees))),
+        n_paths=F.zeroifnull(F.sum(_depth(k))),
+    )
+    ties = saved.rows
 
     # Path scores lie between 0 and 1, which is below the first of these and above the rest.
     score = F.when(F.col("place") == 1, 2.0).otherwise(-F.col("place"))
     candidates = (
         _best_connected(ties, ranked, k)
         .select("src", "dst", score.alias("score"))
-        .unionByName(_strongest_paths(ties, k))
+        .unionByName(_strongest_paths(ties, k, saved.metrics["n_paths"]))
         .groupBy("src", "dst")
         .agg(F.max("score").alias("score"))
     )
@@ -48,25 +53,35 @@ def _shared_neighbors(links: DataFrame, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _strongest_paths(ties: DataFrame, k: int) -> DataFrame:
+def _strongest_paths(ties: DataFrame, k: int, n_paths: int) -> DataFrame:
     """Enough paths of two links to hold each vertex's ``k`` best, with the product of strengths.
 
-    A tie is as strong as the circles of its ends overlap. Among a middle vertex's ties, only the
-    way back and the shared neighbours lead to no candidate, so its ``k + 1 + n_shared`` strongest
-    ties contain its ``k`` best.
+    A tie is as strong as the circles of its ends overlap.
     """
     circles = F.sqrt((F.col("src_degree") + 1.0) * (F.col("dst_degree") + 1.0))
     ties = ties.withColumn("strength", (F.col("n_shared") + 1) / circles)
     onward = running_sums(
         ties.select("src", "dst", "strength"), ["src"], [F.desc("strength"), "dst"], nth=F.lit(1)
     ).toDF("via", "dst", "second", "nth")
-    depth = F.least(F.col("n_shared") + k + 1, "dst_degree")
-    wanted = ties.select("src", "dst", "strength", F.explode(F.sequence(F.lit(1), depth)))
-    return lookup(wanted.toDF("src", "via", "first", "nth"), onward, "via", "nth").select(
+
+    def wanted(first_ties: DataFrame) -> DataFrame:
+        nth = F.explode(F.sequence(F.lit(1), _depth(k)))
+        return first_ties.select("src", "dst", "strength", nth).toDF("src", "via", "first", "nth")
+
+    spread = spread_work(ties, n_paths, "src", "dst")
+    return lookup(wanted(spread), onward, "via", "nth", like=wanted(ties)).select(
         "src", "dst", (F.col("first") * F.col("second")).alias("score")
     )
 
 
+def _depth(k: int) -> Column:
+    """How many of the strongest ties at the far end of a tie are sure to hold ``k`` candidates.
+
+    Only the way back and the shared neighbours lead to none.
+    """
+    return F.least(F.col("n_shared") + k + 1, "dst_degree")
+
+
 def _best_connected(ties: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
     """Each vertex's ``k`` candidates of highest degree.
 

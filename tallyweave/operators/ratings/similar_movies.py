@@ -8,7 +8,7 @@ from tallyweave.operators.graphs.graph import Graph, both_ways, mutual_links
 from tallyweave.operators.matrices.products import column_products
 from tallyweave.plans.ordering import top_per_group
 from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.sizing import task_count
+from tallyweave.plans.sizing import spread_work
 from tallyweave.plans.skew import lookup_each
 
 # Pairs take few bytes on disk, but each is sorted twice, which costs about this many plain rows.
@@ -47,8 +47,8 @@ def _closest(audiences: DataFrame, k: int, min_shared: int) -> DataFrame:
         .toDF("src", "dst", "n_shared"),
         n_pairs=F.count("*"),
     )
-    tasks = task_count(audiences.sparkSession, comparable.metrics["n_pairs"] * _RANKING_COST)
-    pairs = comparable.rows.repartition(tasks, "src", "dst")
+    work = comparable.metrics["n_pairs"] * _RANKING_COST
+    pairs = spread_work(comparable.rows, work, "src", "dst")
     sizes = materialize(audiences.groupBy("movie_id").count())
     in_either = F.col("n_src") + F.col("n_dst") - F.col("n_shared")
     scored = lookup_each(

@@ -19,6 +19,9 @@ from tallyweave import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task reads whole row groups. Compact rows would otherwise fill a single one by the million.
+_WRITE_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
 _owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
 
 
@@ -61,7 +64,7 @@ def save(rows: DataFrame, folder_per: str | None = None, **metrics: Column) -> S
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     observed, observation = observe(rows, **metrics) if metrics else (rows, None)
-    observed.write.parquet(folder, partitionBy=folder_per)
+    observed.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=folder_per)
     reloaded = spark.read.schema(rows.schema).parquet(folder)
     saved = Saved(reloaded, observation.get if observation else {}, folder)
     if cleanup := _owner.get():

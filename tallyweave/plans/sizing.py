@@ -27,6 +27,15 @@ def task_count(spark: SparkSession, n_rows: float) -> int:
     return max(1, min(math.ceil(n_rows / rows_per_task(spark)), shuffle_partitions(spark)))
 
 
+def spread_work(rows: DataFrame, work: float, *key: str) -> DataFrame:
+    """Deal rows out by ``key`` to enough tasks for ``work``, which is counted in ordinary rows.
+
+    Spark sizes tasks by their input bytes, and so gives too few to rows that are about to fan out.
+    """
+    tasks = task_count(rows.sparkSession, work)
+    return rows.repartition(tasks, *key) if tasks > 1 else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of the rows. This runs no job.
 
