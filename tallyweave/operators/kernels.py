@@ -1,4 +1,4 @@
-"""NumPy inner loops for ``mapInArrow``, for the few steps that Spark has no expression for.
+"""NumPy inner loops over Arrow data, for the few steps that Spark has no expression for.
 
 Spark partitions, shuffles and combines the work. Each kernel reads its partition in pieces of
 bounded size. The module is pickled by value, so executors do not need the package installed.
@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -19,6 +19,8 @@ Batches = Iterable[pa.RecordBatch]
 PIECE = 1 << 22
 _TILES_PER_BATCH = 64
 
+_SCORES = pa.schema({"user_id": pa.int64(), "movie_id": pa.int64(), "score": pa.float64()})
+
 
 def merge_links(batches: Batches, seed: int) -> Iterator[pa.RecordBatch]:
     """Union-find over ``(src, dst)``. A group's root is its member of lowest random priority."""
@@ -83,29 +85,33 @@ def triangularize(batches: Batches, width: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"row_values": list(factor)})
 
 
-def best_unseen(batches: Batches, catalogue: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    """Each user's ``k`` best-scoring movies of a catalogue slice, without the ``seen`` ones."""
-    movie_ids, movie_factors = catalogue.value
-    k = min(k, len(movie_ids))
-    step = max(1, PIECE // len(movie_ids))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            users = batch.slice(start, step)
-            scores = _grid(users["factors"]) @ movie_factors.T
-            seen = users["seen"].flatten().to_numpy()
-            seen_by = np.repeat(np.arange(users.num_rows), _lengths(users["seen"]))
-            listed = np.isin(seen, movie_ids)
-            scores[seen_by[listed], np.searchsorted(movie_ids, seen[listed])] = -np.inf
-            best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-            best_scores = np.take_along_axis(scores, best, axis=1)
-            unseen = best_scores > -np.inf
-            yield pa.record_batch(
-                {
-                    "user_id": np.repeat(users["user_id"].to_numpy(), unseen.sum(axis=1)),
-                    "movie_id": movie_ids[best[unseen]],
-                    "score": best_scores[unseen],
-                }
-            )
+def best_unseen(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A kernel for a block of users and a slice of movies: each user's ``k`` best not ``seen``."""
+
+    def score(users: pa.Table, movies: pa.Table) -> pa.Table:
+        if not users.num_rows or not movies.num_rows:
+            return _SCORES.empty_table()
+        movies = movies.sort_by("movie_id")
+        movie_ids, seen = movies["movie_id"].to_numpy(), users["seen"].combine_chunks()
+        tastes, traits = (_grid(side["factors"].combine_chunks()) for side in (users, movies))
+        scores = tastes @ traits.T
+        seen_by = np.repeat(np.arange(users.num_rows), _lengths(seen))
+        seen_ids = seen.flatten().to_numpy()
+        listed = np.isin(seen_ids, movie_ids)
+        scores[seen_by[listed], np.searchsorted(movie_ids, seen_ids[listed])] = -np.inf
+        best = np.argpartition(scores, max(len(movie_ids) - k, 0), axis=1)[:, -k:]
+        best_scores = np.take_along_axis(scores, best, axis=1)
+        unseen = best_scores > -np.inf
+        user_ids = np.repeat(users["user_id"].to_numpy(), unseen.sum(axis=1))
+        return pa.table([user_ids, movie_ids[best[unseen]], best_scores[unseen]], schema=_SCORES)
+
+    return score
+
+
+def first_copies(batches: Batches, id_column: str) -> Iterator[pa.RecordBatch]:
+    """Of the rows in a piece that have the same id, only the first."""
+    for piece in _pieces(batches, lambda batch: batch.num_rows * batch.num_columns):
+        yield piece.take(np.unique(piece[id_column].to_numpy(), return_index=True)[1])
 
 
 class _SparseRows:

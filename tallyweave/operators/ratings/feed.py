@@ -1,8 +1,11 @@
 """Cleaning the typed rating feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators import kernels
 from tallyweave.plans.frames import drop_incomplete
 from tallyweave.plans.ordering import latest
 
@@ -16,8 +19,15 @@ def well_formed(feed: DataFrame) -> DataFrame:
 
 
 def valid_ratings(feed: DataFrame) -> DataFrame:
-    """Each well-formed rating once, from a table or a stream."""
-    return well_formed(feed).dropDuplicates(["rating_id"])
+    """Each well-formed rating once, from a table or a stream.
+
+    Spark drops a table's copies before the shuffle but a stream's only after it, where a storm of
+    redeliveries would flood one task. So each task thins out its part of a stream first.
+    """
+    rows = well_formed(feed)
+    if rows.isStreaming:
+        rows = rows.mapInArrow(partial(kernels.first_copies, id_column="rating_id"), rows.schema)
+    return rows.dropDuplicates(["rating_id"])
 
 
 def latest_ratings(feed: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
 """Suggesting movies from who rated what."""
 
-from functools import partial
+import math
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators import kernels
 from tallyweave.operators.ratings.factors import Factors, fit_factors
-from tallyweave.plans.frames import small_table, union_all
-from tallyweave.plans.ordering import number_rows, top_per_group
+from tallyweave.plans.ordering import top_per_group
+from tallyweave.plans.sizing import shuffle_partitions
 
-# The most movies whose factors are broadcast together: about 18 MB at rank 8.
-MOVIES_PER_SLICE = 250_000
+# About this many users are scored against about this many movies at a time.
+USERS_PER_BLOCK = 4096
+MOVIES_PER_SLICE = 4096
 
 _SCORED = "user_id long, movie_id long, score double"
 
@@ -30,28 +30,37 @@ def recommend_movies(training: DataFrame, k: int = 10, rank: int = 8) -> DataFra
 
 
 def best_unseen(
-    factors: Factors, seen: DataFrame, k: int, movies_per_slice: int = MOVIES_PER_SLICE
+    factors: Factors,
+    seen: DataFrame,
+    k: int,
+    movies_per_slice: int = MOVIES_PER_SLICE,
+    users_per_block: int = USERS_PER_BLOCK,
 ) -> DataFrame:
-    """The exact top ``k`` per user by inner product, without the ``seen`` pairs.
+    """The exact top ``k`` per user by inner product, without the distinct ``seen`` pairs.
 
-    Tasks score their users against one bounded slice of the catalogue at a time and pass on only
-    the winners. A larger catalogue takes more slices, never a larger broadcast.
+    The scores are a block matrix product that is never stored. Each block of users meets each
+    slice of the catalogue in a group of bounded size, and only that group's winners leave it.
     """
-    spark = seen.sparkSession
-    movies = number_rows(factors.movies, ["movie_id"], "index")
-    winners = [small_table(spark, [], _SCORED)]
-    for start in range(0, factors.movies.count(), movies_per_slice):
-        in_slice = movies.where(F.col("index").between(start, start + movies_per_slice - 1))
-        table = in_slice.toArrow().sort_by("movie_id")
-        ids = table["movie_id"].to_numpy()
-        catalogue = spark.sparkContext.broadcast((ids, np.stack(table["factors"].to_numpy())))
-        seen_in_slice = (
-            seen.where(F.col("movie_id").between(int(ids[0]), int(ids[-1])))
-            .groupBy("user_id")
-            .agg(F.collect_list("movie_id").alias("seen"))
-        )
-        users = factors.users.join(seen_in_slice, "user_id", "left")
-        score = partial(kernels.best_unseen, catalogue=catalogue, k=k)
-        winners.append(users.mapInArrow(score, _SCORED))
-    ranked = top_per_group(union_all(winners), ["user_id"], [F.desc("score"), "movie_id"], k)
+    n_blocks = max(1, math.ceil(factors.users.count() / users_per_block))
+    n_slices = max(1, math.ceil(factors.movies.count() / movies_per_slice))
+    own_block = F.pmod(F.xxhash64("user_id"), n_blocks).alias("block")
+    own_slice = F.pmod(F.xxhash64("movie_id"), n_slices).alias("slice")
+
+    seen_in_slice = seen.groupBy("user_id", own_slice).agg(F.collect_list("movie_id").alias("seen"))
+    users = factors.users.select("user_id", "factors", own_block, _each("slice", n_slices)).join(
+        seen_in_slice, ["user_id", "slice"], "left"
+    )
+    movies = factors.movies.select("movie_id", "factors", own_slice, _each("block", n_blocks))
+
+    tasks = min(n_blocks * n_slices, shuffle_partitions(seen.sparkSession))
+    user_groups, movie_groups = (
+        side.repartition(tasks, "block", "slice").groupBy("block", "slice")
+        for side in (users, movies)
+    )
+    winners = user_groups.cogroup(movie_groups).applyInArrow(kernels.best_unseen(k), _SCORED)
+    ranked = top_per_group(winners, ["user_id"], [F.desc("score"), "movie_id"], k)
     return ranked.select("user_id", "place", "movie_id")
+
+
+def _each(name: str, count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))).alias(name)

@@ -108,7 +108,8 @@ def test_users_with_few_unseen_movies_get_them_all(spark, awkward_dir):
         assert set(suggested[user]) <= unseen and len(suggested[user]) == min(10, len(unseen))
 
 
-def test_scoring_by_catalogue_slices_is_exact(spark):
+@pytest.mark.parametrize(("movies_per_slice", "users_per_block"), [(4, 6), (4, 2), (1, 1)])
+def test_scoring_by_catalogue_slices_is_exact(spark, movies_per_slice, users_per_block):
     rng = np.random.default_rng(1)
     users, movies = rng.normal(size=(6, 3)), rng.normal(size=(11, 3))
     seen = {(user, movie) for user in range(6) for movie in range(11) if movie < user * 3 - 3}
@@ -117,7 +118,7 @@ def test_scoring_by_catalogue_slices_is_exact(spark):
         table(spark, "movie_id long, factors array<double>", enumerate(movies.tolist())),
     )
     pairs = table(spark, "user_id long, movie_id long", seen)
-    found = ranked_lists(best_unseen(factors, pairs, k=3, movies_per_slice=4))
+    found = ranked_lists(best_unseen(factors, pairs, 3, movies_per_slice, users_per_block))
     for user, scores in enumerate(users @ movies.T):
         assert found[user] == [m for m in np.argsort(-scores) if (user, m) not in seen][:3]
 

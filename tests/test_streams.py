@@ -50,6 +50,17 @@ def test_a_user_leaves_their_old_bucket(spark, state, run_with_restart):
     assert run_with_restart(job, "ratings", first, second) == [(2.5, 1), (5, 1)]
 
 
+def test_a_storm_of_redeliveries_is_thinned_out_before_the_state(spark, state, tmp_path):
+    storm = [(1, 7, 1, 1.0, MONDAY, MONDAY)] * 5000 + [(2, 7, 1, 4.0, MONDAY, MONDAY)]
+    inbox, job = str(tmp_path / "inbox"), LiveHistogram(spark, state)
+    table(spark, "ratings", storm).repartition(4).write.parquet(inbox)
+    stream = job.start(watch_parquet(spark, inbox, SCHEMAS["ratings"]))
+    stream.awaitTermination()
+    operators = [operator for batch in stream.recentProgress for operator in batch.stateOperators]
+    assert 0 < sum(op.customMetrics.get("numDroppedDuplicateRows", 0) for op in operators) < 4
+    assert rows(job.result()) == [(2.5, 1)]
+
+
 def test_a_late_rating_corrects_its_week(spark, state, run_with_restart):
     first = [(1, 7, 1, 1.0, at(-1), at(-1 + 24 * 60)), (2, 7, 1, 5.0, MONDAY, MONDAY)]
     second = [first[1], (3, 7, 1, 4.0, at(-1), at(24 * 60))]
