@@ -4,19 +4,29 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any, Literal, get_args, get_origin
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from tallyweave import folders
 from tallyweave.functions.tiles import TileShape
-from tallyweave.jobs import component_sizes, ingest, matrix_addition, rating_histogram
+from tallyweave.jobs import (
+    component_sizes,
+    exports,
+    graph_stores,
+    ingest,
+    matrix_addition,
+    rating_histogram,
+    rating_model,
+    rating_stores,
+    tile_store,
+)
 from tallyweave.plans.scratch import scratch_scope
 from tallyweave.queries.catalog import QUERIES
 from tallyweave.session import build_session
 from tallyweave.sources.tables import stage_table
-from tallyweave.streaming.feeds import watch_text
-from tallyweave.streaming.ratings import LogUserTotals
+from tallyweave.streaming import watch
 
 
 def run_query(
@@ -30,20 +40,24 @@ def run_query(
         QUERIES[name](spark, data_dir).show()
 
 
-def watch_logs(
-    spark: SparkSession, input_folder: str, state_folder: str, every: str | None = None
-) -> None:
-    """Add new log files to a table of totals per user, once or at intervals such as '1 minute'."""
-    folders.require_apart(spark, input_folder, state_folder)
-    job = LogUserTotals(spark, state_folder)
-    job.start(watch_text(spark, input_folder), every).awaitTermination()
-
-
 def tile_shape(text: str) -> TileShape:
     """A tile shape written as ``ROWSxCOLS``."""
     return TileShape(*map(int, text.split("x")))
 
 
+# These keep tables in versions, so they can also write what is current as plain Parquet.
+_KEEPERS: dict[str, Callable] = {
+    "merge-ratings": rating_stores.run_current,
+    "merge-histogram": rating_stores.run_history,
+    "merge-tiles": tile_store.run_writes,
+    "merge-edges": graph_stores.run_edges,
+    "watch-logs": watch.run_logs,
+    "watch-ratings": watch.run_ratings,
+    "watch-sum": watch.run_sum,
+    "watch-degrees": watch.run_degrees,
+    "watch-groups": watch.run_groups,
+}
+
 COMMANDS: dict[str, Callable] = {
     "histogram-staged": rating_histogram.run_staged,
     "histogram-sql": rating_histogram.run_sql,
@@ -56,8 +70,13 @@ COMMANDS: dict[str, Callable] = {
     "groups-early-stop": component_sizes.run_early_stop,
     "ingest-ratings": ingest.run_ratings,
     "ingest-matrix": ingest.run_matrix,
+    "ingest-tiles": ingest.run_tiles,
     "ingest-graph": ingest.run_graph,
-    "watch-logs": watch_logs,
+    "export-cells": exports.run_cells,
+    "repair-graph": exports.run_repair,
+    "train-ratings": rating_model.run_training,
+    "predict-ratings": rating_model.run_prediction,
+    **_KEEPERS,
     "query": run_query,
 }
 
@@ -80,12 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            kind = _ARGUMENT_KINDS.get(parameter.annotation, {})
+            kind = _argument_kind(parameter.annotation)
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name, **kind)
             else:
                 flag = "--" + parameter.name.replace("_", "-")
                 options.add_argument(flag, default=parameter.default, **kind)
+        if command in _KEEPERS:
+            options.add_argument("--result-folder", help="also store the result as Parquet")
     return parser
 
 
@@ -106,6 +127,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tallyweave {command}")
     try:
         with scratch_scope():
-            COMMANDS[command](spark, **arguments)
+            _run(spark, COMMANDS[command], **arguments)
     except (AnalysisException, SparkRuntimeException, FileExistsError, ValueError) as error:
         parser.exit(1, f"tallyweave {command}: {error}\n")
+
+
+def _argument_kind(annotation: Any) -> dict[str, Any]:
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    return _ARGUMENT_KINDS.get(annotation, {})
+
+
+def _run(
+    spark: SparkSession, job: Callable, result_folder: str | None = None, **arguments: Any
+) -> None:
+    if not result_folder:
+        job(spark, **arguments)
+        return
+    for name, value in arguments.items():
+        if value and name.endswith(("_path", "_folder")):
+            folders.require_apart(spark, value, result_folder)
+    stage_table(job(spark, **arguments), result_folder)

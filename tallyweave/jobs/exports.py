@@ -1,19 +1,22 @@
 """Jobs that turn one kind of data into files that another job, or another tool, can read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave import folders
+from tallyweave.functions.tiles import STANDARD_TILE, TileShape
 from tallyweave.operators.graphs.components import largest_component
 from tallyweave.operators.graphs.degrees import laplacian
 from tallyweave.operators.graphs.graph import Graph, symmetrize, to_edges
-from tallyweave.operators.matrices.cells import nonzero, row_major_entries
+from tallyweave.operators.matrices.cells import nonzero, of_matrix, row_major_entries
+from tallyweave.operators.matrices.tiles import to_cells, usable_tiles
 from tallyweave.operators.ratings.users import centered_matrix
 from tallyweave.plans.ordering import number_rows, sort_by_key
 from tallyweave.plans.scratch import materialize
 from tallyweave.sources.adjacency import load_adjacency, write_adjacency
 from tallyweave.sources.coordinates import write_cells
-from tallyweave.sources.tables import stage_table
+from tallyweave.sources.tables import read_table, stage_table
+from tallyweave.sources.text import read_lines
 
 
 def export_sorted_matrix(cells: DataFrame, folder: str) -> DataFrame:
@@ -71,3 +74,24 @@ def repair_adjacency(lines: DataFrame, folder: str) -> DataFrame:
     edges = materialize(symmetrize(to_edges(adjacency)))
     write_adjacency(Graph.from_adjacency(adjacency).vertices, edges, folders.join(folder, "graph"))
     return edges
+
+
+def run_repair(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
+    """Rewrite adjacency text so that every edge has its reverse and every vertex a line."""
+    folders.require_apart(spark, input_path, output_folder)
+    return repair_adjacency(read_lines(spark, input_path).drop("split_start"), output_folder)
+
+
+def run_cells(
+    spark: SparkSession,
+    tiles_path: str,
+    name: str,
+    output_folder: str,
+    shape: TileShape = STANDARD_TILE,
+) -> DataFrame:
+    """Write the non-zero values of a stored block matrix as coordinate text."""
+    folders.require_apart(spark, tiles_path, output_folder)
+    tiles = of_matrix(read_table(spark, tiles_path, "matrix_tiles"), name)
+    cells = to_cells(usable_tiles(tiles, shape), shape)
+    write_cells(cells, output_folder)
+    return cells

@@ -20,6 +20,7 @@ from tallyweave.operators.graphs.updates import (
 from tallyweave.plans.batches import cut_batches
 from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
+from tallyweave.sources.tables import read_table
 
 
 class EdgeStore:
@@ -141,3 +142,13 @@ class LabelStore:
         """The vertices that a batch moved, or added with no ``old_label``."""
         rows = self.table.read_batch(batch)
         return rows.select("vertex_id", "old_label", F.col("label").alias("new_label"))
+
+
+def run_edges(
+    spark: SparkSession, edges_path: str, updates_path: str, store_folder: str
+) -> DataFrame:
+    """Merge additions and removals into a stored edge table, which starts as the given edges."""
+    folders.require_apart(spark, edges_path, updates_path, store_folder)
+    store = EdgeStore(spark, store_folder)
+    store.initialize(Graph(read_table(spark, edges_path, "graph_edges")))
+    return store.catch_up(read_table(spark, updates_path, "edge_updates"))

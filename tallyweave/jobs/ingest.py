@@ -15,10 +15,11 @@ from tallyweave.operators.graphs.labels import seed_labels
 from tallyweave.operators.matrices.cells import block_coordinates
 from tallyweave.plans.skew import lookup
 from tallyweave.sources.adjacency import load_adjacency
+from tallyweave.sources.block_text import Style, read_blocks
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
 from tallyweave.sources.rejects import only_for_rejects, screen
-from tallyweave.sources.tables import stage_table
+from tallyweave.sources.tables import stage_table, stage_tiles
 from tallyweave.sources.text import read_lines, with_line_ids
 
 
@@ -102,6 +103,20 @@ def run_matrix(spark: SparkSession, input_path: str, name: str, output_folder: s
     return ingest_matrices(lines.withColumn("matrix_name", F.lit(name)), output_folder)
 
 
+def run_tiles(
+    spark: SparkSession,
+    input_path: str,
+    name: str,
+    output_folder: str,
+    style: Style = "tabbed",
+    shape: TileShape = STANDARD_TILE,
+) -> DataFrame:
+    """Load the text that an addition wrote into a table of dense tiles."""
+    folders.require_apart(spark, input_path, output_folder)
+    tiles = read_blocks(spark, input_path, style, shape)
+    return stage_tiles(tiles.select(F.lit(name).alias("matrix_name"), "*"), output_folder)
+
+
 def run_graph(spark: SparkSession, input_path: str, output_folder: str) -> DataFrame:
     """Load adjacency text into the tables ``vertices``, ``edges`` and ``quarantine``."""
     return ingest_graph(_numbered_lines(spark, input_path, output_folder), output_folder)

@@ -1,11 +1,13 @@
-"""Storing a rating model and loading it again."""
+"""Training a rating model, storing it, and predicting from the stored one."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave import folders
-from tallyweave.operators.ratings.prediction import RatingModel
+from tallyweave.operators.ratings.feed import latest_ratings
+from tallyweave.operators.ratings.prediction import RatingModel, fit_factor_model
 from tallyweave.plans.frames import small_table
-from tallyweave.sources.tables import stage_table
+from tallyweave.plans.scratch import materialize
+from tallyweave.sources.tables import read_table, stage_table
 
 
 def store_model(model: RatingModel, folder: str) -> RatingModel:
@@ -23,3 +25,24 @@ def load_model(spark: SparkSession, folder: str) -> RatingModel:
         spark.read.parquet(folders.join(folder, name)) for name in ("mean", "users", "movies")
     )
     return RatingModel(mean.first().mean, users, movies)
+
+
+def run_training(
+    spark: SparkSession, feed_path: str, model_folder: str, rank: int = 8
+) -> DataFrame:
+    """Learn offsets and taste factors from a rating feed, and store them.
+
+    Returns those of the movies.
+    """
+    folders.require_apart(spark, feed_path, model_folder)
+    training = materialize(latest_ratings(read_table(spark, feed_path, "ratings")))
+    return store_model(fit_factor_model(training, rank), model_folder).movies
+
+
+def run_prediction(
+    spark: SparkSession, model_folder: str, pairs_path: str, output_folder: str
+) -> DataFrame:
+    """Store a model's prediction for each distinct user and movie pair in a Parquet table."""
+    folders.require_apart(spark, model_folder, pairs_path, output_folder)
+    pairs = spark.read.schema("user_id long, movie_id long").parquet(pairs_path).distinct()
+    return stage_table(load_model(spark, model_folder).predict(materialize(pairs)), output_folder)

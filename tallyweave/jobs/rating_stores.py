@@ -4,13 +4,11 @@ A batch has a name. Applying it again changes nothing, so after a stop the whole
 be run again: it goes on after the last batch that finished.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave import folders
-from tallyweave.operators.ratings.feed import valid_ratings, well_formed
+from tallyweave.operators.ratings.feed import latest_ratings, valid_ratings, well_formed
 from tallyweave.operators.ratings.histogram import (
     add_totals,
     bucket_histogram,
@@ -18,8 +16,8 @@ from tallyweave.operators.ratings.histogram import (
     with_bucket,
 )
 from tallyweave.plans.batches import Batch, cut_batches
-from tallyweave.plans.ordering import latest
 from tallyweave.sources.keyed_table import KeyedTable
+from tallyweave.sources.tables import read_table
 
 
 def quarterly_batches(feed: DataFrame) -> list[Batch]:
@@ -38,12 +36,13 @@ class CurrentRatings:
         schema = (
             "user_id long, movie_id long, rating_id long, rating double, rated_at timestamp_ntz"
         )
-        self.table = KeyedTable(spark, folder, schema, ["user_id", "movie_id"])
+        self.table = KeyedTable(
+            spark, folder, schema, ["user_id", "movie_id"], newest_by=["rated_at", "rating_id"]
+        )
 
     def apply(self, batch: str, feed: DataFrame) -> None:
-        """Merge a batch of deliveries. An older rating never replaces a newer one."""
-        newest = partial(latest, key=self.table.key, order=["rated_at", "rating_id"])
-        self.table.merge(batch, well_formed(feed), newest)
+        """Insert new pairs and update known ones. An older rating never replaces a newer one."""
+        self.table.upsert(batch, latest_ratings(feed))
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Apply every quarter of the feed that is new or has grown, and return the table."""
@@ -104,3 +103,15 @@ class HistogramHistory:
     def current(self) -> DataFrame:
         """The histogram after the last batch."""
         return self.snapshots.read_batch(*self.snapshots.batches()[-1:]).drop("snapshot")
+
+
+def run_current(spark: SparkSession, feed_path: str, store_folder: str) -> DataFrame:
+    """Merge a rating feed into the stored table of each user's latest rating per movie."""
+    folders.require_apart(spark, feed_path, store_folder)
+    return CurrentRatings(spark, store_folder).catch_up(read_table(spark, feed_path, "ratings"))
+
+
+def run_history(spark: SparkSession, feed_path: str, store_folder: str) -> DataFrame:
+    """Add a feed's new, complete quarters to the stored totals, with a histogram after each."""
+    folders.require_apart(spark, feed_path, store_folder)
+    return HistogramHistory(spark, store_folder).catch_up(read_table(spark, feed_path, "ratings"))

@@ -1,12 +1,15 @@
 """A stored block matrix that takes writes to single cells."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyweave import folders
 from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
-from tallyweave.operators.matrices.cells import block_coordinates
-from tallyweave.operators.matrices.tiles import overlay_blocks, to_blocks
+from tallyweave.operators.matrices.cells import block_coordinates, current_matrix, of_matrix
+from tallyweave.operators.matrices.tiles import overlay_blocks, to_blocks, usable_tiles
+from tallyweave.plans.batches import cut_batches
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
-from tallyweave.sources.tables import TILE_SCHEMA, TILE_TABLE_OPTIONS
+from tallyweave.sources.tables import TILE_SCHEMA, TILE_TABLE_OPTIONS, read_table
 
 
 class TileStore:
@@ -35,3 +38,22 @@ class TileStore:
     def read(self) -> DataFrame:
         """The current tiles."""
         return self.table.read()
+
+
+def run_writes(
+    spark: SparkSession,
+    tiles_path: str,
+    writes_path: str,
+    name: str,
+    store_folder: str,
+    shape: TileShape = STANDARD_TILE,
+) -> DataFrame:
+    """Merge a log of cell writes into a stored block matrix, which starts as the given tiles."""
+    folders.require_apart(spark, tiles_path, writes_path, store_folder)
+    store = TileStore(spark, store_folder, shape)
+    tiles = of_matrix(read_table(spark, tiles_path, "matrix_tiles"), name)
+    store.initialize(usable_tiles(tiles, shape))
+    writes = read_table(spark, writes_path, "matrix_cells").where(F.col("matrix_name") == name)
+    for batch in cut_batches(writes, F.lit("writes"), "write_id"):
+        store.apply(batch.name, current_matrix(batch.rows, name))
+    return store.read()

@@ -6,7 +6,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape, format_block
+from tallyweave.functions.tiles import (
+    STANDARD_TILE,
+    TILE_KEY,
+    TileShape,
+    format_block,
+    is_complete_tile,
+)
+from tallyweave.plans.frames import with_fields
+from tallyweave.sources.rejects import accepted
 from tallyweave.sources.text import write_lines
 
 Style = Literal["tabbed", "tuple"]
@@ -47,9 +55,29 @@ def read_block_records(spark: SparkSession, path: str, style: Style) -> DataFram
     """Read what :func:`write_blocks` wrote as tile keys and records."""
     ending = "\n" + _FRAMES[style].closing
     first_line = F.substring_index("value", "\n", 1)
-    key = F.regexp_extract_all(first_line, F.lit("(-?[0-9]+)")).cast("array<long>")
+    key = F.regexp_extract_all(first_line, F.lit("(-?[0-9]+)")).try_cast("array<long>")
     return spark.read.text(path, lineSep=ending + "\n").select(
-        key[0].alias("block_row"),
-        key[1].alias("block_col"),
+        F.get(key, 0).alias("block_row"),
+        F.get(key, 1).alias("block_col"),
         F.concat("value", F.lit(ending)).alias("record"),
     )
+
+
+def read_blocks(
+    spark: SparkSession, path: str, style: Style, shape: TileShape = STANDARD_TILE
+) -> DataFrame:
+    """Read text records as tiles. One that is damaged or has another shape fails the job."""
+    lines = F.split("record", "\n")
+    grid = F.array_join(F.slice(lines, 2, shape.rows), "")
+    fields = F.struct(
+        F.split(F.substr(grid, F.lit(2)), "\t").try_cast("array<double>").alias("tile_values"),
+        (F.array_size(lines) - 2).alias("n_rows"),
+    )
+    reason = (
+        F.when(F.isnull("block_row") | F.isnull("block_col"), "bad_key")
+        .when(F.col("n_rows") != shape.rows, "bad_row_count")
+        .when(~is_complete_tile(F.col("tile_values"), shape), "bad_values")
+    )
+    parsed = with_fields(read_block_records(spark, path, style), fields)
+    checked = parsed.withColumns({"reason": reason, "line_text": F.col("record")})
+    return accepted(checked, strict=True).select(*TILE_KEY, "tile_values")

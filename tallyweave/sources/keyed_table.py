@@ -17,6 +17,7 @@ INITIAL_BATCH = "initial"
 
 _COMMITTED = "_COMMITTED"
 _COMPACTED = "compacted"
+_FOLDED = "folded"
 _BATCH_NAME = r"[\w.-]+"
 _FEW_CHANGES = 0.2
 
@@ -33,18 +34,22 @@ class KeyedTable:
     A folder counts once its marker is written, so a stop leaves the table as it was before or
     after the batch, and a batch that comes again is recognised by its name. Committed folders
     never change. The table takes one writer at a time.
+
+    The newest row is that of the last batch, unless ``newest_by`` names columns that tell. Rows
+    may then arrive in any order, and a batch is merged in without reading the table.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     key: Sequence[str]
+    newest_by: Sequence[str] = ("version",)
     compact_after: int = 16
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [version.batch for version in self._versions() if version.batch != _COMPACTED]
+        return [v.batch for v in self._versions() if v.batch not in (_COMPACTED, _FOLDED)]
 
     def has_batch(self, batch: str) -> bool:
         """Whether a batch of this name has been committed."""
@@ -56,9 +61,11 @@ class KeyedTable:
         if len(versions) < 2:
             return self._scan(versions).drop("version")
         base, changes = self._scan(versions[:1]), self._scan(versions[1:])
-        if estimated_bytes(changes) > _FEW_CHANGES * estimated_bytes(base):
+        if not _are_few(changes, base):
             return self._newest(base.union(changes))
         unchanged = base.join(changes, list(self.key), "left_anti").drop("version")
+        if self.newest_by[0] != "version":
+            changes = changes.unionByName(base.join(changes, list(self.key), "left_semi"))
         return self._newest(changes).unionByName(unchanged)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ class KeyedTable:
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert or replace rows with distinct keys, unless this batch is already in."""
-        if batch == _COMPACTED or not re.fullmatch(_BATCH_NAME, batch):
+        if batch in (_COMPACTED, _FOLDED) or not re.fullmatch(_BATCH_NAME, batch):
             raise ValueError(f"{batch!r} cannot name a batch")
         if self.has_batch(batch):
             return
@@ -90,8 +97,17 @@ class KeyedTable:
         self.upsert(batch, combine(stored.unionByName(rows.select(*self._columns()))))
 
     def compact(self) -> None:
-        """Write the current rows to one folder, so that readers can skip all earlier ones."""
-        self._commit(_COMPACTED, self.read())
+        """Merge folders, so that readers can skip the earlier ones.
+
+        While the changes are small beside the base they are only folded into one folder. So a
+        large table is rewritten when a good part of it has changed, not every few batches.
+        """
+        versions = self._live_versions()
+        base, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        if len(versions) > 2 and _are_few(changes, base):
+            self._commit(_FOLDED, self._newest(changes))
+        else:
+            self._commit(_COMPACTED, self.read())
 
     def _commit(self, batch: str, rows: DataFrame) -> None:
         # Numbers are never reused, so what a stopped write left behind is simply passed over.
@@ -110,10 +126,15 @@ class KeyedTable:
         return sorted(_Version(int(match[1]), match[2]) for match in found)
 
     def _live_versions(self) -> list[_Version]:
-        """The last compacted folder and all later ones."""
-        versions = self._versions()
-        start = max((v.number for v in versions if v.batch == _COMPACTED), default=0)
-        return [version for version in versions if version.number >= start]
+        """The base folder, and then the changes to it that no later folder has absorbed."""
+        live: list[_Version] = []
+        for version in self._versions():
+            if version.batch == _COMPACTED:
+                live.clear()
+            elif version.batch == _FOLDED:
+                del live[1:]
+            live.append(version)
+        return live
 
     def _folder_of(self, version: _Version) -> str:
         return folders.join(self.folder, f"version={version.number}", f"batch={version.batch}")
@@ -130,4 +151,8 @@ class KeyedTable:
         return reader.parquet(*map(self._folder_of, versions)).drop("batch")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.key, ["version"]).drop("version")
+        return latest(rows, self.key, self.newest_by).drop("version")
+
+
+def _are_few(changes: DataFrame, base: DataFrame) -> bool:
+    return estimated_bytes(changes) <= _FEW_CHANGES * estimated_bytes(base)

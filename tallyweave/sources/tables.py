@@ -32,7 +32,12 @@ TILE_TABLE_OPTIONS = {"parquet.block.row.count.limit": "256"}
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(folders.join(data_dir, f"{name}.parquet"))
+    return read_table(spark, folders.join(data_dir, f"{name}.parquet"), name)
+
+
+def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read Parquet files that have the schema of one of the standard tables."""
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
 
 
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:

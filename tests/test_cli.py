@@ -1,14 +1,16 @@
 """The command line. All input, the malformed text too, is made up for the tests."""
 
+import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from tallyweave.cli import main
 from tallyweave.jobs.ingest import RatingLogTable
-from tallyweave.queries.catalog import QUERIES
+from tallyweave.queries.catalog import QUERIES, sql_for
 from tallyweave.streaming.ratings import LogUserTotals
-from tests.helpers import read_text, rows, write_text
+from tests.helpers import assert_matches_sql, read_text, rows, table, write_text
 
 
 def test_generated_matrices_can_be_added(spark, tmp_path):
@@ -20,6 +22,80 @@ def test_generated_matrices_can_be_added(spark, tmp_path):
     assert read_text(output) == f"((0,0),\n\t{a[0] + b[0]:.3f}\t{a[1] + b[1]:.3f}\n)\n"
 
 
+def test_a_sum_can_be_the_input_of_the_next_addition(spark, tmp_path):
+    matrix = write_text(tmp_path / "m.txt", ["0,1,1.5", "3,2,-2"])
+    twice, tiles, cells, thrice = (str(tmp_path / name) for name in "abcd")
+    main(["add-inner", matrix, matrix, twice, "--shape", "1x2"])
+    main(["ingest-tiles", twice, "S", tiles, "--style", "tuple", "--shape", "1x2"])
+    main(["export-cells", tiles, "S", cells, "--shape", "1x2"])
+    main(["add-inner", cells, matrix, thrice, "--shape", "1x2"])
+    assert sorted(read_text(thrice).split(")\n")[:-1]) == [
+        "((0,0),\n\t0.000\t4.500\n",
+        "((3,1),\n\t-6.000\t0.000\n",
+    ]
+
+
+def test_a_repaired_graph_has_its_true_groups(spark, tmp_path):
+    main(["repair-graph", write_text(tmp_path / "graph.txt", ["2,1", "3,2"]), f"{tmp_path}/whole"])
+    main(["groups-declared", f"{tmp_path}/whole/graph", "--output-folder", f"{tmp_path}/out"])
+    assert read_text(tmp_path / "out") == "(1,3)\n"
+
+
+@pytest.mark.parametrize(
+    ("command", "feed", "query"),
+    [
+        ("merge-ratings {feed}", "ratings", "latest_ratings_upsert"),
+        ("merge-histogram {feed}", "ratings", "rating_histogram_incremental"),
+        ("merge-edges {edges} {feed}", "edge_updates", "graph_apply_updates"),
+        ("watch-ratings weeks {feed}", "ratings", "stream_movie_weeks"),
+        ("watch-sum {feed} A B", "matrix_cells", "stream_matrix_sum"),
+        ("watch-degrees {edges} {feed}", "edge_updates", "stream_vertex_degrees"),
+        (
+            "watch-groups --vertices-path {vertices} {edges} {feed}",
+            "edge_updates",
+            "stream_component_sizes",
+        ),
+    ],
+)
+def test_a_kept_table_is_right_after_a_rerun(spark, awkward_dir, tmp_path, command, feed, query):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    shutil.copy(f"{awkward_dir}/{feed}.parquet", inbox)
+    graph = {name: f"{awkward_dir}/graph_{name}.parquet" for name in ("edges", "vertices")}
+    words = [word.format(feed=inbox, **graph) for word in command.split()] + [f"{tmp_path}/state"]
+    main(words)
+    main([*words, "--result-folder", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql_for(query), awkward_dir)
+
+
+def test_a_grown_log_of_writes_is_merged_again(spark, tmp_path):
+    tiles, writes, store, result = (str(tmp_path / name) for name in "abcd")
+    table(spark, "matrix_tiles", [("P", 0, 0, [1, 2])]).write.parquet(tiles)
+    for write in [(1, "P", 0, 1, 5.0), (2, "P", 1, 0, 7.0)]:
+        table(spark, "matrix_cells", [write]).write.mode("append").parquet(writes)
+        main(["merge-tiles", tiles, writes, "P", store, "--shape=1x2", "--result-folder", result])
+    assert rows(spark.read.parquet(result)) == [(0, 0, [1, 5]), (1, 0, [7, 0])]
+
+
+def test_a_result_cannot_replace_an_input(spark, tmp_path, capsys):
+    feed = str(tmp_path / "feed")
+    with pytest.raises(SystemExit, match="1"):
+        main(["merge-ratings", feed, f"{tmp_path}/store", "--result-folder", feed])
+    assert "must lie outside" in capsys.readouterr().err
+
+
+def test_a_stored_model_predicts_known_and_unknown_pairs(spark, tmp_path):
+    feed, model, pairs, output = (str(tmp_path / name) for name in "abcd")
+    day = datetime(2024, 1, 1)
+    ratings = [(n, n // 2, n % 2, 1.0 + 4 * (n % 2), day, day) for n in range(40)]
+    table(spark, "ratings", ratings).write.parquet(feed)
+    table(spark, "user_id long, movie_id long", [(0, 0), (0, 1), (99, 9)] * 2).write.parquet(pairs)
+    main(["train-ratings", feed, model, "--rank", "2"])
+    main(["predict-ratings", model, pairs, output])
+    disliked, liked, unknown = (row[-1] for row in rows(spark.read.parquet(output)))
+    assert disliked < 2 and liked > 4 and unknown == 3
+
+
 def test_a_command_leaves_no_scratch_tables(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("scratch-*"))

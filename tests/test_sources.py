@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyweave import folders
+from tallyweave.functions.tiles import TileShape
 from tallyweave.session import overriding
-from tallyweave.sources import adjacency, coordinates, text
+from tallyweave.sources import adjacency, block_text, coordinates, text
 from tallyweave.sources.archive import restore_text
 from tallyweave.sources.keyed_table import KeyedTable
-from tallyweave.sources.tables import stage_table
+from tallyweave.sources.tables import TILE_SCHEMA, stage_table
 from tests.helpers import mapping, read_text, rows, table, write_text
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
@@ -67,6 +68,29 @@ def test_cells_read_back_exactly(spark, tmp_path):
     assert rows(coordinates.read_cells(spark, str(tmp_path))) == cells
 
 
+@pytest.mark.parametrize("style", ["tabbed", "tuple"])
+def test_text_tiles_read_back_in_their_own_shape_only(spark, tmp_path, style):
+    tiles = [(0, 2**40, [0, -1.5, 2, 3, 4, 5.125]), (7, 0, [0] * 6)]
+    block_text.write_blocks(table(spark, TILE_SCHEMA, tiles), str(tmp_path), style, TileShape(2, 3))
+    assert rows(block_text.read_blocks(spark, str(tmp_path), style, TileShape(2, 3))) == tiles
+    with pytest.raises(PySparkException, match="bad_row_count"):
+        block_text.read_blocks(spark, str(tmp_path), style, TileShape(3, 2)).collect()
+
+
+@pytest.mark.parametrize(
+    ("key", "row", "reason"),
+    [
+        ("0\t", "\t1\t2", "bad_key"),
+        ("0\t0\t", "\t1\tx", "bad_values"),
+        ("0\t0\t", "\t1", "bad_values"),
+    ],
+)
+def test_a_damaged_text_tile_fails_the_read(spark, tmp_path, key, row, reason):
+    path = write_text(tmp_path / "sum.txt", [key, row, ""])
+    with pytest.raises(PySparkException, match=reason):
+        block_text.read_blocks(spark, path, "tabbed", TileShape(1, 2)).collect()
+
+
 def test_a_hub_continues_on_further_lines(spark, tmp_path):
     vertices = table(spark, "vertex_id long", [(v,) for v in range(7)])
     edges = table(spark, "src long, dst long", [(0, v) for v in range(1, 6)] + [(1, 1)])
@@ -133,6 +157,29 @@ class TestKeyedTable:
         assert store.read().count() == 5001
         assert rows(store.read().where("value = 'changed'"), "key") == [(-1,), (7,)]
 
+    def test_compaction_leaves_a_large_base_alone(self, spark, store):
+        store.upsert("base", spark.range(20_000).select("id", F.uuid()).toDF("key", "value"))
+        base_files = set(store.read().inputFiles())
+        for n in range(7):
+            store.upsert(f"few-{n}", table(spark, self.SCHEMA, [(7, str(n)), (-1 - n, "new")]))
+        live_files = set(store.read().inputFiles())
+        assert base_files < live_files
+        assert len({name.rpartition("/")[0] for name in live_files}) <= store.compact_after
+        assert store.read().count() == 20_007
+        changed = mapping(store.read().where("length(value) < 9"))
+        assert changed == dict.fromkeys(range(-7, 0), "new") | {7: "6"}
+
+    @pytest.mark.parametrize("n_keys", [2, 20_000])
+    def test_a_column_can_tell_which_row_is_newest(self, spark, tmp_path, n_keys):
+        schema = "key long, edition long, value string"
+        store = KeyedTable(spark, str(tmp_path), schema, ["key"], ["edition"], compact_after=2)
+        base = spark.range(n_keys).select("id", F.lit(5).cast("long"), F.uuid())
+        store.upsert("base", base.toDF("key", "edition", "value"))
+        for batch, edition in [("newer", 7), ("late", 6), ("later", 1)]:
+            store.upsert(batch, table(spark, schema, [(0, 4, batch), (1, edition, batch)]))
+            assert mapping(store.read().where("key < 2"), "key", "edition") == {0: 5, 1: 7}
+        assert store.read().count() == n_keys
+
     def test_a_repeated_batch_is_ignored(self, spark, store):
         for batch, value in [("a", "first"), ("b", "second"), ("a", "first")]:
             store.upsert(batch, table(spark, self.SCHEMA, [(1, value)]))
