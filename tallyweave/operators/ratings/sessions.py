@@ -1,8 +1,10 @@
 """Sittings: runs of a user's ratings with no long pause between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweave.operators.ratings.histogram import mean_of_totals
+
 PAUSE_MINUTES = 30
 
 
@@ -10,7 +12,6 @@ def activity_slots(ratings: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> Da
     """Summarise each user's ratings per fixed slot of time, from a table or a stream.
 
     A slot is as long as the longest allowed pause, so its ratings all belong to one sitting.
-    However much a user rates, the calendar bounds the number of their slots.
     """
     return (
         ratings.groupBy("user_id", F.window("rated_at", f"{pause_minutes} minutes").alias("slot"))
@@ -25,18 +26,41 @@ def activity_slots(ratings: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> Da
 
 
 def join_slots(slots: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
-    """Join slots into sittings. A pause of exactly the allowed length does not end one."""
-    in_order = Window.partitionBy("user_id").orderBy("slot")
-    pause = F.col("first_at") - F.lag("last_at").over(in_order)
+    """Join slots into sittings. A pause of exactly the allowed length does not end one.
+
+    Slots are joined week by week, which spreads a busy account over many tasks. Only the spans at
+    the two ends of a week then meet those of the user's other weeks.
+    """
+    pause = F.make_dt_interval(mins=F.lit(pause_minutes))
+    weekly = _join_spans(slots.withColumn("week", _week(F.col("slot"))), pause, "user_id", "week")
+    is_whole = _week(F.col("first_at") - pause) == _week(F.col("last_at") + pause)
+    joined_up = _join_spans(weekly.where(~is_whole), pause, "user_id")
+    return joined_up.unionByName(weekly.where(is_whole).drop("week")).select(
+        "user_id",
+        F.col("first_at").alias("session_start"),
+        F.col("last_at").alias("session_end"),
+        "n_ratings",
+        mean_of_totals().alias("mean_rating"),
+    )
+
+
+def _join_spans(spans: DataFrame, pause: Column, *group: str) -> DataFrame:
+    """Merge the spans of a group, which must not overlap, wherever no longer pause parts them."""
+    in_order = Window.partitionBy(*group).orderBy("first_at")
+    gap = F.col("first_at") - F.lag("last_at").over(in_order)
     return (
-        slots.withColumn("is_break", pause > F.make_dt_interval(mins=F.lit(pause_minutes)))
+        spans.withColumn("is_break", gap > pause)
         .withColumn("sitting", F.count_if("is_break").over(in_order))
-        .groupBy("user_id", "sitting")
+        .groupBy(*group, "sitting")
         .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
             F.sum("n_ratings").alias("n_ratings"),
-            (F.sum("rating_sum") / F.sum("n_ratings")).alias("mean_rating"),
+            F.sum("rating_sum").alias("rating_sum"),
         )
         .drop("sitting")
     )
+
+
+def _week(moment: Column) -> Column:
+    return F.trunc(moment.cast("date"), "week")

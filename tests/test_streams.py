@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallyweave.operators.ratings.sessions import activity_slots, join_slots
 from tallyweave.sources.tables import SCHEMAS
 from tallyweave.streaming.feeds import watch_parquet, watch_text
 from tallyweave.streaming.graphs import LinkedGroups, VertexDegrees
@@ -79,6 +80,22 @@ def test_a_late_rating_bridges_two_sittings(spark, state, run_with_restart):
     ]
 
 
+def test_sittings_run_on_across_the_ends_of_weeks(spark):
+    week = 7 * 24 * 60
+    sittings = [
+        [-30, 0],
+        [100],
+        [week - 1, week + 29],
+        [2 * week - 1],
+        [2 * week + 30],
+        range(3 * week - 90, 5 * week + 90, 30),
+    ]
+    records = [(n, 7, 1, 2.0, at(n), MONDAY) for minutes in sittings for n in minutes]
+    assert rows(join_slots(activity_slots(table(spark, "ratings", records)))) == [
+        (7, at(minutes[0]), at(minutes[-1]), len(minutes), 2) for minutes in sittings
+    ]
+
+
 def test_an_older_write_changes_nothing(spark, state, run_with_restart):
     first = [(5, "A", 0, 0, 1.0), (2, "B", 0, 0, 10.0), (3, "B", 1, 1, 7.0)]
     second = [(1, "A", 0, 0, 99.0), (4, "B", 0, 0, -1.0), (9, "X", 0, 0, 5.0), (8, "B", 1, 1, None)]
