@@ -124,7 +124,8 @@ class LabelStore:
         """Merge the components that a batch's additions link. Removals are ignored."""
         if not self.table.has_batch(batch):
             with scratch_scope():
-                links = materialize(valid_edits(updates).where("present").select(*EDGE_KEY))
+                added = valid_edits(updates).where("present")
+                links = materialize(added.select(*EDGE_KEY).distinct())
                 self.table.upsert(batch, labels_after_links(self.read(), links))
 
     def edit(self, batch: str, graph: Graph, updates: DataFrame) -> None:

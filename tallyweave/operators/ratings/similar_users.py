@@ -97,7 +97,7 @@ def _divide_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> Da
         return buckets
 
     entries = sets.select("set_id", "size", F.explode("movies").alias("movie_id"))
-    counted = lookup(entries, entries.groupBy("movie_id").count(), "movie_id")
+    counted = lookup(entries, materialize(entries.groupBy("movie_id").count()), "movie_id")
     rarest = (
         running_sums(counted, ["set_id"], ["count", "movie_id"], nth=F.lit(1))
         .where((F.col("size") - F.col("nth") + 1) / F.col("size") >= threshold)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,9 +46,16 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int) -
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 0 without gaps, in an order that must have no ties."""
+    """Number all rows from 0 without gaps, in an order that must have no ties.
+
+    The result is a plain scan, so a join can tell from its true size whether to broadcast it.
+    """
     sliced = rows.orderBy(*order).withColumn("_slice", F.spark_partition_id())
-    return number_runs(sliced, ["_slice"], name).drop("_slice")
+    saved, shifts = _measure_runs(sliced, ["_slice"])
+    (last_slice,) = max(shifts, default=(0,))
+    by_slice = np.array([shifts.get((n,), 0) for n in range(last_slice + 1)], np.int64)
+    number = F.col("_seq") + F.lit(by_slice)[F.col("_slice")]
+    return saved.select(*rows.columns, number.alias(name))
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
@@ -56,18 +64,25 @@ def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     A run is a stretch of rows that one task reads in order, such as a file split. The ``run``
     columns identify the runs and order them. One count per run is collected.
     """
-    saved = materialize(rows.withColumn("_seq", F.monotonically_increasing_id()))
-    runs = saved.groupBy(*run).agg(F.min("_seq").alias("_shift"), F.count("*").alias("n_rows"))
-    shifts, start = [], 0
-    for *key, first, n_rows in sorted(runs.collect()):
-        shifts.append((*key, start - first))
-        start += n_rows
-    shifts_by_run = small_table(rows.sparkSession, shifts, runs.drop("n_rows").schema)
+    saved, shifts = _measure_runs(rows, run)
+    schema = saved.select(*run, F.col("_seq").alias("_shift")).schema
+    shifts_by_run = small_table(rows.sparkSession, ((*k, v) for k, v in shifts.items()), schema)
     return saved.join(shifts_by_run, list(run)).select(
         *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
     )
 
 
+def _measure_runs(rows: DataFrame, run: Sequence[str]) -> tuple[DataFrame, dict[tuple, int]]:
+    """The rows saved with a ``_seq`` that counts within each run, and what to add to it per run."""
+    saved = materialize(rows.withColumn("_seq", F.monotonically_increasing_id()))
+    runs = saved.groupBy(*run).agg(F.min("_seq"), F.count("*"))
+    shifts, start = {}, 0
+    for *key, first, n_rows in sorted(runs.collect()):
+        shifts[tuple(key)] = start - first
+        start += n_rows
+    return saved, shifts
+
+
 def running_sums(
     rows: DataFrame, group: Sequence[str], order: Order, **values: Column
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyweave import folders
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.ordering import latest
+from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.plans.sizing import estimated_bytes
 
 INITIAL_BATCH = "initial"
@@ -91,10 +92,12 @@ class KeyedTable:
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of new rows and the stored rows with the same keys.
 
-        ``combine`` reduces rows to one per key. ``rows`` is scanned twice.
+        ``combine`` reduces rows to one per key, and is applied to its own results again.
         """
-        stored = self.read_keys(rows.select(*self.key).distinct())
-        self.upsert(batch, combine(stored.unionByName(rows.select(*self._columns()))))
+        if not self.has_batch(batch):
+            with scratch_scope():
+                new = materialize(combine(rows.select(*self._columns())))
+                self.upsert(batch, combine(self.read_keys(new).unionByName(new)))
 
     def compact(self) -> None:
         """Merge folders, so that readers can skip the earlier ones.
