@@ -29,12 +29,14 @@ def connected_components(graph: Graph) -> DataFrame:
         pairs = rolling_save(graph.pairs, n_pairs=F.count("*"))
         n_pairs = pairs.metrics["n_pairs"]
         tasks = task_count(pairs.rows.sparkSession, n_pairs)
-        roots = pairs.rows.repartitionByRange(tasks, "src", "dst").mapInArrow(
+        is_last = tasks == 1 and n_pairs <= kernels.PIECE
+        ranged = pairs.rows.repartitionByRange(tasks, "src", "dst")
+        roots = (pairs.rows.coalesce(1) if is_last else ranged).mapInArrow(
             partial(kernels.merge_links, seed=level), "vertex_id long, root long, priority long"
         )
         groups = roots.groupBy("vertex_id").agg(F.min_by("root", "priority").alias("label"))
         levels.append(materialize(groups))
-        if tasks == 1 and n_pairs <= kernels.PIECE:
+        if is_last:
             break
         graph = Graph(contract(pairs.rows, levels[-1]))
 
