@@ -1,17 +1,28 @@
-"""The corpus tables, and intermediate tables that leave no shuffle files behind."""
+"""The corpus tables, and the intermediate tables between the steps of a job."""
 
 import os
+from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweave import folders
-from tallyweave.plans.scratch import Saved, save
+from tallyweave.plans.scratch import Saved, owned_by, save
 from tallyweave.session import overriding
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Shuffle files would otherwise stay until a garbage collection, and the steps add up on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a repeated task gets its rows in another order and so packs them differently, all that read
+    # from it start again.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+    # Rows may hold whole texts or sets.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +41,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def save_step(rows: DataFrame, **metrics: Column) -> Saved:
-    """Save a scratch table, and have Spark free the shuffles behind it at once.
-
-    They would otherwise stay until a garbage collection, and a job's steps would add up on disk.
-    """
-    with overriding(rows.sparkSession, _FREE_SHUFFLES):
+    """Save a scratch table, and have Spark free the shuffles behind it at once."""
+    with overriding(rows.sparkSession, _STEP_SETTINGS):
         return save(rows, **metrics)
+
+
+def save_stage(stage: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Save the result of ``stage(*arguments)``, and remove the scratch tables that it needed."""
+    with ExitStack() as cleanup:
+        with owned_by(cleanup):
+            result = stage(*arguments)
+        return save_step(result).rows
