@@ -61,8 +61,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     return map_texts(docs, kernel, "n_tokens long, token_ids binary")
 
 
-def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The rows with the ``text`` of their packed ``token_ids`` in place of those.
+def decode(encoded: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
+    """The rows with the ``text`` of their packed ``token_ids``, in place of those or after them.
 
     Null or no ids give the empty text. An unknown id, and bytes that are not UTF-8, give U+FFFD.
     An earlier ``text`` column is replaced, and all others stay.
@@ -72,11 +72,13 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def kernel(packed: pa.Array) -> list:
         decoder, (data, offsets) = shared_decoder(), flat_bytes(packed)
         documents = np.split(data.view(ID_TYPE), offsets[1:-1] // ID_TYPE.itemsize)
-        return [pa.array(["".join(decoder(_steps(ids))) for ids in documents], pa.string())]
+        texts = pa.array(["".join(decoder(_steps(ids))) for ids in documents], pa.string())
+        return [packed, texts] if keep_ids else [texts]
 
     ids = F.coalesce("token_ids", F.lit(b""))
     others = encoded.colRegex("`(?!(?:text|token_ids)$).*`")
-    return map_last_column(encoded.select(others, ids), kernel, "text string")
+    schema = "token_ids binary, text string" if keep_ids else "text string"
+    return map_last_column(encoded.select(others, ids), kernel, schema)
 
 
 class StreamDecoder:

@@ -1,14 +1,55 @@
 """Ready-made queries over a folder with the tables ``documents`` and ``labels``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.llm import bpe
+from tallyweave.llm.attention import Parameters
 from tallyweave.llm.exact_dedup import find_copies
+from tallyweave.llm.jaccard_join import link_similar
+from tallyweave.llm.language_model import score_texts, train_language_model
+from tallyweave.llm.license_templates import BASE_TEMPLATES
+from tallyweave.llm.licenses import labels_of, scan_licenses
 from tallyweave.llm.mixing import Mix, cyclic_weights, mix_sources
-from tallyweave.llm.tables import load_documents, tokenizer_file
+from tallyweave.llm.quality import score_quality, train_quality_model
+from tallyweave.llm.tables import load_documents, load_labels, tokenizer_file
+from tallyweave.llm.token_store import read_token_store, write_token_store
+from tallyweave.llm.tokenizing import json_tokenizer
+from tallyweave.plans.scratch import new_folder
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of a third."""
+    docs = load_documents(spark, data_dir)
+    scores = score_quality(docs, standard_quality_model(docs, load_labels(spark, data_dir)))
+    return scores.select(
+        "doc_id",
+        in_fold(1, of=3).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        *("n_passages", "focus_start", "focus_stop", "focus_weight"),
+    )
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences in each document, and where it names the MIT, Apache or GPL licence outright."""
+    base_names = [template.name for template in BASE_TEMPLATES]
+    scanned = scan_licenses(load_documents(spark, data_dir)).withColumn(
+        "base", F.filter("matches", lambda match: match["template"].isin(base_names))
+    )
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").alias("first_word"),
+        F.array_max("base.first_word").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +57,38 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(load_documents(spark, data_dir), digest_all=True).drop("row_key")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, under models that have not seen a seventh of them."""
+    docs, held_out = load_documents(spark, data_dir), in_fold(2, of=7)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        *("base_score", "score", "bits_per_byte"),
+    )
+
+
+def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place, number and checksum of each document's ids, as read back from a token store."""
+    tokenizer = json_tokenizer(spark, tokenizer_file(WORD_TOKENIZER))
+    folder = new_folder(spark, "tokens")
+    write_token_store(load_documents(spark, data_dir), tokenizer, end_id=2, folder=folder)
+    return read_token_store(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the text that they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = bpe.encode(load_documents(spark, data_dir), ranks)
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", F.sha2("token_ids", 256)), ranks)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return encode_and_verify(load_documents(spark, data_dir), keep_ids=False)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of partners, by 80% of its five-word shingles."""
+    return link_similar(load_documents(spark, data_dir), threshold=0.8, shingle_words=5)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +100,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def in_fold(remainder: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves that remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
+
+
+def standard_quality_model(docs: DataFrame, labels: DataFrame) -> Parameters:
+    """A model of the ``quality`` labels that leaves a third of them for measuring it."""
+    return train_quality_model(docs, labels.where(~in_fold(1, of=3)))
+
+
 def standard_mix(docs: DataFrame) -> Mix:
     """150% of the corpus's words, by weights of 5, 2 and 1 in turn, in at most two epochs."""
     return mix_sources(docs, cyclic_weights(5, 2, 1), budget=1.5, max_epochs=2)
+
+
+def encode_and_verify(docs: DataFrame, keep_ids: bool) -> DataFrame:
+    """Encode and decode each text, and give the SHA-256 of its ids and of the decoded text."""
+    ranks = tokenizer_file(BYTE_RANKS)
+    encoded = bpe.encode(docs, ranks).withColumn("ids_sha256", F.sha2("token_ids", 256))
+    decoded = bpe.decode(encoded, ranks, keep_ids)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
