@@ -4,7 +4,7 @@
    holds how often a 0 and a 1 came next. The log of their ratio is that order's prediction.
 2. A gate picks a set of weights by the longest order that has evidence, and by how much it has.
 3. An adaptive probability map adds a correction to the weighted sum.
-4. While a text is read, the weights of these terms go on learning from the bits already seen.
+4. While a text is read, the balance of short and long orders goes on learning from its bits so far.
 
 The evidence on a byte depends only on its *window*: the byte and those before it, as one integer.
 """
@@ -21,7 +21,9 @@ from tallyweave.llm.texts import Words, flat_bytes, scramble
 ORDERS = (1, 2, 3, 4)
 
 _HISTORY = max(ORDERS)
-_N_TERMS = len(ORDERS) + 1
+# Within a text, one weight scales the terms of the short orders and the map, and one the others.
+_GROUP_OF_TERM = np.eye(2, dtype=np.float32)[[*(int(order > 2) for order in ORDERS), 0]]
+_N_GROUPS = _GROUP_OF_TERM.shape[1]
 _PRIOR_COUNT = 0.4
 _CONFIDENCE_LEVELS = 10
 # The probability map has a knot at each whole logit within this distance of zero.
@@ -32,7 +34,7 @@ _WINDOWS_PER_UPDATE, _LEAST_UPDATES, _CORPUS_RATE = 256, 400, 0.08
 _FIRST_BLOCKS, _BLOCK = (32, 32, 64, 128, 256), 512
 _TEXT_RATE, _TEXT_INERTIA = 0.3, 1e4
 _TEXTS_AT_ONCE = 64
-_CACHE_BITS = 18
+_CACHE_BITS = 20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,7 +125,7 @@ class Scorer:
     def __init__(self, counts: np.ndarray, mixer_vector: np.ndarray) -> None:
         self._counts, self._mixer = counts, Mixer.from_vector(mixer_vector)
         self._cached_windows = np.full(1 << _CACHE_BITS, 2**64 - 1, np.uint64)
-        self._cached_terms = np.zeros((1 << _CACHE_BITS, 8 * _N_TERMS), np.float32)
+        self._cached_terms = np.zeros((1 << _CACHE_BITS, 8 * _N_GROUPS), np.float32)
 
     def bits(self, windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The code length of each text. Every text starts from the trained weights."""
@@ -139,7 +141,7 @@ class Scorer:
     ) -> np.ndarray:
         """Predict a block of each text, longest text first, and only then learn from the block."""
         totals = np.zeros(len(starts))
-        weights = np.ones((len(starts), _N_TERMS), np.float32)
+        weights = np.ones((len(starts), _N_GROUPS), np.float32)
         squares = np.full_like(weights, _TEXT_INERTIA)
         for block in _blocks(lengths[0]):
             n = np.count_nonzero(lengths > block[0])
@@ -151,19 +153,20 @@ class Scorer:
             surprise = odds + 1
             totals[:n] += np.log2(surprise.reshape(n, 8, -1).prod(1, np.float64)).sum(axis=1)
             errors = (odds / surprise).reshape(n, 1, -1)
-            slopes = (errors @ terms.reshape(n, -1, _N_TERMS))[:, 0]
+            slopes = (errors @ terms.reshape(n, -1, _N_GROUPS))[:, 0]
             squares[:n] += slopes**2
             weights[:n] += _TEXT_RATE * slopes / np.sqrt(squares[:n])
         return totals
 
     def _terms(self, windows: np.ndarray) -> np.ndarray:
-        """For each window, the terms of the logits in favour of its own eight bits."""
+        """For each window, the grouped terms of the logits in favour of its own eight bits."""
         places = ((windows * _GOLDEN_RATIO) >> (64 - _CACHE_BITS)).view(np.int64)
         terms = self._cached_terms.take(places, axis=0)
         missed = np.flatnonzero(self._cached_windows[places] != windows)
         guess = _predict(self._counts, self._mixer, windows[missed], is_counted=False)
         signs = (2 * guess.bits - 1).astype(np.float32)
-        terms[missed] = (guess.terms * signs[..., None]).reshape(-1, 8 * _N_TERMS)
+        grouped = np.tensordot(guess.terms, _GROUP_OF_TERM, 1) * signs[..., None]
+        terms[missed] = grouped.reshape(-1, 8 * _N_GROUPS)
         taken, first = np.unique(places[missed], return_index=True)
         self._cached_windows[taken] = windows[missed[first]]
         self._cached_terms[taken] = terms[missed[first]]
