@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from tallyweave import folders
 from tallyweave.llm.elias_fano import EliasFano
 from tallyweave.llm.tables import save_step
-from tallyweave.llm.texts import Batches, binary_array, chunks, even_runs, offsets_of, text_bytes
+from tallyweave.llm.texts import (
+    CHUNK_BYTES,
+    Batches,
+    binary_array,
+    chunks,
+    even_runs,
+    offsets_of,
+    text_bytes,
+)
 from tallyweave.llm.token_files import (
     TokenWriter,
     attempt_name,
@@ -66,7 +74,7 @@ def write_token_store(
 
     def write_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
         written, shard = [], None
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, min(CHUNK_BYTES, tokens_per_shard)):
             shard = shard or _ShardWriter(folder, tokenizer, end_id)
             shard.append(chunk)
             if shard.n_tokens >= tokens_per_shard or shard.n_docs >= _DOCS_PER_SHARD:
