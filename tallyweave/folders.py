@@ -35,6 +35,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. This is only for folders that the library has itself named and written."""
+    file_system, location = resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = resolve(spark, pattern)

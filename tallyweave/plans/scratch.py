@@ -42,6 +42,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folders.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder, which is removed when the current scope ends."""
+    folder = new_folder(spark, purpose)
+    if cleanup := _owner.get():
+        cleanup.callback(folders.remove, spark, folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class Saved:
     """A table that :func:`save` wrote, and the aggregates measured while it was written."""
@@ -52,8 +60,12 @@ class Saved:
 
     def discard(self) -> None:
         """Remove the table. Nothing that is built on ``rows`` can run afterwards."""
-        file_system, path = folders.resolve(self.rows.sparkSession, self._folder)
-        file_system.delete(path, True)
+        folders.remove(self.rows.sparkSession, self._folder)
+
+    def together_with(self, *others: "Saved") -> DataFrame:
+        """This table's columns from it and the others, in a single scan."""
+        reader = self.rows.sparkSession.read.schema(self.rows.schema)
+        return reader.parquet(*(table._folder for table in (self, *others)))
 
 
 def save(rows: DataFrame, folder_per: str | None = None, **metrics: Column) -> Saved:
@@ -62,14 +74,11 @@ def save(rows: DataFrame, folder_per: str | None = None, **metrics: Column) -> S
     ``metrics`` are aggregates over the rows. They cost no extra pass.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = scratch_folder(spark, "scratch")
     observed, observation = observe(rows, **metrics) if metrics else (rows, None)
     observed.write.options(**_WRITE_OPTIONS).parquet(folder, partitionBy=folder_per)
     reloaded = spark.read.schema(rows.schema).parquet(folder)
-    saved = Saved(reloaded, observation.get if observation else {}, folder)
-    if cleanup := _owner.get():
-        cleanup.callback(saved.discard)
-    return saved
+    return Saved(reloaded, observation.get if observation else {}, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -86,7 +95,7 @@ def observe(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving the block, the scratch tables that were saved inside it."""
+    """Remove, on leaving the block, the scratch tables and folders that were made inside it."""
     with ExitStack() as cleanup, owned_by(cleanup):
         yield
 

@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK_SETTING = "spark.tallyweave.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -27,6 +28,11 @@ def task_count(spark: SparkSession, n_rows: float) -> int:
     return max(1, min(math.ceil(n_rows / rows_per_task(spark)), shuffle_partitions(spark)))
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: float) -> DataFrame:
+    """Narrow rows, marked for a broadcast if their counted number is no more than a task's."""
+    return F.broadcast(rows) if n_rows <= rows_per_task(rows.sparkSession) else rows
+
+
 def spread_work(rows: DataFrame, work: float, *key: str) -> DataFrame:
     """Deal rows out by ``key`` to enough tasks for ``work``, which is counted in ordinary rows.
 

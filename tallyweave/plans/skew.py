@@ -6,6 +6,7 @@ just those, each in proportion to its share of the work. Salts are hashes of the
 task sends every row the same way.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -14,7 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import observe, owned_by, save
-from tallyweave.plans.sizing import is_small, rows_per_task, shuffle_partitions, task_count
+from tallyweave.plans.sizing import (
+    broadcast_if_few,
+    is_small,
+    rows_per_task,
+    shuffle_partitions,
+    task_count,
+)
 
 # A key is hot if it has more than this part of one task's share of the work. So there are fewer
 # than four hot keys per task, however large the data, and their list can be broadcast.
@@ -88,13 +95,14 @@ class SpreadRows:
     rows: DataFrame
     hot: HotKeys
 
-    def join(self, one: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that are few per key.
+    def join(self, one: DataFrame, how: str = "inner", n_rows: float = math.inf) -> DataFrame:
+        """Join rows that are few per key, by a broadcast if their counted ``n_rows`` allows it.
 
         ``how`` is an inner or any of the left joins. A right join may also give a hot key's row of
         ``one`` without a partner, so it suits only callers to whom such repeats make no difference.
         """
-        return self.rows.join(self.hot.replicate(one), self.hot.salted_key, how).drop("_salt")
+        one = broadcast_if_few(self.hot.replicate(one), n_rows)
+        return self.rows.join(one, self.hot.salted_key, how).drop("_salt")
 
 
 def lookup(

@@ -7,6 +7,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter as Writer
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame as Frame
 
 from tallyweave import folders
 from tallyweave.operators.graphs.graph import Graph
@@ -55,6 +58,30 @@ def plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_plans():
+    """A list that gets the plan of every frame that is written or collected inside the block."""
+    plans = []
+
+    def recording(action, frame_of):
+        def recorded(self, *arguments, **options):
+            plans.append(plan(frame_of(self)))
+            return action(self, *arguments, **options)
+
+        return recorded
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "text"):
+            patch.setattr(Writer, name, recording(getattr(Writer, name), lambda writer: writer._df))
+        for name in ("collect", "toArrow"):
+            patch.setattr(Frame, name, recording(getattr(Frame, name), lambda frame: frame))
+        yield plans
+
+
+def fullest_task(frame):
+    return max(mapping(frame.groupBy(F.spark_partition_id()).count()).values())
+
+
 @contextmanager
 def stopping_before_commit(path_part):
     """Expect a block that dies after writing the data, but not the marker, of a matching folder."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyweave.plans import ordering, scratch, skew, stages
 from tallyweave.plans.iteration import iterate
 from tallyweave.session import overriding
-from tests.helpers import mapping, plan, rows, table, write_text
+from tests.helpers import fullest_task, mapping, plan, rows, table, write_text
 
 
 @pytest.fixture
@@ -23,10 +23,6 @@ def lopsided(crowded):
     return table(crowded, "key long, n long", records)
 
 
-def fullest_task(frame):
-    return max(mapping(frame.groupBy(F.spark_partition_id()).count()).values())
-
-
 def stored_files(frame):
     return [Path(urlparse(name).path) for name in frame.inputFiles()]
 

@@ -7,7 +7,7 @@ import pytest
 from tallyweave.queries.catalog import QUERIES, sql_for
 from tallyweave.session import overriding
 from tests.awkward_tables import write_tables
-from tests.helpers import assert_matches_sql, plan
+from tests.helpers import assert_matches_sql, recording_plans
 
 
 @pytest.fixture(scope="module")
@@ -16,12 +16,14 @@ def empty_dir(session, tmp_path_factory):
 
 
 def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan(result))
-    if sql := sql_for(name):
-        assert_matches_sql(result, sql, data_dir)
-    else:
-        result.toArrow()
+    with recording_plans() as plans:
+        result = QUERIES[name](spark, data_dir)
+        if sql := sql_for(name):
+            assert_matches_sql(result, sql, data_dir)
+        else:
+            result.toArrow()
+    assert plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
