@@ -1,8 +1,11 @@
 """Regression and low-rank directions of a feature matrix.
 
-A matrix with few columns is solved directly, in one pass. Any other is solved by iteration.
+A matrix with few columns is solved directly, in one pass. Any other is solved by iteration, to the
+same result.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +66,7 @@ def project(features: DataFrame, directions: DataFrame) -> DataFrame:
 
 def _wide_ridge(features: DataFrame, labels: DataFrame, penalty: float) -> DataFrame:
     ones = labels.select("i", F.lit(INTERCEPT).alias("j"), F.lit(1.0).alias("v"))
-    design = lookup(features, labels, "i", how="left_semi").unionByName(ones)
-    cost = F.when(F.col("j") == INTERCEPT, 0.0).otherwise(penalty)
-    weights = wide.penalized_least_squares(design, labels, cost)
-    return weights.join(features.select("j").distinct(), "j", "full").fillna(0.0, "weight")
+    # The penalty is one more equation per column, in a row whose index no observation has.
+    penalties = features.select(F.bitwise_not("j"), "j", F.lit(math.sqrt(penalty))).distinct()
+    labelled = lookup(features, labels, "i", how="left_semi").select("i", "j", "v")
+    return wide.least_squares(materialize(labelled.union(ones).union(penalties)), labels)

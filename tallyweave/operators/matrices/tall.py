@@ -19,8 +19,10 @@ from tallyweave.plans.sizing import shuffle_partitions
 # At this width a triangle takes 8 MB.
 MAX_COLUMNS = 1024
 
+# A singular value below this part of the largest is taken for rounding, at any width.
+RANK_TOLERANCE = 1e-11
+
 _TRIANGLES_PER_MERGE = 16
-_RANK_TOLERANCE = 1e-11
 
 
 def few_columns(cells: DataFrame) -> list[int] | None:
@@ -42,13 +44,13 @@ def ridge_weights(
         entry(0, F.lit(1.0)), F.coalesce("entries", F.array()), entry(width, F.col("v"))
     )
     rows = labels.join(_sparse_rows(cells, columns, first_pos=1), "i", "left")
-    triangle = _triangle(rows.select(entries.alias("entries")), width + 1)
-    if not len(triangle):
+    reduced = triangle(_dense(rows.select(entries.alias("entries")), width + 1), width + 1)
+    if not len(reduced):
         return []
 
     # The penalty is one more equation per column, which asks its weight to be 0.
     penalties = np.sqrt(penalty) * np.eye(width + 1)[1:width]
-    system = np.linalg.qr(np.vstack([triangle, penalties]), mode="r")[:width]
+    system = np.linalg.qr(np.vstack([reduced, penalties]), mode="r")[:width]
     return np.linalg.solve(system[:, :width], system[:, width]).tolist()
 
 
@@ -56,31 +58,30 @@ def singular_vectors(cells: DataFrame, columns: list[int], k: int) -> DataFrame:
     """The ``k`` strongest right singular vectors, of either sign."""
     loadings = []
     if columns:
-        triangle = _triangle(_sparse_rows(cells, columns), len(columns))
-        _, values, vectors = np.linalg.svd(triangle, full_matrices=False)
-        rank = np.count_nonzero(values > values[0] * _RANK_TOLERANCE)
-        for n in range(min(k, rank)):
+        _, values, vectors = np.linalg.svd(triangle_of_columns(cells, columns), full_matrices=False)
+        for n in range(min(k, rank(values))):
             loadings += [(n + 1, j, values[n], x) for j, x in zip(columns, vectors[n])]
     schema = "component int, j long, singular_value double, loading double"
     return small_table(cells.sparkSession, loadings, schema)
 
 
-def _sparse_rows(cells: DataFrame, columns: list[int], first_pos: int = 0) -> DataFrame:
-    """Each row's ``entries``: its values by the position of their column in ``columns``."""
-    positions = small_table(cells.sparkSession, enumerate(columns, first_pos), "pos int, j long")
-    return (
-        cells.join(F.broadcast(positions), "j")
-        .groupBy("i")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("entries"))
-    )
+def rank(singular_values: np.ndarray) -> int:
+    """How many of the values, which descend, are more than rounding."""
+    return int(np.count_nonzero(singular_values > singular_values[0] * RANK_TOLERANCE))
 
 
-def _triangle(rows: DataFrame, width: int) -> np.ndarray:
-    """R of the QR decomposition. Tasks reduce their rows, and the results merge in a tree."""
+def triangle_of_columns(cells: DataFrame, columns: list[int]) -> np.ndarray:
+    """R of the QR decomposition of some columns of a matrix."""
+    if not columns:
+        return np.empty((0, 0))
+    return triangle(_dense(_sparse_rows(cells, columns), len(columns)), len(columns))
+
+
+def triangle(rows: DataFrame, width: int) -> np.ndarray:
+    """R of dense ``row_values``. Tasks reduce their rows, and the results merge in a tree."""
     kernel, schema = partial(kernels.triangularize, width=width), "row_values array<double>"
-    dense = rows.select(densify(F.col("entries"), width).alias("row_values"))
     tasks = shuffle_partitions(rows.sparkSession)
-    reduced = dense.coalesce(tasks).mapInArrow(kernel, schema)
+    reduced = rows.coalesce(tasks).mapInArrow(kernel, schema)
     while tasks > _TRIANGLES_PER_MERGE:
         tasks //= _TRIANGLES_PER_MERGE
         # A retried task may give another, equivalent triangle, so each one has to travel whole.
@@ -88,3 +89,17 @@ def _triangle(rows: DataFrame, width: int) -> np.ndarray:
         reduced = whole.mapInArrow(kernel, schema)
     stacked = reduced.toArrow()["row_values"].combine_chunks().flatten().to_numpy()
     return np.linalg.qr(stacked.reshape(-1, width), mode="r")
+
+
+def _sparse_rows(cells: DataFrame, columns: list[int], first_pos: int = 0) -> DataFrame:
+    """Each row's ``entries``: its values by the position of their column in ``columns``."""
+    positions = small_table(cells.sparkSession, enumerate(columns, first_pos), "pos int, j long")
+    return (
+        cells.join(F.broadcast(positions), "j")
+        .groupBy("i")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("entries"))
+    )
+
+
+def _dense(rows: DataFrame, width: int) -> DataFrame:
+    return rows.select(densify(F.col("entries"), width).alias("row_values"))

@@ -1,130 +1,190 @@
 """Least squares and singular vectors of matrices with too many columns for a direct method.
 
-Both methods only ever multiply by the matrix and its transpose. All vectors stay distributed,
-and only their inner products are collected.
+Both methods only ever multiply by the matrix or by its transpose, and neither forms their product,
+which would lose the small singular values. All vectors stay distributed. They iterate until the
+result is as exact as rounding allows, however long that takes.
 """
 
-from itertools import product
+import json
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.operators.matrices import tall
 from tallyweave.plans.iteration import RollingSave
+from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import SpreadRows, pinned
 
-MAX_ITERATIONS = 1000
-
 _SPARE_DIRECTIONS = 3
-_RESIDUAL_TOLERANCE = 1e-12
-_VECTOR_TOLERANCE = 1e-8
+_BLOCKS_KEPT = 3
+_GRADIENT_TOLERANCE = 1e-13
+_VECTOR_TOLERANCE = 1e-10
+_ROUNDING = 1e-14
+
+
+class _Matrix(NamedTuple):
+    """Multiplies ``(at, x)`` rows, in which ``x`` is a number or an array of ``width`` numbers."""
+
+    by_column: SpreadRows
+    by_row: SpreadRows
 
-# Squares of singular values are known only to about this part of the largest.
-_NOISE = 1e-13
+    def times(self, vectors: DataFrame, width: int | None = None) -> DataFrame:
+        return _sum_products(self.by_column.join(vectors.toDF("j", "x")), "i", width)
 
+    def transpose_times(self, vectors: DataFrame, width: int | None = None) -> DataFrame:
+        return _sum_products(self.by_row.join(vectors.toDF("i", "x")), "j", width)
 
-def penalized_least_squares(cells: DataFrame, labels: DataFrame, penalty: Column) -> DataFrame:
-    """The ``(j, weight)`` rows that fit ``(i, v)`` labels, by conjugate gradients.
 
-    ``penalty`` gives, in terms of ``j``, the cost of the square of a weight. Every row of
-    ``cells`` must have a label.
+def least_squares(cells: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``(j, weight)`` rows that best fit ``(i, v)`` targets, for independent columns.
+
+    This is LSQR (Paige and Saunders, 1982), whose names for the scalars it keeps, on the matrix
+    times its :func:`_preconditioner`. ``cells`` is scanned more than once.
     """
-    x, r, p, q, scale = map(F.col, ["weight", "residual", "direction", "image", "scale"])
-    rolling_save = RollingSave()
-    with pinned(cells, "j") as by_column, pinned(cells, "i") as by_row:
-        state = rolling_save(
-            by_row.join(labels.toDF("i", "label"))
-            .groupBy("j")
-            .agg(
-                F.sum(F.col("v") * F.col("label")).alias("residual"),
-                (F.sum(F.col("v") * F.col("v")) + penalty).alias("scale"),
-            )
-            .withColumns({"weight": F.lit(0.0), "direction": r / scale})
-        ).rows
-        goal = None
-        for _ in range(MAX_ITERATIONS):
-            images = _gram_times(by_column, by_row, state, {"image": "direction"})
-            saved = rolling_save(
-                state.join(images, "j").withColumn("image", q + penalty * p),
-                rr=F.sum(r * r / scale),
-                rq=F.sum(r * q / scale),
-                qq=F.sum(q * q / scale),
-                pq=F.sum(p * q),
-            )
-            rr, rq, qq, pq = (saved.metrics[name] or 0.0 for name in ("rr", "rq", "qq", "pq"))
-            goal = rr * _RESIDUAL_TOLERANCE**2 if goal is None else goal
-            if rr <= goal:
-                return saved.rows.select("j", "weight")
-            step = rr / pq
-            shrinkage = (rr - 2 * step * rq + step**2 * qq) / rr
-            state = (
-                saved.rows.withColumns({"weight": x + step * p, "residual": r - step * q})
-                .withColumn("direction", r / scale + shrinkage * p)
-                .drop("image")
+    x, step, solution = F.col("x"), F.col("step"), F.col("solution")
+    norm = F.sqrt(F.zeroifnull(F.sum(x * x)))
+    save_left, save_right = RollingSave(), RollingSave()
+    with _pinned(cells) as matrix, _pinned(_preconditioner(cells)) as scaling:
+
+        def pulled_back(left: DataFrame, length: float) -> DataFrame:
+            unit = left.select("at", x / (length or 1))
+            return scaling.transpose_times(matrix.transpose_times(unit))
+
+        every_row = targets.union(cells.select("i", F.lit(0.0))).groupBy("i").sum("v")
+        left = save_left(every_row.toDF("at", "x"), norm=norm)
+        beta = phi_bar = left.metrics["norm"]
+        at_rest = dict.fromkeys(["step", "solution"], F.lit(0.0))
+        right = save_right(pulled_back(left.rows, beta).withColumns(at_rest), norm=norm)
+        alpha = rho_bar = right.metrics["norm"]
+        goal, carry = _GRADIENT_TOLERANCE * alpha * beta, 0.0
+        while phi_bar * abs(rho_bar) > goal:
+            image = matrix.times(scaling.times(right.rows.select("at", x / alpha)))
+            terms = image.union(left.rows.select("at", -alpha / beta * x))
+            left = save_left(terms.groupBy("at").agg(F.sum(x).alias("x")), norm=norm)
+            beta = left.metrics["norm"]
+            rho = math.hypot(rho_bar, beta)
+            cosine, sine = rho_bar / rho, beta / rho
+            new_step = x / alpha - carry * step
+            moved = right.rows.join(pulled_back(left.rows, beta).toDF("at", "pulled"), "at").select(
+                "at",
+                (F.col("pulled") - beta / alpha * x).alias("x"),
+                new_step.alias("step"),
+                (solution + cosine * phi_bar / rho * new_step).alias("solution"),
             )
-    raise ArithmeticError(f"the weights did not settle in {MAX_ITERATIONS} iterations")
+            right = save_right(moved, norm=norm)
+            alpha = right.metrics["norm"]
+            phi_bar, rho_bar, carry = sine * phi_bar, -cosine * alpha, sine * alpha / rho
+        return materialize(scaling.times(right.rows.select("at", solution)).toDF("j", "weight"))
 
 
 def singular_vectors(cells: DataFrame, k: int) -> DataFrame:
-    """The ``k`` strongest right singular vectors, of either sign, by subspace iteration."""
-    names = [f"basis_{n}" for n in range(k + _SPARE_DIRECTIONS)]
-    noise = {name: F.xxhash64(F.lit(name), "j") / 2.0**63 for name in names}
-    rolling_save = RollingSave()
-    basis = rolling_save(cells.select("j").distinct().withColumns(noise)).rows
-    basis = basis.withColumn("shift", F.lit(1.0))
+    """The ``k`` strongest right singular vectors, of either sign, by a block Krylov method.
 
+    Each iteration finds the best vectors within a basis, keeps the strongest of them, and adds what
+    they miss. That tells close singular values apart far sooner than repeated multiplication does.
+    """
+    block = width = k + _SPARE_DIRECTIONS
+    noise = F.array(*(F.xxhash64(F.lit(n), "j") / 2.0**63 for n in range(block)))
+    save_basis, save_images = RollingSave(), RollingSave()
+    basis = save_basis(cells.select("j").distinct().select("j", noise).toDF("at", "x")).rows
+    values, least_error = np.empty(0), math.inf
+
+    with _pinned(cells) as matrix:
+        while True:
+            # The basis holds one vector for each of the values, and then the candidates for more.
+            triangle, n_kept = _triangle(basis, width), len(values)
+            triangle[:, n_kept:] /= values[:block] if n_kept else 1
+            if n_kept:
+                wanted = values[: min(k, tall.rank(values))]
+                errors = np.linalg.norm(triangle[n_kept:, n_kept:][:, : len(wanted)], axis=0)
+                is_rounding = (errors * wanted).max() <= tall.RANK_TOLERANCE * wanted[0]
+                if errors.max() <= _VECTOR_TOLERANCE or is_rounding and errors.max() >= least_error:
+                    return _as_loadings(basis, wanted)
+                least_error = min(least_error, errors.max())
+            extension = _orthonormal_extension(triangle, n_kept)
+            extension[n_kept:] /= values[:block, None] if n_kept else 1
+            basis, width = _mixed(basis, extension), extension.shape[1]
+
+            images = save_images(matrix.times(basis, width)).rows
+            correction = np.linalg.inv(_triangle(basis, width))
+            _, values, rotation = np.linalg.svd(_triangle(images, width) @ correction)
+            values = values[values > _ROUNDING * values[0]][: _BLOCKS_KEPT * block]
+            if not len(values):
+                return _as_loadings(basis, values)
+            best, n_new = correction @ rotation[: len(values)].T, min(block, len(values))
+            left = _mixed(images, best[:, :block] / values[:block])
+            candidates = matrix.transpose_times(left, n_new).toDF("at", "new")
+            joined = _mixed(basis, best).join(candidates, "at")
+            basis = save_basis(joined.select("at", F.concat("x", "new").alias("x"))).rows
+            width = len(values) + n_new
+
+
+@contextmanager
+def _pinned(cells: DataFrame) -> Iterator[_Matrix]:
     with pinned(cells, "j") as by_column, pinned(cells, "i") as by_row:
-        for _ in range(MAX_ITERATIONS):
-            images = {f"image_of_{name}": name for name in names}
-            pairs = product([*names, *images], names)
-            inner = {f"{a}_by_{b}": F.sum(F.col(a) * F.col(b)) for a, b in pairs}
-            saved = rolling_save(
-                basis.join(_gram_times(by_column, by_row, basis, images), "j"),
-                shift=F.sqrt(F.sum("shift")),
-                **inner,
-            )
-            overlaps, projected = np.reshape([saved.metrics[n] for n in inner], (2, len(names), -1))
-            squares, mixes = _ritz_pairs(overlaps, projected)
-            if saved.metrics["shift"] <= _VECTOR_TOLERANCE or not len(squares):
-                vectors = [_mix(names, mix) for mix in mixes]
-                return _as_loadings(saved.rows, np.sqrt(squares[:k]), vectors)
-
-            improved = [_mix(list(images), mix / square) for square, mix in zip(squares, mixes)]
-            shift = sum((new - _mix(names, mix)) ** 2 for new, mix in zip(improved, mixes[:k]))
-            names = names[: len(improved)]
-            basis = saved.rows.select("j", shift, *improved).toDF("j", "shift", *names)
-    raise ArithmeticError(f"the directions did not settle in {MAX_ITERATIONS} iterations")
-
-
-def _gram_times(
-    by_column: SpreadRows, by_row: SpreadRows, vectors: DataFrame, results: dict[str, str]
-) -> DataFrame:
-    """Multiply columns of ``vectors`` by the matrix and then its transpose: ``result: column``."""
-    sums = [F.sum(F.col("v") * F.col(name)).alias(name) for name in results.values()]
-    per_row = by_column.join(vectors.select("j", *results.values())).groupBy("i").agg(*sums)
-    return by_row.join(per_row).groupBy("j").agg(*sums).toDF("j", *results)
-
-
-def _ritz_pairs(overlaps: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The best eigenvalues within a basis, largest first, and the mix of the basis for each."""
-    lengths, axes = np.linalg.eigh(overlaps)
-    independent = lengths > lengths.max() * _NOISE
-    orthonormal = axes[:, independent] / np.sqrt(lengths[independent])
-    squares, rotation = np.linalg.eigh(orthonormal.T @ projected @ orthonormal)
-    real = squares > max(squares.max() * _NOISE, 0)
-    return squares[real][::-1], (orthonormal @ rotation).T[real][::-1]
-
-
-def _mix(names: list[str], weights: np.ndarray) -> Column:
-    return sum(F.col(name) * weight for name, weight in zip(names, weights.tolist()))
-
-
-def _as_loadings(rows: DataFrame, values: np.ndarray, vectors: list[Column]) -> DataFrame:
-    entries = F.array(
-        *(
-            F.struct(F.lit(component), "j", F.lit(value), vector)
-            for component, (value, vector) in enumerate(zip(values.tolist(), vectors), 1)
-        )
+        yield _Matrix(by_column, by_row)
+
+
+def _sum_products(terms: DataFrame, key: str, width: int | None) -> DataFrame:
+    v, x = F.col("v"), F.col("x")
+    total = F.sum(v * x) if width is None else F.array(*(F.sum(v * x[n]) for n in range(width)))
+    return terms.groupBy(key).agg(total).toDF("at", "x")
+
+
+def _preconditioner(cells: DataFrame) -> DataFrame:
+    """A matrix that makes the heaviest columns orthonormal, and the others of length 1.
+
+    As many are heavy as the direct method would take. So their scales and correlations, which are
+    what slows an iteration down, no longer matter.
+    """
+    length = F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length")
+    lengths = materialize(cells.groupBy("j").agg(length))
+    heaviest = lengths.orderBy(F.desc("length"), "j").take(tall.MAX_COLUMNS)
+    heavy = np.array([column.j for column in heaviest], np.int64)
+    light = lengths.where(~F.array_contains(F.lit(heavy), F.col("j")))
+    inverse = np.linalg.inv(tall.triangle_of_columns(cells, heavy.tolist()))
+    i, j = np.triu_indices(len(heavy))
+    dense = pa.table({"i": heavy[i], "j": heavy[j], "v": inverse[i, j]})
+    diagonal = light.select("j", "j", 1 / F.col("length"))
+    return cells.sparkSession.createDataFrame(dense).union(diagonal)
+
+
+def _triangle(vectors: DataFrame, width: int) -> np.ndarray:
+    triangle = tall.triangle(vectors.select(F.col("x").alias("row_values")), width)
+    return np.pad(triangle, [(0, width - len(triangle)), (0, 0)])
+
+
+def _orthonormal_extension(triangle: np.ndarray, n_kept: int) -> np.ndarray:
+    """The mixes of some vectors that give the first ones, and then what is new in the others."""
+    _, lengths, axes = np.linalg.svd(triangle[n_kept:, n_kept:])
+    whole_lengths = np.linalg.norm(triangle[:, n_kept:] @ axes.T, axis=0)
+    is_new = lengths > 10 * _ROUNDING * whole_lengths.clip(min=1)
+    new = axes[is_new].T / lengths[is_new]
+    overlaps = np.linalg.solve(triangle[:n_kept, :n_kept], triangle[:n_kept, n_kept:] @ new)
+    return np.hstack([np.eye(len(triangle), n_kept), np.vstack([-overlaps, new])])
+
+
+def _mixed(vectors: DataFrame, mixes: np.ndarray) -> DataFrame:
+    """The vectors times a small matrix."""
+
+    def mix(weights: Column) -> Column:
+        terms = F.zip_with("x", weights, lambda value, weight: value * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    columns = F.from_json(F.lit(json.dumps(mixes.T.tolist())), "array<array<double>>")
+    return vectors.select("at", F.transform(columns, mix).alias("x"))
+
+
+def _as_loadings(basis: DataFrame, values: np.ndarray) -> DataFrame:
+    return basis.select("*", F.posexplode(F.lit(values))).select(
+        (F.col("pos") + 1).alias("component"),
+        F.col("at").alias("j"),
+        F.col("col").alias("singular_value"),
+        F.col("x")[F.col("pos")].alias("loading"),
     )
-    fields = "component: int, j: long, singular_value: double, loading: double"
-    return rows.select(F.inline(entries.cast(f"array<struct<{fields}>>")))
