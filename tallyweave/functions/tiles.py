@@ -41,22 +41,22 @@ def is_complete_tile(values: Column, shape: TileShape = STANDARD_TILE) -> Column
     return F.coalesce(complete, F.lit(False))
 
 
-def densify(entries: Column, size: int, fill: float | None = 0.0) -> Column:
-    """Expand ``(pos, v)`` structs, sorted by distinct ``pos``, into an array of ``size`` values.
+def densify(entries: Column, size: int, fill: float | None = 0.0, field: str = "v") -> Column:
+    """Expand structs, sorted by distinct ``pos``, into an array of ``size`` values of a field.
 
     Each value is preceded by the gap that separates it from the one before. That takes one pass,
     where looking every position up in a map would be quadratic. ``entries`` is read once per
     value, so it should be a plain column.
     """
-    filler = F.lit(fill).cast("double")
+    filler = F.lit(fill)
 
     def padded(entry: Column, at: Column) -> Column:
         previous = F.coalesce(F.get(entries, at - 1)["pos"], F.lit(-1))
-        return F.concat(F.array_repeat(filler, entry["pos"] - previous - 1), F.array(entry["v"]))
+        return F.concat(F.array_repeat(filler, entry["pos"] - previous - 1), F.array(entry[field]))
 
     tail = F.array_repeat(filler, size - 1 - F.element_at(entries, -1)["pos"])
     filled = F.concat(F.flatten(F.transform(entries, padded)), tail)
-    return F.when(F.array_size(entries) == size, entries["v"]).otherwise(filled)
+    return F.when(F.array_size(entries) == size, entries[field]).otherwise(filled)
 
 
 def add_arrays(left: Column, right: Column) -> Column:

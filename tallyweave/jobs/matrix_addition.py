@@ -7,13 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyweave import folders
 from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
-from tallyweave.operators.matrices.tiles import add_blocks, to_blocks
+from tallyweave.operators.matrices.cells import block_coordinates
+from tallyweave.operators.matrices.tiles import (
+    add_blocks,
+    add_shared_tiles,
+    sparse_tiles,
+    to_blocks,
+)
 from tallyweave.plans.branches import side_by_side
+from tallyweave.plans.ordering import latest
 from tallyweave.plans.scratch import new_folder
 from tallyweave.plans.sizing import shuffle_partitions
+from tallyweave.plans.skew import HotKeys
 from tallyweave.plans.stages import fingerprint, run_stage
 from tallyweave.sources.block_text import read_block_records, write_blocks
-from tallyweave.sources.coordinates import random_cells, read_cells, write_cells
+from tallyweave.sources.coordinates import random_cells, read_cell_lines, write_cells
 from tallyweave.sources.tables import TILE_SCHEMA, stage_tiles
 
 
@@ -37,8 +45,8 @@ def run_outer(
 
     def staged_tiles(path: str, stage: str) -> DataFrame:
         def write_tiles(folder: str) -> None:
-            cells = read_cells(spark, path, strict, folders.join(stage, "rejected"))
-            stage_tiles(to_blocks(cells, shape), folder)
+            lines = read_cell_lines(spark, path, strict, folders.join(stage, "rejected"))
+            stage_tiles(to_blocks(_thinned(lines, shape), shape, "line_id"), folder)
 
         tiles_folder = folders.join(stage, "tiles")
         run_stage(spark, tiles_folder, fingerprint(spark, path, strict, shape), write_tiles)
@@ -69,10 +77,11 @@ def run_inner(
         folders.require_apart(spark, path, rejects_folder, output_folder)
 
     def tiles(path: str, side: str) -> DataFrame:
-        return to_blocks(read_cells(spark, path, strict, folders.join(rejects_folder, side)), shape)
+        lines = read_cell_lines(spark, path, strict, folders.join(rejects_folder, side))
+        return sparse_tiles(_thinned(lines, shape), shape, "line_id")
 
     sides = side_by_side(spark, tiles, [left_path, right_path], ["left", "right"])
-    write_blocks(add_blocks(*sides, "inner"), output_folder, "tuple", shape)
+    write_blocks(add_shared_tiles(*sides, shape), output_folder, "tuple", shape)
     return read_block_records(spark, output_folder, "tuple")
 
 
@@ -83,3 +92,9 @@ def run_random(
     cells = random_cells(spark, n_rows, n_cols, seed)
     write_cells(cells, output_folder, decimals=3)
     return cells
+
+
+def _thinned(lines: DataFrame, shape: TileShape) -> DataFrame:
+    """The lines, reduced cell by cell first if restated cells would overload a tile's task."""
+    hot = HotKeys.of(block_coordinates(lines, shape).select(*TILE_KEY), *TILE_KEY)
+    return latest(lines, ["i", "j"], ["line_id"]) if hot.salts else lines

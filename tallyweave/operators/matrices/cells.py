@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import div, is_finite
@@ -52,8 +52,7 @@ def column_vector(cells: DataFrame, j: int = 0) -> DataFrame:
 
 def block_coordinates(cells: DataFrame, shape: TileShape = STANDARD_TILE) -> DataFrame:
     """Add each cell's tile and its offsets within it. A negative index fails the job."""
-    complaint = F.raise_error(F.format_string("cell (%d, %d) has a negative index", "i", "j"))
-    i, j = (F.when(F.col(name) < 0, complaint).otherwise(F.col(name)) for name in "ij")
+    i, j = _checked_index("i"), _checked_index("j")
     return cells.withColumns(
         {
             "block_row": div(i, shape.rows),
@@ -71,25 +70,35 @@ def union_matrices(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def align_cells(left: DataFrame, right: DataFrame) -> DataFrame:
+def align_cells(left: DataFrame, right: DataFrame, order_by: str = "v") -> DataFrame:
     """``(i, j, left, right)`` for every cell of either matrix, null where one lacks it.
 
-    Matrices that have just been resolved are partitioned by cell, so this needs no new shuffle.
+    A cell that a matrix repeats takes the value with the greatest ``order_by``. Repeats are reduced
+    before the one shuffle. A negative index fails the job.
     """
-    return left.select("i", "j", F.col("v").alias("left")).join(
-        right.select("i", "j", F.col("v").alias("right")), ["i", "j"], "full"
+    ranked = [_checked_index("i"), _checked_index("j"), "v", F.col(order_by).alias("rank")]
+    is_left, rank = F.col("is_left"), F.col("rank")
+    own_ranks = {"left": F.when(is_left, rank), "right": F.when(~is_left, rank)}
+    return (
+        union_matrices(left.select(*ranked), right.select(*ranked))
+        .groupBy("i", "j")
+        .agg(*(F.max_by("v", own).alias(name) for name, own in own_ranks.items()))
     )
 
 
 def matrix_add(
-    left: DataFrame, right: DataFrame, how: TileMatch = "outer", shape: TileShape = STANDARD_TILE
+    left: DataFrame,
+    right: DataFrame,
+    how: TileMatch = "outer",
+    shape: TileShape = STANDARD_TILE,
+    order_by: str = "v",
 ) -> DataFrame:
-    """Add two matrices cell by cell. Explicit zeros and sums that cancel stay.
+    """Add two matrices as :func:`align_cells` pairs them. Zeros and sums that cancel stay.
 
     ``outer`` is the true sum. ``inner`` keeps only the tiles in which both matrices have a cell,
     though not necessarily the same one.
     """
-    aligned = align_cells(left, right)
+    aligned = align_cells(left, right, order_by)
     if how == "inner":
         tile = Window.partitionBy(*TILE_KEY)
         in_both = F.least(F.count("left").over(tile), F.count("right").over(tile)) > 0
@@ -111,3 +120,8 @@ def row_major_entries(cells: DataFrame) -> DataFrame:
     entries = number_rows(cells, ["i", "j"], "entry_no")
     starts = entries.groupBy("i").agg(F.min("entry_no").alias("row_start"))
     return lookup(entries, starts, "i")
+
+
+def _checked_index(name: str) -> Column:
+    complaint = F.raise_error(F.format_string("cell (%d, %d) has a negative index", "i", "j"))
+    return F.when(F.col(name) < 0, complaint).otherwise(F.col(name)).alias(name)

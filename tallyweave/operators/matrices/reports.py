@@ -46,10 +46,12 @@ def value_quantiles(
     )
 
 
-def compare_tiles(m: DataFrame, n: DataFrame, shape: TileShape = STANDARD_TILE) -> DataFrame:
+def compare_tiles(
+    m: DataFrame, n: DataFrame, shape: TileShape = STANDARD_TILE, order_by: str = "v"
+) -> DataFrame:
     """Per tile: each matrix's cells, their overlap, their largest gap, and if only one has it."""
     return (
-        block_coordinates(align_cells(m, n), shape)
+        block_coordinates(align_cells(m, n, order_by), shape)
         .groupBy(*TILE_KEY)
         .agg(
             F.count("left").alias("m_cells"),

@@ -23,20 +23,31 @@ def usable_tiles(tiles: DataFrame, shape: TileShape = STANDARD_TILE) -> DataFram
     return tiles.where(is_complete_tile(F.col("tile_values"), shape)).dropDuplicates(key)
 
 
-def to_blocks(
-    cells: DataFrame, shape: TileShape = STANDARD_TILE, fill: float | None = 0.0
+def to_blocks(cells: DataFrame, shape: TileShape = STANDARD_TILE, order_by: str = "v") -> DataFrame:
+    """Gather cells into dense tiles. A tile exists if it has a cell, even a zero.
+
+    A repeated cell takes the value with the greatest ``order_by``. A negative index fails the job.
+    """
+    values = densify(F.col("entries"), shape.size)
+    return sparse_tiles(cells, shape, order_by).select(*TILE_KEY, values.alias("tile_values"))
+
+
+def sparse_tiles(
+    cells: DataFrame, shape: TileShape, order_by: str, keep_order: bool = False
 ) -> DataFrame:
-    """Gather distinct cells into dense tiles. A tile exists if it has a cell, even a zero.
+    """Each tile's ``entries``: by ``pos``, the ``v`` with the greatest ``order_by``.
 
-    Pass restated cells through ``resolve_cells`` first; no group then exceeds one tile.
+    The cells are shuffled once, by tile. With ``keep_order`` the entries have ``order_by`` too.
     """
     pos = F.col("row_offset") * shape.cols + F.col("col_offset")
-    placed = block_coordinates(cells, shape).select(*TILE_KEY, pos.alias("pos"), "v")
+    placed = block_coordinates(cells, shape).withColumn("pos", pos)
+    fields = ["v", order_by] if keep_order else ["v"]
     return (
         by_tile(placed)
+        .groupBy(*TILE_KEY, "pos")
+        .agg(*(F.max_by(name, order_by).alias(name) for name in fields))
         .groupBy(*TILE_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("entries"))
-        .select(*TILE_KEY, densify(F.col("entries"), shape.size, fill).alias("tile_values"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", *fields))).alias("entries"))
     )
 
 
@@ -84,13 +95,11 @@ def add_blocks(left: DataFrame, right: DataFrame, how: TileMatch = "outer") -> D
     )
 
 
-def overlay_blocks(patches: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The tiles that ``patches`` touch, patched. A null in a patch keeps the old value."""
-    patched = F.zip_with(
-        "patch", F.coalesce("old", F.array()), lambda new, old: F.coalesce(new, old, F.lit(0.0))
-    )
-    pairs = values_as(patches, "patch").join(values_as(tiles, "old"), TILE_KEY, "left")
-    return pairs.select(*TILE_KEY, patched.alias("tile_values"))
+def add_shared_tiles(left: DataFrame, right: DataFrame, shape: TileShape) -> DataFrame:
+    """The dense sums of the :func:`sparse_tiles` that both have. No other tile is made dense."""
+    a, b = left.toDF(*TILE_KEY, "a"), right.toDF(*TILE_KEY, "b").hint("merge")
+    total = add_arrays(densify(F.col("a"), shape.size), densify(F.col("b"), shape.size))
+    return a.join(b, TILE_KEY).select(*TILE_KEY, total.alias("tile_values"))
 
 
 def transpose_blocks(tiles: DataFrame, shape: TileShape = STANDARD_TILE) -> DataFrame:

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweave.plans.frames import small_table
 from tallyweave.plans.scratch import materialize, save
+from tallyweave.plans.skew import lookup
 
 Order = Sequence[Column | str]
 
@@ -52,35 +52,31 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """
     sliced = rows.orderBy(*order).withColumn("_slice", F.spark_partition_id())
     saved, shifts = _measure_runs(sliced, ["_slice"])
-    (last_slice,) = max(shifts, default=(0,))
-    by_slice = np.array([shifts.get((n,), 0) for n in range(last_slice + 1)], np.int64)
+    shift_of = dict(shifts.collect())
+    by_slice = np.array([shift_of.get(n, 0) for n in range(max(shift_of, default=0) + 1)], np.int64)
     number = F.col("_seq") + F.lit(by_slice)[F.col("_slice")]
     return saved.select(*rows.columns, number.alias(name))
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 0 as they lie, without shuffling them.
+    """Number rows from 0 as they lie, without sorting them.
 
     A run is a stretch of rows that one task reads in order, such as a file split. The ``run``
-    columns identify the runs and order them. One count per run is collected.
+    columns identify the runs and order them. Only one row per run is sorted, and none collected.
     """
     saved, shifts = _measure_runs(rows, run)
-    schema = saved.select(*run, F.col("_seq").alias("_shift")).schema
-    shifts_by_run = small_table(rows.sparkSession, ((*k, v) for k, v in shifts.items()), schema)
-    return saved.join(shifts_by_run, list(run)).select(
-        *rows.columns, (F.col("_seq") + F.col("_shift")).alias(name)
-    )
+    run_id = F.xxhash64(*run).alias("_run")
+    by_run = materialize(shifts.select(run_id, "_shift"))
+    shifted = lookup(saved.select("*", run_id), by_run, "_run")
+    return shifted.select(*rows.columns, (F.col("_seq") + F.col("_shift")).alias(name))
 
 
-def _measure_runs(rows: DataFrame, run: Sequence[str]) -> tuple[DataFrame, dict[tuple, int]]:
-    """The rows saved with a ``_seq`` that counts within each run, and what to add to it per run."""
+def _measure_runs(rows: DataFrame, run: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows saved with a ``_seq`` that counts within each run, and each run's ``_shift``."""
     saved = materialize(rows.withColumn("_seq", F.monotonically_increasing_id()))
-    runs = saved.groupBy(*run).agg(F.min("_seq"), F.count("*"))
-    shifts, start = {}, 0
-    for *key, first, n_rows in sorted(runs.collect()):
-        shifts[tuple(key)] = start - first
-        start += n_rows
-    return saved, shifts
+    runs = saved.groupBy(*run).agg(F.max("_seq").alias("_last"), F.count("*").alias("_n_rows"))
+    n_so_far = F.sum("_n_rows").over(Window.partitionBy(F.lit(0)).orderBy(*run))
+    return saved, runs.select(*run, (n_so_far - 1 - F.col("_last")).alias("_shift"))
 
 
 def running_sums(

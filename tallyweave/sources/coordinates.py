@@ -33,8 +33,16 @@ def read_cells(
     Malformed lines are left out, and kept in ``rejects_folder`` if one is given. With ``strict``
     they fail the job.
     """
+    lines = read_cell_lines(spark, path, strict, rejects_folder)
+    return latest(lines, ["i", "j"], ["line_id"]).drop("line_id")
+
+
+def read_cell_lines(
+    spark: SparkSession, path: str, strict: bool = False, rejects_folder: str | None = None
+) -> DataFrame:
+    """As :func:`read_cells`, but with every well-formed line and its ``line_id``, unshuffled."""
     good = screen(parse_cells(read_lines(spark, path)), rejects_folder, strict, with_line_ids)
-    return latest(good.select("i", "j", "v", "line_id"), ["i", "j"], ["line_id"]).drop("line_id")
+    return good.select("i", "j", "v", "line_id")
 
 
 def write_cells(

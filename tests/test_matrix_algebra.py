@@ -40,6 +40,16 @@ def test_a_restated_cell_is_replaced_never_summed(spark):
     assert rows(cells.resolve_cells(restated)) == [(0, 0, 5)]
 
 
+@pytest.mark.parametrize(("order_by", "winner"), [("n", 1), ("v", 2)])
+def test_tiling_and_adding_resolve_repeated_cells_themselves(spark, order_by, winner):
+    repeated = table(spark, f"{CELLS}, n long", [(0, 0, 2.0, 1), (0, 0, 1.0, 2), (1, 1, 7.0, 3)])
+    assert rows(tiles.to_blocks(repeated, TileShape(2, 2), order_by)) == [(0, 0, [winner, 0, 0, 7])]
+    doubled = cells.matrix_add(repeated, repeated, order_by=order_by)
+    assert rows(doubled) == [(0, 0, 2 * winner), (1, 1, 14)]
+    with pytest.raises(PySparkException, match=r"cell \(0, -1\) has a negative index"):
+        cells.matrix_add(repeated, table(spark, CELLS, [(0, -1, 1.0)])).count()
+
+
 def test_tile_boundaries_and_negative_indices(spark):
     blocks = tiles.to_blocks(table(spark, CELLS, [(99, 99, 1.0), (100, 100, 2.0)]))
     assert rows(cells.nonzero(tiles.tile_entries(blocks))) == [(0, 0, 9999, 1), (1, 1, 0, 2)]
@@ -173,3 +183,34 @@ def test_rank_one_gives_one_direction_signed_by_its_first_largest_entry(spark, e
     assert rows(found, "component") == [(1,)] * 3
     assert mapping(found, "j", "loading") == pytest.approx({0: 2 / 3, 1: -1 / 3, 2: -2 / 3})
     assert linear_models.strongest_directions(table(spark, CELLS, [(0, 0, 0.0)])).isEmpty()
+
+
+def with_singular_values(values, n_rows, n_cols):
+    """A matrix with these singular values, and its right singular vectors."""
+    rng = np.random.default_rng(0)
+    left, right = (np.linalg.qr(rng.normal(size=(n, len(values))))[0] for n in (n_rows, n_cols))
+    return left * values @ right.T, right.T
+
+
+@pytest.mark.parametrize(
+    ("values", "n_cols"),
+    [
+        *(([1e8, 5, 2], n_cols) for n_cols in (12, 1024, 1025)),
+        ([1 - n / 10_000 for n in range(12)], 1025),
+    ],
+)
+def test_far_apart_and_close_singular_values_at_any_width(spark, values, n_cols):
+    matrix, vectors = with_singular_values(values, 14, n_cols)
+    found = np.array(rows(linear_models.strongest_directions(frame_of(spark, matrix))))
+    assert found[::n_cols, 2] == pytest.approx(values[:3])
+    assert np.abs(found[:, 3]) == pytest.approx(np.abs(vectors[:3]).ravel(), abs=1e-7)
+
+
+def test_a_wide_ridge_fit_to_badly_scaled_and_dependent_columns(spark):
+    features = sparse((40, 1026), 14) * np.logspace(-5, 5, 1026)
+    labels = sparse((40, 1), 15)
+    system = np.vstack([np.column_stack([np.ones(40), features]), np.eye(1027)[1:]])
+    exact = np.linalg.lstsq(system, np.append(labels, np.zeros(1026)))[0]
+    vector = cells.column_vector(frame_of(spark, labels))
+    found = linear_models.ridge_regression(frame_of(spark, features), vector)
+    assert mapping(found) == pytest.approx(dict(enumerate(exact, -1)), rel=1e-6, abs=1e-11)

@@ -14,7 +14,16 @@ from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyweave.queries.matrices import random_matrix
 from tallyweave.session import overriding
 from tallyweave.sources.coordinates import random_cells, read_cells
-from tests.helpers import mapping, part_files, read_text, rows, sql_rows, table, write_text
+from tests.helpers import (
+    mapping,
+    part_files,
+    read_text,
+    recording_plans,
+    rows,
+    sql_rows,
+    table,
+    write_text,
+)
 
 # A worked example: two 4 by 3 matrices, their sum, and its tile as text.
 M = [
@@ -77,6 +86,22 @@ def test_additions_match_on_tiles_not_on_cells(spark, inputs, places):
     assert read_text(places[-1]) == "((0,0),\n\t1.000\t3.000\n)\n"
 
 
+def test_the_inner_addition_shuffles_each_matrix_once(spark, inputs, places):
+    with recording_plans() as plans:
+        jobs.run_inner(spark, *inputs(as_lines(M), as_lines(N)), places[-1])
+    shuffles = re.findall(r"Exchange \w+partitioning\((\w+)", plans[-1])
+    assert shuffles == ["block_row", "block_row"]
+    assert not re.search(r"partitioning\((i|block_row)#", "".join(plans[:-1]))
+
+
+def test_a_cell_on_most_lines_is_reduced_before_it_goes_to_its_tile(crowded, inputs, places):
+    paths = inputs([f"0,0,{-n}" for n in range(300)], ["0,1,3"])
+    with recording_plans() as plans:
+        jobs.run_inner(crowded, *paths, places[-1], shape=PAIR)
+    assert read_text(places[-1]) == "((0,0),\n\t-299.000\t3.000\n)\n"
+    assert len(re.findall(r"partitioning\(i#", plans[-1])) == 1
+
+
 def test_only_the_unfinished_stage_is_redone(spark, inputs, places, tmp_path):
     paths = inputs(["0,0,1"], ["0,0,2"])
     left, right = tmp_path / "left" / "tiles", tmp_path / "right" / "tiles"
