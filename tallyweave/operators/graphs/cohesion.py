@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs.degrees import undirected
+from tallyweave.operators.graphs.frontier import Frontier
 from tallyweave.operators.graphs.graph import Graph, both_ways
 from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS, with_sizes
 from tallyweave.operators.graphs.propagation import edge_triplets
@@ -54,20 +55,25 @@ def triangle_counts(graph: Graph) -> DataFrame:
 def k_core(graph: Graph, k: int) -> DataFrame:
     """The largest set in which every vertex has ``k`` links or more, with each ``core_degree``.
 
-    Each round removes the vertices with too few links. Only they send anything to neighbours.
+    Each round removes the vertices with too few links. Only they send anything to neighbours, and
+    their links leave the loop.
     """
     links, degrees = undirected(graph)
-    is_own, is_leaving = F.col("src") == F.col("dst"), F.col("degree") < k
-    remaining = F.max(F.when(is_own, F.col("degree"))) - F.count_if(~is_own)
-
-    with pinned_with_loops(degrees, both_ways(links)) as by_source:
-
-        def peel(state: DataFrame) -> DataFrame:
-            news = by_source.join(state).where(is_own != is_leaving)
-            return news.groupBy("dst").agg(remaining).toDF("src", "degree").dropna()
-
-        core = iterate(degrees.toDF("src", "degree"), peel, while_any=is_leaving)
-    return core.toDF("vertex_id", "core_degree")
+    is_out = F.col("degree") < k
+    frontier = Frontier(degrees, sends=is_out)
+
+    def peel(sent: DataFrame, held: DataFrame) -> None:
+        losses = sent.select(F.col("dst").alias("vertex_id"), F.lit(1).alias("lost"))
+        frontier.advance(
+            held.unionByName(losses, allowMissingColumns=True)
+            .groupBy("vertex_id")
+            .agg(F.min("degree").alias("degree"), F.sum("lost").alias("lost"))
+            .where(~is_out & F.isnotnull("lost"))
+            .select("vertex_id", (F.col("degree") - F.col("lost")).alias("degree"))
+        )
+
+    frontier.settle(both_ways(links), peel, is_final=lambda: is_out)
+    return frontier.values().where(~is_out).toDF("vertex_id", "core_degree")
 
 
 def majority_communities(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:

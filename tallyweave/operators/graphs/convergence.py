@@ -1,18 +1,20 @@
 """How quickly minimum-label propagation settles, and what a round limit gets wrong."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.operators.graphs.components import connected_components
+from tallyweave.operators.graphs.frontier import Frontier
 from tallyweave.operators.graphs.graph import Graph
-from tallyweave.operators.graphs.labels import DEFAULT_ROUNDS, seed_labels, spread_labels
-from tallyweave.operators.graphs.relaxation import pinned_with_loops, relaxation_step
-from tallyweave.plans.frames import small_table, union_all
-from tallyweave.plans.iteration import ROUNDS_PER_SAVE
-from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.skew import lookup_each
+from tallyweave.operators.graphs.labels import (
+    DEFAULT_ROUNDS,
+    min_labels,
+    seed_labels,
+    spread_labels,
+)
+from tallyweave.plans.frames import small_table
+from tallyweave.plans.scratch import Saved, materialize
+from tallyweave.plans.skew import HotKeys
 
 
 def round_limit_errors(graph: Graph, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
@@ -35,58 +37,36 @@ def propagation_trace(graph: Graph) -> DataFrame:
     The trace ends with the first round that sends nothing.
     """
     edges = materialize(graph.edges)
-    history, changes = _label_history(seed_labels(graph.vertices), edges)
-    round_no = (F.col("rounds_before") + F.col("pos") + 1).alias("round_no")
-
-    labels = (
-        history.select("rounds_before", F.posexplode(F.slice("labels", 2, ROUNDS_PER_SAVE)))
-        .groupBy(round_no)
-        .agg(F.count_distinct("col").alias("n_labels"))
-    )
-
-    senders = history.where("has_news").drop("has_news").toDF("src", "rounds_before", "offered")
-    receivers = history.drop("has_news").toDF("dst", "held_after", "held")
-    improves = F.slice(F.zip_with("offered", "held", lambda a, b: a < b), 1, ROUNDS_PER_SAVE)
-    messages = (
-        lookup_each(edges, src=senders, dst=receivers)
-        .where(F.col("held_after") == F.col("rounds_before"))
-        .select("rounds_before", F.posexplode(improves))
-        .groupBy(round_no)
-        .agg(F.count_if("col").alias("n_messages"))
-    )
+    frontier, hot_targets = Frontier(seed_labels(graph.vertices)), HotKeys.of(edges, "dst")
+    n_labels, rounds = frontier.size, []
 
-    rounds = small_table(edges.sparkSession, enumerate(changes, 1), "round_no int, n_changed long")
-    trace = rounds.join(messages, "round_no", "left").join(labels, "round_no", "left")
-    return trace.select("round_no", "n_messages", "n_changed", "n_labels").fillna(0)
+    def lower(sent: DataFrame, held: DataFrame) -> None:
+        arriving = hot_targets.scatter(sent).join(min_labels(held).toDF("dst", "old_label"))
+        changes = (
+            arriving.where(F.col("label") < F.col("old_label"))
+            .groupBy(F.col("dst").alias("vertex_id"), "old_label")
+            .agg(F.min("label").alias("label"), F.count("*").alias("n_messages"))
+            .withColumn("round_no", F.lit(len(rounds) + 1))
+        )
+        rounds.append(frontier.advance(changes, n_messages=F.zeroifnull(F.sum("n_messages"))))
 
+    frontier.settle(edges, lower, frontier.is_below_all_news)
+    extinct, trace = _extinct_labels(rounds) if rounds else {}, []
+    for round_no, changes in enumerate(rounds, 1):
+        n_labels -= extinct.get(round_no, 0)
+        trace.append((round_no, changes.metrics["n_messages"], changes.metrics["n_rows"], n_labels))
+    schema = "round_no int, n_messages long, n_changed long, n_labels long"
+    return small_table(edges.sparkSession, trace or [(1, 0, 0, 0)], schema)
 
-def _label_history(seeds: DataFrame, edges: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Propagate until nothing changes. Returns all labels held, and the changes in each round.
 
-    A history row covers one vertex from one save to the next: ``labels`` holds its label at the
-    start and after each round, and ``has_news`` tells whether it had one to pass on.
-    """
-    spans, changes = [], []
-    state = seeds.withColumn("changed", F.lit(True))
-    held = [f"held_{k}" for k in range(ROUNDS_PER_SAVE)]
-    falls = {old: F.count_if(F.col(new) < F.col(old)) for old, new in pairwise([*held, "label"])}
-    with pinned_with_loops(seeds, edges) as by_source:
-        # A column that is offered nothing keeps its value, which carries the earlier labels along.
-        kept = [dict.fromkeys(["was_new", *held[: k + 1]], F.lit(None)) for k in range(len(held))]
-        steps = [relaxation_step(by_source, {"label": F.col("label"), **keep}) for keep in kept]
-        while 0 not in changes:
-            state = state.select("vertex_id", "label", "changed", F.col("changed").alias("was_new"))
-            for name, step in zip(held, steps):
-                state = step(state.withColumn(name, F.col("label")))
-            saved = save(state, **falls)
-            state = saved.rows
-            spans.append(
-                state.select(
-                    "vertex_id",
-                    F.lit(len(changes)).alias("rounds_before"),
-                    F.array(*held, "label").alias("labels"),
-                    (F.col("was_new") | (F.col("label") < F.col(held[0]))).alias("has_news"),
-                )
-            )
-            changes += [saved.metrics[name] for name in held]
-    return union_all(spans), changes[: changes.index(0) + 1]
+def _extinct_labels(rounds: list[Saved]) -> dict[int, int]:
+    """By round, the number of labels that lost their last holder in it. Each began with one."""
+    moves = F.stack(F.lit(2), "old_label", F.lit(-1), "label", F.lit(1)).alias("moved", "holders")
+    fates = (
+        rounds[0]
+        .together_with(*rounds[1:])
+        .select(moves, "round_no")
+        .groupBy("moved")
+        .agg(F.sum("holders").alias("gained"), F.max("round_no").alias("round_no"))
+    )
+    return dict(fates.where(F.col("gained") < 0).groupBy("round_no").count().collect())

@@ -3,22 +3,22 @@
 import operator
 from collections.abc import Mapping
 from contextlib import AbstractContextManager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.labels import merge_label
+from tallyweave.operators import kernels
+from tallyweave.operators.graphs.frontier import Frontier, spans
 from tallyweave.operators.graphs.graph import self_loops, without_loops
 from tallyweave.operators.graphs.shortcuts import with_shortcuts
-from tallyweave.plans.frames import union_all
-from tallyweave.plans.iteration import Step, iterate, saved_rounds
 from tallyweave.plans.scratch import materialize
-from tallyweave.plans.sizing import is_small
-from tallyweave.plans.skew import SpreadRows, lookup_each, pinned
+from tallyweave.plans.sizing import rows_per_task
+from tallyweave.plans.skew import SpreadRows, lookup, pinned
 
-# A loop that has not settled after this many saves is probably following a long chain.
-SAVES_BEFORE_SHORTCUTS = 6
+# A loop that has not settled after this many spans of rounds is probably following a long chain.
+SPANS_BEFORE_SHORTCUTS = 2
 
 
 def relax(
@@ -26,8 +26,9 @@ def relax(
 ) -> DataFrame:
     """Lower vertex values to the least that incoming edges offer, until none can fall.
 
-    Unlike ``propagate`` this never looks at the target of an edge, which saves two shuffles in
-    every round.
+    Only vertices that have just fallen make offers. Without a round limit, final vertices leave the
+    loop with their edges. A long tail then gets shortcuts, or is followed to its end by one task
+    once its counted edges fit into one.
 
     Args:
         values: ``vertex_id`` and a column for each offer. Other vertices start without a value
@@ -37,12 +38,42 @@ def relax(
             the edge's non-negative ``length`` if it has one, or null for nothing.
         rounds: The round limit, if any.
     """
-    state = materialize(values.withColumn("changed", F.lit(True)))
-    if rounds is None:
-        return _settle(state, edges, offers).drop("changed")
-    with pinned_with_loops(_reachable(state, edges), edges) as by_source:
-        step = relaxation_step(by_source, offers)
-        return iterate(state, step, rounds, while_any=F.col("changed")).drop("changed")
+    frontier, edges = Frontier(values), without_loops(edges)
+
+    def lower(sent: DataFrame, held: DataFrame) -> None:
+        frontier.advance(improvements(sent, held, offers))
+
+    if rounds is not None:
+        frontier.run(edges, lower, rounds)
+        return frontier.values()
+    for n_spans, span in enumerate(spans()):
+        drags_on = n_spans >= SPANS_BEFORE_SHORTCUTS
+        frontier.run(with_shortcuts(edges) if drags_on else edges, lower, span)
+        if not frontier.size:
+            break
+        tail = frontier.open_edges(edges, frontier.is_below_all_news())
+        edges = tail.rows
+        if tail.metrics["n_edges"] <= rows_per_task(edges.sparkSession):
+            frontier.advance(_lowest_offers(frontier.values(), edges, offers))
+            break
+    return frontier.values()
+
+
+def improvements(sent: DataFrame, held: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
+    """The vertices to which the ``sent`` edges offer less than they hold, with their new values."""
+    offered = {name: f"offered_{name}" for name in offers}
+    arriving = sent.select(
+        F.col("dst").alias("vertex_id"), *(offers[name].alias(offered[name]) for name in offers)
+    )
+    new = {name: merge_label(F.min(name), F.min(offered[name])) for name in offers}
+    changed = reduce(operator.or_, (~new[name].eqNullSafe(F.min(name)) for name in offers))
+    return (
+        held.unionByName(arriving, allowMissingColumns=True)
+        .groupBy("vertex_id")
+        .agg(changed.alias("changed"), *(value.alias(name) for name, value in new.items()))
+        .where("changed")
+        .drop("changed")
+    )
 
 
 def pinned_with_loops(vertices: DataFrame, edges: DataFrame) -> AbstractContextManager[SpreadRows]:
@@ -51,72 +82,20 @@ def pinned_with_loops(vertices: DataFrame, edges: DataFrame) -> AbstractContextM
     return pinned(looped, "src")
 
 
-def relaxation_step(by_source: SpreadRows, offers: Mapping[str, Column]) -> Step:
-    """One round of :func:`relax`, in which only the vertices marked ``changed`` make offers."""
-    is_own = F.col("src") == F.col("dst")
-    columns, changes = [], []
-    for name, offer in offers.items():
-        old = F.min(F.when(is_own, F.col(name)))
-        new = merge_label(old, F.min(F.when(~is_own, offer)))
-        columns.append(new.alias(name))
-        changes.append(~new.eqNullSafe(old))
-    columns.append(reduce(operator.or_, changes).alias("changed"))
-    is_news, target = is_own | F.col("changed"), F.col("dst").alias("vertex_id")
-
-    def step(values: DataFrame) -> DataFrame:
-        arriving = by_source.join(values.withColumnRenamed("vertex_id", "src"))
-        return arriving.where(is_news).groupBy(target).agg(*columns)
-
-    return step
-
-
-def _settle(state: DataFrame, edges: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
-    """Relax without a round limit.
-
-    Vertices leave the loop with their edges whenever half of them are final, so a long thin tail
-    does not keep the whole graph in motion. A tail that drags on also gets shortcuts.
-    """
-    changed = F.col("changed")
-    floors = {name: F.min(F.when(changed, F.col(name))) for name in offers}
-    finished, n_saves = [], 0
-    while True:
-        with pinned_with_loops(_reachable(state, edges), edges) as by_source:
-            step = relaxation_step(by_source, offers)
-            for saved in saved_rounds(state, step, n_changed=F.count_if(changed), **floors):
-                state, n_saves = saved.rows, n_saves + 1
-                if not saved.metrics["n_changed"]:
-                    return union_all([*finished, state])
-                is_final = _is_final({name: saved.metrics[name] for name in offers})
-                drags_on = n_saves == SAVES_BEFORE_SHORTCUTS
-                if drags_on or _are_most(state.where(is_final), by_source):
-                    break
-
-        finished.append(state.where(is_final))
-        gone = finished[-1].select("vertex_id")
-        state = state.where(~is_final)
-        edges = materialize(
-            lookup_each(edges, how="left_anti", src=gone.toDF("src"), dst=gone.toDF("dst"))
+def _lowest_offers(values: DataFrame, edges: DataFrame, offers: Mapping[str, Column]) -> DataFrame:
+    """The least that any path over a few edges offers each vertex, in a task per value column."""
+    at_sources = values.withColumnRenamed("vertex_id", "src")
+    starts = materialize(lookup(edges, at_sources, "src", how="left"))
+
+    def lowest(name: str) -> DataFrame:
+        kind = values.schema[name].dataType.simpleString()
+        from_zero = starts.withColumns({"start": F.col(name), name: F.lit(0).cast(kind)})
+        steps = from_zero.select("src", "dst", "start", offers[name].alias("step"))
+        return (
+            steps.where(F.isnotnull("step"))
+            .coalesce(1)
+            .mapInArrow(kernels.lowest_offers, f"vertex_id long, offer {kind}")
+            .toDF("vertex_id", name)
         )
-        if drags_on:
-            edges = with_shortcuts(edges)
-
-
-def _reachable(state: DataFrame, edges: DataFrame) -> DataFrame:
-    """The vertices that have a value or could be offered one."""
-    return state.select("vertex_id").union(edges.select("dst")).distinct()
-
-
-def _is_final(floors: Mapping[str, float | None]) -> Column:
-    """Whether a vertex has made its offers and cannot fall again.
-
-    All further offers stem from the vertices that have just changed, so none will be below the
-    least of their values.
-    """
-    at_floor = (F.col(name) <= floor for name, floor in floors.items() if floor is not None)
-    return reduce(operator.and_, at_floor, ~F.col("changed")).eqNullSafe(True)
-
 
-def _are_most(some: DataFrame, by_source: SpreadRows) -> bool:
-    """Whether these are at least half of the pinned vertices, and enough to be worth removing."""
-    loops = by_source.rows.where(F.col("src") == F.col("dst"))
-    return not is_small(some) and 2 * some.count() >= loops.count()
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(lowest, offers))

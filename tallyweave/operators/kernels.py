@@ -4,7 +4,9 @@ Spark partitions, shuffles and combines the work. Each kernel reads its partitio
 bounded size. The module is pickled by value, so executors do not need the package installed.
 """
 
+import heapq
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -41,6 +43,23 @@ def merge_links(batches: Batches, seed: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vertex_id": ids, "root": ids[parent], "priority": priority[parent]})
 
 
+def lowest_offers(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Dijkstra's search from every ``start``, over one task's ``(src, dst, start, step)``."""
+    arcs, queue, lowest = defaultdict(list), [], {}
+    for batch in batches:
+        for src, dst, start, step in zip(*batch.to_pydict().values()):
+            if start is not None and src not in arcs:
+                heapq.heappush(queue, (start, src))
+            arcs[src].append((dst, step))
+    while queue:
+        offer, vertex = heapq.heappop(queue)
+        lowest.setdefault(vertex, offer)
+        for target, step in arcs.pop(vertex, ()):
+            heapq.heappush(queue, (offer + step, target))
+    if lowest:
+        yield pa.record_batch({"vertex_id": list(lowest), "offer": list(lowest.values())})
+
+
 def multiply_tiles(batches: Batches, rows: int, cols: int) -> Iterator[pa.RecordBatch]:
     """Multiply ``left`` by ``right`` tiles, adding up consecutive products with the same key."""
     return _sum_runs(

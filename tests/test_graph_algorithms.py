@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations, pairwise
 
 import pytest
@@ -18,10 +19,14 @@ from tallyweave.operators.graphs import (
     ranking,
     relaxation,
 )
+from tallyweave.operators.graphs.frontier import FIRST_SPAN, Frontier
 from tallyweave.operators.graphs.propagation import propagate
 from tallyweave.operators.graphs.strong_components import strongly_connected_components
 from tallyweave.plans import iteration
-from tests.helpers import graph_of, mapping, rows, table
+from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
+from tallyweave.plans.skew import pinned
+from tallyweave.session import overriding
+from tests.helpers import graph_of, mapping, recording_plans, rows, table
 
 
 def reachable(edges, start):
@@ -64,6 +69,19 @@ def saves(monkeypatch):
     return made
 
 
+@pytest.fixture
+def rounds_run(monkeypatch):
+    """A list that gets, for every round of a frontier, the number of edges still in its loop."""
+    made, spread, count = [], Frontier.spread, cache(lambda edges: edges.count())
+
+    def recording_spread(frontier, by_source):
+        made.append(count(by_source.rows))
+        return spread(frontier, by_source)
+
+    monkeypatch.setattr(Frontier, "spread", recording_spread)
+    return made
+
+
 def test_components_of_a_hub_and_a_long_path_take_few_levels(crowded, saves):
     rng = random.Random(3)
     path = list(pairwise(rng.sample(range(1000, 9000), 2000)))
@@ -90,29 +108,50 @@ def test_strong_components(crowded):
     assert rows(found) == with_sizes(expected)
 
 
-def test_final_vertices_leave_the_loop_while_a_tail_settles(crowded, saves):
-    edges = [(0, v) for v in range(1, 60)] + list(pairwise([59, *range(112, 100, -1), 3]))
+def test_final_vertices_leave_the_loop_while_a_tail_settles(crowded, rounds_run):
+    edges = [(0, v) for v in range(1, 60)] + list(pairwise([59, *range(115, 100, -1), 3]))
     graph = graph_of(crowded, edges)
     settled = labels.spread_labels(labels.seed_labels(graph.vertices), graph.edges)
     assert mapping(settled) == dict.fromkeys(ends(edges), 0)
-    assert saves[-1].rows.count() < 12
+    assert rounds_run[-1] < 12
+
+
+def test_a_round_joins_and_saves_only_the_vertices_that_changed(crowded):
+    graph = graph_of(crowded, pairwise(range(200)))
+    frontier = Frontier(labels.seed_labels(graph.vertices))
+    frontier.advance(table(crowded, "vertex_id long, label long", [(50, 0)]))
+    with pinned(graph.edges, "src") as by_source, recording_plans() as plans:
+        sent, held = frontier.spread(by_source)
+        above_the_edges = plans[0].partition("InMemoryRelation")[0]
+        assert "BroadcastHashJoin" in above_the_edges and "Exchange" not in above_the_edges
+        assert (rows(sent), rows(held)) == ([(50, 51, 0)], [(51, 51)])
+        assert rows(relaxation.improvements(sent, held, {"label": F.col("label")})) == [(51, 0)]
 
 
-def test_hops_along_a_very_long_two_way_chain_take_few_rounds(spark, saves):
+def test_hops_along_a_very_long_two_way_chain_take_few_rounds(spark, rounds_run):
     chain = random.Random(7).sample(range(10_000), 3000)
     edges = [*pairwise(chain), *pairwise(chain[::-1]), (chain[1000], chain[1500]), (chain[70], -1)]
     source = table(spark, "vertex_id long", [(chain[0],)])
-    found = paths.hop_distances(graph_of(spark, edges), source)
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "5000"}):
+        found = paths.hop_distances(graph_of(spark, edges), source)
     assert mapping(found, "vertex_id", "hops") == reachable(edges, chain[0])
-    assert len(saves) < 15
+    assert 20 < len(rounds_run) < 45
 
 
-def test_a_very_long_ring_with_a_tail_is_found_in_few_rounds(spark, saves, monkeypatch):
-    monkeypatch.setattr(relaxation, "SAVES_BEFORE_SHORTCUTS", 1)
+def test_a_very_long_ring_with_a_tail_is_found_in_few_rounds(spark, rounds_run, monkeypatch):
+    monkeypatch.setattr(relaxation, "SPANS_BEFORE_SHORTCUTS", 1)
     edges = [*pairwise(range(1003)), (1000, 0)]
-    found = strongly_connected_components(graph_of(spark, edges))
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "1500"}):
+        found = strongly_connected_components(graph_of(spark, edges))
     assert rows(found) == with_sizes({v: v if v > 1000 else 0 for v in range(1003)})
-    assert len(saves) < 15
+    assert 8 < len(rounds_run) < 30
+
+
+def test_a_tail_that_fits_one_task_takes_no_further_rounds(spark, rounds_run):
+    edges = [(v, v + step) for v in range(400) for step in (1, 2, 3)]
+    found = paths.hop_distances(graph_of(spark, edges), table(spark, "vertex_id long", [(0,)]))
+    assert mapping(found, "vertex_id", "hops") == reachable(edges, 0)
+    assert len(rounds_run) == FIRST_SPAN
 
 
 def test_hop_distances_and_parents(crowded):
@@ -205,9 +244,10 @@ def test_triangles_around_a_hub(crowded):
     assert mapping(counts, "vertex_id", "n_triangles") == expected
 
 
-def test_the_core_survives_a_long_cascade_of_removals(crowded):
+def test_the_core_survives_a_long_cascade_of_removals(crowded, rounds_run):
     edges = [*combinations(range(4), 2), *pairwise(range(3, 12)), (20, 20)]
     assert mapping(cohesion.k_core(graph_of(crowded, edges), k=2)) == dict.fromkeys(range(4), 3)
+    assert (rounds_run[0], rounds_run[-1]) == (28, 16)
 
 
 def test_pagerank_shares_out_stranded_scores(crowded):
