@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweave.functions.numbers import div
 from tallyweave.operators import kernels
 from tallyweave.operators.ratings.factors import Factors, fit_factors
 from tallyweave.plans.ordering import top_per_group
 from tallyweave.plans.sizing import shuffle_partitions
+from tallyweave.plans.skew import grid_join
 
 # About this many users are scored against about this many movies at a time.
 USERS_PER_BLOCK = 4096
@@ -50,7 +52,8 @@ def best_unseen(
     users = factors.users.select("user_id", "factors", own_block, _each("slice", n_slices)).join(
         seen_in_slice, ["user_id", "slice"], "left"
     )
-    movies = factors.movies.select("movie_id", "factors", own_slice, _each("block", n_blocks))
+    catalogue = factors.movies.select("movie_id", "factors", own_slice)
+    movies = copies_per_block(catalogue, n_blocks, n_slices)
 
     tasks = min(n_blocks * n_slices, shuffle_partitions(seen.sparkSession))
     user_groups, movie_groups = (
@@ -62,5 +65,14 @@ def best_unseen(
     return ranked.select("user_id", "place", "movie_id")
 
 
+def copies_per_block(catalogue: DataFrame, n_blocks: int, n_slices: int) -> DataFrame:
+    """Each row of each ``slice`` once for every ``block``. All tasks share in making the copies."""
+    number = F.col("id")
+    meetings = catalogue.sparkSession.range(n_blocks * n_slices).select(
+        div(number, n_slices).alias("block"), (number % n_slices).alias("slice")
+    )
+    return grid_join(meetings, catalogue, "slice")
+
+
 def _each(name: str, count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1))).alias(name)

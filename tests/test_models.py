@@ -7,18 +7,19 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyweave.jobs.rating_model import load_model, store_model
 from tallyweave.operators.graphs.link_prediction import suggest_links
 from tallyweave.operators.graphs.smoothing import predict_categories
 from tallyweave.operators.ratings.factors import Factors, fit_factors
 from tallyweave.operators.ratings.prediction import RatingModel
-from tallyweave.operators.ratings.recommendations import best_unseen
+from tallyweave.operators.ratings.recommendations import best_unseen, copies_per_block
 from tallyweave.operators.ratings.styles import rating_styles
 from tallyweave.queries import graphs, ratings
 from tallyweave.queries.inputs_sql import GRAPH, VALID_RATINGS
 from tallyweave.queries.ratings_sql import HELD_OUT_SPLIT
-from tests.helpers import graph_of, mapping, rows, sql_rows, table
+from tests.helpers import fullest_task, graph_of, mapping, rows, sql_rows, table
 
 
 def split_ratings(data_dir):
@@ -218,3 +219,10 @@ def test_linked_vertices_get_closer_vectors_than_random_ones(spark, any_dir):
         for b in sorted(neighbors[a])
     ]
     assert np.mean(closer) > 0.85
+
+
+def test_no_task_makes_all_the_copies_of_the_catalogue(crowded):
+    catalogue = crowded.range(30, numPartitions=1).withColumn("slice", F.lit(0))
+    copies = copies_per_block(catalogue, n_blocks=200, n_slices=1)
+    assert copies.distinct().count() == copies.count() == 30 * 200
+    assert fullest_task(copies) < 30 * 200 / 3
