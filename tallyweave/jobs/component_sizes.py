@@ -29,7 +29,7 @@ from tallyweave.plans.frames import with_fields
 from tallyweave.plans.ordering import sort_by_key
 from tallyweave.plans.scratch import new_folder
 from tallyweave.plans.stages import fingerprint, is_finished, run_stage
-from tallyweave.sources.adjacency import read_adjacency
+from tallyweave.sources.adjacency import read_in_pieces
 from tallyweave.sources.tables import stage_table
 from tallyweave.sources.text import read_delimited, read_lines, write_delimited, write_lines
 
@@ -55,7 +55,7 @@ def run_staged(
     stage = partial(folders.join, stage_folder)
 
     def write_graph(folder: str) -> None:
-        stage_table(read_adjacency(spark, input_path, strict, stage("rejected")), folder)
+        stage_table(read_in_pieces(spark, input_path, strict, stage("rejected")), folder)
 
     run_stage(spark, stage("graph"), inputs, write_graph)
     adjacency = spark.read.schema("vertex_id long, neighbors array<long>").parquet(stage("graph"))
@@ -124,7 +124,7 @@ def _prepare(
     output_folder = output_folder or new_folder(spark, "report")
     rejects_folder = rejects_folder or new_folder(spark, "rejected")
     folders.require_apart(spark, input_path, output_folder, rejects_folder)
-    return read_adjacency(spark, input_path, strict, rejects_folder), output_folder
+    return read_in_pieces(spark, input_path, strict, rejects_folder), output_folder
 
 
 def _report(labels: DataFrame, folder: str) -> DataFrame:

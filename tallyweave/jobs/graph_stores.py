@@ -17,7 +17,7 @@ from tallyweave.operators.graphs.updates import (
     labels_after_links,
     valid_edits,
 )
-from tallyweave.plans.batches import cut_batches
+from tallyweave.plans.batches import new_id_ranges
 from tallyweave.plans.scratch import materialize, scratch_scope
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
 from tallyweave.sources.tables import read_table
@@ -59,10 +59,9 @@ class EdgeStore:
         self.table.upsert(batch, newer.fillna(False, "was_present"))
 
     def catch_up(self, updates: DataFrame, n_batches: int = 4) -> DataFrame:
-        """Apply a backlog in even batches, of which a stop loses at most one. Returns the edges."""
-        number = F.pmod(F.xxhash64("update_id"), n_batches)
-        for batch in cut_batches(updates, number, "update_id"):
-            self.apply(batch.name, batch.rows)
+        """Apply what is new in even batches, of which a stop loses one. Returns the edges."""
+        for batch in new_id_ranges(updates, "update_id", self.table.batches(), n_batches):
+            self.apply(*batch)
         return self.read()
 
     def read(self) -> DataFrame:

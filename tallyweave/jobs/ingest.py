@@ -14,13 +14,14 @@ from tallyweave.operators.graphs.graph import to_edges
 from tallyweave.operators.graphs.labels import seed_labels
 from tallyweave.operators.matrices.cells import block_coordinates
 from tallyweave.plans.skew import lookup
-from tallyweave.sources.adjacency import load_adjacency
+from tallyweave.sources.adjacency import load_in_pieces
+from tallyweave.sources.archive import file_key
 from tallyweave.sources.block_text import Style, read_blocks
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rating_log import attach_movies, classify_lines
 from tallyweave.sources.rejects import only_for_rejects, screen
 from tallyweave.sources.tables import stage_table, stage_tiles
-from tallyweave.sources.text import read_lines, with_line_ids
+from tallyweave.sources.text import list_files, read_lines, with_line_ids
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,20 @@ class RatingLogTable:
 
     _SCHEMA = (
         "line_id long, movie_id long, user_id long, rating double, rated_on date, "
-        "line_text string, reason string, file_name string"
+        "line_text string, reason string, file_name string, file_key string"
     )
 
-    def load(self, lines: DataFrame) -> None:
-        """Load whole files, given as ``(file_name, line_id, line_text)``. Other files stay."""
+    def load(self, lines: DataFrame, files: DataFrame | None = None) -> None:
+        """Load whole files, given as ``(file_name, line_id, line_text)``. Other files stay.
+
+        A file that has become empty has no line to stand for it. Name it in ``files`` to clear it.
+        """
         typed = classify_lines(attach_movies(lines.select("file_name", "line_id", "line_text")))
-        writer = only_for_rejects(typed, "line_text").write.partitionBy("file_name")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder)
+        if files is not None:
+            typed = typed.unionByName(files.select("file_name"), allowMissingColumns=True)
+        writer = only_for_rejects(typed, "line_text").select("*", file_key()).write
+        writer.partitionBy("file_key").mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder)
 
     def ratings(self) -> DataFrame:
         """Every rating line, with the movie of the header above it and its date, where known."""
@@ -79,7 +86,7 @@ def ingest_graph(lines: DataFrame, folder: str) -> DataFrame:
     Returns the stored edges, each once, with how often it is listed and whether its target has
     a line of its own.
     """
-    adjacency = load_adjacency(lines, rejects_folder=folders.join(folder, "quarantine"))
+    adjacency = load_in_pieces(lines, rejects_folder=folders.join(folder, "quarantine"))
     vertices = stage_table(seed_labels(adjacency), folders.join(folder, "vertices"))
     listed = to_edges(adjacency)
     counted = listed.groupBy("src", "dst").agg(F.count("*").alias("n_listed"))
@@ -93,7 +100,7 @@ def ingest_graph(lines: DataFrame, folder: str) -> DataFrame:
 def run_ratings(spark: SparkSession, input_path: str, table_folder: str) -> DataFrame:
     """Load rating log files into a typed table, replacing earlier loads of the same files."""
     table = RatingLogTable(spark, table_folder)
-    table.load(_numbered_lines(spark, input_path, table_folder))
+    table.load(_numbered_lines(spark, input_path, table_folder), list_files(spark, input_path))
     return table.ratings()
 
 

@@ -4,6 +4,8 @@ A batch has a name. Applying it again changes nothing, so after a stop the whole
 be run again: it goes on after the last batch that finished.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +17,18 @@ from tallyweave.operators.ratings.histogram import (
     rating_totals,
     with_bucket,
 )
-from tallyweave.plans.batches import Batch, cut_batches
+from tallyweave.plans.batches import Batch, label_of, new_batches
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.tables import read_table
 
 
-def quarterly_batches(feed: DataFrame) -> list[Batch]:
-    """The well-formed deliveries of each quarter of arrival, labelled with its first day.
+def new_quarters(feed: DataFrame, table: KeyedTable) -> list[Batch]:
+    """The well-formed deliveries of each new or grown quarter of arrival, by its first day.
 
     A redelivery has the arrival time of its original, so both fall into the same batch.
     """
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
-    return cut_batches(well_formed(feed), quarter, "rating_id")
+    return new_batches(well_formed(feed), quarter, "rating_id", table.batches())
 
 
 class CurrentRatings:
@@ -46,8 +48,8 @@ class CurrentRatings:
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Apply every quarter of the feed that is new or has grown, and return the table."""
-        for quarter in quarterly_batches(feed):
-            self.apply(quarter.name, quarter.rows)
+        for quarter in new_quarters(feed, self.table):
+            self.apply(*quarter)
         return self.read()
 
     def read(self) -> DataFrame:
@@ -55,54 +57,62 @@ class CurrentRatings:
         return self.table.read()
 
 
-class HistogramHistory:
-    """Running totals per user, and a snapshot of their histogram after every batch."""
+class HistogramSnapshots:
+    """Named histograms of users by mean rating."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.totals = KeyedTable(
-            spark,
-            folders.join(folder, "totals"),
-            "user_id long, n_ratings long, rating_sum double",
-            ["user_id"],
-        )
-        self.snapshots = KeyedTable(
-            spark,
-            folders.join(folder, "snapshots"),
-            "snapshot string, avg_rating double, n_users long",
-            ["snapshot", "avg_rating"],
-        )
+        schema = "snapshot string, avg_rating double, n_users long"
+        self.table = KeyedTable(spark, folder, schema, ["snapshot", "avg_rating"])
 
-    def apply(self, batch: str, feed: DataFrame) -> None:
-        """Add a batch of deliveries, which must include any redeliveries of its ratings."""
-        totals = rating_totals(valid_ratings(feed), "user_id")
-        self.totals.merge(batch, totals, lambda rows: add_totals(rows, "user_id"))
-        self.publish(batch)
+    def publish(self, name: str, totals: DataFrame) -> None:
+        """Store the histogram of the users' totals, unless there is one of that name."""
+        histogram = bucket_histogram(with_bucket(totals))
+        self.table.upsert(name, histogram.withColumn("snapshot", F.lit(name)))
+
+    def last(self) -> DataFrame:
+        """The histogram that was published last."""
+        return self.table.read_batch(*self.table.batches()[-1:]).drop("snapshot")
+
+
+class HistogramHistory:
+    """Totals per user and quarter of arrival, and the histogram as of each quarter.
+
+    A quarter that has grown replaces its earlier totals, and the histograms from it on are redone.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = "quarter string, user_id long, n_ratings long, rating_sum double"
+        key = ["quarter", "user_id"]
+        self.totals = KeyedTable(spark, folders.join(folder, "totals"), schema, key)
+        self.snapshots = HistogramSnapshots(spark, folders.join(folder, "snapshots"))
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Apply every new quarter of the feed, and return the snapshots by ``quarter_start``.
+        """Take in every quarter of the feed that is new or has grown, and return the histograms.
 
-        A quarter can be added only once, so the feed must end with a complete one.
+        The feed may leave out whole quarters, but of the others it must have all arrivals so far.
         """
-        for quarter in quarterly_batches(feed):
-            applied = {name for name in self.totals.batches() if name.startswith(quarter.label)}
-            if applied - {quarter.name}:
-                raise ValueError(f"the quarter from {quarter.label} changed after it was added")
-            self.apply(quarter.name, quarter.rows)
-        quarter_start = F.substring_index("snapshot", ".", 1).cast("date").alias("quarter_start")
-        return self.read().select(quarter_start, "avg_rating", "n_users")
-
-    def publish(self, batch: str) -> None:
-        """Store the histogram of the present totals as the snapshot of a batch."""
-        histogram = bucket_histogram(with_bucket(self.totals.read()))
-        self.snapshots.upsert(batch, histogram.withColumn("snapshot", F.lit(batch)))
+        for name, deliveries in new_quarters(feed, self.totals):
+            totals = rating_totals(valid_ratings(deliveries), "user_id")
+            self.totals.upsert(name, totals.withColumn("quarter", F.lit(label_of(name))))
+            self._publish(until=label_of(name))
+        self._publish()
+        return self.read()
 
     def read(self) -> DataFrame:
-        """The histogram after every batch, with the batch's name as ``snapshot``."""
-        return self.snapshots.read()
+        """The newest histogram as of each ``quarter_start``."""
+        newest = self.snapshots.table.read_batch(*_last_per_quarter(self.snapshots.table).values())
+        quarter_start = F.substring_index("snapshot", ".", 1).cast("date").alias("quarter_start")
+        return newest.select(quarter_start, "avg_rating", "n_users")
 
-    def current(self) -> DataFrame:
-        """The histogram after the last batch."""
-        return self.snapshots.read_batch(*self.snapshots.batches()[-1:]).drop("snapshot")
+    def _publish(self, until: str | None = None) -> None:
+        """Store the missing histograms. Each is named after all the batches that it counts."""
+        published, counted = self.snapshots.table.batches(), hashlib.sha256()
+        for quarter, batch in sorted(_last_per_quarter(self.totals).items()):
+            counted.update(batch.encode())
+            name = f"{quarter}.{counted.hexdigest()[:16]}"
+            if name not in published and quarter <= (until or quarter):
+                so_far = self.totals.read().where(F.col("quarter") <= quarter)
+                self.snapshots.publish(name, add_totals(so_far, "user_id"))
 
 
 def run_current(spark: SparkSession, feed_path: str, store_folder: str) -> DataFrame:
@@ -112,6 +122,10 @@ def run_current(spark: SparkSession, feed_path: str, store_folder: str) -> DataF
 
 
 def run_history(spark: SparkSession, feed_path: str, store_folder: str) -> DataFrame:
-    """Add a feed's new, complete quarters to the stored totals, with a histogram after each."""
+    """Merge a feed's new and grown quarters into stored totals, with a histogram as of each."""
     folders.require_apart(spark, feed_path, store_folder)
     return HistogramHistory(spark, store_folder).catch_up(read_table(spark, feed_path, "ratings"))
+
+
+def _last_per_quarter(table: KeyedTable) -> dict[str, str]:
+    return {label_of(name): name for name in table.batches()}

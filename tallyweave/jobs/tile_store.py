@@ -1,13 +1,14 @@
 """A stored block matrix that takes writes to single cells."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave import folders
-from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape
-from tallyweave.operators.matrices.cells import block_coordinates, current_matrix, of_matrix
-from tallyweave.operators.matrices.tiles import overlay_blocks, to_blocks, usable_tiles
-from tallyweave.plans.batches import cut_batches
+from tallyweave.functions.tiles import STANDARD_TILE, TILE_KEY, TileShape, densify
+from tallyweave.operators.matrices.cells import block_coordinates, of_matrix, valid_writes
+from tallyweave.operators.matrices.tiles import sparse_tiles, usable_tiles
+from tallyweave.plans.batches import new_id_ranges
+from tallyweave.plans.ordering import latest
 from tallyweave.sources.keyed_table import INITIAL_BATCH, KeyedTable
 from tallyweave.sources.tables import TILE_SCHEMA, TILE_TABLE_OPTIONS, read_table
 
@@ -15,29 +16,47 @@ from tallyweave.sources.tables import TILE_SCHEMA, TILE_TABLE_OPTIONS, read_tabl
 class TileStore:
     """Dense tiles, of which a batch of writes rewrites only those that it touches.
 
-    Readers see a batch whole or not at all, and applying it again changes nothing. Where two
-    batches write the same cell, the one that is applied later wins.
+    A tile remembers the ``write_id`` behind each of its written values, and the greatest wins. So
+    writes may come in any order and any number of times. Readers see a batch whole or not at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, shape: TileShape = STANDARD_TILE) -> None:
         self.shape = shape
-        self.table = KeyedTable(
-            spark, folder, TILE_SCHEMA, TILE_KEY, write_options=TILE_TABLE_OPTIONS
-        )
+        schema = f"{TILE_SCHEMA}, write_ids array<long>"
+        self.table = KeyedTable(spark, folder, schema, TILE_KEY, write_options=TILE_TABLE_OPTIONS)
 
     def initialize(self, tiles: DataFrame) -> None:
         """Start from a copy of these tiles, unless that has been done already."""
-        self.table.upsert(INITIAL_BATCH, tiles)
+        never_written = F.lit(None).cast("array<long>")
+        self.table.upsert(INITIAL_BATCH, tiles.withColumn("write_ids", never_written))
+
+    def apply(self, batch: str, writes: DataFrame) -> None:
+        """Merge ``(write_id, i, j, v)`` rows. A missing tile starts as all zeros."""
+        writes = valid_writes(writes).select("i", "j", "v", "write_id")
+        winners = latest(writes, ["i", "j"], ["write_id"])
+        patches = sparse_tiles(winners, self.shape, "write_id", keep_order=True).select(
+            *TILE_KEY,
+            densify(F.col("entries"), self.shape.size).alias("new_values"),
+            densify(F.col("entries"), self.shape.size, None, "write_id").alias("new_ids"),
+        )
+        touched = block_coordinates(writes, self.shape).select(*TILE_KEY).distinct()
+        stored = self.table.read_keys(touched).hint("merge")
+        merged = patches.hint("merge").join(stored, TILE_KEY, "left").select(
+            *TILE_KEY,
+            F.transform("new_ids", _winning_value).alias("tile_values"),
+            F.transform("new_ids", _winning_id).alias("write_ids"),
+        )
+        self.table.upsert(batch, merged)
 
-    def apply(self, batch: str, cells: DataFrame) -> None:
-        """Overwrite the values of distinct cells. A missing tile starts as all zeros."""
-        touched = block_coordinates(cells, self.shape).select(*TILE_KEY).distinct()
-        patches = to_blocks(cells, self.shape, fill=None)
-        self.table.upsert(batch, overlay_blocks(patches, self.table.read_keys(touched)))
+    def catch_up(self, writes: DataFrame, n_batches: int = 3) -> DataFrame:
+        """Apply what is new in a log of writes, in even batches, and return the tiles."""
+        for batch in new_id_ranges(writes, "write_id", self.table.batches(), n_batches):
+            self.apply(*batch)
+        return self.read()
 
     def read(self) -> DataFrame:
         """The current tiles."""
-        return self.table.read()
+        return self.table.read().drop("write_ids")
 
 
 def run_writes(
@@ -53,7 +72,13 @@ def run_writes(
     store = TileStore(spark, store_folder, shape)
     tiles = of_matrix(read_table(spark, tiles_path, "matrix_tiles"), name)
     store.initialize(usable_tiles(tiles, shape))
-    writes = read_table(spark, writes_path, "matrix_cells").where(F.col("matrix_name") == name)
-    for batch in cut_batches(writes, F.lit("writes"), "write_id"):
-        store.apply(batch.name, current_matrix(batch.rows, name))
-    return store.read()
+    return store.catch_up(of_matrix(read_table(spark, writes_path, "matrix_cells"), name))
+
+
+def _winning_id(new_id: Column, pos: Column) -> Column:
+    return F.greatest(new_id, F.get("write_ids", pos))
+
+
+def _winning_value(new_id: Column, pos: Column) -> Column:
+    written = F.when(new_id == _winning_id(new_id, pos), F.get("new_values", pos))
+    return F.coalesce(written, F.get("tile_values", pos), F.lit(0.0))

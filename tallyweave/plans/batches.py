@@ -1,35 +1,64 @@
 """Cutting a feed into batches that a stored table can recognise when they come again."""
 
-from dataclasses import dataclass
+import re
+from collections.abc import Collection
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import save
 
 
-@dataclass(frozen=True)
-class Batch:
-    """The rows of a feed that share a label."""
+class Batch(NamedTuple):
+    """The rows of a feed that share a label.
 
-    label: str
-    digest: str
+    The ``name`` is the label, a point and a digest of the ids. It is equal for equal rows in every
+    run, and different once the batch has other rows.
+    """
+
+    name: str
     rows: DataFrame
 
-    @property
-    def name(self) -> str:
-        """Equal for equal rows in every run, and different once the batch has gained rows."""
-        return f"{self.label}.{self.digest}"
+
+def label_of(batch_name: str) -> str:
+    """The label in the name of a batch."""
+    return batch_name.partition(".")[0]
+
+
+def new_batches(
+    feed: DataFrame, label: Column, id_column: str, known: Collection[str]
+) -> list[Batch]:
+    """One batch for each of the few values of ``label``, in order, unless its name is ``known``.
+
+    The new rows are saved by label, so that each batch reads only its own files.
+    """
+    labelled, label = feed.withColumn("label", label.cast("string")), F.col("label")
+    # In a sum, unlike in an exclusive or, the hashes of a row and its redelivery do not cancel.
+    total = F.sum(F.xxhash64(id_column).cast("decimal(38,0)"))
+    name = F.format_string("%s.%d-%016x", label, F.count("*"), F.xxhash64(total))
+    names = sorted({name for _, name in labelled.groupBy(label).agg(name).collect()} - set(known))
+    if not names:
+        return []
+    parts = save(labelled.where(label.isin(*map(label_of, names))), folder_per="label").rows
+    return [Batch(name, parts.where(label == label_of(name)).drop("label")) for name in names]
 
 
-def cut_batches(feed: DataFrame, label: Column, id_column: str) -> list[Batch]:
-    """One batch for each of the few values of ``label``, in ascending order.
+def new_id_ranges(
+    feed: DataFrame, id_column: str, known: Collection[str], n_ranges: int = 4
+) -> list[Batch]:
+    """The batches, by ranges of ids, that are not among the ``known`` ones.
 
-    The feed is scanned once and saved by label, so that each batch reads only its own files.
+    Known batches keep their ranges, and the ids beyond those are cut evenly into ``n_ranges`` more.
+    So new rows rename no earlier batch, and a late row only the one that it falls into.
     """
-    parts = save(feed.withColumn("label", label.cast("string")), folder_per="label").rows
-    digest = F.format_string("%d-%016x", F.count("*"), F.bit_xor(F.xxhash64(id_column)))
-    return [
-        Batch(value, summary, parts.where(F.col("label") == value).drop("label"))
-        for value, summary in sorted(parts.groupBy("label").agg(digest).collect())
-    ]
+    ids = F.col(id_column)
+    ends = {int(found[1]) for name in known if (found := re.match(r"to_(-?\d+)\.", name))}
+    beyond = feed.where(ids > max(ends)) if ends else feed
+    shares = [n / n_ranges for n in range(1, n_ranges + 1)]
+    quantiles, greatest = beyond.agg(F.percentile_approx(ids, shares), F.max(ids)).first()
+    if quantiles:
+        ends |= {*quantiles[:-1], greatest}
+    own_end = F.array_min(F.filter(F.lit(np.array([*ends], np.int64)), lambda end: end >= ids))
+    return new_batches(feed, F.format_string("to_%d", own_end), id_column, known)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyweave.functions import labels as label_functions
 from tallyweave.functions import parsing
 from tallyweave.operators.graphs import adjacency_labels, graph, labels, propagation
-from tallyweave.plans.scratch import materialize, new_folder
+from tallyweave.plans.scratch import materialize, scratch_folder
 from tallyweave.queries import inputs
 from tallyweave.sources import adjacency, tables
 
@@ -29,7 +29,7 @@ def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One edge per listed neighbour, repeats included."""
-    return graph.to_edges(inputs.adjacency(spark, data_dir))
+    return graph.to_edges(inputs.neighbor_lists(spark, data_dir))
 
 
 def seed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +72,12 @@ def merge_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_round_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's label after five rounds. A neighbour without a line adopts one."""
-    return adjacency_labels.fixed_round_labels(materialize(inputs.adjacency(spark, data_dir)))
+    return adjacency_labels.fixed_round_labels(inputs.neighbor_lists(spark, data_dir))
 
 
 def connected_components_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's label after at most five rounds. A neighbour without a line starts with 0."""
-    return adjacency_labels.early_stop_labels(materialize(inputs.adjacency(spark, data_dir)))
+    return adjacency_labels.early_stop_labels(inputs.neighbor_lists(spark, data_dir))
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,18 +87,19 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed line with the label that its vertex has after five rounds."""
-    rows = materialize(inputs.adjacency(spark, data_dir))
-    return _flat(labels.attach_labels(adjacency_labels.fixed_round_labels(rows), rows))
+    lines = materialize(inputs.adjacency(spark, data_dir))
+    return _flat(labels.attach_labels(fixed_round_labels(spark, data_dir), lines))
 
 
 def stage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines after storing them with their neighbour lists and reloading them."""
-    return _flat(tables.stage_table(inputs.adjacency(spark, data_dir), new_folder(spark, "graph")))
+    folder = scratch_folder(spark, "graph")
+    return _flat(tables.stage_table(inputs.adjacency(spark, data_dir), folder))
 
 
 def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest id that reaches each vertex over at most five edges, by custom rules."""
-    text_graph = graph.Graph.from_adjacency(materialize(inputs.adjacency(spark, data_dir)))
+    text_graph = graph.Graph.from_adjacency(inputs.neighbor_lists(spark, data_dir))
     return propagation.propagate(
         text_graph.vertices.withColumn("state", F.col("vertex_id")),
         text_graph.edges,
@@ -110,7 +111,7 @@ def propagate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeds_and_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    rows = materialize(inputs.adjacency(spark, data_dir))
+    rows = inputs.neighbor_lists(spark, data_dir)
     return labels.seed_labels(rows), graph.to_edges(rows).distinct()
 
 

@@ -6,7 +6,7 @@ from tallyweave.operators.graphs.graph import Graph
 from tallyweave.operators.matrices.cells import current_matrix, of_matrix, resolve_cells
 from tallyweave.operators.matrices.tiles import usable_tiles
 from tallyweave.operators.ratings import feed
-from tallyweave.sources.adjacency import parse_adjacency
+from tallyweave.sources.adjacency import load_in_pieces, parse_adjacency
 from tallyweave.sources.archive import restore_text
 from tallyweave.sources.coordinates import parse_cells
 from tallyweave.sources.rejects import accepted
@@ -30,7 +30,7 @@ def audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived rating log as text."""
-    return restore_text(load_table(spark, data_dir, "rating_lines"), folder_per="file_name")
+    return restore_text(load_table(spark, data_dir, "rating_lines"))
 
 
 def matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,10 +38,14 @@ def matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return current_matrix(load_table(spark, data_dir, "matrix_cells"), name)
 
 
+def cell_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The well-formed lines of an archived text matrix, restated cells included."""
+    return accepted(parse_cells(of_matrix(load_table(spark, data_dir, "matrix_lines"), name)))
+
+
 def text_matrix(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The cells of an archived text matrix, each from its last line."""
-    lines = of_matrix(load_table(spark, data_dir, "matrix_lines"), name)
-    return resolve_cells(accepted(parse_cells(lines)), order_by="line_id")
+    return resolve_cells(cell_lines(spark, data_dir, name), order_by="line_id")
 
 
 def matrix_files(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -66,6 +70,11 @@ def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(parsed).select("line_id", "vertex_id", "neighbors")
 
 
+def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, saved with a hub's line cut into several rows."""
+    return load_in_pieces(load_table(spark, data_dir, "graph_lines"))
+
+
 def graph_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived graph as text."""
     return restore_text(load_table(spark, data_dir, "graph_lines"))

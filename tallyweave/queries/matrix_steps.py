@@ -33,12 +33,14 @@ def union_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of M + N, without building any dense tile."""
-    return cells.matrix_add(*_text_matrices(spark, data_dir))
+    m, n = (inputs.cell_lines(spark, data_dir, name) for name in "MN")
+    return cells.matrix_add(m, n, order_by="line_id")
 
 
 def matrix_add_shared_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of M + N in the tiles that both have, without building any dense tile."""
-    return cells.matrix_add(*_text_matrices(spark, data_dir), how="inner")
+    m, n = (inputs.cell_lines(spark, data_dir, name) for name in "MN")
+    return cells.matrix_add(m, n, how="inner", order_by="line_id")
 
 
 def add_blocks_outer(spark: SparkSession, data_dir: str) -> DataFrame:

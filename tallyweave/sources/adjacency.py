@@ -34,18 +34,26 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
 def read_adjacency(
     spark: SparkSession, path: str, strict: bool = False, rejects_folder: str | None = None
 ) -> DataFrame:
-    """Read graph files as :func:`load_adjacency` reads lines."""
-    return load_adjacency(read_lines(spark, path).drop("split_start"), strict, rejects_folder)
-
-
-def load_adjacency(
-    lines: DataFrame, strict: bool = False, rejects_folder: str | None = None
-) -> DataFrame:
-    """Parse lines into saved ``(vertex_id, neighbors)`` rows, a very long line into several.
+    """Read graph files as one saved ``(vertex_id, neighbors)`` row per line, however long.
 
     Malformed lines are left out, and kept in ``rejects_folder`` if one is given. With ``strict``
     they fail the job.
     """
+    parsed = parse_adjacency(read_lines(spark, path).drop("split_start"))
+    return screen(parsed, rejects_folder, strict).select("vertex_id", "neighbors")
+
+
+def read_in_pieces(
+    spark: SparkSession, path: str, strict: bool = False, rejects_folder: str | None = None
+) -> DataFrame:
+    """As :func:`read_adjacency`, for jobs on the edges: a hub's line becomes several rows."""
+    return load_in_pieces(read_lines(spark, path).drop("split_start"), strict, rejects_folder)
+
+
+def load_in_pieces(
+    lines: DataFrame, strict: bool = False, rejects_folder: str | None = None
+) -> DataFrame:
+    """As :func:`read_in_pieces`, from a table with a ``line_text``."""
     good = screen(parse_adjacency(lines), rejects_folder, strict, store=save_in_pieces)
     return good.select("vertex_id", "neighbors")
 
@@ -76,10 +84,12 @@ def write_adjacency(
     edges: DataFrame,
     folder: str,
     neighbors_per_line: int = NEIGHBORS_PER_LINE,
+    folder_per: str | None = None,
 ) -> None:
     """Write distinct vertices and edges, with a bare id for a vertex without outgoing edges.
 
     A hub's neighbours continue on further lines with the same id, so no task holds them all.
+    ``folder_per`` names a column of the vertices, each of whose values gets a subfolder.
     """
     is_hub = F.col("count") > neighbors_per_line
     sources = save(edges.groupBy("src").count(), n_hubs=F.count_if(is_hub))
@@ -91,10 +101,14 @@ def write_adjacency(
         placed = lookup(placed, hubs, "src", how="left_anti").union(
             numbered.select("src", "dst", div(F.col("nth") - 1, neighbors_per_line))
         )
+    if folder_per:
+        placed = lookup(placed, vertices.select(F.col("vertex_id").alias("src"), folder_per), "src")
+    subfolder = [folder_per] if folder_per else []
     listed = (
-        placed.groupBy("src", "line")
+        placed.groupBy(*subfolder, "src", "line")
         .agg(F.sort_array(F.collect_list("dst")).cast("array<string>").alias("neighbors"))
-        .select(F.concat_ws(",", F.col("src").cast("string"), "neighbors"))
+        .select(*subfolder, F.concat_ws(",", F.col("src").cast("string"), "neighbors"))
     )
     bare = vertices.join(sources.rows.toDF("vertex_id", "count"), "vertex_id", "left_anti")
-    write_lines(listed.union(bare.select(F.col("vertex_id").cast("string"))), folder)
+    lines = listed.union(bare.select(*subfolder, F.col("vertex_id").cast("string")))
+    write_lines(lines, folder, folder_per)

@@ -5,14 +5,15 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweave import folders
 from tallyweave.plans.frames import small_table
 from tallyweave.plans.ordering import latest
 from tallyweave.plans.scratch import materialize, scratch_scope
-from tallyweave.plans.sizing import estimated_bytes
+from tallyweave.plans.sizing import estimated_bytes, task_count
 
 INITIAL_BATCH = "initial"
 
@@ -21,11 +22,14 @@ _COMPACTED = "compacted"
 _FOLDED = "folded"
 _BATCH_NAME = r"[\w.-]+"
 _FEW_CHANGES = 0.2
+# So many stored bytes count as one ordinary row when a folder is cut into parts of a task's size.
+_BYTES_PER_ROW = 8
 
 
 class _Version(NamedTuple):
     number: int
     batch: str
+    n_parts: int
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,8 @@ class KeyedTable:
 
     A folder counts once its marker is written, so a stop leaves the table as it was before or
     after the batch, and a batch that comes again is recognised by its name. Committed folders
-    never change. The table takes one writer at a time.
+    never change. A large one is cut into parts by a hash of the key, so that looking up keys reads
+    only the parts that can hold them. The table takes one writer at a time.
 
     The newest row is that of the last batch, unless ``newest_by`` names columns that tell. Rows
     may then arrive in any order, and a batch is merged in without reading the table.
@@ -72,7 +77,7 @@ class KeyedTable:
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``, which should hold each key once."""
         wanted = keys.select(*self.key)
-        stored = self._scan(self._live_versions())
+        stored = self._scan(self._live_versions(), wanted)
         return self._newest(stored.join(wanted, list(self.key), "left_semi"))
 
     def read_batch(self, *batch: str) -> DataFrame:
@@ -96,7 +101,7 @@ class KeyedTable:
         """
         if not self.has_batch(batch):
             with scratch_scope():
-                new = materialize(combine(rows.select(*self._columns())))
+                new = materialize(combine(rows.select(*self._schema().names)))
                 self.upsert(batch, combine(self.read_keys(new).unionByName(new)))
 
     def compact(self) -> None:
@@ -113,20 +118,35 @@ class KeyedTable:
             self._commit(_COMPACTED, self.read())
 
     def _commit(self, batch: str, rows: DataFrame) -> None:
+        # The rows may be computed only once, and how many they are shows only afterwards.
+        version = whole = self._write(batch, rows, n_parts=1)
+        written = self._scan([whole])
+        n_parts = task_count(self.spark, estimated_bytes(written) / _BYTES_PER_ROW)
+        if n_parts > 1:
+            version = self._write(batch, written, n_parts)
+            folders.remove(self.spark, self._folder_of(whole))
+        folders.touch(self.spark, folders.join(self._folder_of(version), f"{_COMMITTED}-{n_parts}"))
+
+    def _write(self, batch: str, rows: DataFrame, n_parts: int) -> _Version:
         # Numbers are never reused, so what a stopped write left behind is simply passed over.
         taken = folders.matching(self.spark, folders.join(self.folder, "version=*"))
         number = max((int(path.rpartition("=")[2]) for path in taken), default=0) + 1
-        folder = self._folder_of(_Version(number, batch))
-        rows.select(*self._columns()).write.options(**self.write_options).parquet(folder)
-        folders.touch(self.spark, folders.join(folder, _COMMITTED))
+        version = _Version(number, batch, n_parts)
+        rows, folder = rows.select(*self._schema().names), self._folder_of(version)
+        if n_parts == 1:
+            rows.write.options(**self.write_options).parquet(folders.join(folder, "part=0"))
+        else:
+            parted = rows.withColumn("part", self._part(n_parts)).repartitionById(n_parts, "part")
+            parted.write.options(**self.write_options).parquet(folder, partitionBy="part")
+        return version
 
     def _versions(self) -> list[_Version]:
-        pattern = folders.join(self.folder, "version=*", "batch=*", _COMMITTED)
+        pattern = folders.join(self.folder, "version=*", "batch=*", f"{_COMMITTED}-*")
         found = (
-            re.search(rf"version=(\d+)/batch=({_BATCH_NAME})/{_COMMITTED}$", path)
+            re.search(rf"version=(\d+)/batch=({_BATCH_NAME})/{_COMMITTED}-(\d+)$", path)
             for path in folders.matching(self.spark, pattern)
         )
-        return sorted(_Version(int(match[1]), match[2]) for match in found)
+        return sorted(_Version(int(match[1]), match[2], int(match[3])) for match in found)
 
     def _live_versions(self) -> list[_Version]:
         """The base folder, and then the changes to it that no later folder has absorbed."""
@@ -142,16 +162,26 @@ class KeyedTable:
     def _folder_of(self, version: _Version) -> str:
         return folders.join(self.folder, f"version={version.number}", f"batch={version.batch}")
 
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def _part(self, n_parts: int) -> Column:
+        typed_key = (F.col(name).cast(self._schema()[name].dataType) for name in self.key)
+        return F.pmod(F.xxhash64(*typed_key), n_parts).cast("int")
 
-    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
-        """The rows of some folders, each with its ``version``."""
+    def _scan(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
+        """The rows of some folders with their ``version``, or just of the parts with the keys."""
         schema = f"{self.schema}, version long"
         if not versions:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", self.folder)
-        return reader.parquet(*map(self._folder_of, versions)).drop("batch")
+        reader = self.spark.read.schema(f"{schema}, batch string, part int")
+        rows = reader.option("basePath", self.folder).parquet(*map(self._folder_of, versions))
+        parted = [version for version in versions if version.n_parts > 1]
+        if keys is not None and parted:
+            touched = keys.agg(*(F.collect_set(self._part(v.n_parts)) for v in parted)).first()
+            for version, parts in zip(parted, touched):
+                rows = rows.where((F.col("version") != version.number) | F.col("part").isin(parts))
+        return rows.drop("batch", "part")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.key, self.newest_by).drop("version")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from tallyweave.functions.parsing import split_fields, to_leading_date, to_long, to_padded_double
-from tallyweave.plans.frames import with_fields
+from tallyweave.plans.frames import small_table, with_fields
 from tallyweave.plans.ordering import number_runs
 from tallyweave.sources.rejects import accepted
 from tallyweave.sources.tables import replacing
@@ -27,6 +27,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file that :func:`read_lines` reads, and of the empty ones too."""
+    names = read_lines(spark, path).inputFiles()
+    return small_table(spark, ((name,) for name in names), "file_name string")
+
+
 def with_line_ids(lines: DataFrame) -> DataFrame:
     """Add a ``line_id`` that follows the files in name order and the lines within each.
 

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyweave.plans.stages import run_stage
+from tallyweave.sources.archive import write_files
 from tallyweave.sources.tables import stage_table
-from tallyweave.sources.text import read_lines, write_lines
+from tallyweave.sources.text import read_lines
 
 REPLAY_BATCHES = 3
 
@@ -43,8 +44,7 @@ def replay_table(rows: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES)
 def replay_files(lines: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """Stream the files of a line archive in several batches, restoring them once in ``folder``."""
     spark = lines.sparkSession
-    restore = partial(write_lines, lines.select("file_name", "line_text"), folder_per="file_name")
-    run_stage(spark, folder, _COPIED, restore)
+    run_stage(spark, folder, _COPIED, partial(write_files, lines))
     return watch_text(spark, folder, _files_per_batch(spark, folder, n_batches))
 
 

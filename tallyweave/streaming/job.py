@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyweave import folders
-from tallyweave.plans.sizing import task_count
 from tallyweave.session import overriding
 from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.streaming.feeds import replay_table
 
-# A row that passes through the state store costs about as much as this many ordinary rows.
-_STATEFUL_COST = 10
+# Late rows count however late, so the state never expires and belongs on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -45,11 +50,11 @@ class StreamJob(ABC):
         """Process the feed at intervals such as '1 minute', or by default until it is drained.
 
         The first start fixes for good how many ``partitions`` hold the state. By default they are
-        as many as in any shuffle of the session.
+        as many as in any shuffle of the session, however little has arrived so far.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         width = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with overriding(self.spark, width):
+        with overriding(self.spark, STATE_SETTINGS | width):
             return (
                 self.changes(feed)
                 .writeStream.outputMode("update")
@@ -65,12 +70,11 @@ class StreamJob(ABC):
         return self.result()
 
     def backfill(self, rows: DataFrame) -> DataFrame:
-        """Catch up on a stored backlog, with the state sized for it, and return the result.
+        """Catch up on a stored backlog, and return the result.
 
         A job has one backlog. Calling this again, as after a stop, goes on with the same one.
         """
-        feed = self.replay(rows, self.path("backlog"))
-        return self.catch_up(feed, task_count(self.spark, rows.count() * _STATEFUL_COST))
+        return self.catch_up(self.replay(rows, self.path("backlog")))
 
     def replay(self, rows: DataFrame, folder: str) -> DataFrame:
         """Stored rows as this job's kind of feed."""

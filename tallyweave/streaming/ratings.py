@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweave.jobs.rating_stores import HistogramHistory
+from tallyweave.jobs.rating_stores import HistogramSnapshots
 from tallyweave.operators.ratings.feed import valid_ratings
 from tallyweave.operators.ratings.histogram import rating_totals, user_buckets
 from tallyweave.operators.ratings.sessions import activity_slots, join_slots
-from tallyweave.sources.keyed_table import KeyedTable
 from tallyweave.sources.rating_log import parse_ratings
 from tallyweave.sources.rejects import accepted
 from tallyweave.streaming.feeds import replay_files
@@ -19,23 +18,22 @@ LATE_AFTER_HOURS = 24
 class LiveHistogram(AggregateJob):
     """Publishes the histogram of users by mean rating after every batch of the rating feed."""
 
-    @property
-    def history(self) -> HistogramHistory:
-        return HistogramHistory(self.spark, self.folder)
+    schema = "user_id long, n_ratings long, rating_sum double"
+    key = ("user_id",)
 
     @property
-    def table(self) -> KeyedTable:
-        return self.history.totals
+    def snapshots(self) -> HistogramSnapshots:
+        return HistogramSnapshots(self.spark, self.path("snapshots"))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return rating_totals(valid_ratings(feed), "user_id")
 
     def store(self, batch: str, changes: DataFrame) -> None:
         super().store(batch, changes)
-        self.history.publish(batch)
+        self.snapshots.publish(batch, self.table.read())
 
     def result(self) -> DataFrame:
-        return self.history.current()
+        return self.snapshots.last()
 
 
 class LogUserTotals(AggregateJob):

@@ -7,9 +7,20 @@ from tallyweave.jobs import component_sizes as jobs
 from tallyweave.jobs import exports
 from tallyweave.jobs.ingest import ingest_graph
 from tallyweave.operators.graphs.audit import audit_adjacency
+from tallyweave.queries import graph_steps
 from tallyweave.sources.coordinates import read_cells
 from tallyweave.sources.text import read_lines
-from tests.helpers import graph_of, mapping, part_files, read_text, rows, table, write_text
+from tests.awkward_tables import write_tables
+from tests.helpers import (
+    fullest_task,
+    graph_of,
+    mapping,
+    part_files,
+    read_text,
+    rows,
+    table,
+    write_text,
+)
 
 # A worked example: the adjacency lines of ten vertices in groups of three and seven.
 TWO_GROUPS = "0,8,9 1,3,4,6 2,4,3 3,2,1 4,2,1 5,6 6,5,7,1 7,6 8,0 9,0".split()
@@ -122,3 +133,14 @@ def test_laplacian_export_reads_back(spark, tmp_path):
     cells = read_cells(spark, f"{tmp_path}/matrix")
     assert rows(cells) == [(0, 0, 1), (0, 2, -1), (2, 0, -1), (2, 2, 1)]
     assert mapping(spark.read.parquet(f"{tmp_path}/vertices")) == {0: 10, 1: 20, 2: 30, 3: 40}
+
+
+def test_several_tasks_unpack_a_hub_whose_line_stays_one_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyweave.sources.adjacency.NEIGHBORS_PER_LINE", 50)
+    neighbors = ",".join(map(str, range(1, 2001)))
+    data_dir = write_tables(tmp_path, {"graph_lines": [(9, f"0,{neighbors}")]})
+    assert fullest_task(graph_steps.to_edges(spark, data_dir)) <= 1000
+    assert rows(graph_steps.component_sizes(spark, data_dir)) == [(0, 2001)]
+    assert rows(graph_steps.attach_labels(spark, data_dir)) == [(0, 9, neighbors, 0)]
+    assert rows(graph_steps.stage_table(spark, data_dir)) == [(9, 0, neighbors)]
+    assert rows(graph_steps.read_adjacency(spark, data_dir)) == [(0, neighbors)]

@@ -2,13 +2,16 @@
 
 import gzip
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyweave import folders
 from tallyweave.functions.tiles import TileShape
+from tallyweave.plans.scratch import scratch_scope
 from tallyweave.session import overriding
 from tallyweave.sources import adjacency, block_text, coordinates, text
 from tallyweave.sources.archive import restore_text
@@ -103,10 +106,19 @@ def test_a_very_long_line_is_read_whole_or_rejected_whole(spark, tmp_path):
     neighbors = ",".join(map(str, range(250_000)))
     path = write_text(tmp_path / "in.txt", [f"1,{neighbors}", f"2,{neighbors},x"])
     read = adjacency.read_adjacency(spark, path, rejects_folder=str(tmp_path / "rejected"))
-    sizes = rows(read, "vertex_id", F.array_size("neighbors"))
-    assert sizes == [(1, 50_000), (1, 100_000), (1, 100_000)]
-    assert read.select(F.explode("neighbors")).distinct().count() == 250_000
+    assert rows(read) == [(1, list(range(250_000)))]
     assert rows(spark.read.parquet(str(tmp_path / "rejected")), "reason") == [("bad_neighbor",)]
+    pieces = adjacency.read_in_pieces(spark, path)
+    sizes = rows(pieces, "vertex_id", F.array_size("neighbors"))
+    assert sizes == [(1, 50_000), (1, 100_000), (1, 100_000)]
+    assert pieces.select(F.explode("neighbors")).distinct().count() == 250_000
+
+
+def test_restored_text_is_removed_with_its_scope(spark):
+    with scratch_scope():
+        folder = Path(restore_text(table(spark, "rating_lines", [(1, "a.txt", "1,5")])))
+        assert folder.exists()
+    assert not folder.exists()
 
 
 def test_restored_text_keeps_line_order(spark):
@@ -180,6 +192,17 @@ class TestKeyedTable:
             assert mapping(store.read().where("key < 2"), "key", "edition") == {0: 5, 1: 7}
         assert store.read().count() == n_keys
 
+    def test_a_key_is_looked_up_in_a_single_part(self, crowded, store):
+        store.upsert("base", crowded.range(2000).select("id", F.hex("id")).toDF("key", "value"))
+        store.upsert("few", table(crowded, self.SCHEMA, [(8, "changed")]))
+        assert store.read().count() == 2000
+        files = list(Path(store.folder).glob("*/batch=base/*/*.parquet"))
+        others = [file for file in files if 255 not in pq.ParquetFile(file).read()[0].to_pylist()]
+        assert (len(files), len(others)) == (8, 7)
+        for file in others:
+            file.write_text("damaged on purpose, so that reading this part would fail")
+        assert rows(store.read_keys(table(crowded, "key int", [(255,)]))) == [(255, "FF")]
+
     def test_a_repeated_batch_is_ignored(self, spark, store):
         for batch, value in [("a", "first"), ("b", "second"), ("a", "first")]:
             store.upsert(batch, table(spark, self.SCHEMA, [(1, value)]))

@@ -8,9 +8,12 @@ from tallyweave.functions.tiles import TileShape
 from tallyweave.jobs.graph_stores import DegreeStore, EdgeStore, LabelStore
 from tallyweave.jobs.rating_stores import CurrentRatings, HistogramHistory
 from tallyweave.jobs.tile_store import TileStore
+from tallyweave.plans.batches import label_of
 from tallyweave.sources.tables import TILE_SCHEMA
 from tests.helpers import graph_of, mapping, rows, stopping_before_commit, table
 
+WRITES = "write_id long, i long, j long, v double"
+
 
 def month(number):
     return datetime(2023, number, 1)
@@ -33,34 +36,42 @@ def test_a_late_or_invalid_rating_replaces_nothing(spark, tmp_path):
     assert rows(store.read()) == [(7, 1, 1, 2, month(2)), (7, 2, 4, 3, month(2))]
 
 
-def test_a_quarter_that_grew_after_it_was_added_is_refused(spark, tmp_path):
-    feed = [(1, 7, 1, 2.0, month(2), month(2)), (2, 7, 2, 4.0, month(2), month(3))]
-    store = HistogramHistory(spark, str(tmp_path))
-    assert rows(store.catch_up(table(spark, "ratings", feed[:1]))) == [(month(1).date(), 2, 1)]
-    with pytest.raises(ValueError, match="2023-01-01 changed"):
-        store.catch_up(table(spark, "ratings", feed))
+def test_two_different_batches_of_doubled_rows_both_land(spark, tmp_path):
+    store = CurrentRatings(spark, str(tmp_path))
+    for n in (1, 2):
+        store.catch_up(table(spark, "ratings", [(n, 7, n, 2.0, month(2), month(2))] * 2))
+    assert rows(store.read(), "rating_id") == [(1,), (2,)]
+
+
+def test_a_quarter_that_has_grown_corrects_its_own_and_later_histograms(spark, tmp_path):
+    feed = [(1, 7, 1, 2.0, month(2), month(2)), (2, 8, 1, 5.0, month(4), month(4))]
+    late = (3, 7, 2, 4.0, month(2), month(3))
+    store, winter, spring = HistogramHistory(spark, str(tmp_path)), month(1).date(), month(4).date()
+    for records, mean in [(feed, 2), ([*feed, late], 3), (feed, 3)]:
+        histograms = store.catch_up(table(spark, "ratings", records))
+        assert rows(histograms) == [(winter, mean, 1), (spring, mean, 1), (spring, 5, 1)]
 
 
 @pytest.mark.parametrize("stop_in", ["totals", "snapshots"])
 def test_histogram_history_counts_each_batch_once_across_a_stop(spark, tmp_path, stop_in):
     first = [(1, 7, 1, 1.0, month(1), month(1)), (2, 8, 1, 5.0, month(1), month(1))]
     second = [(3, 7, 1, 4.0, month(7), month(7))] * 2
-    store = HistogramHistory(spark, str(tmp_path))
-    store.apply("a", table(spark, "ratings", first))
+    store, a, b = HistogramHistory(spark, str(tmp_path)), month(1).date(), month(7).date()
+    store.catch_up(table(spark, "ratings", first))
     with stopping_before_commit(f"/{stop_in}/"):
-        store.apply("b", table(spark, "ratings", second))
-    for name, feed in [("a", first), ("b", second), ("b", second)]:
-        store.apply(name, table(spark, "ratings", feed))
-    assert rows(store.read()) == [("a", 1, 1), ("a", 5, 1), ("b", 2.5, 1), ("b", 5, 1)]
-    assert mapping(store.current()) == {2.5: 1, 5: 1}
+        store.catch_up(table(spark, "ratings", second))
+    for feed in (first, second, first + second):
+        store.catch_up(table(spark, "ratings", feed))
+    assert rows(store.read()) == [(a, 1, 1), (a, 5, 1), (b, 2.5, 1), (b, 5, 1)]
+    assert len(store.totals.batches()) == len(store.snapshots.table.batches()) == 2
 
 
 def test_tile_writes_replace_clear_and_create_all_at_once(spark, tmp_path):
     old = [(0, 0, [1, 2]), (1, 0, [3, 4]), (2, 0, [5, 6])]
-    writes = table(spark, "i long, j long, v double", [(0, 1, 9.0), (1, 0, 0.0), (7, 3, 8.0)])
+    writes = table(spark, WRITES, [(1, 0, 1, 9.0), (2, 1, 0, 0.0), (3, 7, 3, 8.0)])
     store = TileStore(spark, str(tmp_path), TileShape(1, 2))
     store.initialize(table(spark, TILE_SCHEMA, old))
-    with stopping_before_commit("writes"):
+    with stopping_before_commit("=writes"):
         store.apply("writes", writes)
     assert rows(store.read()) == old
     for batch in ("writes", "writes", "renamed"):
@@ -69,6 +80,30 @@ def test_tile_writes_replace_clear_and_create_all_at_once(spark, tmp_path):
     assert store.table.read_batch("writes").count() == 3
 
 
+@pytest.mark.parametrize("order", ["abc", "cba"])
+def test_tiles_do_not_depend_on_the_order_of_batches(spark, tmp_path, order):
+    batches = {
+        "a": [(9, 0, 0, 9.0), (-5, 0, 1, 5.0)],
+        "b": [(3, 0, 0, 3.0), (4, 0, 1, 0.0), (1, 0, 2, 1.0), (2, 0, 2, 2.0)],
+        "c": [(6, 0, 0, 6.0), (10, 0, 2, None)],
+    }
+    store = TileStore(spark, str(tmp_path), TileShape(1, 4))
+    for name in order:
+        store.apply(name, table(spark, WRITES, batches[name]))
+    assert rows(store.read()) == [(0, 0, [9, 0, 2, 0])]
+
+
+def test_a_grown_feed_merges_only_its_new_and_changed_ranges_of_ids(spark, tmp_path):
+    def catch_up(ids):
+        store.catch_up(table(spark, "edge_updates", [(n, n, 0, "add", month(1)) for n in ids]))
+        return [label_of(name) for name in store.table.batches()]
+
+    store, first = EdgeStore(spark, str(tmp_path)), list(range(10, 90, 10))
+    assert catch_up(first) == catch_up(first) == ["to_20", "to_40", "to_60", "to_80"]
+    assert catch_up([*first, 35, 2**63 - 2])[4:] == ["to_40", f"to_{2**63 - 2}"]
+    assert store.read().count() == 10
+
+
 @pytest.mark.parametrize("order", ["ab", "ba"])
 def test_edges_do_not_depend_on_the_order_of_batches(spark, tmp_path, order):
     batches = {

@@ -1,6 +1,7 @@
 """Streaming jobs under redeliveries, late rows and restarts."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -143,3 +144,11 @@ def test_a_backfill_of_a_table_takes_several_batches(spark, state):
     job = MatrixSum(spark, state, "A", "B")
     assert rows(job.backfill(writes.coalesce(1))) == [(0, 0, 8, 8)]
     assert len(job.table.batches()) == 3
+
+
+def test_state_is_on_disk_and_at_full_width_whatever_the_session_and_backlog(spark, state):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    MatrixSum(spark, state, "A", "B").backfill(table(spark, "matrix_cells", [(1, "A", 0, 0, 1.0)]))
+    changelogs = Path(state).glob("progress/state/0/*/1.changelog")
+    assert len(list(changelogs)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert "RocksDB" not in spark.conf.get(provider)
