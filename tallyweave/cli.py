@@ -18,6 +18,7 @@ from tallyweave.jobs import (
     ingest,
     matrix_addition,
     rating_histogram,
+    rating_history,
     rating_model,
     rating_stores,
     tile_store,
@@ -74,6 +75,8 @@ COMMANDS: dict[str, Callable] = {
     "ingest-graph": ingest.run_graph,
     "export-cells": exports.run_cells,
     "repair-graph": exports.run_repair,
+    "shard-graph": exports.run_shards,
+    "backfill-history": rating_history.run_backfill,
     "train-ratings": rating_model.run_training,
     "predict-ratings": rating_model.run_prediction,
     **_KEEPERS,

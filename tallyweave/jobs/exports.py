@@ -8,12 +8,13 @@ from tallyweave.functions.tiles import STANDARD_TILE, TileShape
 from tallyweave.operators.graphs.components import largest_component
 from tallyweave.operators.graphs.degrees import laplacian
 from tallyweave.operators.graphs.graph import Graph, symmetrize, to_edges
+from tallyweave.operators.graphs.sharding import balanced_shards
 from tallyweave.operators.matrices.cells import nonzero, of_matrix, row_major_entries
 from tallyweave.operators.matrices.tiles import to_cells, usable_tiles
 from tallyweave.operators.ratings.users import centered_matrix
 from tallyweave.plans.ordering import number_rows, sort_by_key
 from tallyweave.plans.scratch import materialize
-from tallyweave.sources.adjacency import load_adjacency, write_adjacency
+from tallyweave.sources.adjacency import load_in_pieces, read_in_pieces, write_adjacency
 from tallyweave.sources.coordinates import write_cells
 from tallyweave.sources.tables import read_table, stage_table
 from tallyweave.sources.text import read_lines
@@ -64,13 +65,21 @@ def export_largest_component(graph: Graph, folder: str) -> DataFrame:
     return edges
 
 
+def export_shards(graph: Graph, n_shards: int, folder: str) -> DataFrame:
+    """Write the table ``vertices`` of balanced shards, and ``graph`` text in a folder for each."""
+    shards = stage_table(balanced_shards(graph, n_shards), folders.join(folder, "vertices"))
+    edges = materialize(graph.edges)
+    write_adjacency(shards, edges, folders.join(folder, "graph"), folder_per="shard")
+    return shards
+
+
 def repair_adjacency(lines: DataFrame, folder: str) -> DataFrame:
     """Write adjacency lines again as a symmetric ``graph``, and set the ``rejected`` ones aside.
 
     Every edge gets its reverse and every vertex a line; repeats and self-loops go. Returns the
     edges, with ``added`` marking the new ones.
     """
-    adjacency = load_adjacency(lines, rejects_folder=folders.join(folder, "rejected"))
+    adjacency = load_in_pieces(lines, rejects_folder=folders.join(folder, "rejected"))
     edges = materialize(symmetrize(to_edges(adjacency)))
     write_adjacency(Graph.from_adjacency(adjacency).vertices, edges, folders.join(folder, "graph"))
     return edges
@@ -82,6 +91,16 @@ def run_repair(spark: SparkSession, input_path: str, output_folder: str) -> Data
     return repair_adjacency(read_lines(spark, input_path).drop("split_start"), output_folder)
 
 
+def run_shards(
+    spark: SparkSession, input_path: str, n_shards: int, output_folder: str
+) -> DataFrame:
+    """Split adjacency text into evenly loaded shards with few links between them."""
+    folders.require_apart(spark, input_path, output_folder)
+    rejects = folders.join(output_folder, "rejected")
+    lists = read_in_pieces(spark, input_path, rejects_folder=rejects)
+    return export_shards(Graph.from_adjacency(lists), n_shards, output_folder)
+
+
 def run_cells(
     spark: SparkSession,
     tiles_path: str,

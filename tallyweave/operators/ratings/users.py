@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.buckets import to_tenths
@@ -49,6 +49,29 @@ def running_means(ratings: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(ratings: DataFrame) -> DataFrame:
+    """By month of first rating and by months since: the users who still rate, and their ratings."""
+    month = F.trunc(F.col("rated_at").cast("date"), "month").alias("month")
+    cohort_start = F.min("month").over(Window.partitionBy("user_id"))
+    months_since = F.months_between("month", "cohort_start").cast("int").alias("months_since")
+    cohort_size = F.max("n_users").over(Window.partitionBy("cohort_start"))
+    return (
+        rating_totals(ratings, "user_id", month)
+        .withColumn("cohort_start", cohort_start)
+        .groupBy("cohort_start", months_since)
+        .agg(
+            F.count("*").alias("n_users"),
+            *(F.sum(name).alias(name) for name in ("n_ratings", "rating_sum")),
+        )
+        .select(
+            *("cohort_start", "months_since", "n_users"),
+            (F.col("n_users") / cohort_size).alias("retention"),
+            "n_ratings",
+            mean_of_totals().alias("mean_rating"),
+        )
+    )
+
+
 class RatingMatrix(NamedTuple):
     """A user-by-movie matrix, and the tables that map its indices to ids."""
 

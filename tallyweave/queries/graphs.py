@@ -12,6 +12,7 @@ from tallyweave.operators.graphs import (
     components,
     convergence,
     degrees,
+    forests,
     labels,
     paths,
     ranking,
@@ -19,17 +20,18 @@ from tallyweave.operators.graphs import (
     strong_components,
 )
 from tallyweave.operators.graphs.audit import audit_adjacency
+from tallyweave.operators.graphs.graph import Graph
 from tallyweave.operators.graphs.link_prediction import suggest_links
-from tallyweave.plans.scratch import materialize, new_folder
+from tallyweave.plans.scratch import materialize, new_folder, scratch_folder
 from tallyweave.queries import inputs
-from tallyweave.sources.adjacency import load_adjacency
+from tallyweave.sources.adjacency import load_in_pieces
 from tallyweave.sources.tables import load_table, stage_table
 from tallyweave.streaming.graphs import LinkedGroups, VertexDegrees
 
 
 def component_sizes_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group sizes after five saved rounds. A neighbour without a line adopts a label."""
-    stage, output = new_folder(spark, "stage"), new_folder(spark, "sizes")
+    stage, output = scratch_folder(spark, "stage"), new_folder(spark, "sizes")
     return component_sizes.run_staged(spark, inputs.graph_files(spark, data_dir), stage, output)
 
 
@@ -46,7 +48,7 @@ def component_sizes_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def component_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three jobs' group sizes side by side, to show what neighbours without a line change."""
     lines = load_table(spark, data_dir, "graph_lines")
-    return adjacency_labels.compare_rules(load_adjacency(lines))
+    return adjacency_labels.compare_rules(load_in_pieces(lines))
 
 
 def graph_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +112,16 @@ def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFra
     return strong_components.strongly_connected_components(inputs.graph(spark, data_dir))
 
 
+def graph_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single links that hold a component together, with the vertices on either side."""
+    return forests.bridges(Graph(load_table(spark, data_dir, "graph_edges")))
+
+
+def graph_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's place among eight even shards with few links between, also written as text."""
+    return exports.export_shards(inputs.graph(spark, data_dir), 8, new_folder(spark, "shards"))
+
+
 def degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices by in-degree and by out-degree, which shows the graph's skew."""
     return degrees.degree_histogram(inputs.graph(spark, data_dir))
@@ -186,14 +198,14 @@ def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that exist after merging the updates into a stored table in four batches."""
-    store = EdgeStore(spark, new_folder(spark, "edges"))
+    store = EdgeStore(spark, scratch_folder(spark, "edges"))
     store.initialize(inputs.graph(spark, data_dir))
     return store.catch_up(load_table(spark, data_dir, "edge_updates"))
 
 
 def components_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices that the updates add or move to another component, merged into stored labels."""
-    graph, store = inputs.graph(spark, data_dir), LabelStore(spark, new_folder(spark, "labels"))
+    graph, store = inputs.graph(spark, data_dir), LabelStore(spark, scratch_folder(spark, "labels"))
     store.initialize(graph)
     store.edit("updates", graph, load_table(spark, data_dir, "edge_updates"))
     return store.changes("updates")
@@ -201,13 +213,13 @@ def components_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's degrees, kept current while additions and removals stream in."""
-    job = VertexDegrees(spark, new_folder(spark, "degrees"))
+    job = VertexDegrees(spark, scratch_folder(spark, "degrees"))
     job.tables.initialize(inputs.graph(spark, data_dir))
     return job.backfill(load_table(spark, data_dir, "edge_updates"))
 
 
 def stream_component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of ever-linked groups, kept current while new edges stream in."""
-    job = LinkedGroups(spark, new_folder(spark, "groups"))
+    job = LinkedGroups(spark, scratch_folder(spark, "groups"))
     job.tables.initialize(inputs.graph(spark, data_dir))
     return job.backfill(load_table(spark, data_dir, "edge_updates"))

@@ -10,6 +10,7 @@ from tallyweave.jobs import matrix_addition
 from tallyweave.jobs.exports import export_sorted_matrix
 from tallyweave.jobs.ingest import ingest_matrices
 from tallyweave.jobs.tile_store import TileStore
+from tallyweave.operators.graphs import forests
 from tallyweave.operators.graphs.degrees import busiest_vertex
 from tallyweave.operators.graphs.graph import Graph, without_loops
 from tallyweave.operators.graphs.paths import shortest_distances
@@ -23,7 +24,7 @@ from tallyweave.operators.matrices import (
     tiles,
 )
 from tallyweave.plans.branches import side_by_side
-from tallyweave.plans.scratch import materialize, new_folder
+from tallyweave.plans.scratch import materialize, new_folder, scratch_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.coordinates import write_cells
 from tallyweave.sources.tables import load_table, stage_tiles
@@ -33,7 +34,7 @@ from tallyweave.streaming.matrices import MatrixSum
 def matrix_add_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """M + N from text to tabbed tiles, by way of saved tiles, keeping one-sided ones."""
     m, n = side_by_side(spark, partial(inputs.matrix_files, spark, data_dir), "MN")
-    stages = new_folder(spark, "stage"), new_folder(spark, "stage")
+    stages = scratch_folder(spark, "stage"), scratch_folder(spark, "stage")
     return matrix_addition.run_outer(spark, m, n, *stages, new_folder(spark, "sum"))
 
 
@@ -58,7 +59,8 @@ def matrix_text_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_tile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where M and N overlap, how far they differ, and which tiles an inner addition loses."""
-    return reports.compare_tiles(*(inputs.text_matrix(spark, data_dir, name) for name in "MN"))
+    m, n = (inputs.cell_lines(spark, data_dir, name) for name in "MN")
+    return reports.compare_tiles(m, n, order_by="line_id")
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def matrix_independent_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_matrix_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """A + B, cell by cell."""
-    return cells.matrix_add(*(inputs.matrix(spark, data_dir, name) for name in "AB"))
+    writes = cells.valid_writes(load_table(spark, data_dir, "matrix_cells"))
+    return cells.matrix_add(*(cells.of_matrix(writes, name) for name in "AB"), order_by="write_id")
 
 
 def sparse_matrix_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +124,12 @@ def weighted_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortest_distances(edges, busiest_vertex(Graph(edges)))
 
 
+def minimum_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest links that keep A's indices connected, taking positive cells for lengths."""
+    positive = inputs.matrix(spark, data_dir, "A").where(F.col("v") > 0)
+    return forests.minimum_spanning_forest(positive.toDF("src", "dst", "length"))
+
+
 def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inner product, covariance and correlation of every two columns of F."""
     return correlation.column_correlations(inputs.matrix(spark, data_dir, "F"))
@@ -142,7 +151,7 @@ def matrix_low_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_matrix_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A + B, kept current while writes to their cells stream in."""
-    job = MatrixSum(spark, new_folder(spark, "matrix-sum"), "A", "B")
+    job = MatrixSum(spark, scratch_folder(spark, "matrix-sum"), "A", "B")
     return job.backfill(load_table(spark, data_dir, "matrix_cells"))
 
 
@@ -179,10 +188,10 @@ def stored_tiles_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero values of a stored copy of P after the logged writes to its cells."""
-    store = TileStore(spark, new_folder(spark, "tile-store"))
+    store = TileStore(spark, scratch_folder(spark, "tile-store"))
     store.initialize(inputs.tiles(spark, data_dir, "P"))
-    store.apply("writes", inputs.matrix(spark, data_dir, "P"))
-    return cells.nonzero(tiles.tile_entries(store.read()))
+    writes = cells.of_matrix(load_table(spark, data_dir, "matrix_cells"), "P")
+    return cells.nonzero(tiles.tile_entries(store.catch_up(writes)))
 
 
 def _stored_values(blocks: DataFrame) -> DataFrame:

@@ -72,3 +72,19 @@ STREAM_LOG_USER_TOTALS = f"""
 WITH {LOG_LINES}
 SELECT user_id, count(*) AS n_ratings, sum(rating) AS rating_sum, {BUCKET} AS bucket
 FROM log_ratings GROUP BY user_id"""
+
+RATING_HISTORY_BACKFILL = f"""
+WITH {_RATINGS_WITH_MOVIES},
+daily AS (
+    SELECT * FROM (
+        SELECT *, 'archive' AS source FROM rated
+        UNION ALL BY NAME SELECT *, rated_at::DATE AS rated_on, 'feed' AS source FROM ratings)
+    WHERE rating BETWEEN 1 AND 5
+      AND user_id IS NOT NULL AND movie_id IS NOT NULL AND rated_on IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id, rated_on
+        ORDER BY source = 'feed' DESC, rated_at DESC, rating_id DESC, line_id DESC) = 1)
+SELECT user_id, movie_id, rated_on AS valid_from,
+       lead(rated_on) OVER (PARTITION BY user_id, movie_id ORDER BY rated_on) AS valid_to,
+       rating, source
+FROM daily"""

@@ -15,7 +15,7 @@ from tallyweave.operators.ratings.recommendations import recommend_movies
 from tallyweave.operators.ratings.similar_movies import closest_movies, cluster_movies
 from tallyweave.operators.ratings.similar_users import similar_users
 from tallyweave.operators.ratings.styles import rating_styles
-from tallyweave.plans.scratch import new_folder
+from tallyweave.plans.scratch import new_folder, scratch_folder
 from tallyweave.queries import inputs
 from tallyweave.sources.tables import load_table, stage_table
 from tallyweave.streaming.ratings import LiveHistogram, MovieWeeks, RatingSessions
@@ -52,6 +52,11 @@ def running_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.running_means(inputs.valid_ratings(spark, data_dir))
 
 
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by month of first rating: how many still rate in each later month, and how highly."""
+    return users.cohort_retention(inputs.valid_ratings(spark, data_dir))
+
+
 def centered_rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-by-movie matrix with gapless indices and each user's mean removed."""
     ratings = inputs.latest_ratings(spark, data_dir)
@@ -128,31 +133,31 @@ def user_rating_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current rating per movie, merged into a stored table quarter by quarter."""
-    store = CurrentRatings(spark, new_folder(spark, "current-ratings"))
+    store = CurrentRatings(spark, scratch_folder(spark, "current-ratings"))
     return store.catch_up(load_table(spark, data_dir, "ratings"))
 
 
 def rating_histogram_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram after each quarter of arrivals, refreshed from stored totals."""
-    store = HistogramHistory(spark, new_folder(spark, "histogram-history"))
+    store = HistogramHistory(spark, scratch_folder(spark, "histogram-history"))
     return store.catch_up(load_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histogram, kept current while ratings stream in."""
-    job = LiveHistogram(spark, new_folder(spark, "live-histogram"))
+    job = LiveHistogram(spark, scratch_folder(spark, "live-histogram"))
     return job.backfill(load_table(spark, data_dir, "ratings"))
 
 
 def stream_movie_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly counts and means per movie by event time, kept current while ratings stream in."""
-    job = MovieWeeks(spark, new_folder(spark, "movie-weeks"))
+    job = MovieWeeks(spark, scratch_folder(spark, "movie-weeks"))
     return job.backfill(load_table(spark, data_dir, "ratings"))
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings, which a pause of over 30 minutes ends, from streamed ratings."""
-    job = RatingSessions(spark, new_folder(spark, "sessions"))
+    job = RatingSessions(spark, scratch_folder(spark, "sessions"))
     return job.backfill(load_table(spark, data_dir, "ratings"))
 
 

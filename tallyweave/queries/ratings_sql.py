@@ -144,3 +144,14 @@ numbered AS (
 SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end,
        count(*) AS n_ratings, avg(rating) AS mean_rating
 FROM numbered GROUP BY user_id, sitting"""
+
+USER_COHORT_RETENTION = f"""
+WITH {VALID_RATINGS},
+users AS (
+    SELECT user_id, date_trunc('month', min(rated_at))::DATE AS cohort_start,
+           count(*) OVER (PARTITION BY cohort_start) AS cohort_size
+    FROM valid GROUP BY user_id)
+SELECT cohort_start, date_diff('month', cohort_start, rated_at::DATE)::INT AS months_since,
+       count(DISTINCT user_id) AS n_users, n_users / cohort_size AS retention,
+       count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM valid JOIN users USING (user_id) GROUP BY cohort_start, months_since, cohort_size"""

@@ -1,14 +1,17 @@
 """Jobs on rating logs. All input, the malformed text too, is made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyweave.jobs import rating_histogram as jobs
-from tallyweave.jobs.ingest import RatingLogTable
+from tallyweave.jobs.ingest import RatingLogTable, run_ratings
+from tallyweave.jobs.rating_history import run_backfill
 from tallyweave.operators.ratings.logs import audit_log, compare_rules
+from tallyweave.queries import rating_logs
 from tallyweave.sources.rating_log import attach_movies
+from tests.awkward_tables import write_tables
 from tests.helpers import mapping, part_files, read_text, rows, table, write_text
 
 # A worked example: each movie's ratings by user, and the histogram that they give.
@@ -171,3 +174,51 @@ def test_loading_a_file_again_replaces_its_ratings_and_its_bad_lines(spark, tmp_
     store.load(archive(spark, a=["7:"], b=["4,4"]))
     assert rows(store.ratings(), "file_name", "user_id") == [("b", 4), ("c", 3)]
     assert store.quarantine().isEmpty()
+
+
+def test_reloading_an_emptied_file_clears_its_rows(spark, tmp_path):
+    logs, stored = tmp_path / "logs", str(tmp_path / "table")
+    write_text(logs / "kept.txt", ["1,5"])
+    for lines, users in [(["2,4"], [(1,), (2,)]), ([], [(1,)])]:
+        write_text(logs / "100% emptied é.txt", lines)
+        assert rows(run_ratings(spark, str(logs), stored), "user_id") == users
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rating_histogram_lenient",
+        "rating_log_ingest",
+        "rating_history_backfill",
+        "stream_log_user_totals",
+    ],
+)
+def test_file_names_may_be_of_any_length(spark, tmp_path, name):
+    lines = [
+        (2 * n + place, "/deep é" * 150 + str(n), text)
+        for n in (1, 2)
+        for place, text in enumerate([f"{n}:", f"{n},{n},2020-01-01"])
+    ]
+    data_dir = write_tables(tmp_path, {"rating_lines": lines})
+    assert getattr(rating_logs, name)(spark, data_dir).count() == 2
+
+
+def test_the_feed_outranks_the_archive_and_each_rating_holds_until_the_next(spark, tmp_path):
+    logs = tmp_path / "logs"
+    write_text(logs / "a.txt", ["7,5,2020-01-01", "1:", "7,1,2020-01-01", "7,9,2020-01-05"])
+    write_text(logs / "b.txt", ["1:", "7,2,2020-01-01", "7,3,2020-01-02", "", "7,3"])
+    noon, night = datetime(2020, 1, 2, 12), datetime(2020, 1, 2, 23)
+    feed = [(1, 7, 1, 4.0, night, night), (2, 7, 1, 5.0, noon, night)]
+    feed.append((3, None, 1, 4.0, noon, noon))
+    table(spark, "ratings", feed * 2).write.parquet(str(tmp_path / "feed"))
+    for _ in range(2):
+        history = run_backfill(spark, *(str(tmp_path / name) for name in ("logs", "feed", "out")))
+    assert rows(history) == [
+        (7, 1, date(2020, 1, 1), date(2020, 1, 2), 2, "archive"),
+        (7, 1, date(2020, 1, 2), None, 4, "feed"),
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert rows(quarantine, "line_id", "rating_id", "reason") == [
+        *[(None, 3, "bad_user"), (0, None, "bad_movie")],
+        *[(3, None, "bad_rating"), (8, None, "bad_date")],
+    ]
