@@ -29,7 +29,7 @@ def find_copies(
     prefix_bytes: int = PREFIX_BYTES,
     digest_all: bool = False,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``row_key``.
+    """For each row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of the rows with the same normalised text exactly one is kept, that with the smallest id.
     ``text_sha256`` is null where length or prefix showed a text to be unique, unless ``digest_all``
@@ -38,35 +38,43 @@ def find_copies(
     A null text equals the empty one, and texts of any length are compared in full. A null id comes
     after all others. Repeated rows each count as a copy. Other columns are ignored.
     """
+    unique, suspects = _refine(docs, normalize, prefix_bytes, digest_all)
+    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+    columns = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    return suspects.select(*columns).union(unique.withColumns(alone).select(*columns))
 
-    def outline(rows: DataFrame, with_digest: bool) -> DataFrame:
-        content = normalize(F.coalesce("text", F.lit(""))).cast("binary").alias("content")
-        digest = F.sha2("content", 256) if with_digest else F.lit(None).cast("string")
-        return rows.select("doc_id", row_key(), content).select(
-            "doc_id",
-            "row_key",
-            F.length("content").alias("length"),
-            F.xxhash64(F.substring("content", 1, prefix_bytes)).alias("prefix_hash"),
-            digest.alias("text_sha256"),
-        )
 
+def drop_copies(docs: DataFrame, normalize: Normalizer = collapse_whitespace) -> DataFrame:
+    """The rows that :func:`find_copies` keeps, with all their columns as they were."""
+    _, suspects = _refine(docs, normalize, PREFIX_BYTES, digest_all=False)
+    return keep_rows(docs, suspects)
+
+
+def _refine(
+    docs: DataFrame, normalize: Normalizer, prefix_bytes: int, digest_all: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that length or prefix shows to be unique, and the others grouped by full hash."""
     docs, group = docs.select("doc_id", "text"), ("length", "prefix_hash")
-    outlines = materialize(outline(docs, digest_all))
+    content = normalize(F.coalesce("text", F.lit(""))).cast("binary").alias("content")
+    outline = (
+        "doc_id",
+        F.length("content").alias("length"),
+        F.xxhash64(F.substring("content", 1, prefix_bytes)).alias("prefix_hash"),
+    )
+    digest = F.sha2("content", 256)
+
+    reported = F.when(F.lit(digest_all), digest).alias("text_sha256")
+    outlines = materialize(docs.select("doc_id", content).select(*outline, reported))
     same_length = lookup(outlines, _repeated(outlines, "length"), "length", how="left_semi")
     surviving = _repeated(same_length, *group)
 
-    suspects = maybe_among(docs, lookup(outlines, surviving, *group, how="left_semi"))
-    reread = lookup(outline(suspects, True), surviving, *group, how="left_semi", like=outlines)
-    unique = lookup(outlines, surviving, *group, how="left_anti").withColumns(
-        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+    reread = (
+        maybe_among(docs, lookup(outlines, surviving, *group, how="left_semi"))
+        .select("doc_id", row_key(), content)
+        .select(*outline, "row_key", digest.alias("text_sha256"))
     )
-    columns = ("doc_id", "keep_id", "group_size", "kept", "text_sha256", "row_key")
-    return _group_by_digest(reread).select(*columns).union(unique.select(*columns))
-
-
-def drop_copies(docs: DataFrame, normalize: Normalizer = collapse_whitespace) -> DataFrame:
-    """The rows that :func:`find_copies` keeps, with all their columns as they were."""
-    return keep_rows(docs, find_copies(docs, normalize))
+    suspects = lookup(reread, surviving, *group, how="left_semi", like=outlines)
+    return lookup(outlines, surviving, *group, how="left_anti"), _group_by_digest(suspects)
 
 
 def _repeated(rows: DataFrame, *key: str) -> DataFrame:

@@ -54,7 +54,7 @@ def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the first one that has the same text, apart from white space."""
-    return find_copies(load_documents(spark, data_dir), digest_all=True).drop("row_key")
+    return find_copies(load_documents(spark, data_dir), digest_all=True)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.sizing import rows_per_task
+from tallyweave.plans.sizing import broadcast_if_few
 
 _FILTER_WORDS = 1 << 20
 
@@ -21,11 +21,6 @@ def seniority() -> Column:
     ).alias("seniority")
 
 
-def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Narrow rows, marked for a broadcast if their counted number is no more than a task's."""
-    return F.broadcast(rows) if n_rows <= rows_per_task(rows.sparkSession) else rows
-
-
 def maybe_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents with a wanted ``doc_id`` and some others, picked without a shuffle.
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyweave.llm.selection import broadcast_if_few
 from tallyweave.llm.tables import save_step
 from tallyweave.llm.texts import (
     CHUNK_BYTES,
@@ -31,6 +30,7 @@ from tallyweave.llm.texts import (
     spread,
     text_bytes,
 )
+from tallyweave.plans.sizing import broadcast_if_few
 
 # The text behind one bucket of the sieve: at most four million shingles, and typically a third.
 _BYTES_PER_BUCKET = 8 << 20
