@@ -182,7 +182,9 @@ def _blocks(length: int) -> Iterator[np.ndarray]:
         start += size
 
 
-def _predict(counts: np.ndarray, mixer: Mixer, windows: np.ndarray, is_counted: bool) -> _Prediction:
+def _predict(
+    counts: np.ndarray, mixer: Mixer, windows: np.ndarray, is_counted: bool
+) -> _Prediction:
     bits, partial, slots = bit_slots(windows, len(counts).bit_length() - 1)
     zeros, ones = np.moveaxis(counts.take(slots, axis=0), -1, 0).astype(np.float32, order="C")
     if is_counted:
@@ -200,7 +202,8 @@ def _predict(counts: np.ndarray, mixer: Mixer, windows: np.ndarray, is_counted:
     gates = longest * _CONFIDENCE_LEVELS + confidence
 
     weighted = mixer.weights.take(gates, axis=0) * inputs
-    toward_next, knots = np.modf(np.einsum("wbo->wb", weighted).clip(-_MAP_REACH, _MAP_REACH) + _MAP_REACH)
+    mixed = np.einsum("wbo->wb", weighted).clip(-_MAP_REACH, _MAP_REACH)
+    toward_next, knots = np.modf(mixed + _MAP_REACH)
     knots = partial * (2 * _MAP_REACH + 2) + knots.astype(np.int64)
     below, above = mixer.corrections[knots], mixer.corrections[knots + 1]
     terms = np.dstack([weighted, below + toward_next * (above - below)])

@@ -67,7 +67,7 @@ class EliasFano:
         return high.astype(np.uint64) << self.low_width | _packed(padded).view("<u8")
 
     def _select(self, start: int, stop: int) -> np.ndarray:
-        """The positions of those ones in the high bits, searched between the samples around them."""
+        """The positions of those ones in the high bits, searched between two samples."""
         before, after = start // ONES_PER_SAMPLE, -(-stop // ONES_PER_SAMPLE)
         first = int(self.samples[before])
         last = int(self.samples[after]) if after < len(self.samples) else 8 * len(self.high)

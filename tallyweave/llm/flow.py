@@ -17,7 +17,7 @@ STEPS_PER_EPOCH = 16
 def capped_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_epochs: int
 ) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. What is over ``max_epochs`` times a source's size goes to others."""
+    """Share ``total`` by weight. What exceeds ``max_epochs`` of a source goes to the others."""
     targets = dict.fromkeys(sizes, Fraction(0))
     weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     left, weight_left = Fraction(total), sum(weighted.values())

@@ -37,8 +37,9 @@ def link_similar(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``kept``.
 
     Words lie between ASCII white space, with A to Z in lower case. Two rows are linked if their
-    shingle sets have a similarity of ``threshold`` or more. ``component_id`` is the smallest id that
-    links reach, ``kept`` marks one row with that id, and ``n_links`` counts a row's direct partners.
+    shingle sets have a similarity of ``threshold`` or more. ``component_id`` is the smallest id
+    that links reach, ``kept`` marks one row with that id, and ``n_links`` counts a row's direct
+    partners.
 
     In a large group of near copies, those close to its centre are counted without being compared.
     The others must each be compared with the whole group. Without ``count_links`` they need not be,
@@ -85,7 +86,7 @@ def _link_suspects(docs: DataFrame, ratio: Fraction, width: int, count_links: bo
 
     components = connected_components(Graph(links.select("set_id", "root").toDF("src", "dst")))
     labelled = save_step(
-        classes.join(components.select("vertex_id", "label").toDF("set_id", "label"), "set_id", "left")
+        classes.join(components.drop("size").toDF("set_id", "label"), "set_id", "left")
         .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .withColumn("label", F.coalesce("label", "set_id"))
         .withColumn("n_links", F.zeroifnull("n_links") + F.col("copies") - 1)
@@ -126,8 +127,8 @@ def _ranked_sets(members: DataFrame, classes: DataFrame, ratio: Fraction) -> Dat
     # A set's shingles lie in different tasks, so gathering them before the shuffle gains nothing.
     by_set = lookup(held, frequencies, "shingle").repartition("set_id").groupBy("set_id")
     sets = by_set.agg(rarest_first.alias("shared")).join(distinct.drop("shingles"), "set_id")
-    n_shared = F.size("shared").cast("long")
-    return save_step(sets.where(n_shared * ratio.denominator >= F.col("size") * ratio.numerator)).rows
+    n_shared, size = F.size("shared").cast("long"), F.col("size")
+    return save_step(sets.where(n_shared * ratio.denominator >= size * ratio.numerator)).rows
 
 
 def _all_links(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
@@ -138,6 +139,7 @@ def _all_links(sets: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame
     if count_links:
         crowds = narrow_to_cliques(sets, crowds, ratio)
     crowds = save_step(crowds.join(sets.select("set_id", "copies"), "set_id")).rows
-    crowds = lookup(crowds, crowds.groupBy("crowd").agg(F.sum("copies").alias("crowd_size")), "crowd")
+    sizes = crowds.groupBy("crowd").agg(F.sum("copies").alias("crowd_size"))
+    crowds = lookup(crowds, sizes, "crowd")
     inside = crowds.select("set_id", "crowd", F.col("crowd_size") - F.col("copies"))
     return link_sets(sets, crowds.drop("copies"), ratio).union(inside)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.llm.context_mixing import Mixer, Scorer, bit_slots, byte_windows, train_mixer
@@ -66,7 +66,8 @@ def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS)
     bytes, since every task holds it. Beyond that more contexts share a slot, but all are counted.
     Without documents, the model takes eight bits for every byte.
     """
-    partial = spread(docs.select(text_bytes())).mapInArrow(_count, "word binary, window long, n long")
+    texts = spread(docs.select(text_bytes()))
+    partial = texts.mapInArrow(_count, "word binary, window long, n long")
     is_token, n = F.isnotnull("word"), F.col("n")
     counted = save_step(
         partial.groupBy("word", "window").agg(F.sum(n).alias("n")),
@@ -88,7 +89,9 @@ def train_language_model(docs: DataFrame, max_table_bits: int = MAX_TABLE_BITS)
     )
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, common_words: int = COMMON_WORDS
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known``, and three measures of its tokens.
 
     ``score`` is their log10 probability under the mixing model, and ``bits_per_byte`` the same per
@@ -134,13 +137,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMO
 
 def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Counts per chunk of the words, of the end as the empty word, and of the windows."""
+    names = ["word", "window", "n"]
     for chunk in chunks(batches, 2 * CHUNK_BYTES):
         words = split_words(chunk["text"])
         tokens = pa.concat_arrays([words.distinct, pa.array([b""])])
         counts = np.append(np.bincount(words.codes), chunk.num_rows)
-        yield pa.record_batch({"word": tokens, "window": pa.nulls(len(tokens), "int64"), "n": counts})
+        yield pa.record_batch([tokens, pa.nulls(len(tokens), "int64"), counts], names)
         windows, counts = pa.array(byte_windows(words)[0].view(np.int64)).value_counts().flatten()
-        yield pa.record_batch({"word": pa.nulls(len(counts), "binary"), "window": windows, "n": counts})
+        yield pa.record_batch([pa.nulls(len(counts), "binary"), windows, counts], names)
 
 
 def _count_bits(windows: DataFrame, table_bits: int) -> np.ndarray:
@@ -187,7 +191,7 @@ def _learn_mixer(windows: DataFrame, n_windows: int, bit_counts: np.ndarray) ->
 
 
 def _most_common(word_counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words of high count. A histogram finds the cut, so nothing is sorted."""
+    """At most ``limit`` short words of high count. A histogram, not a sort, finds the cut."""
     short = word_counts.where(F.length("word") <= _LONGEST_COMMON_WORD)
     level = F.floor(4 * F.log2("n"))
     lowest = math.inf

@@ -30,9 +30,9 @@ def scan_licenses(
     ``label``, ``template``, ``first_word`` (from 0), ``n_words`` and ``score``. The score is the
     matched share of the template's IDF, and lower for a short match; without a match it is 0.
 
-    A null or empty text has no words. Texts of any length are searched in full. Matches that overlap
-    or tie are all listed, by position and then in the order of the templates. Null ids and repeated
-    rows pass through as they are, and other columns are ignored.
+    A null or empty text has no words. Texts of any length are searched in full. Matches that
+    overlap or tie are all listed, by position and then in the order of the templates. Null ids and
+    repeated rows pass through as they are, and other columns are ignored.
     """
     idf = inverse_document_frequencies(docs, template_vocabulary(templates))
     index = LicenseIndex(templates, idf, coverage)

@@ -65,7 +65,7 @@ def mix_sources(
     seed: int = 0,
     max_patterns: int = 200_000,
 ) -> Mix:
-    """Plan a mix of ``budget`` times the corpus's words, using no document over ``max_epochs`` times.
+    """Plan a mix of ``budget`` times the corpus's words, in at most ``max_epochs`` passes.
 
     ``membership`` is the array of a document's sources, by default just its ``source``. Targets
     follow the weights, up to ``max_epochs`` times a source's size. Sources that overlap may not be

@@ -1,8 +1,8 @@
 """Comparing two cells of shingle sets: prefix filters under several global orders, then the check.
 
-Two sets with a Jaccard similarity of ``t`` share one of their first ``n - ceil(t * n) + 1`` shingles
-under *every* global order. Each order thus gives a filter that loses nothing, and their intersection
-is much sharper than any one (Rong et al., 2013).
+Two sets with a Jaccard similarity of ``t`` share one of their first ``n - ceil(t * n) + 1``
+shingles under *every* global order. Each order thus gives a filter that loses nothing, and their
+intersection is much sharper than any one (Rong et al., 2013).
 
 All orders put first the shingles that only one set has. Those can match nothing, so a set is stored
 as its ``size`` and its ``shared`` shingles, rarest first.
@@ -32,7 +32,7 @@ _COLUMNS_PER_PRODUCT = 4096
 
 
 class Cell:
-    """Sets with ``set_id``, ``size``, ``copies``, ``shared``, and a ``crowd`` that is null for most."""
+    """Sets with ``set_id``, ``size``, ``copies``, ``shared``, and a mostly null ``crowd``."""
 
     def __init__(self, sets: pa.StructArray, threshold: Fraction) -> None:
         self.ids, self.sizes, self.copies, self.crowds = (

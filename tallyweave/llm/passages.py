@@ -10,7 +10,7 @@ from tallyweave.llm.texts import flat_bytes, offsets_of, owners, scramble, split
 
 PASSAGE_BYTES = 512
 
-# Kinds of bytes, whose neighbouring pairs outline a text's typography. All others are one more kind.
+# Kinds of bytes, whose neighbouring pairs outline a text's typography. The rest are one more.
 _BYTE_KINDS = (
     string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
     string.ascii_uppercase.encode(),
@@ -42,8 +42,8 @@ class Passages(NamedTuple):
 def describe_passages(texts: pa.Array) -> Passages:
     """Cut each text into equal passages of at most ``PASSAGE_BYTES``. An empty text has one.
 
-    The features are the square roots of the shares of bytes, of pairs of byte kinds, of hashed words
-    and of word lengths, then three measures of repetition and the passage's length.
+    The features are the square roots of the shares of bytes, of pairs of byte kinds, of hashed
+    words and of word lengths, then three measures of repetition and the passage's length.
     """
     data, text_offsets = flat_bytes(texts)
     text_lengths = np.diff(text_offsets)

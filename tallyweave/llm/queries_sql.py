@@ -12,7 +12,8 @@ SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM ({_LO
 
 EXACT_COPIES = r"""
 WITH digests AS (
-    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
+    SELECT doc_id,
+        sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS digest
     FROM documents
 )
 SELECT doc_id, min(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

@@ -30,8 +30,9 @@ _LEAST_PER_CELL = 6
 def find_crowds(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
     """The ``crowd`` of each set that one linear pass links into a large group, if there is any.
 
-    Near copies mostly agree on their first shingle under either hash order. Where many sets do, they
-    are dealt at random to cells, once for each order, so that the cells overlap and chain together.
+    Near copies mostly agree on their first shingle under either hash order. Where many sets do,
+    they are dealt at random to cells, once for each order, so that the cells overlap and chain
+    together.
     """
     capacity = _capacity(sets)
     firsts = F.posexplode(F.array(F.array_min("shared"), F.array_max("shared")))
@@ -51,8 +52,9 @@ def find_crowds(sets: DataFrame, threshold: Fraction) -> DataFrame | None:
 def narrow_to_cliques(sets: DataFrame, crowds: DataFrame, threshold: Fraction) -> DataFrame:
     """The members of each crowd that are certain to be linked, every one with every other.
 
-    Let the core be the ``c`` shingles that most members have. Sets with ``a`` and ``b`` of them share
-    at least ``a + b - c``. Whether that is enough splits into one condition for each of the two.
+    Let the core be the ``c`` shingles that most members have. Sets with ``a`` and ``b`` of them
+    share at least ``a + b - c``. Whether that is enough splits into one condition for each of the
+    two.
     """
     members = save_step(sets.join(crowds, "set_id")).rows
     held = members.select("crowd", "set_id", "size", F.explode("shared").alias("shingle"))

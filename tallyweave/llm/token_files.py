@@ -23,9 +23,9 @@ from tallyweave.llm.tokenizing import ID_TYPE, Tokenizer
 def write_flat_tokens(docs: DataFrame, tokenizer: Tokenizer, end_id: int, folder: str) -> DataFrame:
     """Write each text's ids, then ``end_id``, to one file per task in a new folder. No shuffle.
 
-    Returns the table ``<folder>/contents``, with each row's ``doc_id``, its file's ``path``, and its
-    ``ordinal`` in that file. A null or empty text is just the end id. Texts of any length, null ids
-    and repeated rows are written like any other, and other columns are ignored.
+    Returns the table ``<folder>/contents``, with each row's ``doc_id``, its file's ``path``, and
+    its ``ordinal`` in that file. A null or empty text is just the end id. Texts of any length, null
+    ids and repeated rows are written like any other, and other columns are ignored.
     """
     folder = new_output_folder(docs.sparkSession, folder)
 

@@ -33,8 +33,8 @@ def prose(seed, n_words):
     """Sentences of invented words, a few of which are very common."""
     draw, words = random.Random(seed), []
     for n in range(n_words):
-        is_common = draw.random() < 0.3
-        word = "".join(draw.choices(_SYLLABLES[:4] if is_common else _SYLLABLES, k=3 - 2 * is_common))
+        syllables, length = (_SYLLABLES[:4], 1) if draw.random() < 0.3 else (_SYLLABLES, 3)
+        word = "".join(draw.choices(syllables, k=length))
         words.append(word.capitalize() if n % 9 == 0 else word + "." * (n % 9 == 8))
     return " ".join(words)
 

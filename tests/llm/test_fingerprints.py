@@ -16,7 +16,8 @@ def lines(start, stop):
 def test_only_the_multiset_of_paragraphs_counts(spark):
     equal = ["a\nb\nb", "b\na\nb", "\nb\r\n\nb\na\n"]
     others = ["a\nb", "a\na\nb", "a b b", "A\nb\nb", "", LONG_TEXT + "a", LONG_TEXT + "b"]
-    hexed = documents(spark, equal + others).select("doc_id", fingerprints.to_hex(fingerprint("text")))
+    docs = documents(spark, equal + others)
+    hexed = docs.select("doc_id", fingerprints.to_hex(fingerprint("text")))
     digits = [value for _, value in rows(hexed)]
     assert len(set(digits[:3])) == 1 and len(set(digits)) == 1 + len(others)
     assert len(set(map(len, digits))) == 1

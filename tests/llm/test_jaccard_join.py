@@ -82,7 +82,7 @@ def test_dense_overlaps_under_other_parameters(spark):
 
 
 def test_odd_rows_and_ties_with_the_threshold(spark):
-    on_the_edge = [(20, numbered_words(0, 8)), (21, numbered_words(0, 9)), (22, numbered_words(0, 11))]
+    on_the_edge = enumerate([numbered_words(0, stop) for stop in (8, 9, 11)], 20)
     records = [*ODD_ROWS, *on_the_edge, (1, edited(LONG_TEXT, 5, -5)), (2, "ONE")]
     linked = rows(link_similar(odd_documents(spark, records)))
     assert linked == brute_force(records)
@@ -100,7 +100,8 @@ def test_an_empty_table(spark):
 
 def test_the_sieve_clears_texts_that_only_share_a_passage(spark):
     passage = prose("passage", 60)
-    texts = [f"{passage} {prose(n, 60)}" for n in range(5)] + [prose(9, 99), edited(prose(9, 99), 0)]
+    texts = [f"{passage} {prose(n, 60)}" for n in range(5)]
+    texts += [prose(9, 99), edited(prose(9, 99), 0)]
     sieved = sieve(documents(spark, texts), 5, FOUR_FIFTHS)
     assert rows(sieved.suspects, "doc_id") == [(5,), (6,)]
     assert sieved.cleared.count() == 5

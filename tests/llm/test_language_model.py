@@ -57,7 +57,8 @@ def test_the_chances_of_all_next_bytes_sum_to_one(model, n_bytes):
 
 
 def test_the_learnt_mixer_beats_trusting_the_longest_context(model):
-    learnt, plain = (Scorer(model.bit_counts, m.to_vector()) for m in (model.mixer, Mixer.untrained()))
+    mixers = model.mixer, Mixer.untrained()
+    learnt, plain = (Scorer(model.bit_counts, mixer.to_vector()) for mixer in mixers)
     assert bits(learnt, prose("new", 500)) < 0.97 * bits(plain, prose("new", 500))
 
 

@@ -15,7 +15,8 @@ BSD = next(template.text for template in TEMPLATES if template.name == "bsd-gran
 
 
 def matches(spark, texts, *options):
-    return list(mapping(scan_licenses(documents(spark, texts), *options), "doc_id", "matches").values())
+    scanned = scan_licenses(documents(spark, texts), *options)
+    return list(mapping(scanned, "doc_id", "matches").values())
 
 
 def test_names_are_found_wherever_a_plain_search_finds_them(spark):
@@ -33,7 +34,7 @@ def test_names_are_found_wherever_a_plain_search_finds_them(spark):
 
 
 def test_every_template_finds_itself(spark):
-    texts = [f"{prose(n, 20)} {template.text} {prose(n, 5)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"{prose(0, 20)} {template.text} {prose(1, 5)}" for template in TEMPLATES]
     for template, found in zip(TEMPLATES, matches(spark, texts), strict=True):
         assert [match.first_word for match in found if match.template == template.name] == [20]
 

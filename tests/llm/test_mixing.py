@@ -50,7 +50,8 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
 
 def test_shared_documents_serve_the_source_that_has_no_others(spark):
     records = [(n, "w " * 10, ["web", "science"] if n < 20 else ["web"]) for n in range(100)]
-    docs = table(spark, "doc_id long, text string, tags array<string>", [*records, (100, "w", None)])
+    records.append((100, "w", None))
+    docs = table(spark, "doc_id long, text string, tags array<string>", records)
     mix = mix_sources(docs, {"web": 7, "science": 3}, 1000 / 1001, membership=F.col("tags"))
     assert mapping(mix.sources, "source", "routed") == {"web": 700, "science": 300}
     served = mix.choices.select(F.col("doc_id") < 20, F.explode("serves"))

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tallyweave.llm.tables import LABELS, load_documents, save_stage
 from tests.helpers import rows, table
-from tests.llm.corpus import ODD_ROWS, edited, junk, library_bpe, odd_documents, packed, prose
+from tests.llm.corpus import edited, junk, library_bpe, odd_documents, packed, prose
 
 
 def write_corpus(spark, folder, records, labels):

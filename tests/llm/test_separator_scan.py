@@ -32,7 +32,7 @@ def by_name(counts):
 
 
 @pytest.mark.parametrize(("id_bytes", "block_tokens"), [(2, 1), (4, 7), (2, 1000)])
-def test_documents_are_stitched_across_any_number_of_blocks(spark, tmp_path, id_bytes, block_tokens):
+def test_documents_are_stitched_across_many_blocks(spark, tmp_path, id_bytes, block_tokens):
     files = {
         "random": np.random.default_rng(0).choice([END, 5, 6, 7], 200).tolist(),
         "long": [5] * 60 + [END, END] + [6] * 30,
