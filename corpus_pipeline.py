@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row its ``doc_id``, its packed ``token_ids``, and digests from decoding them again.
 
-    A null or empty text has no ids. Each of repeated rows is encoded, and other columns are left out.
+    A null or empty text has no ids. Repeated rows are each encoded. Other columns are left out.
     """
     return encode_and_verify(docs, keep_ids=True)
 
