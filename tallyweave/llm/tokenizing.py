@@ -76,7 +76,9 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, np.bool_)
     is_cut[1:-1] = is_among(data[:-1], _ALPHANUMERIC) & is_among(data[1:], b".,;:!?\n")
     is_cut[1:-1] |= is_visible[:-1] & is_space[1:]
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:]
+    goes_on_visibly = np.append(is_visible, False)
+    goes_on_visibly[offsets] = False
+    is_cut[:-1] |= is_space & goes_on_visibly[1:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -5,7 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyweave.llm.elias_fano import EliasFano
@@ -26,7 +26,8 @@ from tests.llm.corpus import (
 )
 
 EXAMPLES = settings(max_examples=200, deadline=None, derandomize=True, database=None)
-AWKWARD_TEXT = st.text(" \n\t\x1c 'stlAΣİé日🙂09.,:!#<|≯́", max_size=30)
+AWKWARD_TEXT = st.text(" \n\t\x1c 'stlAΣİé×ßª日🙂09.,:!#<|≯́", max_size=30)
+SMALL = st.integers(0, 12)
 END = 2
 
 
@@ -41,6 +42,7 @@ def named_tokenizer(request, session):
 
 
 @EXAMPLES
+@example(texts=["ends in white space\n\n", "which the next text must not cut"])
 @given(texts=st.lists(AWKWARD_TEXT, min_size=1, max_size=4))
 def test_encoding_word_by_word_equals_the_library(named_tokenizer, texts):
     name, tokenizer = named_tokenizer
@@ -49,7 +51,7 @@ def test_encoding_word_by_word_equals_the_library(named_tokenizer, texts):
 
 
 @EXAMPLES
-@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9)), st.integers(0, 9), st.integers(0, 30))
+@given(st.lists(st.integers(0, 2**64 - 1) | SMALL), SMALL, SMALL)
 def test_any_range_of_any_values_comes_back(values, start, stop):
     values.sort()
     coded = EliasFano.from_bytes(EliasFano.of(np.array(values, np.uint64)).to_bytes())
