@@ -39,10 +39,10 @@ def bpe_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Enc
     """A function from texts to packed ids that runs each match of ``pattern`` on its own."""
     encode_piece, split = BpeTransducer(ranks).encode, regex.compile(pattern).findall
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [b"".join([encode_piece(piece.encode()) for piece in split(w)]) for w in words]
+    def encode_word(word: str) -> bytes:
+        return b"".join([encode_piece(piece.encode()) for piece in split(word)])
 
-    return CachingEncoder(encode_words, by_word=pattern == SPLIT_PATTERN)
+    return CachingEncoder(encode_word, by_word=pattern == SPLIT_PATTERN)
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

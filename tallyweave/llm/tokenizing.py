@@ -5,11 +5,12 @@ Token ids travel packed, as little-endian unsigned 32-bit integers in a binary c
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ _LONGEST_CACHED = 48
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _VISIBLE = bytes(range(0x21, 0x7F))
+# In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
+_STARTS_VISIBLE = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 
 # Steps of a tokenizer file that never look across a cut of ``word_cuts``, and the split patterns
 # and replacements for which that holds.
@@ -70,26 +74,30 @@ def unpack_ids(packed: Column | str) -> Column:
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the texts, and places inside them where the usual split patterns must split.
 
-    Those are the spaces next to a visible ASCII character, and the stops after a letter or digit.
+    Those are the spaces and line feeds next to a visible character, and the stops after a digit or
+    a Latin-1 letter.
     """
-    is_space, is_visible = data == ord(" "), is_among(data, _VISIBLE)
-    is_cut = np.zeros(len(data) + 1, np.bool_)
-    is_cut[1:-1] = is_among(data[:-1], _ALPHANUMERIC) & is_among(data[1:], b".,;:!?\n")
-    is_cut[1:-1] |= is_visible[:-1] & is_space[1:]
-    goes_on_visibly = np.append(is_visible, False)
+    is_feed, ends_word = data == ord("\n"), is_among(data, _ALPHANUMERIC).copy()
+    is_gap = is_feed | (data == ord(" "))
+    # All that starts with C3 is a letter, but for the signs of multiplication and division.
+    ends_word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    goes_on_visibly = np.append(is_among(data, _STARTS_VISIBLE), False)
     goes_on_visibly[offsets] = False
-    is_cut[:-1] |= is_space & goes_on_visibly[1:]
+    is_cut = np.append(is_gap & goes_on_visibly[1:], False)
+    is_cut[1:] |= is_feed & goes_on_visibly[1:]
+    is_cut[1:-1] |= ends_word[:-1] & is_among(data[1:], b".,;:!?")
+    is_cut[1:-1] |= is_among(data[:-1], _VISIBLE) & is_gap[1:]
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
 class CachingEncoder:
-    """Encodes texts through ``encode``, a function from strings to their packed ids.
+    """Encodes texts through ``encode``, a function from a string to its packed ids.
 
     With ``by_word`` that sees only the words which it has not been given lately.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], by_word: bool) -> None:
+    def __init__(self, encode: Callable[[str], bytes], by_word: bool) -> None:
         self._encode, self._by_word = encode, by_word
         self._known: dict[bytes, bytes] = {}
 
@@ -108,10 +116,10 @@ class CachingEncoder:
             # Frequent words were met early, so the latest entries are the ones to go.
             for _ in range(len(self._known) // 4):
                 self._known.popitem()
-        for n, ids in zip(new, self._encode([words[n].decode(errors="replace") for n in new])):
-            encoded[n] = ids
+        for n in new:
+            encoded[n] = self._encode(words[n].decode(errors="replace"))
             if len(words[n]) <= _LONGEST_CACHED:
-                self._known[words[n]] = ids
+                self._known[words[n]] = encoded[n]
         return encoded
 
 
@@ -122,17 +130,32 @@ def _library_encoder(definition: str) -> Encoder:
     library.encode_special_tokens = True
     library.no_truncation()
     library.no_padding()
+    by_word = _works_word_by_word(json.loads(definition))
+    spelling = _model_spelling(library) if by_word else None
+    is_plain, tokenize = re.compile(f" ?[{_LATIN_1_LETTERS}]+").fullmatch, library.model.tokenize
 
-    def encode(words: list[str]) -> list[bytes]:
-        ids = [
-            encoding.ids
-            for at in range(0, len(words), 1024)
-            for encoding in library.encode_batch_fast(words[at : at + 1024], False, False)
-        ]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        return as_list(binary_array(flat, offsets_of(list(map(len, ids)))))
+    def encode(word: str) -> bytes:
+        if spelling and is_plain(word):
+            ids = [token.id for token in tokenize(word.translate(spelling))]
+        else:
+            ids = library.encode(word, add_special_tokens=False).ids
+        return pack(f"<{len(ids)}I", *ids)
 
-    return CachingEncoder(encode, by_word=_works_word_by_word(json.loads(definition)))
+    return CachingEncoder(encode, by_word)
+
+
+def _model_spelling(library: tokenizers.Tokenizer) -> dict[int, str]:
+    """What the steps before the library's model make of a Latin-1 letter, or of a leading space.
+
+    With this a plain word can go straight to the model, which takes a quarter of the time.
+    """
+
+    def prepared(text: str) -> str:
+        normalized = library.normalizer.normalize_str(text) if library.normalizer else text
+        return "".join(piece for piece, _ in library.pre_tokenizer.pre_tokenize_str(normalized))
+
+    space = prepared(" a").removesuffix(prepared("a"))
+    return str.maketrans({" ": space, **{letter: prepared(letter) for letter in _LATIN_1_LETTERS}})
 
 
 def _works_word_by_word(definition: dict) -> bool:
