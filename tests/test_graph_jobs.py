@@ -8,6 +8,7 @@ from tallyweave.jobs import exports
 from tallyweave.jobs.ingest import ingest_graph
 from tallyweave.operators.graphs.audit import audit_adjacency
 from tallyweave.queries import graph_steps
+from tallyweave.session import overriding
 from tallyweave.sources.coordinates import read_cells
 from tallyweave.sources.text import read_lines
 from tests.awkward_tables import write_tables
@@ -139,7 +140,8 @@ def test_several_tasks_unpack_a_hub_whose_line_stays_one_row(spark, tmp_path, mo
     monkeypatch.setattr("tallyweave.sources.adjacency.NEIGHBORS_PER_LINE", 50)
     neighbors = ",".join(map(str, range(1, 2001)))
     data_dir = write_tables(tmp_path, {"graph_lines": [(9, f"0,{neighbors}")]})
-    assert fullest_task(graph_steps.to_edges(spark, data_dir)) <= 1000
+    with overriding(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert fullest_task(graph_steps.to_edges(spark, data_dir)) <= 1000
     assert rows(graph_steps.component_sizes(spark, data_dir)) == [(0, 2001)]
     assert rows(graph_steps.attach_labels(spark, data_dir)) == [(0, 9, neighbors, 0)]
     assert rows(graph_steps.stage_table(spark, data_dir)) == [(9, 0, neighbors)]

@@ -222,7 +222,7 @@ def test_linked_vertices_get_closer_vectors_than_random_ones(spark, any_dir):
 
 
 def test_no_task_makes_all_the_copies_of_the_catalogue(crowded):
-    catalogue = crowded.range(30, numPartitions=1).withColumn("slice", F.lit(0))
+    catalogue = crowded.range(30, numPartitions=1).withColumn("slice", F.col("id") % 1)
     copies = copies_per_block(catalogue, n_blocks=200, n_slices=1)
     assert copies.distinct().count() == copies.count() == 30 * 200
     assert fullest_task(copies) < 30 * 200 / 3
