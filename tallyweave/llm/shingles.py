@@ -5,13 +5,14 @@ that they do not with a chance below 1e-11.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -36,6 +37,8 @@ from tallyweave.plans.sizing import broadcast_if_few
 _BYTES_PER_BUCKET = 8 << 20
 # Buckets are hashed to tasks, so even a small corpus needs many of them to load all evenly.
 _MIN_BUCKETS = 128
+# A chunk or bucket sends parcels to at most this many buckets, so that each has dozens of shingles.
+FAN_OUT = 8192
 
 _TALLY = pa.schema(dict.fromkeys(["doc_id", "n_shingles", "n_shared"], pa.int64()))
 _PARCELS = pa.schema(
@@ -43,6 +46,14 @@ _PARCELS = pa.schema(
 )
 
 
+class _Met(NamedTuple):
+    """Shingles that were met ``once``, with the ids of their ``holders``, or ``repeated``."""
+
+    once: np.ndarray
+    holders: np.ndarray
+    repeated: np.ndarray
+
+
 class Sieved(NamedTuple):
     """The ``doc_id`` and ``n_shingles`` of the cleared rows, and the other rows as they were."""
 
@@ -75,20 +86,38 @@ def sieve(docs: DataFrame, width: int, threshold: Fraction) -> Sieved:
     """Clear the documents of which less than ``threshold`` occurs in any other document.
 
     In an order that puts rare shingles first, their prefixes hold only shingles that no other has.
-    Each shingle is shuffled once, as four bytes and its holder. One that several documents of a
-    chunk have travels once for the chunk, so no shingle is hot. Collisions, and rows with the same
-    id, can only keep a document that might have been cleared.
+    Shingles travel to their bucket in parcels, by way of other buckets if there are very many. On
+    each leg a repeated one travels only once, so no bucket grows with the corpus. Collisions, and
+    rows with the same id, can only keep a document that might have been cleared.
     """
     n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_buckets = max(_MIN_BUCKETS, math.ceil(n_bytes / _BYTES_PER_BUCKET))
+    strides = [1]
+    while strides[0] * FAN_OUT < n_buckets:
+        strides.insert(0, strides[0] * FAN_OUT)
 
     def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * CHUNK_BYTES):
-            yield from _parcels(chunk, width, n_buckets)
-
-    texts = spread(docs.select("doc_id", text_bytes()))
-    buckets = texts.mapInArrow(deal, from_arrow_schema(_PARCELS)).groupBy("bucket")
-    tally = save_step(buckets.applyInArrow(_tally_bucket, from_arrow_schema(_TALLY))).rows
+            shingles, offsets = shingle_sets(chunk["text"], width)
+            ids, sizes = chunk["doc_id"].fill_null(0).to_numpy().astype(np.int64), np.diff(offsets)
+            tally = _table(_TALLY, doc_id=chunk["doc_id"], n_shingles=sizes)
+            sifted = _sift(tally, _Met(shingles, np.repeat(ids, sizes), shingles[:0]))
+            origin = xxhash.xxh32_intdigest(ids.tobytes() + shingles[:64].tobytes())
+            yield from _pack(*sifted, origin, n_buckets, strides[0]).to_batches()
+
+    def relay(stride: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda parcels: _pack(
+            *_sift(*_unpack(parcels, np.uint64)), parcels["bucket"][0].as_py(), n_buckets, stride
+        )
+
+    def count(parcels: pa.Table) -> pa.Table:
+        return _sift(*_unpack(parcels, np.uint32))[0]
+
+    texts, schema = spread(docs.select("doc_id", text_bytes())), from_arrow_schema(_PARCELS)
+    buckets = texts.mapInArrow(deal, schema).groupBy("bucket")
+    for stride in strides[1:]:
+        buckets = buckets.applyInArrow(relay(stride), schema).groupBy("bucket")
+    tally = save_step(buckets.applyInArrow(count, from_arrow_schema(_TALLY))).rows
 
     holder, smallest = F.zeroifnull("doc_id"), F.min(F.nullifzero("n_shingles"))
     is_suspect = F.sum("n_shared") * threshold.denominator >= smallest * threshold.numerator
@@ -102,47 +131,53 @@ def sieve(docs: DataFrame, width: int, threshold: Fraction) -> Sieved:
     )
 
 
-def _parcels(chunk: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row for each document with what it shares inside the chunk, and a row for each bucket."""
-    shingles, offsets = shingle_sets(chunk["text"], width)
-    ordered = np.sort(shingles)
+def _sift(tally: pa.Table, met: _Met) -> tuple[pa.Table, _Met]:
+    """Add to the tally, for each holder, its shingles that now turn out to be repeated."""
+    ordered = np.sort(np.concatenate([met.once, met.repeated, met.repeated]))
     repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]]).unique()
-    is_shared = pc.is_in(shingles, repeated).to_numpy(zero_copy_only=False)
-    ids = chunk["doc_id"].fill_null(0).to_numpy().astype(np.int64)
-    yield _parcel(
-        bucket=(ids[0] % n_buckets + np.arange(len(ids))) % n_buckets,
-        doc_id=chunk["doc_id"],
-        n_shingles=np.diff(offsets),
-        n_shared=np.diff(offsets_of(is_shared)[offsets]),
+    is_shared = pc.is_in(met.once, repeated).to_numpy(zero_copy_only=False)
+    ids, counts = pa.array(met.holders[is_shared]).value_counts().flatten()
+    return (
+        pa.concat_tables([tally, _table(_TALLY, doc_id=ids, n_shared=counts)]),
+        _Met(met.once[~is_shared], met.holders[~is_shared], repeated.to_numpy()),
     )
 
-    def by_bucket(hashes: np.ndarray, *more: np.ndarray) -> list[pa.Array]:
-        buckets = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets))
+
+def _pack(tally: pa.Table, met: _Met, origin: int, n_buckets: int, stride: int) -> pa.Table:
+    """The tally's rows dealt out evenly, and a parcel for each run of ``stride`` buckets.
+
+    ``origin`` picks the bucket within a run. On the last leg a shingle needs only four bytes.
+    """
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        own = ((hashes >> 32) % n_buckets).astype(np.min_scalar_type(n_buckets + stride))
+        return own // stride * stride + origin % stride
+
+    def by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
         order = np.argsort(buckets, kind="stable")
         cuts = np.append(buckets[order].searchsorted(used), len(order))
-        return [binary_array(values[order], cuts) for values in (hashes.astype(np.uint32), *more)]
-
-    used = np.sort(pa.array((shingles >> 32) % n_buckets).unique()).astype(np.int64)
-    once, holders = by_bucket(shingles[~is_shared], np.repeat(ids, np.diff(offsets))[~is_shared])
-    (repeated,) = by_bucket(repeated.to_numpy())
-    yield _parcel(bucket=used, once=once, holders=holders, repeated=repeated)
+        return [binary_array(values[order], cuts) for values in columns]
 
+    kind = np.uint32 if stride == 1 else np.uint64
+    of_once, of_repeated = bucket_of(met.once), bucket_of(met.repeated)
+    used = np.sort(pa.array(np.concatenate([of_once, of_repeated])).unique())
+    once, holders = by_bucket(of_once, met.once.astype(kind), met.holders)
+    (repeated,) = by_bucket(of_repeated, met.repeated.astype(kind))
+    parcels = _table(_PARCELS, bucket=used, once=once, holders=holders, repeated=repeated)
+    dealt = tally.append_column("bucket", [(origin + np.arange(tally.num_rows)) % n_buckets])
+    return pa.concat_tables([parcels, dealt], promote_options="default")
 
-def _parcel(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    absent = {field.name: pa.nulls(len(columns["bucket"]), field.type) for field in _PARCELS}
-    return pa.record_batch(absent | columns).cast(_PARCELS)
 
+def _unpack(parcels: pa.Table, kind: type) -> tuple[pa.Table, _Met]:
+    def joined(name: str) -> np.ndarray:
+        return flat_bytes(parcels[name].drop_null().combine_chunks())[0]
 
-def _tally_bucket(parcels: pa.Table) -> pa.Table:
-    """The bucket's document rows, and for each holder the shingles that other chunks have too."""
+    met = (joined(name).view(own) for name, own in zip(_Met._fields, (kind, np.int64, kind)))
+    return parcels.filter(parcels["once"].is_null()).select(_TALLY.names).cast(_TALLY), _Met(*met)
 
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return flat_bytes(parcels[name].drop_null().combine_chunks())[0].view(kind)
 
-    once, holders = unpacked("once", np.uint32), unpacked("holders", np.int64)
-    ordered = np.sort(np.concatenate([once, unpacked("repeated", np.uint32)]))
-    is_shared = pc.is_in(once, pa.array(ordered[1:][ordered[1:] == ordered[:-1]]))
-    ids, counts = pa.array(holders).filter(is_shared).value_counts().flatten()
-    documents = parcels.select(_TALLY.names).filter(pc.field("n_shingles").is_valid())
-    found = pa.table([ids, pa.nulls(len(ids), pa.int64()), counts], schema=_TALLY)
-    return pa.concat_tables([documents.cast(_TALLY), found])
+def _table(schema: pa.Schema, **columns: pa.Array | np.ndarray) -> pa.Table:
+    """A table with nulls in the columns that are not given."""
+    n_rows = len(columns[schema.names[0]])
+    absent = {field.name: pa.nulls(n_rows, field.type) for field in schema}
+    return pa.table(absent | columns).cast(schema)

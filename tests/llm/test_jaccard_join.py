@@ -8,9 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyweave.llm import order_filter
+from tallyweave.llm import order_filter, shingles
 from tallyweave.llm.jaccard_join import drop_near_copies, link_similar
-from tallyweave.llm.shingles import sieve
 from tests.helpers import rows
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -98,11 +97,13 @@ def test_an_empty_table(spark):
     assert link_similar(odd_documents(spark, [])).isEmpty()
 
 
-def test_the_sieve_clears_texts_that_only_share_a_passage(spark):
+@pytest.mark.parametrize("fan_out", [shingles.FAN_OUT, 6], ids=["one leg", "three legs"])
+def test_the_sieve_clears_texts_that_only_share_a_passage(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(shingles, "FAN_OUT", fan_out)
     passage = prose("passage", 60)
     texts = [f"{passage} {prose(n, 60)}" for n in range(5)]
     texts += [prose(9, 99), edited(prose(9, 99), 0)]
-    sieved = sieve(documents(spark, texts), 5, FOUR_FIFTHS)
+    sieved = shingles.sieve(documents(spark, texts).repartitionByRange(7, "doc_id"), 5, FOUR_FIFTHS)
     assert rows(sieved.suspects, "doc_id") == [(5,), (6,)]
     assert sieved.cleared.count() == 5
 
