@@ -45,7 +45,7 @@ def cheapest_flow(
             on_offer = size * step // STEPS_PER_EPOCH
             while sent := network.augment(pattern, on_offer - supplied[pattern]):
                 supplied[pattern] += sent
-    return {source: +network.flows[source] for source in quotas}
+    return {source: network.flows[source] for source in quotas}
 
 
 class _Network:
@@ -54,6 +54,8 @@ class _Network:
     def __init__(self, quotas: Mapping[Source, int]) -> None:
         self.unmet = dict(quotas)
         self.flows: dict[Source, Counter] = defaultdict(Counter)
+        # No path from these sources leads to an unmet quota, and no later flow can open one.
+        self._dead_ends: set[Source] = set()
 
     def augment(self, start: Pattern, most: int) -> int:
         """Send up to ``most`` words from a pattern along one path, and say how many went."""
@@ -68,19 +70,23 @@ class _Network:
             self.flows[source][pattern] += sent
         for pattern, source in relieved:
             self.flows[source][pattern] -= sent
+            if not self.flows[source][pattern]:
+                del self.flows[source][pattern]
         self.unmet[last] -= sent
         return sent
 
     def _path_to_unmet_quota(self, start: Pattern) -> list[tuple[Pattern, Source]]:
-        waiting, seen = deque([(start, [])]), set()
+        waiting, seen = deque([([start], [])]), set()
         while waiting:
-            pattern, path = waiting.popleft()
-            for source in pattern:
-                if source in seen:
-                    continue
-                seen.add(source)
-                longer = [*path, (pattern, source)]
-                if self.unmet[source]:
-                    return longer
-                waiting.extend((other, longer) for other in +self.flows[source])
+            patterns, path = waiting.popleft()
+            for pattern in patterns:
+                for source in pattern:
+                    if source in seen or source in self._dead_ends:
+                        continue
+                    seen.add(source)
+                    longer = [*path, (pattern, source)]
+                    if self.unmet[source]:
+                        return longer
+                    waiting.append((self.flows[source], longer))
+        self._dead_ends |= seen
         return []

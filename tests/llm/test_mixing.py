@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ def test_the_flow_is_as_large_and_as_cheap_as_any(seed):
     assert found == best_by_enumeration(sizes, quotas, 2)
 
 
+def test_thousands_of_patterns_meet_all_quotas():
+    sources = "abcdefghijkl"
+    sizes = {pattern: 100 for n in range(1, 13) for pattern in combinations(sources, n)}
+    quotas = {source: 8000 * n for n, source in enumerate(sources)}
+    assert {s: flow.total() for s, flow in cheapest_flow(sizes, quotas, 2).items()} == quotas
+
+
 def test_shared_documents_serve_the_source_that_has_no_others(spark):
     records = [(n, "w " * 10, ["web", "science"] if n < 20 else ["web"]) for n in range(100)]
     records.append((100, "w", None))
