@@ -36,7 +36,8 @@ def find_copies(
     asks to have it reported there too.
 
     A null text equals the empty one, and texts of any length are compared in full. A null id comes
-    after all others. Repeated rows each count as a copy. Other columns are ignored.
+    after all others. Repeated rows each count as a copy. Other columns are ignored, and an empty
+    table gives no rows.
     """
     unique, suspects = _refine(docs, normalize, prefix_bytes, digest_all)
     alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}

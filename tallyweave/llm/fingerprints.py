@@ -10,7 +10,7 @@ against accidents, not against someone who searches for collisions.
 
 A paragraph is a line that is not empty, and counts as often as it occurs. A null text is empty and
 has the zero vector. Texts of any length count in full. Every row is handled on its own, so ids,
-repeated rows and other columns make no difference.
+repeated rows and other columns make no difference, and an empty table stays empty.
 """
 
 from collections.abc import Callable

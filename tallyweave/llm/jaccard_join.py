@@ -47,7 +47,7 @@ def link_similar(
 
     A text of fewer words than a shingle is one shingle. A null text, or one without words, has none
     and no links. Texts of any length count in full. A null id comes after all others, and repeated
-    rows are linked like any copies. Other columns are ignored.
+    rows are linked like any copies. Other columns are ignored, and an empty table gives no rows.
     """
     ratio = _as_ratio(threshold)
     cleared, suspects = sieve(docs, shingle_words, ratio)

@@ -99,7 +99,8 @@ def score_texts(
     The counts of up to ``common_words`` words are broadcast, and the others are joined.
 
     A null or empty text is just an end. Texts of any length are scored in full, each on its own, so
-    equal texts tie. Null ids and repeated rows pass through, and other columns are ignored.
+    equal texts tie. Null ids and repeated rows pass through, other columns are ignored, and an
+    empty table gives no rows.
     """
     spark, n_ends = docs.sparkSession, model.n_texts
     scorer = per_worker(spark, Scorer, model.bit_counts, model.mixer.to_vector())

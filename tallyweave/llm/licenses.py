@@ -32,7 +32,7 @@ def scan_licenses(
 
     A null or empty text has no words. Texts of any length are searched in full. Matches that
     overlap or tie are all listed, by position and then in the order of the templates. Null ids and
-    repeated rows pass through as they are, and other columns are ignored.
+    repeated rows pass through as they are, other columns are ignored, and no rows give none.
     """
     idf = inverse_document_frequencies(docs, template_vocabulary(templates))
     index = LicenseIndex(templates, idf, coverage)

@@ -72,7 +72,7 @@ def score_quality(docs: DataFrame, model: Parameters, *carry: Column) -> DataFra
 
     The score depends on the text alone, and on all of it. A null text is empty, and an empty one is
     scored as a single empty passage. Null ids and repeated rows pass through as they are. Other
-    columns are ignored unless they are carried.
+    columns are ignored unless they are carried, and an empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list:

@@ -37,8 +37,8 @@ def count_tokens(
     without the end id, and ``terminated``, which is false for tokens after a file's last end id.
 
     Two end ids in a row enclose a document of no tokens, and a document may be of any length. A
-    file that is listed twice is read once. Empty files, and rows with a null, give nothing. Bytes
-    after the last whole id and other columns are ignored.
+    file that is listed twice is read once. Empty tables and files, and null rows, give nothing.
+    Bytes after the last whole id and other columns are ignored.
     """
     blocks = materialize(_search(_blocks(files, id_bytes, block_tokens), end_id, id_bytes))
     ends, opened_at = F.col("ends"), F.zeroifnull("opened_at")

@@ -11,7 +11,7 @@ from tallyweave.plans.scratch import Saved, owned_by, save
 from tallyweave.session import overriding
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-LABELS = "doc_id long, quality int, toxic int"
+LABELS = "doc_id long, quality long, toxic long"
 
 _STEP_SETTINGS = {
     # Shuffle files would otherwise stay until a garbage collection, and the steps add up on disk.
