@@ -4,7 +4,9 @@ Writing a result as Parquet and reading it back cuts its lineage, survives the l
 executor, and gives the optimizer the true size of the data when it next chooses a join.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -33,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyweave-"))
+    own_folder = tempfile.mkdtemp(prefix="tallyweave-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
