@@ -6,16 +6,26 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.llm.texts import flat_bytes, map_last_column, map_texts, per_worker
-from tallyweave.llm.tokenizing import ID_TYPE, CachingEncoder, Encoder, Tokenizer
+from tallyweave.llm.texts import (
+    as_list,
+    flat_bytes,
+    join_runs,
+    map_last_column,
+    map_texts,
+    per_worker,
+)
+from tallyweave.llm.tokenizing import ID_TYPE, Encoder, Tokenizer, word_by_word
 from tallyweave.llm.transducers import BpeTransducer, Utf8Decoder
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Most words are of this form, which that pattern is known to leave whole.
+_SINGLE_MATCH = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 _IDS_PER_STEP = 4096
 
@@ -37,12 +47,19 @@ def bpe_tokenizer(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
 
 def bpe_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:
     """A function from texts to packed ids that runs each match of ``pattern`` on its own."""
-    encode_piece, split = BpeTransducer(ranks).encode, regex.compile(pattern).findall
+    transducer, split = BpeTransducer(ranks), regex.compile(pattern).findall
 
-    def encode_word(word: str) -> bytes:
-        return b"".join([encode_piece(piece.encode()) for piece in split(word)])
+    def encode_matches(texts: pa.Array) -> pa.Array:
+        found = [split(text.decode(errors="replace")) for text in as_list(texts.cast(pa.binary()))]
+        pieces = pa.array(found, pa.list_(pa.string()))
+        return join_runs(transducer.encode(pieces.values), pieces.offsets.to_numpy())
 
-    return CachingEncoder(encode_word, by_word=pattern == SPLIT_PATTERN)
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_mixed = pc.invert(pc.match_substring_regex(words.view(pa.string()), _SINGLE_MATCH))
+        single = transducer.encode(pc.if_else(is_mixed, b"", words))
+        return pc.replace_with_mask(single, is_mixed, encode_matches(words.filter(is_mixed)))
+
+    return word_by_word(encode_words) if pattern == SPLIT_PATTERN else encode_matches
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

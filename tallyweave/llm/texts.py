@@ -97,6 +97,12 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 
 
+def join_runs(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The values between each offset and the next, joined into one."""
+    data, byte_offsets = flat_bytes(values)
+    return binary_array(data, byte_offsets[offsets])
+
+
 def as_list(values: pa.Array) -> list[bytes]:
     """The values as Python objects, several times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -1,4 +1,4 @@
-"""Tokenizers for tasks. They encode each distinct word once and remember the result.
+"""Tokenizers for tasks. They encode each distinct word of a chunk only once.
 
 Token ids travel packed, as little-endian unsigned 32-bit integers in a binary column.
 """
@@ -18,7 +18,7 @@ import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.llm.texts import as_list, binary_array, flat_bytes, is_among, offsets_of, per_worker
+from tallyweave.llm.texts import as_list, binary_array, flat_bytes, is_among, join_runs, per_worker
 
 ID_TYPE = np.dtype("<u4")
 
@@ -91,36 +91,38 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-class CachingEncoder:
-    """Encodes texts through ``encode``, a function from a string to its packed ids.
+def word_by_word(encode_words: Encoder) -> Encoder:
+    """An encoder of texts that cuts them at :func:`word_cuts`, and encodes each word only once."""
 
-    With ``by_word`` that sees only the words which it has not been given lately.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes], by_word: bool) -> None:
-        self._encode, self._by_word = encode, by_word
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cuts = word_cuts(data, offsets) if self._by_word else np.unique(offsets)
+        cuts = word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(as_list(words.dictionary)), pa.binary())
-        ids, id_offsets = flat_bytes(encoded.take(words.indices))
-        return binary_array(ids, id_offsets[cuts.searchsorted(offsets)])
+        encoded = encode_words(words.dictionary).take(words.indices)
+        return join_runs(encoded, cuts.searchsorted(offsets))
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
+    return encode
+
+
+def _remembering(encode: Callable[[str], bytes]) -> Encoder:
+    """An encoder that calls ``encode`` only for the words that it has not met lately."""
+    known: dict[bytes, bytes] = {}
+
+    def look_up(values: pa.Array) -> pa.Array:
+        words = as_list(values.cast(pa.binary()))
+        encoded = list(map(known.get, words))
         new = [n for n, ids in enumerate(encoded) if ids is None]
-        if len(self._known) + len(new) > _CACHED_WORDS:
+        if len(known) + len(new) > _CACHED_WORDS:
             # Frequent words were met early, so the latest entries are the ones to go.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
+            for _ in range(len(known) // 4):
+                known.popitem()
         for n in new:
-            encoded[n] = self._encode(words[n].decode(errors="replace"))
+            encoded[n] = encode(words[n].decode(errors="replace"))
             if len(words[n]) <= _LONGEST_CACHED:
-                self._known[words[n]] = encoded[n]
-        return encoded
+                known[words[n]] = encoded[n]
+        return pa.array(encoded, pa.binary())
+
+    return look_up
 
 
 def _library_encoder(definition: str) -> Encoder:
@@ -141,7 +143,7 @@ def _library_encoder(definition: str) -> Encoder:
             ids = library.encode(word, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    return CachingEncoder(encode, by_word)
+    return word_by_word(_remembering(encode)) if by_word else _remembering(encode)
 
 
 def _model_spelling(library: tokenizers.Tokenizer) -> dict[int, str]:

@@ -1,10 +1,24 @@
 """The two state machines of byte-level BPE: from bytes to tokens, and from bytes to characters."""
 
+import math
 from collections.abc import Mapping
+from functools import lru_cache, partial
 from os.path import commonprefix
 from struct import pack
 
-_MAX_ARCS = 1 << 18
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tallyweave.llm.texts import binary_array, even_runs, flat_bytes, join_runs
+
+# A state takes a kilobyte, and on average fewer than this many arcs leave it.
+_MAX_STATES, _ARCS_PER_STATE = 1 << 17, 8
+_BYTES_AT_ONCE = 1 << 16
+# The symbol that follows the last byte of a piece.
+_END = 256
+# A longer piece would keep the others waiting, and is read on its own.
+_LONGEST_IN_STEP = 64
 
 # Well-formed UTF-8, from table 3-7 of the Unicode standard: the first byte's range, and the ranges
 # of the bytes that must follow it.
@@ -26,80 +40,111 @@ class BpeTransducer:
     """A deterministic transducer that reads a piece byte by byte and emits its BPE tokens.
 
     A nondeterministic one would guess where the token that it is reading began. A state here stands
-    for all guesses that are still open, and is named by the bytes that have not been emitted yet. An
-    arc emits the tokens on which all guesses agree. For given merges the lookahead is bounded
+    for all guesses that are still open, and is named by the bytes that have not been emitted yet.
+    An arc emits the tokens on which all guesses agree. For given merges the lookahead is bounded
     (Berglund and van der Merwe, 2023), so there are finitely many states, but too many to build.
-    Arcs are therefore compiled when they are first taken, and forgotten when there are ``max_arcs``.
+    Arcs are therefore compiled when they are first taken, and forgotten beyond ``max_states``.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = _MAX_ARCS) -> None:
-        self._ranks, self._max_arcs = ranks, max_arcs
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = _MAX_STATES) -> None:
+        self._ids = {token: pack("<I", rank) for token, rank in ranks.items()}
+        self._vocabulary = pa.record_batch({"token": [*self._ids], "ids": [*self._ids.values()]})
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
-        self._arcs: dict[int, tuple[int, bytes]] = {}
+        self._token_cuts = lru_cache(max_states)(partial(_apply_merges, ranks=ranks))
+        self._max_states = max_states
         self._forget()
 
-    def encode(self, piece: bytes) -> bytes:
-        """The packed ids of one match of the split pattern."""
-        if piece in self._ranks:
-            return pack("<I", self._ranks[piece])
-        state, output, arcs = 0, [], self._arcs
-        for byte in piece:
-            state, emitted = arcs.get(state + byte) or self._compile(state, byte)
-            output.append(emitted)
-        output.append(self._merged(self._pending[state >> 8]))
-        return b"".join(output)
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each match of the split pattern. One that is a token stays whole."""
+        pieces = pieces.cast(pa.binary())
+        whole = self._vocabulary["ids"].take(pc.index_in(pieces, self._vocabulary["token"]))
+        is_long = pc.greater(pc.binary_length(pieces), _LONGEST_IN_STEP)
+        data, offsets = flat_bytes(pc.if_else(pc.or_(is_long, whole.is_valid()), b"", pieces))
+        symbols = np.insert(data.astype(np.int32), offsets[1:], _END)
+        offsets += np.arange(len(offsets))
+        runs = (offsets[start : stop + 1] for start, stop in even_runs(offsets, _BYTES_AT_ONCE))
+        read = pa.concat_arrays([whole[:0], *(self._read_in_step(symbols, run) for run in runs)])
+        alone = pa.array(map(self._read_alone, pieces.filter(is_long).to_pylist()), pa.binary())
+        return pc.coalesce(whole, pc.replace_with_mask(read, is_long, alone))
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
         return max(map(len, self._pending))
 
-    def _forget(self) -> None:
-        self._arcs.clear()
-        self._pending, self._states = [b""], {b"": 0}
-        self._cuts: dict[bytes, tuple[int, ...]] = {}
-        self._flushes: dict[bytes, bytes] = {}
-
-    def _compile(self, state: int, byte: int) -> tuple[int, bytes]:
-        before = self._pending[state >> 8]
-        if len(self._arcs) >= self._max_arcs:
+    def _read_in_step(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """Run over many pieces at once: the first symbol of each, then the second, and so on."""
+        self._make_room(0)
+        symbols, offsets = symbols[offsets[0] : offsets[-1]], offsets - offsets[0]
+        taken, places = np.empty(len(symbols), np.int32), offsets[:-1]
+        states = np.zeros(len(places), np.int32)
+        while len(places):
+            read = symbols[places]
+            is_new = self._arcs[states, read] == 0
+            for state, symbol in set(zip(states[is_new].tolist(), read[is_new].tolist())):
+                self._compile(state, symbol)
+            taken[places] = arcs = self._arcs[states, read]
+            places, states = places[read != _END] + 1, self._targets[arcs[read != _END]]
+        output = np.frombuffer(self._output, np.uint8)
+        emitted = binary_array(output, self._output_offsets[: self._n_arcs + 1])
+        return join_runs(emitted.take(taken), offsets)
+
+    def _read_alone(self, piece: bytes) -> bytes:
+        state, emitted = 0, bytearray()
+        for symbol in (*piece, _END):
+            arc = self._arcs.item(state, symbol) or self._compile(self._make_room(state), symbol)
+            emitted += self._output[self._output_offsets[arc] : self._output_offsets[arc + 1]]
+            state = self._targets.item(arc)
+        return bytes(emitted)
+
+    def _make_room(self, state: int) -> int:
+        """Forget all arcs if there are too many, and return the state's number afterwards."""
+        pending = self._pending[state]
+        if max(len(self._pending), self._n_arcs / _ARCS_PER_STATE) >= self._max_states:
             self._forget()
-        read = before + bytes([byte])
-        guesses = [n for n in range(len(read) + 1) if read[n:] in self._unfinished]
-        certain = commonprefix([self._token_cuts(read[:n]) for n in guesses])[-1]
-        arc = self._state(read[certain:]), self._merged(read[:certain])
-        self._arcs[self._state(before) + byte] = arc
+        return self._state(pending)
+
+    def _forget(self) -> None:
+        """Arcs are numbered from 1. The tables have room for all that one more run can add."""
+        spare = 2 * _BYTES_AT_ONCE
+        self._arcs = np.zeros((self._max_states + spare, _END + 1), np.int32)
+        self._targets = np.zeros(_ARCS_PER_STATE * self._max_states + spare, np.int32)
+        self._output, self._output_offsets = bytearray(), np.zeros(len(self._targets), np.int32)
+        self._pending, self._states, self._n_arcs = [b""], {b"": 0}, 1
+
+    def _compile(self, state: int, symbol: int) -> int:
+        if symbol == _END:
+            read = self._pending[state]
+            cuts = self._token_cuts(read)
+        else:
+            read = self._pending[state] + bytes([symbol])
+            guesses = [n for n in range(len(read) + 1) if read[n:] in self._unfinished]
+            cuts = commonprefix([self._token_cuts(read[:n]) for n in guesses])
+        for start, stop in zip(cuts, cuts[1:]):
+            self._output += self._ids[read[start:stop]]
+        self._arcs[state, symbol] = arc = self._n_arcs
+        self._targets[arc] = self._state(read[cuts[-1] :])
+        self._output_offsets[arc + 1] = len(self._output)
+        self._n_arcs += 1
         return arc
 
     def _state(self, pending: bytes) -> int:
-        """States are numbered in steps of 256, so that a state plus a byte names an arc."""
         if pending not in self._states:
-            self._states[pending] = len(self._pending) << 8
+            self._states[pending] = len(self._pending)
             self._pending.append(pending)
         return self._states[pending]
 
-    def _merged(self, text: bytes) -> bytes:
-        if text not in self._flushes:
-            cuts = self._token_cuts(text)
-            ids = [self._ranks[text[start:stop]] for start, stop in zip(cuts, cuts[1:])]
-            self._flushes[text] = pack(f"<{len(ids)}I", *ids)
-        return self._flushes[text]
-
-    def _token_cuts(self, text: bytes) -> tuple[int, ...]:
-        if text not in self._cuts:
-            self._cuts[text] = _apply_merges(text, self._ranks)
-        return self._cuts[text]
-
 
 def _apply_merges(text: bytes, ranks: Mapping[bytes, int]) -> tuple[int, ...]:
     """The offsets between tokens after merging neighbours, lowest rank and leftmost first."""
     cuts = list(range(len(text) + 1))
-    while True:
-        pairs = (text[start:stop] for start, stop in zip(cuts, cuts[2:]))
-        merges = [(ranks[pair], n) for n, pair in enumerate(pairs, 1) if pair in ranks]
-        if not merges:
-            return tuple(cuts)
-        del cuts[min(merges)[1]]
+    merges = [ranks.get(text[start : start + 2], math.inf) for start in cuts[:-2]]
+    while merges and (lowest := min(merges)) < math.inf:
+        at = merges.index(lowest)
+        del cuts[at + 1], merges[at]
+        for n in range(max(at - 1, 0), min(at + 1, len(merges))):
+            merges[n] = ranks.get(text[cuts[n] : cuts[n + 2]], math.inf)
+    return tuple(cuts)
 
 
 class Utf8Decoder:

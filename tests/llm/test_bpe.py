@@ -15,7 +15,7 @@ from tests.helpers import plan, rows, table
 from tests.llm.corpus import ODD_ROWS, in_order, library_bpe, odd_documents, packed, prose
 
 EXAMPLES = settings(max_examples=300, deadline=None, derandomize=True, database=None)
-AWKWARD_TEXT = st.text(" \n\t\r\x1c\x85 　'stlrevdmAé日本🙂٣²09.,!?-́", max_size=40)
+AWKWARD_TEXT = st.text(" \n\t\r\x1c\x85 　'stlrevdmAé×ß日本🙂٣²09.,!?-́", max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -40,20 +40,21 @@ def test_the_encoder_equals_the_library(encoder, texts):
     assert encoder(pa.array(texts)).to_pylist() == expected
 
 
-@pytest.mark.parametrize("max_arcs", [5, 100_000])
-@pytest.mark.parametrize("piece", ["a" * 3001, "=" * 700, "".join(filter(str.isalpha, prose(0, 300)))])
-def test_a_long_piece_needs_only_a_short_lookahead(ranks, piece, max_arcs):
+@pytest.mark.parametrize("max_arcs", [50, 100_000])
+def test_pieces_of_any_length_need_only_a_short_lookahead(ranks, max_arcs):
+    letters = "".join(filter(str.isalpha, prose(0, 600)))
+    pieces = ["a" * 3001, "=" * 700, "", letters, *(letters[n : n + n % 70] for n in range(2500))]
     transducer = BpeTransducer(ranks, max_arcs)
-    assert transducer.encode(piece.encode()) == packed(library_bpe().encode_ordinary(piece))
+    expected = [packed(library_bpe().encode_ordinary(piece)) for piece in pieces]
+    assert transducer.encode(pa.array(pieces)).to_pylist() == expected
     assert transducer.lookahead <= 2 * max(map(len, ranks))
 
 
 def test_a_late_byte_can_undo_earlier_merges():
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {b"de": 256, b"cd": 257, b"bc": 258, b"ab": 259}
-    transducer = BpeTransducer(ranks)
-    assert transducer.encode(b"abcd") == packed([259, 257])
-    assert transducer.encode(b"abcde") == packed([ord("a"), 258, 256])
+    encoded = BpeTransducer(ranks).encode(pa.array(["abcd", "abcde"]))
+    assert encoded.to_pylist() == [packed([259, 257]), packed([ord("a"), 258, 256])]
 
 
 @EXAMPLES
