@@ -19,7 +19,7 @@ from tallyweave.llm.texts import (
     map_texts,
     per_worker,
 )
-from tallyweave.llm.tokenizing import ID_TYPE, Encoder, Tokenizer, word_by_word
+from tallyweave.llm.tokenizing import ID_TYPE, Encoder, Tokenizer, WordCache
 from tallyweave.llm.transducers import BpeTransducer, Utf8Decoder
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -59,7 +59,7 @@ def bpe_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Enc
         single = transducer.encode(pc.if_else(is_mixed, b"", words))
         return pc.replace_with_mask(single, is_mixed, encode_matches(words.filter(is_mixed)))
 
-    return word_by_word(encode_words) if pattern == SPLIT_PATTERN else encode_matches
+    return WordCache(encode_words) if pattern == SPLIT_PATTERN else encode_matches
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

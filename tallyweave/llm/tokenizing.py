@@ -1,4 +1,4 @@
-"""Tokenizers for tasks. They encode each distinct word of a chunk only once.
+"""Tokenizers for tasks. They encode each distinct word once and remember the result.
 
 Token ids travel packed, as little-endian unsigned 32-bit integers in a binary column.
 """
@@ -9,28 +9,52 @@ import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweave.llm.texts import as_list, binary_array, flat_bytes, is_among, join_runs, per_worker
+from tallyweave.llm.texts import (
+    as_list,
+    binary_array,
+    flat_bytes,
+    is_among,
+    join_runs,
+    offsets_of,
+    per_worker,
+    scramble,
+)
 
 ID_TYPE = np.dtype("<u4")
 
 Encoder = Callable[[pa.Array], pa.Array]
 
-_CACHED_WORDS = 500_000
-_LONGEST_CACHED = 48
-
-_ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
-_VISIBLE = bytes(range(0x21, 0x7F))
-# In UTF-8, white space beyond ASCII starts with C2, E1, E2 or E3.
-_STARTS_VISIBLE = _VISIBLE + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# A remembered word takes this many bytes, and its ids as many again: 64 MB in all.
+_ENTRY_BYTES, _CACHE_BITS = 32, 20
+
+# Bytes by the kind of character that they start or end. In UTF-8, white space beyond ASCII starts
+# with C2, E1, E2 or E3, and all that starts with C3 is a letter, but for two arithmetic signs.
+_KINDS = {
+    "unknown": b"",
+    "letter": string.ascii_letters.encode(),
+    "digit": string.digits.encode(),
+    "sign": string.punctuation.replace("'", "").encode(),
+    "quote": b"'",
+    "space": b" ",
+    "feed": b"\n",
+    "wide": bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+}
+_KIND_OF = bytes(
+    next((kind for kind, members in enumerate(_KINDS.values()) if byte in members), 0)
+    for byte in range(256)
+)
+_VISIBLE = "letter digit sign quote wide"
 _LATIN_1_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 
 # Steps of a tokenizer file that never look across a cut of ``word_cuts``, and the split patterns
@@ -74,55 +98,85 @@ def unpack_ids(packed: Column | str) -> Column:
 def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The offsets of the texts, and places inside them where the usual split patterns must split.
 
-    Those are the spaces and line feeds next to a visible character, and the stops after a digit or
-    a Latin-1 letter.
+    Those are the changes between letters, digits and signs, and the spaces and line feeds next to a
+    visible character.
     """
-    is_feed, ends_word = data == ord("\n"), is_among(data, _ALPHANUMERIC).copy()
-    is_gap = is_feed | (data == ord(" "))
-    # All that starts with C3 is a letter, but for the signs of multiplication and division.
-    ends_word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
-    goes_on_visibly = np.append(is_among(data, _STARTS_VISIBLE), False)
-    goes_on_visibly[offsets] = False
-    is_cut = np.append(is_gap & goes_on_visibly[1:], False)
-    is_cut[1:] |= is_feed & goes_on_visibly[1:]
-    is_cut[1:-1] |= ends_word[:-1] & is_among(data[1:], b".,;:!?")
-    is_cut[1:-1] |= is_among(data[:-1], _VISIBLE) & is_gap[1:]
+    kinds = np.frombuffer(bytearray(data).translate(_KIND_OF), np.uint8)
+    leads = np.flatnonzero(data[:-1] == 0xC3)
+    letters = leads[(data[leads + 1] != 0x97) & (data[leads + 1] != 0xB7)]
+    kinds[letters] = kinds[letters + 1] = _KIND_OF[ord("a")]
+    pairs = np.zeros(len(data) + 1, np.uint8)
+    pairs[1:-1] = kinds[:-1] * len(_KINDS) + kinds[1:]
+    pairs[offsets] = 0
+    parting = _pairs(
+        letter="digit sign quote space feed",
+        digit="letter sign quote space feed",
+        sign="letter digit space feed",
+        feed=_VISIBLE,
+    )
+    is_last_gap = is_among(pairs, _pairs(space=_VISIBLE, feed=_VISIBLE))
+    is_cut = is_among(pairs, parting) | np.roll(is_last_gap, -1)
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
 
-def word_by_word(encode_words: Encoder) -> Encoder:
-    """An encoder of texts that cuts them at :func:`word_cuts`, and encodes each word only once."""
+class WordCache:
+    """Encodes texts word by word, and remembers the ids of short words in a fixed space.
+
+    ``encode_words`` sees only the distinct words of a chunk that have not been met lately.
+    """
+
+    def __init__(self, encode_words: Encoder, cache_bits: int = _CACHE_BITS) -> None:
+        self._encode_words, self._cache_bits = encode_words, cache_bits
+        self._entries = np.zeros((1 << cache_bits, 2, _ENTRY_BYTES // 8), np.uint64)
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
         cuts = word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        encoded = encode_words(words.dictionary).take(words.indices)
+        encoded = self._look_up(words.dictionary).take(words.indices)
         return join_runs(encoded, cuts.searchsorted(offsets))
 
-    return encode
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        keys, key_fits = _to_entries(words)
+        places = reduce(lambda hashed, part: scramble(hashed + part), keys.T, 0)
+        places = (places >> (64 - self._cache_bits)).view(np.int64)
+        found = self._entries.take(places, axis=0)
+        is_new = (found[:, 0] != keys).any(axis=1)
+        new_ids = self._encode_words(words.filter(is_new))
+        values, value_fits = _to_entries(new_ids)
+        fits = key_fits[is_new] & value_fits
+        self._entries[places[is_new][fits]] = np.stack([keys[is_new], values], axis=1)[fits]
+        return pc.replace_with_mask(_from_entries(found[:, 1]), is_new, new_ids)
+
+
+def _pairs(**followers: str) -> bytes:
+    """The codes of the pairs of a kind and each of the kinds that are listed for it."""
+    kinds = list(_KINDS)
+    return bytes(
+        kinds.index(first) * len(kinds) + kinds.index(second)
+        for first, listed in followers.items()
+        for second in listed.split()
+    )
+
 
+def _to_entries(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each value padded or cut to an entry that ends in its length, and whether it fits."""
+    data, offsets = flat_bytes(pc.binary_slice(values, 0, _ENTRY_BYTES))
+    lengths = np.diff(offsets).astype(np.uint8)
+    entries = np.zeros((len(values), _ENTRY_BYTES), np.uint8)
+    entries[_is_filled(lengths)] = data
+    entries[:, -1] = lengths
+    return entries.view(np.uint64), lengths < _ENTRY_BYTES
 
-def _remembering(encode: Callable[[str], bytes]) -> Encoder:
-    """An encoder that calls ``encode`` only for the words that it has not met lately."""
-    known: dict[bytes, bytes] = {}
 
-    def look_up(values: pa.Array) -> pa.Array:
-        words = as_list(values.cast(pa.binary()))
-        encoded = list(map(known.get, words))
-        new = [n for n, ids in enumerate(encoded) if ids is None]
-        if len(known) + len(new) > _CACHED_WORDS:
-            # Frequent words were met early, so the latest entries are the ones to go.
-            for _ in range(len(known) // 4):
-                known.popitem()
-        for n in new:
-            encoded[n] = encode(words[n].decode(errors="replace"))
-            if len(words[n]) <= _LONGEST_CACHED:
-                known[words[n]] = encoded[n]
-        return pa.array(encoded, pa.binary())
+def _from_entries(entries: np.ndarray) -> pa.Array:
+    entries = np.ascontiguousarray(entries).view(np.uint8)
+    return binary_array(entries[_is_filled(entries[:, -1])], offsets_of(entries[:, -1]))
 
-    return look_up
+
+def _is_filled(lengths: np.ndarray) -> np.ndarray:
+    return np.tri(_ENTRY_BYTES + 1, _ENTRY_BYTES, -1, np.bool_).take(lengths, axis=0)
 
 
 def _library_encoder(definition: str) -> Encoder:
@@ -133,6 +187,9 @@ def _library_encoder(definition: str) -> Encoder:
     library.no_truncation()
     library.no_padding()
     by_word = _works_word_by_word(json.loads(definition))
+    if by_word and isinstance(library.model, tokenizers.models.BPE):
+        # The model gets only new words, so its own cache would cost time and never hit.
+        library.model._resize_cache(0)
     spelling = _model_spelling(library) if by_word else None
     is_plain, tokenize = re.compile(f" ?[{_LATIN_1_LETTERS}]+").fullmatch, library.model.tokenize
 
@@ -143,7 +200,11 @@ def _library_encoder(definition: str) -> Encoder:
             ids = library.encode(word, add_special_tokens=False).ids
         return pack(f"<{len(ids)}I", *ids)
 
-    return word_by_word(_remembering(encode)) if by_word else _remembering(encode)
+    def encode_each(values: pa.Array) -> pa.Array:
+        texts = (value.decode(errors="replace") for value in as_list(values.cast(pa.binary())))
+        return pa.array(list(map(encode, texts)), pa.binary())
+
+    return WordCache(encode_each) if by_word else encode_each
 
 
 def _model_spelling(library: tokenizers.Tokenizer) -> dict[int, str]:

@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tallyweave.llm.elias_fano import EliasFano
 from tallyweave.llm.queries import WORD_TOKENIZER
 from tallyweave.llm.tables import tokenizer_file
 from tallyweave.llm.token_store import read_token_store, write_token_store
-from tallyweave.llm.tokenizing import json_tokenizer
+from tallyweave.llm.tokenizing import WordCache, json_tokenizer
 from tallyweave.session import overriding
 from tests.helpers import rows
 from tests.llm.corpus import (
@@ -50,6 +51,13 @@ def test_encoding_word_by_word_equals_the_library(named_tokenizer, texts):
     assert tokenizer(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_crowded_cache_never_confuses_words():
+    texts = pa.array([prose(0, 300), " ".join("x" * (n // 2) + "ab"[n % 2] for n in range(90))])
+    cache = WordCache(pc.binary_reverse, cache_bits=3)
+    first = cache(texts)
+    assert cache(texts) == first == WordCache(pc.binary_reverse)(texts)
+
+
 @EXAMPLES
 @given(st.lists(st.integers(0, 2**64 - 1) | SMALL), SMALL, SMALL)
 def test_any_range_of_any_values_comes_back(values, start, stop):
