@@ -27,7 +27,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Most words are of this form, which that pattern is known to leave whole.
 _SINGLE_MATCH = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+_ENCODED = "n_tokens long, token_ids binary"
 _IDS_PER_STEP = 4096
+# The transducer is quick, so only the commonest words are worth remembering.
+_CACHE_BITS = 18
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -59,43 +62,42 @@ def bpe_encoder(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Enc
         single = transducer.encode(pc.if_else(is_mixed, b"", words))
         return pc.replace_with_mask(single, is_mixed, encode_matches(words.filter(is_mixed)))
 
-    return WordCache(encode_words) if pattern == SPLIT_PATTERN else encode_matches
+    return WordCache(encode_words, _CACHE_BITS) if pattern == SPLIT_PATTERN else encode_matches
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens`` and the packed ``token_ids``. Nothing is shuffled.
 
     There are no special tokens. A null or empty text has no ids, and texts and words of any length
-    are encoded in full, in linear time. Null ids and repeated rows pass through as they are, and
-    other columns are ignored.
+    are encoded in full, in linear time. Null ids and repeated rows pass through as they are, other
+    columns are ignored, and an empty table gives no rows.
     """
     tokenizer = bpe_tokenizer(docs.sparkSession, ranks_path, pattern)
+    return map_texts(docs, lambda texts: _counted(tokenizer(texts)), _ENCODED)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """As :func:`encode`, with the ``text`` that the ids decode to, from the same Python worker."""
+    tokenizer = bpe_tokenizer(docs.sparkSession, ranks_path, pattern)
+    decoder = per_worker(docs.sparkSession, StreamDecoder, read_ranks(ranks_path))
 
     def kernel(texts: pa.Array) -> list:
-        ids = tokenizer(texts)
-        return [np.diff(flat_bytes(ids)[1]) // ID_TYPE.itemsize, ids]
+        packed = tokenizer(texts)
+        return [*_counted(packed), decoder().texts(packed)]
 
-    return map_texts(docs, kernel, "n_tokens long, token_ids binary")
+    return map_texts(docs, kernel, f"{_ENCODED}, text string")
 
 
-def decode(encoded: DataFrame, ranks_path: str, keep_ids: bool = False) -> DataFrame:
-    """The rows with the ``text`` of their packed ``token_ids``, in place of those or after them.
+def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The rows with the ``text`` of their packed ``token_ids`` in place of those.
 
     Null or no ids give the empty text. An unknown id, and bytes that are not UTF-8, give U+FFFD.
     An earlier ``text`` column is replaced, and all others stay.
     """
-    shared_decoder = per_worker(encoded.sparkSession, StreamDecoder, read_ranks(ranks_path))
-
-    def kernel(packed: pa.Array) -> list:
-        decoder, (data, offsets) = shared_decoder(), flat_bytes(packed)
-        documents = np.split(data.view(ID_TYPE), offsets[1:-1] // ID_TYPE.itemsize)
-        texts = pa.array(["".join(decoder(_steps(ids))) for ids in documents], pa.string())
-        return [packed, texts] if keep_ids else [texts]
-
-    ids = F.coalesce("token_ids", F.lit(b""))
+    decoder = per_worker(encoded.sparkSession, StreamDecoder, read_ranks(ranks_path))
     others = encoded.colRegex("`(?!(?:text|token_ids)$).*`")
-    schema = "token_ids binary, text string" if keep_ids else "text string"
-    return map_last_column(encoded.select(others, ids), kernel, schema)
+    rows = encoded.select(others, F.coalesce("token_ids", F.lit(b"")))
+    return map_last_column(rows, lambda packed: [decoder().texts(packed)], "text string")
 
 
 class StreamDecoder:
@@ -115,6 +117,16 @@ class StreamDecoder:
             yield characters.feed(flat_bytes(tokens)[0].tobytes())
         yield characters.finish()
 
+    def texts(self, packed: pa.Array) -> pa.Array:
+        """The text of each document's packed ids, as a stream of its own."""
+        data, offsets = flat_bytes(packed)
+        documents = np.split(data.view(ID_TYPE), offsets[1:-1] // ID_TYPE.itemsize)
+        return pa.array(["".join(self(_steps(ids))) for ids in documents], pa.string())
+
+
+def _counted(packed: pa.Array) -> list:
+    return [np.diff(flat_bytes(packed)[1]) // ID_TYPE.itemsize, packed]
+
 
 def _steps(ids: np.ndarray) -> Iterator[np.ndarray]:
     return (ids[at : at + _IDS_PER_STEP] for at in range(0, len(ids), _IDS_PER_STEP))

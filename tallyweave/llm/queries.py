@@ -117,7 +117,10 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 def encode_and_verify(docs: DataFrame, keep_ids: bool) -> DataFrame:
     """Encode and decode each text, and give the SHA-256 of its ids and of the decoded text."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    encoded = bpe.encode(docs, ranks).withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = bpe.decode(encoded, ranks, keep_ids)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+    return bpe.round_trip(docs, tokenizer_file(BYTE_RANKS)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        *(["token_ids"] if keep_ids else []),
+    )

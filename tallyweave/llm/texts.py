@@ -56,6 +56,8 @@ def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch
     for batch in batches:
         for start, stop in even_runs(flat_bytes(batch.columns[-1])[1], size):
             yield batch.slice(start, stop - start)
+        # Arrow would otherwise keep all that it has ever needed at once, even in an idle worker.
+        pa.default_memory_pool().release_unused()
 
 
 def even_runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

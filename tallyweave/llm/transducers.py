@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from functools import lru_cache, partial
+from itertools import chain
 from os.path import commonprefix
 from struct import pack
 
@@ -12,8 +13,9 @@ import pyarrow.compute as pc
 
 from tallyweave.llm.texts import binary_array, even_runs, flat_bytes, join_runs
 
-# A state takes a kilobyte, and on average fewer than this many arcs leave it.
-_MAX_STATES, _ARCS_PER_STATE = 1 << 17, 8
+# An arc takes about 100 bytes, with its share of the states.
+_MAX_ARCS = 1 << 19
+_REMEMBERED_MERGES = 1 << 15
 _BYTES_AT_ONCE = 1 << 16
 # The symbol that follows the last byte of a piece.
 _END = 256
@@ -43,15 +45,15 @@ class BpeTransducer:
     for all guesses that are still open, and is named by the bytes that have not been emitted yet.
     An arc emits the tokens on which all guesses agree. For given merges the lookahead is bounded
     (Berglund and van der Merwe, 2023), so there are finitely many states, but too many to build.
-    Arcs are therefore compiled when they are first taken, and forgotten beyond ``max_states``.
+    Arcs are therefore compiled when they are first taken, and forgotten beyond ``max_arcs``.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = _MAX_STATES) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = _MAX_ARCS) -> None:
         self._ids = {token: pack("<I", rank) for token, rank in ranks.items()}
         self._vocabulary = pa.record_batch({"token": [*self._ids], "ids": [*self._ids.values()]})
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
-        self._token_cuts = lru_cache(max_states)(partial(_apply_merges, ranks=ranks))
-        self._max_states = max_states
+        self._token_cuts = lru_cache(_REMEMBERED_MERGES)(partial(_apply_merges, ranks=ranks))
+        self._max_arcs = max_arcs
         self._forget()
 
     def encode(self, pieces: pa.Array) -> pa.Array:
@@ -80,10 +82,10 @@ class BpeTransducer:
         states = np.zeros(len(places), np.int32)
         while len(places):
             read = symbols[places]
-            is_new = self._arcs[states, read] == 0
+            is_new = self._arc(states, read) == 0
             for state, symbol in set(zip(states[is_new].tolist(), read[is_new].tolist())):
                 self._compile(state, symbol)
-            taken[places] = arcs = self._arcs[states, read]
+            taken[places] = arcs = self._arc(states, read)
             places, states = places[read != _END] + 1, self._targets[arcs[read != _END]]
         output = np.frombuffer(self._output, np.uint8)
         emitted = binary_array(output, self._output_offsets[: self._n_arcs + 1])
@@ -91,26 +93,30 @@ class BpeTransducer:
 
     def _read_alone(self, piece: bytes) -> bytes:
         state, emitted = 0, bytearray()
-        for symbol in (*piece, _END):
-            arc = self._arcs.item(state, symbol) or self._compile(self._make_room(state), symbol)
+        for symbol in chain(piece, [_END]):
+            arc = self._arc(state, symbol) or self._compile(self._make_room(state), symbol)
             emitted += self._output[self._output_offsets[arc] : self._output_offsets[arc + 1]]
             state = self._targets.item(arc)
         return bytes(emitted)
 
+    def _arc(self, states: np.ndarray | int, symbols: np.ndarray | int) -> np.ndarray:
+        """The arcs, or 0. Few leave any state, so they lie in pages of 16 symbols, made on need."""
+        return self._pages[self._page_of[states, symbols >> 4], symbols & 15]
+
     def _make_room(self, state: int) -> int:
         """Forget all arcs if there are too many, and return the state's number afterwards."""
         pending = self._pending[state]
-        if max(len(self._pending), self._n_arcs / _ARCS_PER_STATE) >= self._max_states:
+        if self._n_arcs >= self._max_arcs:
             self._forget()
         return self._state(pending)
 
     def _forget(self) -> None:
         """Arcs are numbered from 1. The tables have room for all that one more run can add."""
-        spare = 2 * _BYTES_AT_ONCE
-        self._arcs = np.zeros((self._max_states + spare, _END + 1), np.int32)
-        self._targets = np.zeros(_ARCS_PER_STATE * self._max_states + spare, np.int32)
-        self._output, self._output_offsets = bytearray(), np.zeros(len(self._targets), np.int32)
-        self._pending, self._states, self._n_arcs = [b""], {b"": 0}, 1
+        room = self._max_arcs + 2 * _BYTES_AT_ONCE
+        self._page_of, self._pages = np.zeros((room, 17), np.int32), np.zeros((room, 16), np.int32)
+        self._targets, self._output_offsets = np.zeros((2, room), np.int32)
+        self._pending, self._states, self._output = [b""], {b"": 0}, bytearray()
+        self._n_arcs = self._n_pages = 1
 
     def _compile(self, state: int, symbol: int) -> int:
         if symbol == _END:
@@ -122,7 +128,10 @@ class BpeTransducer:
             cuts = commonprefix([self._token_cuts(read[:n]) for n in guesses])
         for start, stop in zip(cuts, cuts[1:]):
             self._output += self._ids[read[start:stop]]
-        self._arcs[state, symbol] = arc = self._n_arcs
+        if not self._page_of[state, symbol >> 4]:
+            self._page_of[state, symbol >> 4] = self._n_pages
+            self._n_pages += 1
+        self._pages[self._page_of[state, symbol >> 4], symbol & 15] = arc = self._n_arcs
         self._targets[arc] = self._state(read[cuts[-1] :])
         self._output_offsets[arc + 1] = len(self._output)
         self._n_arcs += 1

@@ -71,11 +71,13 @@ def test_a_character_waits_for_its_last_token(ranks):
 
 
 def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, ranks_path):
-    decoded = bpe.decode(bpe.encode(odd_documents(spark), ranks_path), ranks_path, keep_ids=True)
+    docs = odd_documents(spark)
     texts = [(doc_id, text or "") for doc_id, text, *_ in ODD_ROWS]
     ids = [library_bpe().encode_ordinary(text) for _, text in texts]
     expected = ((doc_id, len(own), packed(own), text) for (doc_id, text), own in zip(texts, ids))
-    assert rows(decoded) == in_order(expected)
+    assert rows(bpe.round_trip(docs, ranks_path)) == in_order(expected)
+    decoded = bpe.decode(bpe.encode(docs, ranks_path), ranks_path)
+    assert rows(decoded, "doc_id", "text") == in_order(texts)
 
 
 def test_null_unknown_and_unfinished_ids(spark, ranks_path, ranks):
