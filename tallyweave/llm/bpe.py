@@ -29,6 +29,8 @@ _SINGLE_MATCH = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 _ENCODED = "n_tokens long, token_ids binary"
 _IDS_PER_STEP = 4096
+# A worker also holds the transducer, which leaves less room for text.
+_CHUNK_BYTES = 1 << 19
 # The transducer is quick, so only the commonest words are worth remembering.
 _CACHE_BITS = 18
 
@@ -73,7 +75,7 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
     columns are ignored, and an empty table gives no rows.
     """
     tokenizer = bpe_tokenizer(docs.sparkSession, ranks_path, pattern)
-    return map_texts(docs, lambda texts: _counted(tokenizer(texts)), _ENCODED)
+    return map_texts(docs, lambda texts: _counted(tokenizer(texts)), _ENCODED, size=_CHUNK_BYTES)
 
 
 def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -85,7 +87,7 @@ def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -
         packed = tokenizer(texts)
         return [*_counted(packed), decoder().texts(packed)]
 
-    return map_texts(docs, kernel, f"{_ENCODED}, text string")
+    return map_texts(docs, kernel, f"{_ENCODED}, text string", size=_CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

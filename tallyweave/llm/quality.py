@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweave.llm.attention import Parameters, constant_model, fit, predict
 from tallyweave.llm.passages import N_FEATURES, PASSAGE_BYTES, describe_passages
 from tallyweave.llm.selection import keep_rows, row_key
-from tallyweave.llm.texts import binary_array, flat_bytes, map_texts, owners
+from tallyweave.llm.texts import CHUNK_BYTES, binary_array, flat_bytes, map_texts, owners
 from tallyweave.plans.scratch import materialize
 from tallyweave.plans.skew import lookup
 
@@ -83,7 +83,7 @@ def score_quality(docs: DataFrame, model: Parameters, *carry: Column) -> DataFra
         return [outcome.scores, np.diff(passages.offsets), *spans, outcome.attention[focus]]
 
     schema = "score double, n_passages long, focus_start long, focus_stop long, focus_weight double"
-    return map_texts(docs, score, schema, *carry)
+    return map_texts(docs, score, schema, *carry, size=CHUNK_BYTES // 2)
 
 
 def drop_low_quality(docs: DataFrame, model: Parameters, threshold: float = 0.5) -> DataFrame:

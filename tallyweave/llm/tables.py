@@ -7,6 +7,7 @@ from contextlib import ExitStack
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyweave import folders
+from tallyweave.llm.texts import SMALL_BATCHES
 from tallyweave.plans.scratch import Saved, owned_by, save
 from tallyweave.session import overriding
 
@@ -20,8 +21,7 @@ _STEP_SETTINGS = {
     # from it start again.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-    # Rows may hold whole texts or sets.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    **SMALL_BATCHES,
 }
 
 

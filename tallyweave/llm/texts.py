@@ -1,5 +1,8 @@
 """Running NumPy kernels over whole texts, a few megabytes at a time."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, NamedTuple, TypeVar
 
@@ -21,6 +24,9 @@ WHITESPACE = b" \t\n\v\f\r"
 # Kernels need some dozens of bytes of memory for each byte of a chunk. A text is never divided.
 CHUNK_BYTES = 2 << 20
 
+# An executor holds about five copies of each task's Arrow batch, all of them outside its heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * CHUNK_BYTES)}
+
 
 def text_bytes() -> Column:
     """The ``text`` column in UTF-8, with null as empty."""
@@ -34,18 +40,28 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_worth_it else rows
 
 
-def map_texts(docs: DataFrame, kernel: Kernel, schema: str, *carry: Column | str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, kernel: Kernel, schema: str, *carry: Column | str, size: int = CHUNK_BYTES
+) -> DataFrame:
     """For each row its ``doc_id``, the carried columns, and what ``kernel`` makes of its text."""
-    return map_last_column(spread(docs.select("doc_id", *carry, text_bytes())), kernel, schema)
+    texts = spread(docs.select("doc_id", *carry, text_bytes()))
+    return map_last_column(texts, kernel, schema, size)
+
 
+def map_last_column(
+    rows: DataFrame, kernel: Kernel, schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
+    """Replace the last column, which holds bytes, by the columns that ``kernel`` makes of it.
 
-def map_last_column(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Replace the last column, which holds bytes, by the columns that ``kernel`` makes of it."""
+    The result runs later, so the session keeps ``SMALL_BATCHES`` unless it has a size of its own.
+    """
+    for name, value in SMALL_BATCHES.items():
+        rows.sparkSession.conf.set(name, rows.sparkSession.conf.get(name, value))
     result = StructType(rows.schema.fields[:-1] + StructType.fromDDL(schema).fields).toNullable()
     names = result.names
 
     def run_kernel(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, size):
             yield pa.record_batch([*chunk.columns[:-1], *kernel(chunk.columns[-1])], names=names)
 
     return rows.mapInArrow(run_kernel, result)
@@ -56,8 +72,14 @@ def chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch
     for batch in batches:
         for start, stop in even_runs(flat_bytes(batch.columns[-1])[1], size):
             yield batch.slice(start, stop - start)
-        # Arrow would otherwise keep all that it has ever needed at once, even in an idle worker.
-        pa.default_memory_pool().release_unused()
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would keep the most memory that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def even_runs(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -78,6 +100,8 @@ def per_worker(
     def built() -> Built:
         holder = shared.value
         if "built" not in holder:
+            # What an earlier job built here may still be waiting for a collection.
+            gc.collect()
             holder["built"] = build(*holder["arguments"])
         return holder["built"]
 

@@ -49,8 +49,8 @@ class BpeTransducer:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = _MAX_ARCS) -> None:
-        self._ids = {token: pack("<I", rank) for token, rank in ranks.items()}
-        self._vocabulary = pa.record_batch({"token": [*self._ids], "ids": [*self._ids.values()]})
+        ids = binary_array(np.fromiter(ranks.values(), "<u4"), np.arange(len(ranks) + 1))
+        self._ranks, self._vocabulary = ranks, pa.record_batch({"token": [*ranks], "ids": ids})
         self._unfinished = {token[:n] for token in ranks for n in range(len(token))}
         self._token_cuts = lru_cache(_REMEMBERED_MERGES)(partial(_apply_merges, ranks=ranks))
         self._max_arcs = max_arcs
@@ -127,7 +127,7 @@ class BpeTransducer:
             guesses = [n for n in range(len(read) + 1) if read[n:] in self._unfinished]
             cuts = commonprefix([self._token_cuts(read[:n]) for n in guesses])
         for start, stop in zip(cuts, cuts[1:]):
-            self._output += self._ids[read[start:stop]]
+            self._output += pack("<I", self._ranks[read[start:stop]])
         if not self._page_of[state, symbol >> 4]:
             self._page_of[state, symbol >> 4] = self._n_pages
             self._n_pages += 1
