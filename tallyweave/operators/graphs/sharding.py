@@ -5,21 +5,24 @@ Sanders and Schulz, 2014). Lined up cluster by cluster, the vertices are cut int
 Single vertices then move to the shard of most of their neighbours, as far as it has room.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import div
 from tallyweave.operators.graphs.degrees import undirected
-from tallyweave.operators.graphs.graph import Graph, both_ways, without_loops
-from tallyweave.operators.graphs.propagation import edge_triplets
+from tallyweave.operators.graphs.graph import Graph, both_ways
 from tallyweave.operators.graphs.relaxation import pinned_with_loops
 from tallyweave.plans.iteration import RollingSave
 from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.skew import SpreadRows, lookup
+from tallyweave.plans.sizing import holding_task_count
+from tallyweave.plans.skew import HotKeys, SpreadRows, lookup
 
 SLACK = 0.1
 
@@ -29,6 +32,42 @@ _REFINEMENTS = 2
 _LEAST_PROGRESS = 0.7
 
 
+@dataclass(frozen=True)
+class _Neighborhoods:
+    """A symmetric graph, pinned with a self-loop per vertex: ``n_rows`` edges in all."""
+
+    vertices: DataFrame
+    by_source: SpreadRows
+    hubs: HotKeys
+    n_rows: int
+
+    def around(self, labelled: DataFrame, *of_label: str) -> DataFrame:
+        """Each vertex's edges, with the far end's ``label`` and its ``own_label`` and ``weight``.
+
+        The edges are shuffled once, by vertex and a hub's also by label, so that tallying them
+        needs no further shuffle.
+        """
+        carried, key = ["label", *of_label], self.hubs.salted_key
+        senders = labelled.select(F.col("vertex_id").alias("src"), *carried)
+        sent = self.by_source.join(senders, n_rows=self.n_rows).select(
+            F.col("dst").alias("vertex_id"), *carried, "n_links"
+        )
+        own = labelled.withColumnsRenamed({name: f"own_{name}" for name in carried})
+        tasks = holding_task_count(labelled.sparkSession, self.n_rows, work=2 * self.n_rows)
+        receivers = self.hubs.replicate(own).repartition(tasks, *key).hint("shuffle_hash")
+        return self.hubs.scatter(sent).rows.repartition(tasks, *key).join(receivers, key)
+
+
+@contextmanager
+def _neighborhoods(vertices: DataFrame, edges: DataFrame, n_rows: int) -> Iterator[_Neighborhoods]:
+    with pinned_with_loops(vertices, edges) as by_source:
+        targets = by_source.rows.select("dst", "src").toDF("vertex_id", "label")
+        hubs = HotKeys.of(targets, "vertex_id") if by_source.hot.salts else HotKeys(["vertex_id"])
+        # Labels compress so well that Spark would otherwise broadcast them by the million.
+        in_place = SpreadRows(by_source.rows.hint("merge"), by_source.hot)
+        yield _Neighborhoods(vertices, in_place, hubs, n_rows)
+
+
 def balanced_shards(graph: Graph, n_shards: int, slack: float = SLACK) -> DataFrame:
     """Each vertex's ``shard``, its ``degree``, and ``n_cut``, its links to other shards.
 
@@ -42,75 +81,83 @@ def balanced_shards(graph: Graph, n_shards: int, slack: float = SLACK) -> DataFr
     total = weighed.agg(F.sum("weight")).first()[0] or 1
     edges = both_ways(links).withColumn("n_links", F.lit(1))
 
-    lined_up = _cluster_paths(weighed, edges, total, limit=total / n_shards)
-    placed = running_sums(lined_up, [], ["path"], end=F.col("weight"))
-    stretch = div((F.col("end") - F.col("weight")) * n_shards, total).cast("int")
-    shards = materialize(placed.select("vertex_id", "weight", stretch.alias("label")))
-    with pinned_with_loops(weighed, edges) as by_source:
+    with _neighborhoods(weighed, edges, total) as linked:
+        lined_up = _cluster_paths(_cluster_levels(linked, total, limit=total / n_shards))
+        placed = running_sums(lined_up, [], ["path"], end=F.col("weight"))
+        stretch = div((F.col("end") - F.col("weight")) * n_shards, total).cast("int")
+        shards = materialize(placed.select("vertex_id", "weight", stretch.alias("label")))
         for seed in range(_REFINEMENTS):
-            shards = _refined(by_source, shards, n_shards, (1 + slack) * total / n_shards, seed)
-        inner_links = F.sum(F.when(F.isnotnull("weight"), F.col("n_links")))
-        inner = _tally(by_source, shards).groupBy("vertex_id").agg(inner_links.alias("n_inner"))
+            shards = _refined(linked, shards, n_shards, (1 + slack) * total / n_shards, seed)
+        inner = _tally(linked.around(shards).where(_is_own()))
         degree = F.col("weight") - 1
-        result = shards.join(inner, "vertex_id").select(
-            "vertex_id", "label", degree, degree - F.col("n_inner")
-        )
+        result = inner.select("vertex_id", "label", degree, degree - F.col("n_links"))
         return materialize(result.toDF("vertex_id", "shard", "degree", "n_cut"))
 
 
-def _cluster_paths(vertices: DataFrame, edges: DataFrame, total: int, limit: float) -> DataFrame:
-    """Give each vertex the ``path`` of its clusters, from the coarsest down to itself."""
-    paths = vertices.withColumns({"path": F.array("vertex_id"), "top": F.col("vertex_id")})
-    n_between = total
+def _cluster_levels(finest: _Neighborhoods, total: int, limit: float) -> list[DataFrame]:
+    """The clusters of the vertices, then the clusters of those clusters, and so on."""
+    levels, current, n_between = [], nullcontext(finest), total
     for level in count():
-        clusters = _clusters(vertices, edges, total, limit, level)
-        raised = lookup(paths, clusters.select("vertex_id", "label").toDF("top", "label"), "top")
-        longer = {"path": F.array_prepend("path", F.col("label")), "top": F.col("label")}
-        paths = materialize(raised.withColumns(longer).drop("label"))
-
-        ends = edge_triplets(clusters, edges).groupBy("src_label", "dst_label").sum("n_links")
-        coarser = save(without_loops(ends.toDF("src", "dst", "n_links")), n=F.sum("n_links"))
-        if not coarser.metrics["n"] or coarser.metrics["n"] > _LEAST_PROGRESS * n_between:
-            return paths
-        vertices = materialize(_loads(clusters).toDF("vertex_id", "weight"))
-        edges, n_between = coarser.rows, coarser.metrics["n"]
+        with current as linked:
+            levels.append(_clusters(linked, total, limit, level))
+            between = linked.around(levels[-1]).where(~_is_own())
+            ends = between.select("label", "own_label", "n_links").toDF("src", "dst", "n_links")
+            edges = save(_tally(ends), n=F.sum("n_links"), n_rows=F.count("*"))
+        if not edges.metrics["n"] or edges.metrics["n"] > _LEAST_PROGRESS * n_between:
+            return levels
+        vertices = save(_loads(levels[-1]).toDF("vertex_id", "weight"), n_rows=F.count("*"))
+        n_rows = vertices.metrics["n_rows"] + edges.metrics["n_rows"]
+        current, n_between = _neighborhoods(vertices.rows, edges.rows, n_rows), edges.metrics["n"]
+
+
+def _cluster_paths(levels: list[DataFrame]) -> DataFrame:
+    """Give each vertex the ``path`` of its clusters, from the coarsest down to itself."""
+    paths = levels[-1].withColumn("path", F.array("label", "vertex_id")).drop("label")
+    for finer in reversed(levels[:-1]):
+        below = lookup(finer, paths.select("vertex_id", "path").toDF("label", "path"), "label")
+        longer = F.array_append("path", F.col("vertex_id")).alias("path")
+        paths = materialize(below.select("vertex_id", "weight", longer))
+    return paths
 
 
-def _clusters(
-    vertices: DataFrame, edges: DataFrame, total: int, limit: float, level: int
-) -> DataFrame:
+def _clusters(linked: _Neighborhoods, total: int, limit: float, level: int) -> DataFrame:
     """Let each vertex join the cluster to which it has the most links beyond what chance gives.
 
     Moves go only up a random ranking of the clusters, so that no two vertices swap places.
     """
+
+    def rank_in(vote: int, label: str, load: str) -> Column:
+        draw = F.xxhash64(F.lit(level), F.lit(vote), label)
+        return F.struct(F.col(load) * int(vote == 0), draw)
+
     weight, load = F.col("weight"), F.col("load")
-    clusters, rolling_save = vertices.withColumn("label", F.col("vertex_id")), RollingSave()
-    with pinned_with_loops(vertices, edges) as by_source:
-        for vote in range(_VOTES_PER_LEVEL):
-            rank = F.struct(load * int(vote == 0), F.xxhash64(F.lit(level), F.lit(vote), "label"))
-            ranked = lookup(clusters, _loads(clusters).withColumn("rank", rank), "label")
-            options = _tally(by_source, ranked, "load", "rank").drop("weight")
-            own = ranked.select("vertex_id", "weight", F.col("rank").alias("own_rank"))
-            is_own = F.col("rank") == F.col("own_rank")
-            others = F.when(is_own, load - weight).otherwise(load)
-            best = F.max(F.struct(F.col("n_links") - others / total * weight, "rank", "label"))
-            clusters = rolling_save(
-                lookup(options, own, "vertex_id")
-                .where(is_own | (F.col("rank") > F.col("own_rank")) & (load + weight <= limit))
-                .groupBy("vertex_id", "weight")
-                .agg(best["label"].alias("label"))
-            ).rows
+    others = F.when(_is_own(), load - weight).otherwise(load)
+    clusters = linked.vertices.withColumns({"label": F.col("vertex_id"), "load": weight})
+    rolling_save = RollingSave()
+    for vote in range(_VOTES_PER_LEVEL):
+        if vote:
+            clusters = rolling_save(lookup(clusters, _loads(clusters), "label")).rows
+        rank = rank_in(vote, "label", "load")
+        is_open = (rank > rank_in(vote, "own_label", "own_load")) & (load + weight <= limit)
+        offers = linked.around(clusters, "load").where(_is_own() | is_open)
+        # At first every neighbour is a cluster of its own, so there is nothing to add up.
+        options = _tally(offers) if vote else offers
+        best = F.max(F.struct(F.zeroifnull("n_links") - others / total * weight, rank, "label"))
+        chosen = options.groupBy("vertex_id").agg(
+            F.max(weight).alias("weight"), best["label"].alias("label")
+        )
+        clusters = rolling_save(chosen).rows
     return clusters
 
 
 def _refined(
-    by_source: SpreadRows, shards: DataFrame, n_shards: int, capacity: float, seed: int
+    linked: _Neighborhoods, shards: DataFrame, n_shards: int, capacity: float, seed: int
 ) -> DataFrame:
     """Move vertices to where they have more links, the most gain per weight first."""
     best = F.max(F.struct("n_links", "label"))
-    gain = best["n_links"] - F.max(F.when(F.isnotnull("weight"), F.col("n_links")))
+    gain = best["n_links"] - F.max(F.when(_is_own(), F.col("n_links")))
     wishes = (
-        _tally(by_source, shards)
+        _tally(linked.around(shards))
         .groupBy("vertex_id")
         .agg(best["label"].alias("goal"), F.max("weight").alias("weight"), gain.alias("gain"))
         # A quarter stay put, so that neighbours do not chase one another.
@@ -125,14 +172,14 @@ def _refined(
     return materialize(moved.drop("goal"))
 
 
-def _tally(by_source: SpreadRows, labelled: DataFrame, *of_label: str) -> DataFrame:
-    """Each vertex's ``n_links`` per label around it. Only its own label has its ``weight``."""
-    own_weight = F.max(F.when(F.col("src") == F.col("dst"), F.col("weight")))
-    return (
-        by_source.join(labelled.withColumnRenamed("vertex_id", "src"))
-        .groupBy(F.col("dst").alias("vertex_id"), "label", *of_label)
-        .agg(F.zeroifnull(F.sum("n_links")).alias("n_links"), own_weight.alias("weight"))
-    )
+def _tally(edges: DataFrame) -> DataFrame:
+    """Add up the ``n_links`` of edges that agree in all else. A self-loop counts for nothing."""
+    n_links = F.zeroifnull(F.sum("n_links")).alias("n_links")
+    return edges.groupBy(*edges.drop("n_links").columns).agg(n_links)
+
+
+def _is_own() -> Column:
+    return F.col("label") == F.col("own_label")
 
 
 def _loads(labelled: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from tallyweave.jobs import exports
 from tallyweave.operators.graphs import forests
 from tallyweave.operators.graphs.graph import to_edges
 from tallyweave.operators.graphs.sharding import balanced_shards
+from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyweave.queries.graphs import graph_balanced_shards
+from tallyweave.session import overriding
 from tallyweave.sources.adjacency import read_adjacency
-from tests.helpers import graph_of, mapping, rows, table, write_text
+from tests.helpers import graph_of, mapping, recording_plans, rows, table, write_text
 
 
 def component(links, start):
@@ -76,3 +78,14 @@ def test_shards_of_the_sample_graph_cut_under_a_fifth_of_its_links(spark, sample
     shards = rows(graph_balanced_shards(spark, sample_dir))
     assert_balanced(shards, 8)
     assert sum(n_cut for *_, n_cut in shards) < sum(degree for _, _, degree, _ in shards) / 5
+
+
+def test_a_salted_hub_gives_the_same_shards_and_no_tally_is_made_twice(spark):
+    edges = [pair for at in range(0, 24, 4) for pair in combinations(range(at, at + 4), 2)]
+    graph = graph_of(spark, [*edges, *((-1, vertex) for vertex in range(24))])
+    with overriding(spark, {ROWS_PER_TASK_SETTING: "20"}), recording_plans() as plans:
+        salted = rows(balanced_shards(graph, 3))
+    tallies = [plan for plan in plans if "sum(n_links" in plan]
+    assert any("_salt" in plan for plan in tallies)
+    assert not any("Sample" in plan for plan in tallies)
+    assert salted == rows(balanced_shards(graph, 3))
