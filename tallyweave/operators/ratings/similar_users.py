@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyweave.plans.ordering import running_sums
 from tallyweave.plans.scratch import materialize, save
-from tallyweave.plans.sizing import task_count
-from tallyweave.plans.skew import grid_join, lookup, lookup_each
+from tallyweave.plans.sizing import holding_task_count
+from tallyweave.plans.skew import drop_lone, grid_join, lookup, lookup_each
 
 # A bucket with more sets than this is divided further before its sets are paired.
 CROWDED_BUCKET = 64
@@ -41,10 +41,14 @@ def similar_users(
     )
     sets = saved.rows
 
-    n_bands, band_width = _banding(distinct_sets.count(), threshold, miss_rate)
-    tasks = task_count(sets.sparkSession, saved.metrics["n_entries"] * n_bands * band_width)
-    buckets = materialize(_buckets(sets.repartition(tasks, "set_id", "shelf"), n_bands, band_width))
-    candidates = _candidates(_divide_crowded(buckets, sets, threshold), threshold)
+    n_sets = distinct_sets.count()
+    n_bands, band_width = _banding(n_sets, threshold, miss_rate)
+    n_hashes = saved.metrics["n_entries"] * n_bands * band_width
+    tasks = holding_task_count(sets.sparkSession, n_sets * n_bands, work=n_hashes)
+    buckets = materialize(_buckets(sets.repartition(tasks, "set_id"), n_bands, band_width))
+    # Most buckets hold a single set and so give no pair. The joins need not carry them.
+    shared = materialize(drop_lone(buckets, "bucket", n_sets * n_bands))
+    candidates = _candidates(_divide_crowded(shared, sets, threshold), threshold)
     similar = _verified(materialize(candidates), sets, threshold)
     equal = distinct_sets.select("set_id", "set_id", "size", F.lit(1.0))
     return _user_pairs(similar.union(equal), members.select("set_id", "user_id"))
@@ -72,14 +76,13 @@ def _buckets(sets: DataFrame, n_bands: int, band_width: int) -> DataFrame:
     """``(bucket, set_id, size)`` for each band. Sets share a bucket if they agree on a band."""
 
     def min_hash(row: int) -> Column:
-        return F.array_min(F.transform("movies", lambda movie: F.xxhash64(f"seed_{row}", movie)))
+        return F.min(F.xxhash64(F.col("band") * band_width + row, "movie_id"))
 
-    rows = range(band_width)
     return (
         sets.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-        .withColumns({f"seed_{row}": F.col("band") * band_width + row for row in rows})
+        .select("set_id", "size", "band", F.explode("movies").alias("movie_id"))
         .groupBy("set_id", "size", "band")
-        .agg(F.xxhash64("band", *(F.min(min_hash(row)) for row in rows)).alias("bucket"))
+        .agg(F.xxhash64("band", *map(min_hash, range(band_width))).alias("bucket"))
         .select("bucket", "set_id", "size")
     )
 
@@ -96,14 +99,17 @@ def _divide_crowded(buckets: DataFrame, sets: DataFrame, threshold: float) -> Da
     if not crowded.metrics["n_buckets"]:
         return buckets
 
-    entries = sets.select("set_id", "size", F.explode("movies").alias("movie_id"))
-    counted = lookup(entries, materialize(entries.groupBy("movie_id").count()), "movie_id")
+    marked = lookup(buckets, crowded.rows, "bucket", how="left")
+    in_crowds = materialize(marked.where(F.isnotnull("n_sets")).select("set_id").distinct())
+    movie = F.explode("movies").alias("movie_id")
+    entries = sets.join(in_crowds, "set_id", "left_semi").select("set_id", "size", movie)
+    popularity = materialize(sets.select(movie).groupBy("movie_id").count())
+    counted = lookup(entries, popularity, "movie_id")
     rarest = (
         running_sums(counted, ["set_id"], ["count", "movie_id"], nth=F.lit(1))
         .where((F.col("size") - F.col("nth") + 1) / F.col("size") >= threshold)
         .select("set_id", "movie_id", F.lit(True).alias("is_crowded"))
     )
-    marked = lookup(buckets, crowded.rows, "bucket", how="left")
     return materialize(
         marked.withColumn("is_crowded", F.isnotnull("n_sets"))
         .join(rarest, ["set_id", "is_crowded"], "left")

@@ -11,12 +11,13 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.plans.scratch import observe, owned_by, save
 from tallyweave.plans.sizing import (
     broadcast_if_few,
+    holding_task_count,
     is_small,
     rows_per_task,
     shuffle_partitions,
@@ -187,6 +188,19 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, pair_cost: float = 1)
     return left.join(right, on).drop("_row", "_col")
 
 
+def drop_lone(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Those of ``n_rows`` rows that share their ``key`` with another. They are scanned twice."""
+    hot = HotKeys.of(rows, key)
+    spread, is_shared = rows, F.count("*").over(Window.partitionBy(*hot.salted_key)) > 1
+    if hot.salts:
+        # A hot key's salts count from 1, so that a row stays even if it is alone in its salt.
+        salt = F.when(F.col("_salt") > 1, hot.own_salt + 1).otherwise(0)
+        spread, is_shared = hot.salts.draw(rows, _salt=salt), is_shared | (F.col("_salt") > 0)
+    tasks = holding_task_count(rows.sparkSession, n_rows, work=n_rows)
+    marked = spread.repartition(tasks, *hot.salted_key).withColumn("_is_shared", is_shared)
+    return marked.where("_is_shared").select(*rows.columns)
+
+
 def _hot(loads: DataFrame) -> tuple[DataFrame | None, int]:
     """From the ``work`` per key: the hot keys, if any, with ``n_salts``, and the tasks for all."""
     spark, work = loads.sparkSession, F.col("work")

@@ -11,11 +11,13 @@ from tallyweave.operators.graphs.paths import estimate_reach
 from tallyweave.operators.ratings import sketches
 from tallyweave.operators.ratings.feed import valid_ratings
 from tallyweave.operators.ratings.similar_users import similar_users
+from tallyweave.plans import sizing
+from tallyweave.plans.skew import drop_lone, grid_join
 from tallyweave.queries import graphs, matrices, ratings
 from tallyweave.queries.inputs_sql import CELLS, GRAPH, VALID_RATINGS
 from tallyweave.queries.ratings_sql import RATING_HISTOGRAM
 from tallyweave.session import overriding
-from tests.helpers import graph_of, mapping, rows, sql_rows, table
+from tests.helpers import fullest_task, graph_of, mapping, rows, sql_rows, table
 
 
 def test_sampled_histogram(spark, sample_dir):
@@ -125,6 +127,35 @@ def test_a_crowd_that_shares_blockbusters_hides_no_similar_pair(spark):
     assert rows(found, "user_a", "user_b") == close
 
 
+def test_sets_that_share_no_bucket_stay_out_of_the_pairing(spark, monkeypatch):
+    paired = set()
+
+    def recording_join(left, right, key):
+        if key == "bucket":
+            paired.update(rows(left, "set_a"))
+        return grid_join(left, right, key)
+
+    monkeypatch.setattr("tallyweave.operators.ratings.similar_users.grid_join", recording_join)
+    sets = {user: range(100 * user, 100 * user + 12) for user in range(30)} | {30: range(13)}
+    audiences = [(user, movie << 14) for user, movies in sets.items() for movie in movies]
+    found = similar_users(table(spark, "user_id long, movie_id long", audiences))
+    assert rows(found) == [(0, 30, 12, 12 / 13)]
+    assert paired == {(0,), (30,)}
+
+
+def test_a_narrow_shuffle_does_not_enlarge_the_tasks_that_drop_lone_rows(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "HELD_ROWS_PER_TASK", 200)
+    buckets = table(spark, "bucket long, set_id long", [(n // 2, n) for n in range(2000)])
+    with overriding(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert fullest_task(drop_lone(buckets, "bucket", 2000)) <= 300
+
+
+def test_dropping_lone_rows_keeps_all_rows_of_a_hot_key(crowded):
+    shared = [(-2, 0), (-2, 1), *((-1, n) for n in range(40))]
+    buckets = table(crowded, "bucket long, set_id long", [*shared, *((n, n) for n in range(20))])
+    assert rows(drop_lone(buckets, "bucket", 62)) == shared
+
+
 def test_reach_counts(spark, any_dir):
     exact = sql_rows(
         any_dir,
