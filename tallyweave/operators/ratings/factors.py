@@ -4,7 +4,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweave.plans.branches import side_by_side
@@ -16,6 +16,8 @@ from tallyweave.plans.skew import lookup_each
 
 _SIDES = ("user_id", "movie_id")
 _MAX_SLOTS = 2**31 - 1
+# ALS packs values into plain arrays, so a block has room for this many tasks' ordinary rows.
+_TASKS_PER_BLOCK = 16
 
 
 class Factors(NamedTuple):
@@ -57,14 +59,14 @@ def fit_factors(
         (F.col("last_item") - F.pmod(item_salt, "item_slots")).alias("item"),
         F.col("value").alias("rating"),
     )
-    blocks = task_count(spark, saved.metrics["n_rows"] * rank)
+    user_blocks, movie_blocks = _block_counts(spark, saved.metrics["n_rows"], rank)
     model = ALS(
         rank=rank,
         regParam=regularization,
         maxIter=iterations,
         implicitPrefs=implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=user_blocks,
+        numItemBlocks=movie_blocks,
         seed=seed,
     ).fit(slotted)
 
@@ -81,6 +83,17 @@ def fit_factors(
     return Factors(*side_by_side(spark, by_id, [users, movies], _SIDES, by_slot))
 
 
+def _block_counts(spark: SparkSession, n_rows: int, rank: int) -> tuple[int, int]:
+    """The numbers of user blocks and of movie blocks.
+
+    Every iteration sends a user's factors to each block that has one of their movies. So the
+    movies get no more blocks than keep the cores busy and fit into memory.
+    """
+    user_blocks = task_count(spark, n_rows * rank)
+    fitting = task_count(spark, n_rows / _TASKS_PER_BLOCK)
+    return user_blocks, min(user_blocks, max(fitting, spark.sparkContext.defaultParallelism))
+
+
 def _slot_ranges(observations: DataFrame, key: str) -> DataFrame:
     """``(key, n_slots, last_slot)``: consecutive slots of about one task's rows each."""
     n_slots = F.ceil(F.count("*") / rows_per_task(observations.sparkSession))

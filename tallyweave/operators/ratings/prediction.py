@@ -2,28 +2,40 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyweave.functions.numbers import div
 from tallyweave.operators.ratings.factors import fit_factors
 from tallyweave.operators.ratings.feed import HIGHEST_RATING, LOWEST_RATING
 from tallyweave.plans.ordering import running_sums
-from tallyweave.plans.scratch import materialize
+from tallyweave.plans.scratch import materialize, save
+from tallyweave.plans.sizing import rows_per_task
 from tallyweave.plans.skew import lookup, lookup_each
 
 
 def hold_out_latest(ratings: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Split into training and held-out ratings: the latest ``n div one_in`` of a user's ``n``."""
-    ratings = materialize(ratings)
+    """Split into training and held-out ratings: the latest ``n div one_in`` of a user's ``n``.
+
+    One shuffle ranks the ratings. Only users with more than a task's rows are ranked in slices.
+    """
+    ratings = materialize(ratings.where(F.isnotnull("user_id")))
     newest_first = [F.desc("rated_at"), F.desc("rating_id")]
-    ranked = running_sums(ratings, ["user_id"], newest_first, nth=F.lit(1))
-    quotas = ratings.groupBy("user_id").agg(div(F.count("*"), one_in).alias("quota"))
-    marked = materialize(
-        lookup(ranked, quotas, "user_id", like=ratings).select(
-            "user_id", "movie_id", "rating", (F.col("nth") <= F.col("quota")).alias("held")
-        )
-    )
+    by_user = Window.partitionBy("user_id").orderBy(*newest_first)
+    all_of_user = by_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"nth": F.row_number().over(by_user), "count": F.count("*").over(all_of_user)}
+
+    is_busy = F.col("count") > rows_per_task(ratings.sparkSession)
+    busy = save(ratings.groupBy("user_id").count().where(is_busy), n_users=F.count("*"))
+    if busy.metrics["n_users"]:
+        of_busy = lookup(ratings, busy.rows, "user_id")
+        of_others = lookup(ratings, busy.rows, "user_id", how="left_anti")
+        in_slices = running_sums(of_busy, ["user_id"], newest_first, nth=F.lit(1))
+        ranked = of_others.withColumns(places).unionByName(in_slices)
+    else:
+        ranked = ratings.withColumns(places)
+    is_held = F.col("nth") <= div(F.col("count"), one_in)
+    marked = materialize(ranked.select("user_id", "movie_id", "rating", is_held.alias("held")))
     return marked.where(~F.col("held")).drop("held"), marked.where("held").drop("held")
 
 

@@ -7,19 +7,22 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from tallyweave.jobs.rating_model import load_model, store_model
 from tallyweave.operators.graphs.link_prediction import suggest_links
 from tallyweave.operators.graphs.smoothing import predict_categories
 from tallyweave.operators.ratings.factors import Factors, fit_factors
-from tallyweave.operators.ratings.prediction import RatingModel
+from tallyweave.operators.ratings.prediction import RatingModel, hold_out_latest
 from tallyweave.operators.ratings.recommendations import best_unseen, copies_per_block
 from tallyweave.operators.ratings.styles import rating_styles
+from tallyweave.plans.sizing import ROWS_PER_TASK_SETTING
 from tallyweave.queries import graphs, ratings
 from tallyweave.queries.inputs_sql import GRAPH, VALID_RATINGS
 from tallyweave.queries.ratings_sql import HELD_OUT_SPLIT
-from tests.helpers import fullest_task, graph_of, mapping, rows, sql_rows, table
+from tallyweave.session import overriding
+from tests.helpers import fullest_task, graph_of, mapping, recording_plans, rows, sql_rows, table
 
 
 def split_ratings(data_dir):
@@ -75,6 +78,36 @@ def test_factors_of_hot_ids_are_merged_from_their_slots(crowded):
     assert all(abs(np.dot(users[u], movies[m]) - value) < 0.2 for u, m, value in values)
 
 
+def test_a_wide_shuffle_does_not_multiply_the_copies_of_user_factors(spark, monkeypatch):
+    blocks, fit, cores = [], ALS.fit, spark.sparkContext.defaultParallelism
+
+    def recording_fit(als, slotted):
+        blocks.append((als.getNumUserBlocks(), als.getNumItemBlocks()))
+        return fit(als, slotted)
+
+    monkeypatch.setattr(ALS, "fit", recording_fit)
+    values = [(n // 5, n % 20, 1.0) for n in range(50 * cores)]
+    observations = table(spark, "user_id long, movie_id long, value double", values)
+    wide = {"spark.sql.shuffle.partitions": str(2 * cores), ROWS_PER_TASK_SETTING: "50"}
+    with overriding(spark, wide):
+        factors = fit_factors(observations, rank=2, regularization=0.05, iterations=1)
+    assert blocks == [(2 * cores, cores)]
+    assert (factors.users.count(), factors.movies.count()) == (10 * cores, 20)
+
+
+@pytest.mark.parametrize("per_task", [12, 100])
+def test_only_busy_users_are_ranked_in_slices_to_hold_out_ratings(spark, per_task):
+    sizes = {1: 4, 2: 5, 3: 12, 4: 13, 5: 41}
+    rated = [(user, n, 100 * user + n, 3.0, n // 3) for user in sizes for n in range(sizes[user])]
+    schema = "user_id long, movie_id long, rating_id long, rating double, rated_at long"
+    with overriding(spark, {ROWS_PER_TASK_SETTING: str(per_task)}), recording_plans() as plans:
+        training, held_out = hold_out_latest(table(spark, schema, rated))
+    latest = [(user, n) for user, size in sizes.items() for n in range(size - size // 5, size)]
+    assert rows(held_out, "user_id", "movie_id") == latest
+    assert rows(training, "user_id", "movie_id") == [r[:2] for r in rated if r[:2] not in latest]
+    assert ("rangepartitioning" in "".join(plans)) == (per_task < max(sizes.values()))
+
+
 def test_a_stored_model_predicts_known_and_unknown_pairs(spark, tmp_path):
     users = table(spark, "user_id long, offset double, factors array<double>", [(1, 0.5, [1, 2])])
     movies = table(
